@@ -1,0 +1,4 @@
+-- Each requested key once, with its first place in the template and its logged prediction.
+SELECT txkey, seq, flagged::INTEGER AS pred
+FROM (SELECT txkey, min(seq) AS seq FROM key_template WHERE txkey IS NOT NULL GROUP BY txkey)
+LEFT JOIN $usable_scores USING (txkey)

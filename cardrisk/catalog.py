@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,11 +13,16 @@ import cardrisk
 _QUERY_MODULES = (".queries", ".steps")
 
 
+def queries_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: query for name, query in functions if query.__module__ == module.__name__ and name[0] != "_"}
+
+
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every named query, by name."""
+    """Every named query of the library, by name."""
     found = {}
     for entry in pkgutil.walk_packages(cardrisk.__path__, "cardrisk."):
         if entry.name.endswith(_QUERY_MODULES):
-            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-            found |= {name: query for name, query in functions if query.__module__ == entry.name and name[0] != "_"}
+            found |= queries_in(importlib.import_module(entry.name))
     return found

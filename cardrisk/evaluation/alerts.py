@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import event_second, hour_of_day
 from cardrisk.functions.metrics import DECISION_THRESHOLD, confusion_counts, prediction, quality_measures
-from cardrisk.functions.values import as_category, is_fraud, named, sum_or_zero
+from cardrisk.functions.values import category_sql, is_fraud, named, sum_or_zero
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.reshape import stack
 from cardrisk.operators.windows import add_preceding, add_totals
@@ -25,9 +25,9 @@ def decision_quality(scored: DataFrame, *by: str, threshold: float = DECISION_TH
 
 def segment_quality(scored: DataFrame, history: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """`decision_quality` for every day, hour, category, country, channel and merchant."""
-    columns = {name: F.col(name) for name in ("locdt", "mcc", "stocn", "ecfg", "mchno")} | {"hour": hour_of_day()}
-    segments = {name: as_category(value) for name, value in columns.items()}
-    stacked = stack(scored.join(history.drop("label"), "txkey"), segments, "dimension", "segment", "label", "score")
+    segments = {name: category_sql(name) for name in ("locdt", "hour", "mcc", "stocn", "ecfg", "mchno")}
+    matched = scored.join(history.drop("label"), "txkey").withColumn("hour", hour_of_day())
+    stacked = stack(matched, segments, "dimension", "segment", "label", "score")
     return decision_quality(stacked, "dimension", "segment", threshold=threshold)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import day_order, event_second, sortable_day, time_order
-from cardrisk.functions.values import NO_GAP, or_no_gap
+from cardrisk.functions.values import NO_GAP, named, or_no_gap
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.medians import add_mad
 from cardrisk.operators.windows import add_preceding, add_totals
@@ -18,14 +18,17 @@ def day_span(first_day: Column, last_day: Column) -> Column:
     return last_day.cast("bigint") - first_day + 1
 
 
+def card_totals(transactions: DataFrame) -> DataFrame:
+    """One row per card with the features of `add_card_totals`."""
+    return _add_span(transactions.where(F.col("cano").isNotNull()).groupBy("cano").agg(*named(_total_aggregates())))
+
+
 def add_card_totals(rows: DataFrame, cards: Groups) -> DataFrame:
-    """The card's number of transactions and its active span. Despite its name,
-    `average_use_frequency` is a period: days per transaction."""
-    totals = {"total_transactions": F.count("*"), "first_use_date": F.min("locdt"), "last_use_date": F.max("locdt")}
-    span = day_span(F.col("first_use_date"), F.col("last_use_date"))
-    return add_totals(cards, totals, onto=rows).withColumns(
-        {"days_active": span.try_cast("int"), "average_use_frequency": span / F.col("total_transactions")}
-    )
+    """The card's number of transactions and its active span.
+
+    Despite its name, `average_use_frequency` is a period: days per transaction.
+    """
+    return _add_span(add_totals(cards, _total_aggregates(), onto=rows))
 
 
 def add_day_gaps(rows: DataFrame, cards: Groups) -> DataFrame:
@@ -112,3 +115,14 @@ def card_features(cards: Groups) -> DataFrame:
         )
 
     return cards.apart(derive)
+
+
+def _total_aggregates() -> dict[str, Column]:
+    return {"total_transactions": F.count("*"), "first_use_date": F.min("locdt"), "last_use_date": F.max("locdt")}
+
+
+def _add_span(totals: DataFrame) -> DataFrame:
+    span = day_span(F.col("first_use_date"), F.col("last_use_date"))
+    return totals.withColumns(
+        {"days_active": span.try_cast("int"), "average_use_frequency": span / F.col("total_transactions")}
+    )

@@ -66,4 +66,5 @@ def known_frauds(history: DataFrame, reports: DataFrame) -> DataFrame:
     counted = timeline
     for name, groups in zip(names, Groups.several(timeline, [["cano"], ["mchno"]])):
         counted = add_preceding(groups, [F.col("day")], sums={name: F.col("change")}, ties=True, onto=counted)
-    return counted.where(F.col("change").isNull()).select("txkey", *names)
+    dated = [F.when(F.col("day").isNotNull(), F.col(name)).alias(name) for name in names]
+    return counted.where(F.col("change").isNull()).select("txkey", *dated)

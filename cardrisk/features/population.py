@@ -53,3 +53,12 @@ def scale_to_hundred(value: Column, bounds: Bounds) -> Column:
 def add_place_scores(rows: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:
     """Scale `city_count` and `country_count` to familiarity scores."""
     return rows.withColumns({f"{kind}_score": scale_to_hundred(F.col(f"{kind}_count"), bounds[kind]) for kind in PLACES})
+
+
+def scale_place_counts(counts: DataFrame) -> DataFrame:
+    """Add the familiarity `score` to stored `place_counts`."""
+    scaled = [
+        F.when(F.col("kind") == kind, scale_to_hundred(F.col("txn_count"), bounds))
+        for kind, bounds in place_bounds(counts).items()
+    ]
+    return counts.withColumn("score", F.coalesce(*scaled))

@@ -11,7 +11,7 @@ from cardrisk.functions.clock import event_second
 from cardrisk.functions.values import named
 from cardrisk.operators.groups import Groups
 from cardrisk.schema import FEATURE_STEPS
-from cardrisk.sources.scratch import materialize
+from cardrisk.sources.scratch import sized
 from cardrisk.sources.tables import read_history, read_table
 
 
@@ -67,7 +67,7 @@ def merchant_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def _spending_habits(history: DataFrame, key: str) -> DataFrame:
     history = history.select("txkey", "cano", key, "conam", "locdt", "batch", "seq")
     by_card, by_key = Groups.several(history, [["cano"], [key]])
-    medians = materialize(population.median_amounts(by_key))
+    medians = sized(population.median_amounts(by_key))
     return population.add_median_distance(cards.use_counts(by_card, key), by_key, medians)
 
 

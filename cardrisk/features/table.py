@@ -20,11 +20,11 @@ from cardrisk.features.population import (
 )
 from cardrisk.features.shares import CUTOFF_DAY, add_card_shares, card_shares
 from cardrisk.functions.clock import checked_clock, clock_is_valid, clock_text, hour_of_day, seconds_of_day
-from cardrisk.functions.values import column
+from cardrisk.functions.values import quoted
 from cardrisk.operators.groups import Groups
 from cardrisk.schema import FEATURES
 from cardrisk.session import side_by_side
-from cardrisk.sources.scratch import materialize
+from cardrisk.sources.scratch import sized
 
 
 @dataclass(frozen=True)
@@ -66,15 +66,15 @@ def add_clock_features(rows: DataFrame, strict: bool = False) -> DataFrame:
 def add_shared_features(rows: DataFrame, groups: HistoryGroups, settings: FeatureSettings) -> DataFrame:
     """Complete rows from `card_features` with the features that also depend on other cards.
 
-    The side tables are narrow aggregates of the plain history. They are written first, so that the planner
-    knows their sizes and shuffles the wide rows only for those that are too large to broadcast.
+    The side tables are narrow aggregates of the plain history. The wide rows are shuffled again only for
+    those that are too large to broadcast.
     """
     shares, category_medians, merchant_medians, bounds = side_by_side(
         rows.sparkSession,
         [
-            lambda: materialize(card_shares(groups.holders, cutoff_day=settings.cutoff_day)),
-            lambda: materialize(median_amounts(groups.categories)),
-            lambda: materialize(median_amounts(groups.merchants)),
+            lambda: sized(card_shares(groups.holders, cutoff_day=settings.cutoff_day)),
+            lambda: sized(median_amounts(groups.categories)),
+            lambda: sized(median_amounts(groups.merchants)),
             lambda: place_bounds(place_counts(groups.cards.rows)),
         ],
     )
@@ -98,4 +98,4 @@ def derive_features(
     """
     groups = HistoryGroups.of(history)
     featured = add_shared_features(card_features(groups.cards), groups, settings)
-    return featured.select(*map(column, history.columns), *FEATURES, *keep)
+    return featured.selectExpr(*map(quoted, history.columns), *FEATURES, *keep)

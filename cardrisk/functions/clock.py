@@ -12,41 +12,38 @@ NO_DAY = 2**31
 
 def clock_is_valid(clock: str = "loctm") -> Column:
     """Whether the number names a time of day. Never null."""
-    number = F.col(clock)
-    return F.coalesce(number.between(0, 235959) & (number % 10000 < 6000) & (number % 100 < 60), F.lit(False))
+    return F.expr(f"{_if_valid(clock, 'true')} IS NOT NULL")
 
 
 def checked_clock(clock: str = "loctm") -> Column:
     """The number itself; evaluating it stops the job on a missing or impossible time."""
-    shown = F.coalesce(F.col(clock).cast("string"), F.lit("null"))
-    failure = F.raise_error(F.concat(F.lit("missing or impossible clock time: "), shown))
-    return F.when(clock_is_valid(clock), F.col(clock)).otherwise(failure)
+    failure = f"raise_error('missing or impossible clock time: ' || coalesce(string({clock}), 'null'))"
+    return F.expr(f"coalesce({_if_valid(clock, clock)}, {failure})")
 
 
 def clock_text(clock: str = "loctm") -> Column:
     """The six digits with their leading zeros; null for a missing or impossible time."""
-    return F.when(clock_is_valid(clock), F.lpad(F.col(clock).cast("string"), 6, "0"))
+    return F.expr(_if_valid(clock, f"lpad(string({clock}), 6, '0')"))
 
 
 def hour_of_day(clock: str = "loctm") -> Column:
     """The hour from 0 to 23; null for a missing or impossible time."""
-    return F.when(clock_is_valid(clock), (F.col(clock) / 10000).cast("int"))
+    return F.expr(_if_valid(clock, f"int({clock} div 10000)"))
 
 
 def seconds_of_day(clock: str = "loctm") -> Column:
     """Seconds since midnight; null for a missing or impossible time."""
-    number = F.col(clock)
-    return hour_of_day(clock) * HOUR_SECONDS + (number % 10000 / 100).cast("int") * 60 + number % 100
+    return F.expr(_seconds_of_day(clock))
 
 
 def event_second(day: str = "locdt", clock: str = "loctm") -> Column:
     """Seconds since the start of day 0; null without a day or a valid clock time."""
-    return F.col(day).cast("bigint") * DAY_SECONDS + seconds_of_day(clock)
+    return F.expr(f"bigint({day}) * {DAY_SECONDS} + {_seconds_of_day(clock)}")
 
 
 def sortable_day() -> Column:
     """The day index, with a missing day placed after all others."""
-    return F.coalesce(F.col("locdt").cast("bigint"), F.lit(NO_DAY))
+    return F.expr(f"coalesce(bigint(locdt), {NO_DAY})")
 
 
 def input_order() -> list[Column]:
@@ -62,3 +59,11 @@ def day_order() -> list[Column]:
 def time_order() -> list[Column]:
     """By day and clock time, then as delivered. Rows without a time come first."""
     return [event_second(), *input_order()]
+
+
+def _if_valid(clock: str, value: str) -> str:
+    return f"if({clock} >= 0 AND {clock} < 240000 AND {clock} % 10000 < 6000 AND {clock} % 100 < 60, {value}, NULL)"
+
+
+def _seconds_of_day(clock: str) -> str:
+    return _if_valid(clock, f"int({clock} div 10000 * 3600 + {clock} div 100 % 100 * 60 + {clock} % 100)")

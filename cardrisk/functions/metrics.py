@@ -11,7 +11,7 @@ DECISION_THRESHOLD = 0.7551667421788241
 
 def is_probability(score: str = "score") -> Column:
     """Whether the score lies in [0, 1]. Null and NaN do not."""
-    return F.coalesce(F.col(score).between(0.0, 1.0), F.lit(False))
+    return F.expr(f"{score} IS NOT NULL AND {score} >= 0 AND {score} <= 1")
 
 
 def prediction(threshold: float | Column = DECISION_THRESHOLD, score: str = "score", inclusive: bool = False) -> Column:

@@ -1,7 +1,7 @@
 """Small conversions shared by all jobs: missing values, categories, ratios and labels."""
 
+import json
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +13,23 @@ NO_GAP = -1
 MISSING_CATEGORY = "nan"
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text, safe even if it holds dots or backticks.
+
+    Wide projections are written as text: every `Column` operation is several calls into the JVM, and
+    hundreds of them take longer than a small job.
+    """
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
+
+
+def constant(value: list | dict, kind: str) -> Column:
+    """A list or dictionary as a single literal of this SQL type, however many elements it has."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -23,14 +37,24 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def named_sql(columns: Mapping[str, str]) -> list[str]:
+    """The SQL expressions, each under its name, for `selectExpr`."""
+    return [f"{value} AS {quoted(name)}" for name, value in columns.items()]
+
+
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the columns is null."""
-    return reduce(lambda left, right: left & right, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
+def finite_sql(number: str) -> str:
+    """SQL for the number with NaN and the infinities turned into null."""
+    return f"if(abs({number}) < double('inf'), {number}, NULL)"
 
 
-def finite(value: Column) -> Column:
-    """The number, with NaN and the infinities turned into null."""
-    return F.when(F.abs(value) < float("inf"), value)
+def finite(name: str) -> Column:
+    """The column with NaN and the infinities turned into null."""
+    return F.expr(finite_sql(quoted(name)))
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -48,9 +72,9 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def as_category(value: Column) -> Column:
-    """The value as text. A missing value is a category of its own."""
-    return F.coalesce(value.cast("string"), F.lit(MISSING_CATEGORY))
+def category_sql(name: str) -> str:
+    """SQL for the column as text, with a missing value as a category of its own."""
+    return f"coalesce(string({quoted(name)}), '{MISSING_CATEGORY}')"
 
 
 def to_six_decimals(value: Column) -> Column:
@@ -65,9 +89,9 @@ def to_six_decimals(value: Column) -> Column:
 
 def is_labelled() -> Column:
     """Whether the row is known to be fraud or known to be honest. Never null."""
-    return F.coalesce(F.col("label").isin(0, 1), F.lit(False))
+    return F.expr("label IS NOT NULL AND label IN (0, 1)")
 
 
 def is_fraud() -> Column:
     """Whether the row is known to be fraud. Never null."""
-    return F.col("label").eqNullSafe(1)
+    return F.expr("label <=> 1")

@@ -12,7 +12,7 @@ from cardrisk.operators.medians import group_medians
 from cardrisk.operators.runs import add_run_start
 from cardrisk.operators.windows import add_preceding, add_totals
 from cardrisk.session import side_by_side
-from cardrisk.sources.scratch import materialize
+from cardrisk.sources.scratch import sized
 
 # A burst is a run of at least this many transactions with no pause of this many seconds.
 BURST_LENGTH = 3
@@ -82,7 +82,7 @@ def outlying_amounts(history: DataFrame, limit: float = AMOUNT_Z_LIMIT, fewest_r
 
     def outliers(groups: Groups) -> DataFrame:
         spreads = group_medians(groups, "conam", with_mad=True)
-        usual = materialize(spreads.where((F.col("value_count") >= fewest_rows) & (F.col("mad") > 0)))
+        usual = sized(spreads.where((F.col("value_count") >= fewest_rows) & (F.col("mad") > 0)))
         return lookup(groups, usual, how="inner").select(
             "txkey",
             F.lit(groups.keys[0]).alias("dimension"),

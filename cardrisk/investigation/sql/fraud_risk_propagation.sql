@@ -1,7 +1,10 @@
-WITH RECURSIVE seeds AS (SELECT cano, max(CASE WHEN label = 1 THEN 1 ELSE 0 END)::DOUBLE AS seed FROM card_txns GROUP BY cano),
+WITH RECURSIVE
+seeds AS (SELECT cano, max(CASE WHEN label = 1 THEN 1 ELSE 0 END)::DOUBLE AS seed FROM card_txns GROUP BY cano),
 links AS (SELECT DISTINCT cano, mchno, seed FROM card_txns JOIN seeds USING (cano) WHERE mchno IS NOT NULL),
 arcs AS (
-    SELECT 'card' AS kind, cano AS node_key, 'merchant' AS to_kind, mchno AS to_key, 0 AS own, 1.0 AS weight FROM links
+    SELECT 'card' AS kind, cano AS node_key, 'merchant' AS to_kind, mchno AS to_key,
+           0::DOUBLE AS own, 1::DOUBLE AS weight
+    FROM links
     UNION ALL
     SELECT 'merchant', mchno, 'card', cano, seed / 2, 0.5 FROM links
 ),

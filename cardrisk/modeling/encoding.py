@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cardrisk.functions.values import column, is_fraud
+from cardrisk.functions.values import constant, is_fraud, named_sql, quoted
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import lookup
 from cardrisk.session import ship_with_tasks, task_count
@@ -26,17 +26,14 @@ ship_with_tasks(__name__)
 # The seed of the order in which training rows see each other.
 ORDER_SEED = 42
 
+# An input's table of categories is broadcast up to this size.
+MOST_BROADCAST_BYTES = 32 * 2**20
+
 _FEWEST_BUCKET_ROWS = 4_000
 _MOST_BUCKET_ROWS = 200_000
-_MOST_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_ENTRY = 48
 
 
-def smoothed_rate(frauds: Column, count: Column, prior: float | None) -> Column:
-    """The fraud rate, pulled towards the prior by one imagined row. Null without a prior."""
-    return (frauds + F.lit(prior).cast("double")) / (count + 1)
-
-
 @dataclass(frozen=True)
 class CategoryEncoder:
     """What the training rows say about each category.
@@ -48,6 +45,11 @@ class CategoryEncoder:
     totals: DataFrame
     prior: float | None
 
+    def rate_sql(self, frauds: str, count: str) -> str:
+        """SQL for a fraud rate, pulled towards the prior by one imagined row. It is null without a prior."""
+        prior = "double(NULL)" if self.prior is None else f"double('{self.prior!r}')"
+        return f"({frauds} + {prior}) / ({count} + 1)"
+
     def save(self, folder: str) -> None:
         StoredTable(self.totals.sparkSession, folder).replace(self.totals, prior=self.prior)
 
@@ -62,17 +64,16 @@ class CategoryEncoder:
         Each input's totals are broadcast if they measure small enough, and joined with salt if not.
         """
         sizes = self.totals.groupBy("input").agg(F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)).collect()
-        large = [name for name, size in sizes if size > _MOST_BROADCAST_BYTES and name in names]
+        large = [name for name, size in sizes if size > MOST_BROADCAST_BYTES and name in names]
         groups = dict(zip(large, Groups.several(rows, [[name] for name in large]) if large else ()))
 
-        rate = smoothed_rate(F.col("fraud_count"), F.col("txn_count"), self.prior)
+        values = {name: quoted(name) for name in rows.columns}
         for at, name in enumerate(names):
-            own = self.totals.where(F.col("input") == name)
-            rates = own.select(F.col("category").alias(name), rate.alias(f"_rate_{at}"))
+            entry = {name: "category", f"_rate_{at}": self.rate_sql("fraud_count", "txn_count")}
+            rates = self.totals.where(F.col("input") == name).selectExpr(*named_sql(entry))
             rows = lookup(groups[name], rates, rows) if name in groups else rows.join(F.broadcast(rates), name, "left")
-        prior = F.lit(self.prior).cast("double")
-        encoded = rows.withColumns({name: F.coalesce(f"_rate_{at}", prior) for at, name in enumerate(names)})
-        return encoded.drop(*[f"_rate_{at}" for at in range(len(names))])
+            values[name] = f"coalesce(_rate_{at}, {self.rate_sql('0', '0')})"
+        return rows.selectExpr(*named_sql(values))
 
 
 def count_seen(rows: DataFrame, names: Sequence[str], in_fit: Column) -> tuple[DataFrame, CategoryEncoder]:
@@ -94,7 +95,7 @@ def count_seen(rows: DataFrame, names: Sequence[str], in_fit: Column) -> tuple[D
     )
     offsets = materialize(_bucket_offsets(rows, names))
     totals = offsets.where("opens_category").select(
-        F.get(F.lit(list(names)), "position").alias("input"), "category", "txn_count", "fraud_count"
+        F.get(constant(list(names), "array<string>"), "position").alias("input"), "category", "txn_count", "fraud_count"
     )
 
     names = list(names)
@@ -112,13 +113,13 @@ def count_seen(rows: DataFrame, names: Sequence[str], in_fit: Column) -> tuple[D
 def fit_and_encode(rows: DataFrame, names: Sequence[str], in_fit: Column) -> tuple[DataFrame, CategoryEncoder]:
     """Replace each named text column by its smoothed fraud rate, learnt from the rows marked `in_fit`."""
     seen, encoder = count_seen(rows, names, in_fit)
-    rates = {name: smoothed_rate(column(f"{name}_frauds"), column(f"{name}_count"), encoder.prior) for name in names}
-    return seen.select(*[rates.get(name, column(name)).alias(name) for name in rows.columns]), encoder
+    rates = {name: encoder.rate_sql(quoted(f"{name}_frauds"), quoted(f"{name}_count")) for name in names}
+    return seen.selectExpr(*named_sql({name: quoted(name) for name in rows.columns} | rates)), encoder
 
 
 def _bucket_offsets(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each category and bucket it occurs in: its training rows and frauds in earlier buckets and in all."""
-    categories = F.posexplode(F.array(*map(column, names)).cast("array<string>")).alias("position", "category")
+    categories = F.expr(f"posexplode(array({', '.join(map(quoted, names))})::array<string>)").alias("position", "category")
     cells = (
         rows.select("_bucket", "_in_fit", "_fraud", categories)
         .groupBy("position", "category", "_bucket")

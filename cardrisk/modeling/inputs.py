@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.values import as_category, column, finite, is_labelled
+from cardrisk.functions.values import category_sql, finite_sql, is_labelled, named_sql, quoted
 from cardrisk.schema import FEATURES, LAST_LABELLED_BATCH
 
 # The columns that name a category rather than measure something.
@@ -66,22 +66,20 @@ class ModelInputs:
             raise ValueError(f"a combination has 1 to {MAX_CROSS_COLUMNS} columns")
         return replace(self, categorical=tuple(dict.fromkeys([*self.categorical, *map("+".join, crosses)])))
 
-    def select(self, features: DataFrame, *alongside: Column | str) -> DataFrame:
+    def select(self, features: DataFrame, *alongside: str) -> DataFrame:
         """The `alongside` columns, then the categorical inputs as text and the numeric ones as finite doubles."""
         needed = {part for name in self.categorical for part in name.split("+")} | set(self.numeric)
         if absent := sorted(needed - set(features.columns)):
             raise ValueError(f"the feature table lacks these model inputs: {', '.join(absent)}")
-        return features.select(
-            *alongside,
-            *[_category(name).alias(name) for name in self.categorical],
-            *[finite(column(name).try_cast("double")).alias(name) for name in self.numeric],
-        )
+        values = {name: _category(name) for name in self.categorical}
+        values |= {name: finite_sql(f"try_cast({quoted(name)} AS double)") for name in self.numeric}
+        return features.selectExpr(*alongside, *named_sql(values))
 
 
-def _category(name: str) -> Column:
+def _category(name: str) -> str:
     """JSON keeps the parts of a combination apart, whatever characters they hold."""
-    parts = [as_category(column(part)) for part in name.split("+")]
-    return F.to_json(F.array(*parts)) if len(parts) > 1 else parts[0]
+    parts = [category_sql(part) for part in name.split("+")]
+    return f"to_json(array({', '.join(parts)}))" if len(parts) > 1 else parts[0]
 
 
 def class_weight(fraud_weight: float = FRAUD_WEIGHT) -> Column:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.modeling.encoding import CategoryEncoder
 from cardrisk.modeling.inputs import ModelInputs
@@ -24,11 +24,11 @@ class FraudModel:
     threshold: float
     metrics: Mapping[str, float]
 
-    def encode(self, features: DataFrame, *alongside: Column | str) -> DataFrame:
+    def encode(self, features: DataFrame, *alongside: str) -> DataFrame:
         """`txkey`, the `alongside` columns and the inputs as the trees take them. Stops if an input is absent."""
         return self.encoder.encode(self.inputs.select(features, "txkey", *alongside), self.inputs.categorical)
 
-    def score(self, features: DataFrame, *alongside: Column | str) -> DataFrame:
+    def score(self, features: DataFrame, *alongside: str) -> DataFrame:
         """`txkey`, the `alongside` columns and `score`. A row's score depends on no other row and no label."""
         names = self.inputs.names
         return add_score(self.encode(features, *alongside), self.ensemble, input_array(names)).drop(*names)

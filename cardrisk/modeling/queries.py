@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.features.table import add_clock_features, derive_features
-from cardrisk.functions.values import column
 from cardrisk.modeling import experiments, validation
-from cardrisk.modeling.encoding import count_seen, fit_and_encode, smoothed_rate
+from cardrisk.modeling.encoding import count_seen, fit_and_encode
 from cardrisk.modeling.explanation import flag_reasons
 from cardrisk.modeling.inputs import CATEGORICAL_INPUTS, ModelInputs, class_weight, is_training_row
 from cardrisk.modeling.model import ModelStore
@@ -43,13 +42,13 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14 categorical and 28 numeric model inputs of every transaction, with its label and class weight."""
-    features = derive_features(read_history(spark, data_dir))
-    return ModelInputs().select(features, "txkey", "label", class_weight().alias("weight"))
+    features = derive_features(read_history(spark, data_dir)).withColumn("weight", class_weight())
+    return ModelInputs().select(features, "txkey", "label", "weight")
 
 
 def _categories(spark: SparkSession, data_dir: str, inputs: ModelInputs) -> DataFrame:
-    history = add_clock_features(read_history(spark, data_dir))
-    return inputs.select(history, "txkey", "label", is_training_row().alias("in_fit"))
+    history = add_clock_features(read_history(spark, data_dir)).withColumn("in_fit", is_training_row())
+    return inputs.select(history, "txkey", "label", "in_fit")
 
 
 def encode_categoricals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,14 +63,11 @@ def cross_categoricals(spark: SparkSession, data_dir: str, crosses=CROSSES) -> D
     """Combinations of categorical inputs, encoded in the same way, with the counts behind each rate."""
     inputs = ModelInputs(categorical=(), numeric=()).with_crosses(crosses)
     seen, encoder = count_seen(_categories(spark, data_dir, inputs), inputs.names, F.col("in_fit"))
-    counts = {
-        name: F.struct(column(f"{name}_count").alias("seen_count"), column(f"{name}_frauds").alias("seen_frauds"))
-        for name in inputs.names
-    }
+    counts = {name: f"struct(`{name}_count` AS seen_count, `{name}_frauds` AS seen_frauds)" for name in inputs.names}
     return (
         stack(seen, counts, "cross_name", "seen", "txkey")
         .select("txkey", "cross_name", "seen.*")
-        .withColumn("encoded", smoothed_rate(F.col("seen_frauds"), F.col("seen_count"), encoder.prior))
+        .withColumn("encoded", F.expr(encoder.rate_sql("seen_frauds", "seen_count")))
     )
 
 

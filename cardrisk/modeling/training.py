@@ -62,7 +62,7 @@ def prepare(features: DataFrame, inputs: ModelInputs = ModelInputs(), in_holdout
     """Split the labelled rows of a stored feature table and encode them by the training side alone."""
     labelled = features.where(is_labelled())
     in_holdout = holdout_flag(labelled) if in_holdout is None else in_holdout
-    selected = inputs.select(labelled, "txkey", "label", in_holdout.alias("in_holdout"))
+    selected = inputs.select(labelled.withColumn("in_holdout", in_holdout), "txkey", "label", "in_holdout")
     encoded, encoder = fit_and_encode(selected, inputs.categorical, ~F.col("in_holdout"))
     if encoder.prior is None:
         raise ValueError("there are no labelled rows to learn from")

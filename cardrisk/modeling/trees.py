@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions.values import column
+from cardrisk.functions.values import quoted
 from cardrisk.modeling.inputs import FRAUD_WEIGHT, class_weight
 from cardrisk.session import ship_with_tasks
 
@@ -27,6 +27,8 @@ _QUERY_TREES = 10
 # The trees take no nulls. A value below all others lets them split the missing ones off.
 MISSING_NUMBER = -1e300
 
+_MLLIB_COLUMNS = ("features", "rawPrediction", "probability", "prediction")
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -67,19 +69,20 @@ class Stage(NamedTuple):
 
 def input_array(names: Sequence[str]) -> Column:
     """The named double columns as one array without nulls."""
-    return F.array(*[F.coalesce(column(name), F.lit(MISSING_NUMBER)) for name in names])
+    values = [f"coalesce({quoted(name)}, {MISSING_NUMBER})" for name in names]
+    return F.expr(f"array({', '.join(values)})")
 
 
 def add_score(rows: DataFrame, ensemble: GBTClassificationModel, inputs: Column, name: str = "score") -> DataFrame:
     """Add the fraud probability for an `input_array`."""
-    scored = ensemble.transform(rows.withColumn(ensemble.getFeaturesCol(), array_to_vector(inputs)))
-    return scored.select(*map(column, rows.columns), vector_to_array(F.col(ensemble.getProbabilityCol()))[1].alias(name))
+    probability = vector_to_array(F.col("probability"))[1]
+    return ensemble.transform(_with_vector(rows, inputs)).withColumn(name, probability).drop(*_MLLIB_COLUMNS)
 
 
 def add_leaves(rows: DataFrame, ensemble: GBTClassificationModel, inputs: Column) -> DataFrame:
     """Add `leaves`: for each tree the leaf that an `input_array` reaches, counted from the left."""
-    placed = ensemble.transform(rows.withColumn(ensemble.getFeaturesCol(), array_to_vector(inputs)), {ensemble.leafCol: "leaves"})
-    return placed.select(*map(column, rows.columns), vector_to_array(F.col("leaves")).cast("array<int>").alias("leaves"))
+    placed = ensemble.transform(_with_vector(rows, inputs), {ensemble.leafCol: "leaves"})
+    return placed.withColumn("leaves", vector_to_array(F.col("leaves")).cast("array<int>")).drop(*_MLLIB_COLUMNS)
 
 
 def grow(training: DataFrame, inputs: Column, settings: BoostingSettings, tree_count: int) -> GBTClassificationModel:
@@ -95,8 +98,7 @@ def grow(training: DataFrame, inputs: Column, settings: BoostingSettings, tree_c
         minInstancesPerNode=settings.fewest_leaf_rows,
         seed=settings.seed,
     )
-    weight = class_weight(settings.fraud_weight)
-    return learner.fit(training.select("label", weight.alias("weight"), array_to_vector(inputs).alias("features")))
+    return learner.fit(_with_vector(training, inputs).withColumn("weight", class_weight(settings.fraud_weight)))
 
 
 def grow_to_best(
@@ -170,6 +172,10 @@ def first_trees(spark: SparkSession, ensemble: GBTClassificationModel, count: in
     return GBTClassificationModel(ml.classification.GBTClassificationModel(whole.uid(), trees, weights, ensemble.numFeatures))
 
 
+def _with_vector(rows: DataFrame, inputs: Column) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(inputs))
+
+
 def _count_by_stage(batches: Iterator[pa.RecordBatch], leaf_margins: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((len(leaf_margins), 4), dtype=np.int64)
     for batch in batches:

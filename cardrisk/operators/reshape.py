@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.functions.values import constant
 
-def stack(rows: DataFrame, values: Mapping[str, Column], name: str, value: str, *alongside: Column | str) -> DataFrame:
-    """One row per input row and entry of `values`: the entry's key as `name` and its expression as `value`."""
-    entries = F.array(*[F.struct(F.lit(key).alias(name), item.alias(value)) for key, item in values.items()])
-    return rows.select(*alongside, F.inline(entries))
+
+def stack(rows: DataFrame, values: Mapping[str, str], name: str, value: str, *alongside: Column | str) -> DataFrame:
+    """One row per input row and entry of `values`: the entry's key as `name` and its SQL expression as `value`."""
+    stacked = rows.select(*alongside, F.posexplode(F.expr(f"array({', '.join(values.values())})")).alias(name, value))
+    return stacked.withColumn(name, F.get(constant(list(values), "array<string>"), name))

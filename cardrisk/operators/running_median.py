@@ -102,7 +102,7 @@ def _answer(batches: Iterator[pa.RecordBatch], partition: list[str], time: str,
         asking = seen > 0
         left_out = rows["_left_out"].fill_null(0).to_numpy()[group_start]
         middle_ranks = np.stack([(seen - 1) // 2 - left_out, seen // 2 - left_out])[:, asking]
-        lower, upper = _order_statistics(
+        lower, upper = range_order_statistics(
             values[present], values_before[group_start][asking], values_before[moment_start][asking], middle_ranks
         )
         medians = np.zeros(len(rows))
@@ -133,7 +133,7 @@ def _run_starts(rows: pa.Table, names: list[str]) -> np.ndarray:
     return np.maximum.accumulate(np.arange(len(rows)) * opens)
 
 
-def _order_statistics(values: np.ndarray, start: np.ndarray, end: np.ndarray, rank: np.ndarray) -> np.ndarray:
+def range_order_statistics(values: np.ndarray, start: np.ndarray, end: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """`sorted(values[start:end])[rank]` for many ranges at once.
 
     This walks a wavelet matrix without storing it: each step settles one bit of

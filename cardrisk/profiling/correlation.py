@@ -9,10 +9,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.values import finite
+from cardrisk.functions.values import finite, named
 from cardrisk.session import ship_with_tasks
 from cardrisk.sources.tables import small_table
 
@@ -28,18 +28,16 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     partial = rows.select(*names).mapInArrow(_pair_moments, layout).where(F.col("size") > 0)
 
     # Measuring the tasks' means from the lowest keeps the spread of a constant column exactly 0.
-    size = F.col("size")
-    offsets = {side: F.col(f"mean_{side}") - F.min(f"mean_{side}").over(Window.partitionBy("pair")) for side in "ab"}
-
-    def merged(moment: str, left: str, right: str):
-        between = F.sum(size * F.col(left) * F.col(right)) - F.sum(size * F.col(left)) * F.sum(size * F.col(right)) / F.sum(size)
-        return F.sum(moment) + between
-
-    spread = F.sqrt(merged("squares_a", "a", "a")) * F.sqrt(merged("squares_b", "b", "b"))
+    offsets = {side: F.expr(f"mean_{side} - min(mean_{side}) OVER (PARTITION BY pair)") for side in "ab"}
+    merged = {
+        moment: F.expr(f"sum({moment}) + sum(size * {x} * {y}) - sum(size * {x}) * sum(size * {y}) / sum(size)")
+        for moment, (x, y) in {"squares_a": "aa", "squares_b": "bb", "products": "ab"}.items()
+    }
     measured = (
         partial.withColumns(offsets)
         .groupBy("pair")
-        .agg(F.sum(size).cast("bigint").alias("rows"), finite(F.try_divide(merged("products", "a", "b"), finite(spread))).alias("r"))
+        .agg(F.sum("size").cast("bigint").alias("rows"), *named(merged))
+        .withColumn("r", F.try_divide(finite("products"), F.sqrt(finite("squares_a")) * F.sqrt(finite("squares_b"))))
     )
     pairs = [(at, *pair) for at, pair in enumerate(combinations(names, 2))]
     return (

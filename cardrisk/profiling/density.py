@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.values import all_present, is_labelled
+from cardrisk.functions.values import is_labelled
 from cardrisk.operators.reshape import stack
 from cardrisk.sources.scratch import materialize
 
@@ -21,17 +21,21 @@ _KERNEL_REACH = 9.2
 # Bins this narrow keep every grid point within 0.3% of the exact density.
 _BINS_PER_BANDWIDTH = 64
 
+# The features whose distributions are compared. The two category features are plotted on the same rows.
+PLOTTED_FEATURES = {
+    "average_use_frequency": "average_use_frequency",
+    "difference_seconds": "difference_seconds",
+    "avg_interval": "avg_interval",
+    "std_interval": "std_interval",
+    "conam_diff_mcc": "if(mcc_count_per_cano IS NULL, NULL, conam_diff_mcc)",
+    "mcc_count_per_cano": "if(conam_diff_mcc IS NULL, NULL, mcc_count_per_cano)",
+    "city_score": "city_score",
+    "country_score": "country_score",
+}
 
-def plotted_features() -> dict[str, Column]:
-    """The features whose distributions are compared. The two category features are plotted on the same rows."""
-    alone = ("average_use_frequency", "difference_seconds", "avg_interval", "std_interval", "city_score", "country_score")
-    together = ("conam_diff_mcc", "mcc_count_per_cano")
-    values = {name: F.col(name) for name in alone} | {name: F.when(all_present(together), F.col(name)) for name in together}
-    return {name: value.cast("double") for name, value in values.items()}
 
-
-def class_densities(rows: DataFrame, features: Mapping[str, Column], binned: bool = False) -> DataFrame:
-    """For each feature and label: the density at 200 even points, each class normalised alone.
+def class_densities(rows: DataFrame, features: Mapping[str, str], binned: bool = False) -> DataFrame:
+    """For each feature, given as SQL, and label: the density at 200 even points, each class normalised alone.
 
     A sample with fewer than two distinct values has no curve. Equal values are weighed together, and a value
     is only sent to the grid points within its kernel's reach. With `binned`, values that are very close for
@@ -39,7 +43,7 @@ def class_densities(rows: DataFrame, features: Mapping[str, Column], binned: boo
     """
     curve = ["feature", "label"]
     weights = materialize(
-        stack(rows.where(is_labelled()), features, "feature", "value", "label")
+        stack(rows.where(is_labelled()), {name: f"double({sql})" for name, sql in features.items()}, "feature", "value", "label")
         .where(F.col("value").isNotNull())
         .groupBy(*curve, "value")
         .agg(F.count("*").alias("weight"))

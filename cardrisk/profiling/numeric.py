@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.evaluation.curves import operating_points, roc_auc, score_counts
-from cardrisk.functions.values import is_labelled, to_six_decimals
+from cardrisk.functions.values import is_labelled, quoted, to_six_decimals
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.reshape import stack
 from cardrisk.operators.windows import add_preceding
@@ -75,7 +75,7 @@ def drift(rows: DataFrame, names: Sequence[str], is_earlier: Column) -> DataFram
 
 def _rounded_values(rows: DataFrame, names: Sequence[str], alongside: Column) -> DataFrame:
     """Six decimals keep differences in the last bits of a ratio from counting as different values."""
-    stacked = stack(rows, {name: F.col(name) for name in names}, "feature", "value", alongside)
+    stacked = stack(rows, {name: quoted(name) for name in names}, "feature", "value", alongside)
     return stacked.withColumn("value", to_six_decimals(F.col("value")))
 
 

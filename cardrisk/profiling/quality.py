@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import event_second
-from cardrisk.functions.values import all_present, column, is_labelled, named, sum_or_zero
+from cardrisk.functions.values import all_present, is_labelled, named, quoted, sum_or_zero
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import mark_listed
 from cardrisk.operators.reshape import stack
@@ -18,8 +18,8 @@ CHARGE_COLUMNS = ("cano", "mchno", "locdt", "loctm", "conam")
 
 def missing_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The number of nulls in each named column, beside the number of rows."""
-    present = [F.count(column(name)).alias(f"present_{at}") for at, name in enumerate(names)]
-    nulls = {name: F.col("row_count") - F.col(f"present_{at}") for at, name in enumerate(names)}
+    present = [F.expr(f"count({quoted(name)}) AS present_{at}") for at, name in enumerate(names)]
+    nulls = {name: f"row_count - present_{at}" for at, name in enumerate(names)}
     counts = stack(rows.agg(F.count("*").alias("row_count"), *present), nulls, "column_name", "null_count", "row_count")
     return counts.select("column_name", "null_count", "row_count")
 

@@ -81,12 +81,12 @@ def feature_mean_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_density_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed distributions of eight behavioural features for fraud and honest transactions."""
-    return density.class_densities(_features(spark, data_dir), density.plotted_features()).drop("value_count", "bandwidth")
+    return density.class_densities(_features(spark, data_dir), density.PLOTTED_FEATURES).drop("value_count", "bandwidth")
 
 
 def approx_feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same distributions from finely binned values, for very large tables."""
-    return density.class_densities(_features(spark, data_dir), density.plotted_features(), binned=True)
+    return density.class_densities(_features(spark, data_dir), density.PLOTTED_FEATURES, binned=True)
 
 
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:

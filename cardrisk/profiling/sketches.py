@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.values import is_labelled
+from cardrisk.functions.values import constant, is_labelled, quoted
 from cardrisk.operators.reshape import stack
 from cardrisk.session import ship_with_tasks
 
@@ -36,15 +36,14 @@ def estimated_percentiles(
     rows: DataFrame, names: Sequence[str], percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.0005
 ) -> DataFrame:
     """Percentiles of each named column per class, off by at most `rank_error` of the class's values."""
-    shares = F.lit([percentile / 100 for percentile in percentiles])
-    accuracy = round(1 / rank_error)
+    shares = ", ".join(f"{percentile} / 100" for percentile in percentiles)
     summaries = [
-        F.struct(F.count(name).alias("size"), F.percentile_approx(name, shares, accuracy).alias("estimates")).alias(name)
-        for name in names
+        F.expr(f"(count({name}) AS size, percentile_approx({name}, array({shares}), {round(1 / rank_error)}) AS estimates) AS {name}")
+        for name in map(quoted, names)
     ]
     per_class = rows.where(is_labelled()).groupBy("label").agg(*summaries)
     return (
-        stack(per_class, {name: F.col(name) for name in names}, "feature", "summary", "label")
+        stack(per_class, {name: quoted(name) for name in names}, "feature", "summary", "label")
         .select("*", F.posexplode("summary.estimates").alias("at", "estimate"))
         .select(
             "feature",
@@ -76,7 +75,7 @@ def frequent_values(rows: DataFrame, dimensions: Sequence[str], share: float = 0
     order of the rows. So nothing rarer than three quarters of the share is returned.
     """
     totals = rows.agg(*[F.count(name).alias(name) for name in dimensions]).first().asDict()
-    total = F.create_map(*[F.lit(part) for entry in totals.items() for part in entry])[F.col("dimension")].cast("bigint")
+    total = constant(totals, "map<string, bigint>")[F.col("dimension")]
     capacity = round(4 / share)
     return (
         rows.select(*dimensions)
@@ -89,7 +88,7 @@ def frequent_values(rows: DataFrame, dimensions: Sequence[str], share: float = 0
 
 
 def _by_dimension(rows: DataFrame, dimensions: Sequence[str], *alongside: Column | str) -> DataFrame:
-    keys = {name: F.col(name).cast("string") for name in dimensions}
+    keys = {name: f"string({quoted(name)})" for name in dimensions}
     return stack(rows, keys, "dimension", "group_key", *alongside).where(F.col("group_key").isNotNull())
 
 

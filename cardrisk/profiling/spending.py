@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.features.shares import card_shares
 from cardrisk.functions.clock import hour_of_day
-from cardrisk.functions.values import as_category, is_fraud, is_labelled
+from cardrisk.functions.values import category_sql, is_fraud, is_labelled
 from cardrisk.modeling.inputs import is_training_row
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.reshape import stack
@@ -49,7 +49,7 @@ def category_fraud(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Every value of the named columns with its fraud rate in training, and whether only scoring rows have it."""
     marks = [is_training_row().alias("training"), is_fraud().alias("fraud"), (F.col("batch") > LAST_LABELLED_BATCH).alias("scoring")]
     return (
-        stack(rows, {name: as_category(F.col(name)) for name in names}, "column_name", "category", *marks)
+        stack(rows, {name: category_sql(name) for name in names}, "column_name", "category", *marks)
         .groupBy("column_name", "category")
         .agg(
             F.count_if("training").alias("train_count"),

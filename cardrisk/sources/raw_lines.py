@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import clock_is_valid
-from cardrisk.functions.values import finite
+from cardrisk.functions.values import constant, named_sql
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import lookup
 from cardrisk.operators.windows import add_totals
 from cardrisk.schema import LABELLED_TYPES
-from cardrisk.sources.csv_files import line_origin, number_lines
+from cardrisk.sources.csv_files import LINE_ORIGIN, number_lines
 from cardrisk.sources.files import escape_glob
-from cardrisk.sources.scratch import materialize
-from cardrisk.sources.tables import small_table
+from cardrisk.sources.scratch import materialize, sized
+from cardrisk.sources.tables import clean_amounts, small_table
 
 FIELD_TYPES = {**LABELLED_TYPES, "memo": "string"}
 
@@ -31,7 +31,7 @@ _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 def read_lines(spark: SparkSession, file_ids: Mapping[str, int]) -> DataFrame:
     """The `file_id`, `line_no` and `line_text` of every line of these files, given by qualified path."""
-    lines = spark.read.text([escape_glob(path) for path in file_ids]).select("value", *line_origin())
+    lines = spark.read.text([escape_glob(path) for path in file_ids]).selectExpr("value", *LINE_ORIGIN)
     ids = small_table(spark, file_ids.items(), "path string, file_id bigint")
     same_file = _without_scheme(F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))) == _without_scheme(F.col("path"))
     numbered = number_lines(materialize(lines).join(ids, same_file), "file_id", "line_no")
@@ -58,42 +58,53 @@ def judge_lines(lines: DataFrame, known_keys: DataFrame | None = None) -> DataFr
         rows = lookup(keyed, known_keys.select("txkey", F.lit(True).alias("known")), onto=rows)
         is_repeat |= F.col("known").isNotNull()
 
-    fields = {name: F.when(~is_repeat, F.col(name)) for name in (*FIELD_TYPES, "extra", "file_has_labels")}
-    verdict = {"status": F.when(is_repeat, "repeat").otherwise("ok"), "line_text": F.when(is_repeat, F.col("line_text"))}
-    return rows.withColumns(fields | verdict).select(*parsed.columns).union(parsed.where(F.col("status") != "ok"))
+    marked = rows.withColumn("status", F.when(is_repeat, "repeat").otherwise("ok"))
+    judged = marked.selectExpr(*_fields_if_good(), "if(status = 'ok', NULL, line_text) AS line_text")
+    return judged.union(parsed.where(F.col("status") != "ok"))
 
 
-def _parse(lines: DataFrame) -> DataFrame:
+def _fields_if_good() -> list[str]:
+    fields = {name: f"if(status = 'ok', {name}, NULL)" for name in (*FIELD_TYPES, "extra", "file_has_labels")}
+    return ["file_id", "line_no", "status", *named_sql(fields)]
+
+
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Each file's `header`, and the places in it of the known columns (-1 if absent) and of all others."""
     headers = lines.where((F.col("line_no") == 1) & (F.col("line_text") != "")).select("file_id", _fields().alias("header"))
-    places = F.transform(F.lit(list(FIELD_TYPES)), lambda name: F.array_position("header", name).cast("int") - 1)
+    known = constant(list(FIELD_TYPES), "array<string>")
+    places = F.transform(known, lambda name: F.array_position("header", name).cast("int") - 1)
     others = F.filter(
-        F.sequence(F.lit(0), F.size("header") - 1),
+        F.sequence(F.lit(0), F.array_size("header") - 1),
         lambda at: ~F.array_contains("places", at) & (F.array_position("header", F.get("header", at)) == at + 1),
     )
-    layouts = headers.withColumn("places", places).withColumn("other_places", others)
+    return headers.withColumn("places", places).withColumns(
+        {"other_places": others, "file_has_labels": F.array_contains("header", "label")}
+    )
 
+
+def _parse(lines: DataFrame) -> DataFrame:
     body = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     files = Groups.of(lines, "file_id", spread_by=["line_no"]).over(body)
-    texts = {name: F.nullif(F.get("fields", F.col("places")[at]), F.lit("")) for at, name in enumerate(FIELD_TYPES)}
-    extra = F.map_from_entries(
-        F.transform("other_places", lambda at: F.struct(F.get("header", at), F.nullif(F.get("fields", at), F.lit(""))))
-    )
-    bad_numbers = [texts[name].isNotNull() & F.col(name).isNull() for name, kind in FIELD_TYPES.items() if kind != "string"]
+
+    texts = {f"{name}_text": f"nullif(get(fields, places[{at}]), '')" for at, name in enumerate(FIELD_TYPES)}
+    values = {name: _value_sql(f"{name}_text", kind) for name, kind in FIELD_TYPES.items()}
+    extra = "map_from_entries(transform(other_places, place -> (header[place], nullif(get(fields, place), ''))))"
+    bad_numbers = [f"{name}_text IS NOT NULL AND {name} IS NULL" for name, kind in FIELD_TYPES.items() if kind != "string"]
     status = (
         F.when(~(F.array_size("fields") == F.array_size("header")).eqNullSafe(True), "bad_shape")
         .when(F.col("txkey").isNull(), "no_key")
-        .when(F.greatest(*bad_numbers), "bad_number")
+        .when(F.expr(" OR ".join(bad_numbers)), "bad_number")
         .when(~clock_is_valid(), "bad_time")
         .otherwise("ok")
     )
-    kept = {name: F.col(name) for name in FIELD_TYPES}
-    kept |= {"conam": finite(F.col("conam")), "extra": extra, "file_has_labels": F.array_contains("header", "label")}
     return (
-        lookup(files, materialize(layouts))
+        lookup(files, sized(_layouts(lines)))
         .withColumn("fields", _fields())
-        .withColumns({name: _value(texts[name], kind) for name, kind in FIELD_TYPES.items()})
+        .selectExpr("*", *named_sql(texts), f"{extra} AS extra")
+        .selectExpr("*", *named_sql(values))
         .withColumn("status", status)
-        .select("file_id", "line_no", "status", *[F.when(F.col("status") == "ok", value).alias(name) for name, value in kept.items()], "line_text")
+        .transform(clean_amounts)
+        .selectExpr(*_fields_if_good(), "line_text")
     )
 
 
@@ -109,8 +120,8 @@ def _fields() -> Column:
     return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_LINE), F.transform(quoted, unquote))
 
 
-def _value(text: Column, kind: str) -> Column:
+def _value_sql(text: str, kind: str) -> str:
     if kind == "string":
         return text
-    digits = F.substring_index(text, ".", 1) if kind == "int" else text
-    return F.when(text.rlike(_NUMBER), digits.try_cast(kind))
+    digits = f"substring_index({text}, '.', 1)" if kind == "int" else text
+    return f"if({text} RLIKE r'{_NUMBER}', try_cast({digits} AS {kind}), NULL)"

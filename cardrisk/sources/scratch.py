@@ -56,10 +56,21 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows once, into Parquet at a new path, and read them from there."""
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def sized(table: DataFrame) -> DataFrame:
+    """The side of a join, in a form that lets the planner judge its size.
+
+    An aggregate is assumed to be as large as its input, so a tiny one over a huge table would cost the other
+    side a shuffle. It is written out first unless that assumption is already below the broadcast limit.
+    """
+    assumed_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table if assumed_bytes <= limit else materialize(table)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard the scratch tables made inside the block when it ends."""

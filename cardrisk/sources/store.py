@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardrisk.functions.values import column
+from cardrisk.functions.values import quoted
 from cardrisk.sources.files import Location
 
 # A boolean column of upserted rows that asks for their keys to be dropped.
 REMOVED = "_removed"
 
-_MAX_PARTS = 16
 _LOGGED_ROWS = 50
 
 _log = logging.getLogger(__name__)
@@ -76,12 +75,13 @@ class StoredTable:
     """A Parquet table that is replaced or added to atomically, together with a few properties.
 
     Only added rows are written. If the table has a `key`, which must never be null, they take the place of
-    earlier rows with the same key when it is read. Small parts are folded together as they pile up.
+    earlier rows with the same key when it is read. Beyond `most_parts`, the small parts are folded together.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = (), most_parts: int = 16):
         self.spark = spark
         self.key = list(key)
+        self._most_parts = most_parts
         self._versions = Versions(spark, folder)
 
     def exists(self) -> bool:
@@ -102,8 +102,8 @@ class StoredTable:
             return self._scan(schema, parts).where(where)
         changes = self._scan(_with_revision(schema), parts[1:]).where(where)
         unchanged = self._scan(schema, parts[:1]).where(where).join(changes.select(*self.key), self.key, "left_anti")
-        columns = [column(name) for name in schema.names]
-        return unchanged.select(*columns).union(self._newest(changes).where(~F.col(REMOVED)).select(*columns))
+        columns = [quoted(name) for name in schema.names]
+        return unchanged.selectExpr(columns).union(self._newest(changes).where(~F.col(REMOVED)).selectExpr(columns))
 
     def replace(self, rows: DataFrame, **properties) -> None:
         """Make these rows the whole table."""
@@ -136,7 +136,7 @@ class StoredTable:
     def _add(self, rows: DataFrame, properties: dict) -> None:
         record = self._versions.current()
         parts = [*record["parts"], self._write(rows)]
-        if len(parts) > _MAX_PARTS:
+        if len(parts) > self._most_parts:
             parts = self._fold(StructType.fromJson(record["schema"]), parts)
         self._versions.commit({**record, "parts": parts, "properties": record["properties"] | properties})
 

@@ -4,7 +4,6 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def clean_amounts(transactions: DataFrame) -> DataFrame:
     """Turn NaN and infinite amounts into null, so that no sum or median ever meets them."""
-    return transactions.withColumn("conam", finite(F.col("conam")))
+    return transactions.withColumn("conam", finite("conam"))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

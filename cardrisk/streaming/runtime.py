@@ -4,7 +4,9 @@ Rows may be late by any amount and must still count, so no job sets a watermark.
 RocksDB, on the executors' disks and in the checkpoint, rather than on the heap.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """Follow the Parquet files of a folder, or a single file, with the fixed schema of the named table."""
@@ -77,16 +81,8 @@ class StreamJob:
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._write)
         )
-        # A query copies the session's settings when it starts, so they need to hold only for that moment.
-        settings = self.stream.sparkSession.conf
-        added = {name: value for name, value in _STATE_DEFAULTS.items() if settings.get(name, None) is None}
-        try:
-            for name, value in added.items():
-                settings.set(name, value)
+        with _state_defaults(self.stream.sparkSession):
             return writer.start()
-        finally:
-            for name in added:
-                settings.unset(name)
 
     def catch_up(self) -> "StreamJob":
         """Process all that has arrived since the last run, and wait for it."""
@@ -108,3 +104,17 @@ class StreamJob:
 def stream_table(stream: DataFrame, folder: str, name: str, key: Sequence[str] = ()) -> StoredTable:
     """The table of this name in a job's folder."""
     return StoredTable(stream.sparkSession, f"{folder}/{name}", key)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the defaults are lent to the session only for that moment."""
+    with _starting:
+        added = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+        try:
+            for name, value in added.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)

@@ -1,7 +1,6 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,7 +8,6 @@ from pyspark.sql import SparkSession
 from cardrisk.operators.groups import MIN_HEAVY_ROWS_SETTING
 from cardrisk.session import create_session
 from tests.awkward_data import awkward_tables, write_tables
-from tests.helpers import session_setting
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +18,6 @@ def spark() -> SparkSession:
         # The tests run many tiny jobs, for which the JVM's quick compiler and small pages are faster.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -47,8 +44,10 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
-def splitting(spark) -> Iterator[None]:
-    """Treat even tiny groups as heavy, so that small tables take the paths meant for huge groups."""
-    with session_setting(spark, MIN_HEAVY_ROWS_SETTING, "8"):
-        yield
+@pytest.fixture(scope="session")
+def splitting_spark(spark) -> SparkSession:
+    """A session in which small tables take the paths meant for huge ones: groups are cut and joins shuffle."""
+    session = spark.newSession()
+    session.conf.set(MIN_HEAVY_ROWS_SETTING, "8")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

@@ -6,9 +6,11 @@ from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.schema import TABLE_TYPES
+from cardrisk.sources.store import Versions
 
 
 @contextmanager
@@ -20,6 +22,21 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.unset(name)
 
 
+@contextmanager
+def stop_before_commit(monkeypatch: pytest.MonkeyPatch, folder_name: str) -> Iterator[None]:
+    """Expect the block to die when it has written its data to a folder of this name and is about to commit."""
+    commit = Versions.commit
+
+    def commit_or_stop(versions: Versions, record: dict) -> None:
+        if versions.folder.endswith(f"/{folder_name}"):
+            raise ConnectionError("stopped by the test")
+        commit(versions, record)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Versions, "commit", commit_or_stop)
+        yield
+
+
 def run_sql(statement: str, data_dir: str, **results: pa.Table) -> pa.Table:
     """Run DuckDB over the tables of a data folder and any further results, by name."""
     with duckdb.connect() as database:

@@ -1,36 +1,44 @@
 """Every query that SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardrisk.catalog import named_queries
 from cardrisk.statements import statement_file, statement_of
-from tests.helpers import assert_same_rows, run_sql, session_setting
+from tests.helpers import assert_same_rows, run_sql
 
 STATED = {name: query for name, query in named_queries().items() if statement_file(query).exists()}
 
-every_stated_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-
-
-def check(spark, query, data_dir):
-    assert_same_rows(query(spark, data_dir), run_sql(statement_of(query), data_dir))
-
-
-@every_stated_query
-def test_on_usual_data(spark, medium_dir, query):
-    check(spark, query, medium_dir)
-
-
-@every_stated_query
-def test_on_awkward_data(spark, awkward_dir, query):
-    check(spark, query, awkward_dir)
-
-
-@every_stated_query
-def test_with_split_groups_and_shuffled_joins(spark, awkward_dir, splitting, query):
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        check(spark, query, awkward_dir)
-
-
-@every_stated_query
-def test_on_empty_tables(spark, empty_dir, query):
-    check(spark, query, empty_dir)
+# The session and the data folder of each scenario, by fixture name.
+SCENARIOS = {
+    "usual": ("spark", "small_dir"),
+    "awkward": ("spark", "awkward_dir"),
+    "split": ("splitting_spark", "awkward_dir"),
+    "empty": ("spark", "empty_dir"),
+}
+
+
+@pytest.fixture(scope="module")
+def results(request):
+    """The selected cases' results, computed a few at a time because each alone leaves most cores idle."""
+
+    def run(query, spark, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["scenario"]): pool.submit(
+            run, STATED[case["name"]], *map(request.getfixturevalue, SCENARIOS[case["scenario"]])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("scenario", SCENARIOS)
+def test_query_matches_its_statement(request, results, scenario, name):
+    data_dir = request.getfixturevalue(SCENARIOS[scenario][1])
+    assert_same_rows(results[name, scenario].result(), run_sql(statement_of(STATED[name]), data_dir))

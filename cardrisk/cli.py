@@ -44,7 +44,9 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train a model on a stored training table, tune its threshold and save both."""
     train_from_table(spark, options.table, options.model, _boosting(options), _inputs(options))
     saved = ModelStore(spark, options.model).describe()
-    print(f"threshold {saved['threshold']!r}", *[f"{name} {value}" for name, value in saved["metrics"].items()], sep="\n")
+    print(
+        f"threshold {saved['threshold']!r}", *[f"{name} {value}" for name, value in saved["metrics"].items()], sep="\n"
+    )
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -129,7 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     template.add_argument("--order-column", help="column that gives the input order, instead of the line order")
     template.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
 
-    batches.add_argument("--labelled", nargs="+", required=True, metavar="PATH", help="batches to train on, oldest first")
+    batches.add_argument(
+        "--labelled", nargs="+", required=True, metavar="PATH", help="batches to train on, oldest first"
+    )
     batches.add_argument("--unlabelled", nargs="*", default=[], metavar="PATH", help="later batches")
     batches.add_argument("--strict", action="store_true", help="stop on repeated keys and bad clock times")
     batches.add_argument("--cutoff-day", type=int, default=CUTOFF_DAY, help="last day of the earlier share period")
@@ -148,7 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run, *parents: argparse.ArgumentParser, **paths: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), parents=parents, help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(
+            run.__name__.lstrip("_"), parents=parents, help=run.__doc__, description=run.__doc__
+        )
         added.set_defaults(run=run)
         for name, meaning in paths.items():
             added.add_argument(f"--{name}", required=True, help=meaning)
@@ -156,7 +162,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_features, session, batches, template, output="folder for the feature tables")
     command(_train, session, learning, table="the training table", model="folder for the model")
-    score = command(_score, session, template, delivery, table="the scoring table", model="the model", output="folder for the predictions")
+    score = command(
+        _score,
+        session,
+        template,
+        delivery,
+        table="the scoring table",
+        model="the model",
+        output="folder for the predictions",
+    )
     score.add_argument("--threshold", type=float, help="default: the model's tuned threshold")
     command(_detect, session, batches, template, learning, delivery, output="folder for all that the run makes")
     ingest = command(_ingest, session, files="a file, folder or glob pattern", output="folder for the loaded lines")

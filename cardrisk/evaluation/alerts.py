@@ -8,7 +8,7 @@ from cardrisk.functions.metrics import DECISION_THRESHOLD, confusion_counts, pre
 from cardrisk.functions.values import category_sql, is_fraud, named, sum_or_zero
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.reshape import stack
-from cardrisk.operators.windows import add_preceding, add_totals
+from cardrisk.operators.windows import SumBefore, add_running, add_totals
 from cardrisk.sources.verdicts import verdict_changes
 
 # How many cards a day the analysts can look at.
@@ -31,7 +31,9 @@ def segment_quality(scored: DataFrame, history: DataFrame, threshold: float = DE
     return decision_quality(stacked, "dimension", "segment", threshold=threshold)
 
 
-def quality_as_verdicts_arrive(scored: DataFrame, reports: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
+def quality_as_verdicts_arrive(
+    scored: DataFrame, reports: DataFrame, threshold: float = DECISION_THRESHOLD
+) -> DataFrame:
     """The state of the confusion counts at the end of each day on which a verdict on these scores came in.
 
     A verdict adds its transaction to one cell and takes it from the cell of the verdict before.
@@ -45,7 +47,7 @@ def quality_as_verdicts_arrive(scored: DataFrame, reports: DataFrame, threshold:
         .agg(*[(entered - left).alias(cell) for cell, entered, left in moves])
     )
     days = Groups.whole(daily, spread_by=["report_day"])
-    running = add_preceding(days, [F.col("report_day")], sums={f"earlier_{cell}": F.col(cell) for cell in _CELLS})
+    running = add_running(days, [F.col("report_day")], {f"earlier_{cell}": SumBefore(F.col(cell)) for cell in _CELLS})
     counts = {cell: F.col(f"earlier_{cell}") + F.col(cell) for cell in _CELLS}
     pending = decisions.count() - sum(counts.values())
     return running.select("report_day", *named(counts), pending.alias("pending")).withColumns(quality_measures())
@@ -71,7 +73,9 @@ def review_queue(
         )
     )
     position = F.row_number().over(Window.partitionBy("locdt").orderBy(F.desc("top_score"), "cano"))
-    return card_days.select("locdt", position.alias("position"), *card_days.columns[1:]).where(F.col("position") <= length)
+    return card_days.select(
+        "locdt", position.alias("position"), *card_days.columns[1:]
+    ).where(F.col("position") <= length)
 
 
 def detection_delays(scored: DataFrame, history: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:

@@ -62,7 +62,9 @@ def _log_odds(score: str) -> Column:
 def _loss(margin: Column) -> Column:
     shared = F.log1p(F.exp(-F.abs(margin)))
     zero = F.lit(0.0)
-    return F.sum(F.col("frauds") * (shared + F.greatest(-margin, zero)) + F.col("others") * (shared + F.greatest(margin, zero)))
+    return F.sum(
+        F.col("frauds") * (shared + F.greatest(-margin, zero)) + F.col("others") * (shared + F.greatest(margin, zero))
+    )
 
 
 def _newton(counts: DataFrame, point: np.ndarray) -> tuple[np.ndarray, float]:

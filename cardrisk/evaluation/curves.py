@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardrisk.functions.metrics import f1_score, quality_measures
 from cardrisk.functions.values import is_fraud, named
 from cardrisk.operators.groups import Groups
-from cardrisk.operators.windows import add_preceding
+from cardrisk.operators.windows import GroupSum, SumBefore, add_running
 from cardrisk.sources.scratch import materialize
 
 OVERALL = "all"
@@ -30,14 +30,17 @@ def operating_points(counts: DataFrame) -> DataFrame:
     """
     scopes = Groups.of(materialize(counts), "scope", spread_by=["threshold"])
     frauds, others = F.col("frauds"), F.col("others")
-    higher = add_preceding(
-        scopes,
-        [-F.col("threshold")],
-        sums={"point": F.lit(1), "tp": frauds, "fp": others},
-        group_sums={"all_frauds": frauds, "all_others": others},
-    )
+    above = {"point": SumBefore(F.lit(1)), "tp": SumBefore(frauds), "fp": SumBefore(others)}
+    totals = {"all_frauds": GroupSum(frauds), "all_others": GroupSum(others)}
+    higher = add_running(scopes, [-F.col("threshold")], above | totals)
     tp, fp = F.col("tp") + frauds, F.col("fp") + others
-    cells = {"point": F.col("point") + 1, "tp": tp, "fp": fp, "fn": F.col("all_frauds") - tp, "tn": F.col("all_others") - fp}
+    cells = {
+        "point": F.col("point") + 1,
+        "tp": tp,
+        "fp": fp,
+        "fn": F.col("all_frauds") - tp,
+        "tn": F.col("all_others") - fp,
+    }
     return higher.select("scope", "threshold", frauds, others, *named(cells))
 
 
@@ -55,7 +58,11 @@ def best_thresholds(points: DataFrame) -> DataFrame:
     """
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     best = F.max(F.struct(f1_score(tp, fp, fn).alias("f1"), "point", "threshold", tp, fp, fn, "frauds", "others"))
-    strict = {"applied_tp": tp - F.col("frauds"), "applied_fp": fp - F.col("others"), "applied_fn": fn + F.col("frauds")}
+    strict = {
+        "applied_tp": tp - F.col("frauds"),
+        "applied_fp": fp - F.col("others"),
+        "applied_fn": fn + F.col("frauds"),
+    }
     return (
         points.groupBy("scope")
         .agg(best.alias("best"), F.sum(F.col("frauds") + F.col("others")).alias("row_count"))

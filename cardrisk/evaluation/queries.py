@@ -79,5 +79,8 @@ def card_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic correction that makes the scores match the observed fraud rate."""
     calibration = fit_calibration(judged_scores(_log(spark, data_dir)))
-    layout = "row_count bigint, fraud_count bigint, intercept double, slope double, log_loss_before double, log_loss_after double"
+    layout = (
+        "row_count bigint, fraud_count bigint, intercept double, slope double,"
+        " log_loss_before double, log_loss_after double"
+    )
     return small_table(spark, [astuple(calibration)], layout)

@@ -5,7 +5,9 @@ candidates AS (
     FROM (SELECT DISTINCT batch FROM scores) AS later JOIN scores ON scores.batch < later.batch
     WINDOW whole AS (PARTITION BY later.batch), down_to AS (PARTITION BY later.batch ORDER BY score DESC)
 ),
-tuned AS (SELECT * FROM candidates QUALIFY row_number() OVER (PARTITION BY batch ORDER BY tuning_f1 DESC, threshold) = 1)
+tuned AS (
+    SELECT * FROM candidates QUALIFY row_number() OVER (PARTITION BY batch ORDER BY tuning_f1 DESC, threshold) = 1
+)
 SELECT batch, tuning_count, threshold, tuning_f1,
        count(*) FILTER (score > threshold AND label = 1) AS tp,
        count(*) FILTER (score > threshold AND label = 0) AS fp,

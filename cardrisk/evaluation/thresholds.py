@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from cardrisk.evaluation.curves import best_thresholds, operating_points, score_counts
 from cardrisk.functions.metrics import quality_measures
-from cardrisk.functions.values import constant, is_fraud, sum_or_zero
-from cardrisk.operators.slices import count_below
+from cardrisk.functions.values import is_fraud, sum_or_zero
+from cardrisk.operators.slices import count_bounds
 from cardrisk.sources.scratch import materialize
 from cardrisk.sources.tables import small_table
 
@@ -55,11 +55,10 @@ def nearly_best_threshold(scored: DataFrame) -> DataFrame:
     quantiles = scored.where(is_fraud()).agg(F.percentile_approx("score", shares, _QUANTILE_ACCURACY)).first()[0]
     candidates = sorted({0.0, *(quantiles or [])})
 
-    bounds = constant(candidates, "array<double>")
-    reached = count_below(bounds, len(candidates), F.col("score"), or_equal=True) - 1
+    placed = count_bounds(scored, candidates, "double", "score", "reached")
     counts = np.zeros((len(candidates), 2), dtype=np.int64)
-    for candidate, label, size in scored.groupBy(reached.alias("candidate"), "label").count().collect():
-        counts[candidate, label] = size
+    for reached, label, size in placed.groupBy("reached", "label").count().collect():
+        counts[reached - 1, label] = size
 
     rows = []
     if counts.any():

@@ -3,14 +3,18 @@
 Every step takes the rows to extend and their grouping by `cano`, so that all steps share one shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import day_order, event_second, sortable_day, time_order
-from cardrisk.functions.values import NO_GAP, named, or_no_gap
+from cardrisk.functions.values import NO_GAP, named, or_no_gap, quoted
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.medians import add_mad
-from cardrisk.operators.windows import add_preceding, add_totals
+from cardrisk.operators.windows import MaxBefore, SumBefore, add_running, add_totals
+
+_USED_COLUMNS = ("txkey", "cano", "locdt", "loctm", "conam", "mcc", "mchno", "scity", "stocn", "batch", "seq")
 
 
 def day_span(first_day: Column, last_day: Column) -> Column:
@@ -31,23 +35,40 @@ def add_card_totals(rows: DataFrame, cards: Groups) -> DataFrame:
     return _add_span(add_totals(cards, _total_aggregates(), onto=rows))
 
 
-def add_day_gaps(rows: DataFrame, cards: Groups) -> DataFrame:
-    """The day of the card's previous transaction in day order, and the days since then (-1 without one)."""
+def add_day_sequence(rows: DataFrame, cards: Groups, habits: Sequence[str] = ()) -> DataFrame:
+    """What follows from the card's transactions in day order.
+
+    That is the previous transaction's day and the days since then (-1 without one), and for each of the `habits`,
+    `mcc` or `mchno`, the card's uses of this category or merchant so far.
+    """
     previous = "previous_transaction_date"
+    uses = {f"{key}_count_per_cano": SumBefore(F.lit(1), within=(key,)) for key in habits}
     return (
-        add_preceding(cards, day_order(), maxima={previous: sortable_day()}, onto=rows)
-        .withColumn(previous, F.col(previous).try_cast("int"))
+        add_running(cards, day_order(), {previous: MaxBefore(sortable_day()), **uses}, onto=rows)
+        .withColumns({previous: F.col(previous).try_cast("int"), **{name: F.col(name) + 1 for name in uses}})
         .withColumn("days_since_last_transaction", or_no_gap(F.try_subtract("locdt", previous)))
     )
 
 
+def add_usage(rows: DataFrame, cards: Groups, habits: Sequence[str] = ()) -> DataFrame:
+    """`add_day_sequence` and `add_card_totals`, with each habit's count as a share of all the card's transactions."""
+    ratios = {f"{key}_freq_ratio": F.expr(f"{key}_count_per_cano / total_transactions") for key in habits}
+    return add_card_totals(add_day_sequence(rows, cards, habits), cards).withColumns(ratios)
+
+
+def usage_features(cards: Groups, *habits: str) -> DataFrame:
+    """`add_usage` alone, beside each transaction's key and amount."""
+    needed = cards.over(cards.rows.select("txkey", "cano", "conam", "locdt", "batch", "seq", *habits))
+    return needed.apart(lambda part: add_usage(part.rows, part, habits))
+
+
 def add_time_gaps(rows: DataFrame, cards: Groups) -> DataFrame:
     """The seconds since the card's previous transaction in time order, -1 without one.
 
     Rows without a time sort first and have no second, so they neither get a gap nor start one.
     """
     gap = "difference_seconds"
-    with_previous = add_preceding(cards, time_order(), maxima={gap: event_second()}, onto=rows)
+    with_previous = add_running(cards, time_order(), {gap: MaxBefore(event_second())}, onto=rows)
     return with_previous.withColumn(gap, or_no_gap(event_second() - F.col(gap)))
 
 
@@ -74,26 +95,9 @@ def add_amount_spread(rows: DataFrame, cards: Groups) -> DataFrame:
     return with_mad.withColumn("conam_diff_from_mad", F.col("conam") - F.col("mad_conam"))
 
 
-def add_use_counts(rows: DataFrame, uses: Groups) -> DataFrame:
-    """The card's uses of this category or merchant so far, in day order, and their share of all its rows.
-
-    `uses` groups by `cano` and then `mcc` or `mchno`. The rows must come from `add_card_totals`.
-    """
-    count, ratio = f"{uses.keys[-1]}_count_per_cano", f"{uses.keys[-1]}_freq_ratio"
-    return (
-        add_preceding(uses, day_order(), sums={count: F.lit(1)}, onto=rows)
-        .withColumn(count, F.col(count) + 1)
-        .withColumn(ratio, F.col(count) / F.col("total_transactions"))
-    )
-
-
-def use_counts(cards: Groups, key: str) -> DataFrame:
-    """The grouped rows with `add_use_counts` for `mcc` or `mchno` alone."""
-    return cards.apart(lambda part: add_use_counts(add_card_totals(part.rows, part), *part.subdivided([key])))
-
-
-def add_place_counts(rows: DataFrame, cities: Groups, countries: Groups) -> DataFrame:
+def add_place_counts(rows: DataFrame, cards: Groups) -> DataFrame:
     """How often the card is used in this city and in this country, over its whole history."""
+    cities, countries = cards.subdivided(["scity"], ["stocn"])
     with_cities = add_totals(cities, {"city_count": F.count("*")}, onto=rows)
     return add_totals(countries, {"country_count": F.count("*")}, onto=with_cities)
 
@@ -102,19 +106,18 @@ def card_features(cards: Groups) -> DataFrame:
     """The grouped rows with everything that this module derives."""
 
     def derive(part: Groups) -> DataFrame:
-        categories, merchants, cities, countries = part.subdivided(["mcc"], ["mchno"], ["scity"], ["stocn"])
         return (
             part.rows.transform(add_time_gaps, part)
             .transform(add_interval_stats, part)
-            .transform(add_card_totals, part)
             .transform(add_amount_spread, part)
-            .transform(add_day_gaps, part)
-            .transform(add_use_counts, categories)
-            .transform(add_use_counts, merchants)
-            .transform(add_place_counts, cities, countries)
+            .transform(add_place_counts, part)
+            .transform(add_usage, part, ["mcc", "mchno"])
         )
 
-    return cards.apart(derive)
+    # The other columns travel as one struct, which each window copies as a block instead of field by field.
+    others = ", ".join(quoted(name) for name in cards.rows.columns if name not in _USED_COLUMNS)
+    packed = cards.over(cards.rows.selectExpr(*_USED_COLUMNS, f"struct({others}) AS _others"))
+    return packed.apart(derive).select("*", "_others.*").drop("_others")
 
 
 def _total_aggregates() -> dict[str, Column]:

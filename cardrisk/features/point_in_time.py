@@ -1,13 +1,13 @@
 """Features from earlier events only, so that training sees what live scoring would see."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import event_second
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import union_all
 from cardrisk.operators.running_median import add_earlier_median
-from cardrisk.operators.windows import add_preceding
+from cardrisk.operators.windows import SumBefore, add_running
 from cardrisk.sources.scratch import materialize
 from cardrisk.sources.verdicts import verdict_changes
 
@@ -22,22 +22,20 @@ def earlier_activity(history: DataFrame) -> DataFrame:
     rows = history.select("txkey", "cano", "chid", "conam", *_CARD_HABITS.values(), event_second().alias("second"))
     cards, holders, merchants = Groups.several(rows, [["cano"], ["chid"], ["mchno"]])
     timed = F.col("second").isNotNull()
-    amount = F.when(timed, F.col("conam"))
+    one, amount = timed.cast("int"), F.when(timed, F.col("conam"))
 
-    def add_earlier(onto: DataFrame, groups: Groups, **sums: Column) -> DataFrame:
-        return add_preceding(groups, [F.col("second")], sums=sums, ties=True, onto=onto)
+    def add_earlier(onto: DataFrame, groups: Groups, **measures: SumBefore) -> DataFrame:
+        return add_running(groups, [F.col("second")], measures, ties=True, onto=onto)
 
     def per_card(part: Groups) -> DataFrame:
-        counted = part.rows
-        for name, habit in zip(_CARD_HABITS, part.subdivided(*[[key] for key in _CARD_HABITS.values()])):
-            counted = add_earlier(counted, habit, **{name: timed.cast("int")})
-        counted = add_earlier(counted, part, card_count=timed.cast("int"))
+        habits = {name: SumBefore(one, within=(key,)) for name, key in _CARD_HABITS.items()}
+        counted = add_earlier(part.rows, part, **habits, card_count=SumBefore(one))
         return add_earlier_median(part, "second", "conam", "card_median_amount", onto=counted)
 
     return (
         cards.apart(per_card)
-        .transform(add_earlier, holders, holder_count=timed.cast("int"))
-        .transform(add_earlier, merchants, spent=amount, purchases=amount.isNotNull().cast("int"))
+        .transform(add_earlier, holders, holder_count=SumBefore(one))
+        .transform(add_earlier, merchants, spent=SumBefore(amount), purchases=SumBefore(amount.isNotNull().cast("int")))
         .select(
             "txkey",
             *[F.when(timed, F.col(name)).alias(name) for name in ("card_count", "holder_count", *_CARD_HABITS)],
@@ -65,6 +63,6 @@ def known_frauds(history: DataFrame, reports: DataFrame) -> DataFrame:
     names = ("card_known_frauds", "merchant_known_frauds")
     counted = timeline
     for name, groups in zip(names, Groups.several(timeline, [["cano"], ["mchno"]])):
-        counted = add_preceding(groups, [F.col("day")], sums={name: F.col("change")}, ties=True, onto=counted)
+        counted = add_running(groups, [F.col("day")], {name: SumBefore(F.col("change"))}, ties=True, onto=counted)
     dated = [F.when(F.col("day").isNotNull(), F.col(name)).alias(name) for name in names]
     return counted.where(F.col("change").isNull()).select("txkey", *dated)

@@ -52,7 +52,9 @@ def scale_to_hundred(value: Column, bounds: Bounds) -> Column:
 
 def add_place_scores(rows: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:
     """Scale `city_count` and `country_count` to familiarity scores."""
-    return rows.withColumns({f"{kind}_score": scale_to_hundred(F.col(f"{kind}_count"), bounds[kind]) for kind in PLACES})
+    return rows.withColumns(
+        {f"{kind}_score": scale_to_hundred(F.col(f"{kind}_count"), bounds[kind]) for kind in PLACES}
+    )
 
 
 def scale_place_counts(counts: DataFrame) -> DataFrame:

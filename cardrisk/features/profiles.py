@@ -23,7 +23,11 @@ _KEYS = {
 }
 
 # Each count of history rows, and the profile that it comes from.
-PROFILE_COUNTS = {"total_transactions": "cards", "card_merchant_count": "card_merchants", "card_country_count": "card_countries"}
+PROFILE_COUNTS = {
+    "total_transactions": "cards",
+    "card_merchant_count": "card_merchants",
+    "card_country_count": "card_countries",
+}
 
 _MEDIANS = {"conam_diff_card": "cano", "conam_diff_mcc": "mcc", "conam_diff_mchno": "mchno"}
 
@@ -40,7 +44,9 @@ class HistoryProfiles:
     def of(cls, history: DataFrame) -> "HistoryProfiles":
         cards, categories, merchants = Groups.several(history, [["cano"], ["mcc"], ["mchno"]])
         counts = {
-            table: history.dropna(subset=_KEYS[table]).groupBy(*_KEYS[table]).agg(F.count("*").alias(name), F.max("locdt").alias("last_day"))
+            table: history.dropna(subset=_KEYS[table]).groupBy(*_KEYS[table]).agg(
+                F.count("*").alias(name), F.max("locdt").alias("last_day")
+            )
             for name, table in PROFILE_COUNTS.items()
         }
         return cls(
@@ -58,8 +64,13 @@ class HistoryProfiles:
         spark = self.tables["cards"].sparkSession
         versions = Versions(spark, folder)
         name = versions.new_name()
-        side_by_side(spark, [lambda table=table: self.tables[table].write.parquet(versions.path(f"{name}/{table}")) for table in _KEYS])
-        versions.commit({"name": name, "schemas": {table: rows.schema.jsonValue() for table, rows in self.tables.items()}})
+        side_by_side(
+            spark,
+            [lambda table=table: self.tables[table].write.parquet(versions.path(f"{name}/{table}")) for table in _KEYS],
+        )
+        versions.commit(
+            {"name": name, "schemas": {table: rows.schema.jsonValue() for table, rows in self.tables.items()}}
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "HistoryProfiles":
@@ -67,7 +78,9 @@ class HistoryProfiles:
         record = versions.current()
         return cls(
             {
-                table: spark.read.schema(StructType.fromJson(schema)).parquet(versions.path(f"{record['name']}/{table}"))
+                table: spark.read.schema(StructType.fromJson(schema)).parquet(
+                    versions.path(f"{record['name']}/{table}")
+                )
                 for table, schema in record["schemas"].items()
             }
         )
@@ -79,7 +92,10 @@ class HistoryProfiles:
             rows = lookup(groups, self.tables[table], onto=rows)
         return rows.withColumns(
             {
-                **{name: F.when(all_present(_KEYS[table]), F.zeroifnull(name)) for name, table in PROFILE_COUNTS.items()},
+                **{
+                    name: F.when(all_present(_KEYS[table]), F.zeroifnull(name))
+                    for name, table in PROFILE_COUNTS.items()
+                },
                 "days_since_history": F.try_subtract("locdt", "last_day"),
                 **{name: F.col("conam") - F.col(f"median_conam_per_{key}") for name, key in _MEDIANS.items()},
             }

@@ -25,12 +25,8 @@ def card_share_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_cycle_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's rhythm in days: the gap to its previous use, its active span and its days per transaction."""
-
-    def derive(part: Groups) -> DataFrame:
-        return part.rows.transform(cards.add_day_gaps, part).transform(cards.add_card_totals, part)
-
-    history = read_history(spark, data_dir).select("txkey", "cano", "locdt", "batch", "seq")
-    return Groups.of(history, "cano").apart(derive).select("txkey", *FEATURE_STEPS["usage_cycle_features"])
+    featured = cards.usage_features(Groups.of(read_history(spark, data_dir), "cano"))
+    return featured.select("txkey", *FEATURE_STEPS["usage_cycle_features"])
 
 
 def amount_spread_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,17 +61,16 @@ def merchant_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spending_habits(history: DataFrame, key: str) -> DataFrame:
-    history = history.select("txkey", "cano", key, "conam", "locdt", "batch", "seq")
     by_card, by_key = Groups.several(history, [["cano"], [key]])
     medians = sized(population.median_amounts(by_key))
-    return population.add_median_distance(cards.use_counts(by_card, key), by_key, medians)
+    return population.add_median_distance(cards.usage_features(by_card, key), by_key, medians)
 
 
 def place_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How familiar each transaction's city and country are for its card, from 0 to 100."""
 
     def derive(part: Groups) -> DataFrame:
-        return cards.add_place_counts(part.gathered(), *part.subdivided(["scity"], ["stocn"]))
+        return cards.add_place_counts(part.gathered(), part)
 
     history = read_history(spark, data_dir).select("txkey", "cano", "scity", "stocn")
     bounds = population.place_bounds(population.place_counts(history))

@@ -32,7 +32,12 @@ def card_shares(holders: Groups, *more_aggregates: Column, cutoff_day: int = CUT
     pairs = (
         holders.rows.where(holders.has_key)
         .groupBy("chid", "cano")
-        .agg(F.count("*").alias("_all"), F.count_if(early).alias("_early"), F.count_if(~early).alias("_late"), *more_aggregates)
+        .agg(
+            F.count("*").alias("_all"),
+            F.count_if(early).alias("_early"),
+            F.count_if(~early).alias("_late"),
+            *more_aggregates,
+        )
     )
     totals = {f"_holder{count}": F.sum(count) for count in ("_all", "_early", "_late")}
     has_card = F.col("cano").isNotNull()

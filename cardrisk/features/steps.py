@@ -9,7 +9,7 @@ from cardrisk.functions.values import named
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import lookup
 from cardrisk.operators.medians import group_medians
-from cardrisk.operators.windows import add_preceding
+from cardrisk.operators.windows import SumBefore, add_running
 from cardrisk.sources.scratch import materialize, sized
 from cardrisk.sources.tables import read_history
 
@@ -29,7 +29,7 @@ def _card_totals(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 
 
 def _positions(by_card: Groups, order: list[Column]) -> DataFrame:
-    counted = add_preceding(by_card, order, sums={"earlier": F.lit(1)})
+    counted = add_running(by_card, order, {"earlier": SumBefore(F.lit(1))})
     return counted.where(by_card.has_key).select("cano", (F.col("earlier") + 1).alias("position"), "txkey")
 
 
@@ -98,14 +98,14 @@ def order_by_card_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def days_since_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day of the card's previous transaction, and the days since then."""
     by_card = _by(spark, data_dir, "cano")
-    gaps = cards.add_day_gaps(by_card.rows, by_card)
+    gaps = cards.add_day_sequence(by_card.rows, by_card)
     return gaps.select("txkey", "previous_transaction_date", "days_since_last_transaction")
 
 
 def fill_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's gap in days and in seconds, with -1 wherever there is none."""
     by_card = _by(spark, data_dir, "cano")
-    gaps = by_card.rows.transform(cards.add_day_gaps, by_card).transform(cards.add_time_gaps, by_card)
+    gaps = by_card.rows.transform(cards.add_day_sequence, by_card).transform(cards.add_time_gaps, by_card)
     return gaps.select("txkey", "days_since_last_transaction", "difference_seconds")
 
 
@@ -148,22 +148,22 @@ def attach_group_stats(spark: SparkSession, data_dir: str, key: str = "mchno") -
 
 def mcc_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's position among its card's transactions in the same category."""
-    return cards.use_counts(_by(spark, data_dir, "cano"), "mcc").select("txkey", "mcc_count_per_cano")
+    return cards.usage_features(_by(spark, data_dir, "cano"), "mcc").select("txkey", "mcc_count_per_cano")
 
 
 def mcc_freq_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card's uses of the category so far, as a share of all its transactions."""
-    return cards.use_counts(_by(spark, data_dir, "cano"), "mcc").select("txkey", "mcc_freq_ratio")
+    return cards.usage_features(_by(spark, data_dir, "cano"), "mcc").select("txkey", "mcc_freq_ratio")
 
 
 def merchant_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's position among its card's transactions at the same merchant."""
-    return cards.use_counts(_by(spark, data_dir, "cano"), "mchno").select("txkey", "mchno_count_per_cano")
+    return cards.usage_features(_by(spark, data_dir, "cano"), "mchno").select("txkey", "mchno_count_per_cano")
 
 
 def merchant_freq_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card's uses of the merchant so far, as a share of all its transactions."""
-    return cards.use_counts(_by(spark, data_dir, "cano"), "mchno").select("txkey", "mchno_freq_ratio")
+    return cards.usage_features(_by(spark, data_dir, "cano"), "mchno").select("txkey", "mchno_freq_ratio")
 
 
 def card_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:

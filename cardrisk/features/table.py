@@ -4,7 +4,7 @@ Features see the whole history, later rows and unlabelled rows included, but nev
 point-in-time, and old rows change when a batch is added; `point_in_time` has features that do not.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -63,15 +63,16 @@ def add_clock_features(rows: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def add_shared_features(rows: DataFrame, groups: HistoryGroups, settings: FeatureSettings) -> DataFrame:
-    """Complete rows from `card_features` with the features that also depend on other cards.
+def complete_features(groups: HistoryGroups, settings: FeatureSettings, per_card: Callable[[], DataFrame]) -> DataFrame:
+    """Complete the rows of `card_features`, as `per_card` makes them, with the features that depend on other cards.
 
     The side tables are narrow aggregates of the plain history. The wide rows are shuffled again only for
     those that are too large to broadcast.
     """
-    shares, category_medians, merchant_medians, bounds = side_by_side(
-        rows.sparkSession,
+    rows, shares, category_medians, merchant_medians, bounds = side_by_side(
+        groups.cards.rows.sparkSession,
         [
+            per_card,
             lambda: sized(card_shares(groups.holders, cutoff_day=settings.cutoff_day)),
             lambda: sized(median_amounts(groups.categories)),
             lambda: sized(median_amounts(groups.merchants)),
@@ -97,5 +98,5 @@ def derive_features(
     The history needs clean amounts and a unique `txkey`. `keep` names intermediate columns to retain.
     """
     groups = HistoryGroups.of(history)
-    featured = add_shared_features(card_features(groups.cards), groups, settings)
+    featured = complete_features(groups, settings, lambda: card_features(groups.cards))
     return featured.selectExpr(*map(quoted, history.columns), *FEATURES, *keep)

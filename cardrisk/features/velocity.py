@@ -36,11 +36,14 @@ def recent_activity(history: DataFrame) -> DataFrame:
     per_second = events.groupBy("cano", "second").agg(
         *[F.sum(F.when(F.col("delay") == delay, F.col(what))).alias(f"{what}_{delay}") for what, delay in parts]
     )
-    blocks = per_second.withColumns({f"block_{length}": _block(length) for length in (DAY_SECONDS, HOUR_SECONDS)})
+    hour = _block(HOUR_SECONDS)
+    blocks = {"day": _block(DAY_SECONDS), "hour": hour, "hour_reversed": -hour, "second_reversed": -F.col("second")}
     windows = (
-        blocks.repartition("cano", f"block_{DAY_SECONDS}")
-        .withColumns({name: _trailing_sum(what, length) for name, (what, length) in _MEASURES.items()})
+        per_second.withColumns(blocks)
+        .repartition("cano", "day")
+        .withColumns(_block_sums(reverse=True))
         .where(F.col("uses_0").isNotNull())
+        .withColumns({name: F.col(name) + so_far for name, so_far in _block_sums(reverse=False).items()})
         .select("cano", "second", *_MEASURES)
     )
     return lookup(Groups.of(rows, "cano", "second"), windows).select("txkey", *_MEASURES)
@@ -73,8 +76,18 @@ def _merchant_events(timed: DataFrame) -> DataFrame:
     return days.select("cano", F.lit(1).alias("merchants"), both).where(F.col("second").isNotNull())
 
 
-def _trailing_sum(what: str, length: int) -> Column:
-    block = Window.partitionBy("cano", *dict.fromkeys([f"block_{DAY_SECONDS}", f"block_{length}"]))
-    so_far = block.orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
-    yet_to_leave = block.orderBy(F.desc("second")).rowsBetween(Window.unboundedPreceding, -1)
-    return F.zeroifnull(F.sum(f"{what}_0").over(so_far)) + F.zeroifnull(F.sum(f"{what}_{length}").over(yet_to_leave))
+def _block_sums(reverse: bool) -> dict[str, Column]:
+    """Each measure's own events of the block so far or, in `reverse`, its delayed events that are still to come.
+
+    Hours and days are sorted alike, so one sort serves both.
+    """
+    hour, second = ("hour_reversed", "second_reversed") if reverse else ("hour", "second")
+    blocks = {
+        HOUR_SECONDS: Window.partitionBy("cano", "day", hour).orderBy(second),
+        DAY_SECONDS: Window.partitionBy("cano", "day").orderBy(hour, second),
+    }
+    sums = {}
+    for name, (what, length) in _MEASURES.items():
+        events, last_row = (f"{what}_{length}", -1) if reverse else (f"{what}_0", 0)
+        sums[name] = F.zeroifnull(F.sum(events).over(blocks[length].rowsBetween(Window.unboundedPreceding, last_row)))
+    return sums

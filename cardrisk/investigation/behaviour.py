@@ -10,7 +10,7 @@ from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import lookup, union_all
 from cardrisk.operators.medians import group_medians
 from cardrisk.operators.runs import add_run_start
-from cardrisk.operators.windows import add_preceding, add_totals
+from cardrisk.operators.windows import MaxBefore, SumBefore, add_running, add_totals
 from cardrisk.session import side_by_side
 from cardrisk.sources.scratch import sized
 
@@ -50,17 +50,14 @@ def bursts(history: DataFrame, pause: int = BURST_PAUSE_SECONDS, length: int = B
 def place_moves(history: DataFrame) -> DataFrame:
     """The transactions at which a card changes city or country, and whether it was there before."""
     order = [F.col("second"), *input_order()]
-
-    def trace(part: Groups) -> DataFrame:
-        countries, places = part.subdivided(["stocn"], ["stocn", "scity"])
-        rows = add_preceding(part, order, maxima={"previous": F.struct(*order, "stocn", "scity")})
-        rows = add_preceding(countries, order, sums={"country_visits": F.lit(1)}, onto=rows)
-        return add_preceding(places, order, sums={"place_visits": F.lit(1)}, onto=rows)
-
-    placed = timed_card_rows(history).dropna(subset=["stocn", "scity"]).select("cano", "stocn", "scity", *order)
+    trail = {
+        "previous": MaxBefore(F.struct(*order, "stocn", "scity")),
+        "country_visits": SumBefore(F.lit(1), within=("stocn",)),
+        "place_visits": SumBefore(F.lit(1), within=("stocn", "scity")),
+    }
+    cards = Groups.of(timed_card_rows(history).dropna(subset=["stocn", "scity"]), "cano")
     return (
-        Groups.of(placed, "cano")
-        .apart(trace)
+        add_running(cards, order, trail)
         .where((F.col("previous.stocn") != F.col("stocn")) | (F.col("previous.scity") != F.col("scity")))
         .select(
             "txkey",

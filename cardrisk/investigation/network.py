@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.values import is_fraud, sum_or_zero
+from cardrisk.functions.values import is_fraud
 from cardrisk.operators.components import connected_components
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import lookup
@@ -37,7 +37,9 @@ def _linked_members(rows: DataFrame, member: str, link: str) -> DataFrame:
             F.count("*").alias("own_rows"), F.sum("conam").alias("own_amount")
         )
     )
-    activity = edges.groupBy(F.col("a").alias("node")).agg(*[F.sum(name).alias(name) for name in ("own_rows", "own_amount")])
+    activity = edges.groupBy(F.col("a").alias("node")).agg(
+        *[F.sum(name).alias(name) for name in ("own_rows", "own_amount")]
+    )
     components = connected_components(edges)
 
     is_member = F.col("node").startswith("m")
@@ -66,7 +68,9 @@ def spread_risk(history: DataFrame, steps: int = SPREAD_STEPS) -> DataFrame:
 
     def mean_over_links(sources: Groups, risks: DataFrame, target: str) -> DataFrame:
         linked = lookup(sources, risks.select(*sources.keys, "risk").hint("shuffle_hash"))
-        return linked.groupBy(target).agg(F.count("*").alias("neighbour_count"), F.avg(F.zeroifnull("risk")).alias("risk"))
+        return linked.groupBy(target).agg(
+            F.count("*").alias("neighbour_count"), F.avg(F.zeroifnull("risk")).alias("risk")
+        )
 
     cards = seeds.withColumnRenamed("seed", "risk")
     for step in range(1, steps + 1):

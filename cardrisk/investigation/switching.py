@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardrisk.functions.values import is_fraud
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import lookup
-from cardrisk.operators.windows import add_preceding
+from cardrisk.operators.windows import MinBefore, SumBefore, add_running
 from cardrisk.sources.scratch import materialize
 
 
@@ -22,13 +22,14 @@ def card_switches(history: DataFrame) -> DataFrame:
     holders = Groups.of(days, "chid", spread_by=["cano"])
     day = F.col("locdt").cast("bigint")
 
-    standing = F.when(F.col("honest") > 0, F.struct((-F.col("card_after") - F.col("honest")).alias("negated_count"), "cano"))
-    met = add_preceding(holders, [-day, F.col("cano")], minima={"best_so_far": standing})
-    lesser = F.when(F.col("best_so_far.cano") != standing["cano"], F.greatest("best_so_far", standing))
-    ranked = add_preceding(
-        holders.over(met), [-day], sums={"holder_after": F.col("honest")}, minima={"first": standing, "second": lesser}, ties=True
+    standing = F.when(
+        F.col("honest") > 0, F.struct((-F.col("card_after") - F.col("honest")).alias("negated_count"), "cano")
     )
-    ranked = add_preceding(holders, [day], sums={"holder_before": F.col("honest")}, ties=True, onto=ranked)
+    met = add_running(holders, [-day, F.col("cano")], {"best_so_far": MinBefore(standing)})
+    lesser = F.when(F.col("best_so_far.cano") != standing["cano"], F.greatest("best_so_far", standing))
+    later = {"holder_after": SumBefore(F.col("honest")), "first": MinBefore(standing), "second": MinBefore(lesser)}
+    ranked = add_running(holders.over(met), [-day], later, ties=True)
+    ranked = add_running(holders, [day], {"holder_before": SumBefore(F.col("honest"))}, ties=True, onto=ranked)
 
     successor = F.when(F.col("first.cano") != F.col("cano"), F.col("first")).otherwise(F.col("second"))
     return ranked.where(F.col("locdt") == F.col("fraud_day")).select(

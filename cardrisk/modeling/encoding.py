@@ -105,7 +105,9 @@ def count_seen(rows: DataFrame, names: Sequence[str], in_fit: Column) -> tuple[D
     seen = (
         rows.groupBy("_bucket")
         .cogroup(offsets.groupBy("_bucket"))
-        .applyInArrow(lambda bucket, known: _count_in_bucket(bucket, known, names, kept_names), StructType(kept + counted))
+        .applyInArrow(
+            lambda bucket, known: _count_in_bucket(bucket, known, names, kept_names), StructType(kept + counted)
+        )
     )
     return seen, CategoryEncoder(totals, fraud_count / fit_count if fit_count else None)
 
@@ -119,7 +121,9 @@ def fit_and_encode(rows: DataFrame, names: Sequence[str], in_fit: Column) -> tup
 
 def _bucket_offsets(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each category and bucket it occurs in: its training rows and frauds in earlier buckets and in all."""
-    categories = F.expr(f"posexplode(array({', '.join(map(quoted, names))})::array<string>)").alias("position", "category")
+    categories = F.expr(
+        f"posexplode(array({', '.join(map(quoted, names))})::array<string>)"
+    ).alias("position", "category")
     cells = (
         rows.select("_bucket", "_in_fit", "_fraud", categories)
         .groupBy("position", "category", "_bucket")

@@ -57,7 +57,9 @@ class ModelInputs:
 
     def without(self, dropped: Iterable[str]) -> "ModelInputs":
         dropped = set(dropped)
-        return ModelInputs(*(tuple(name for name in kind if name not in dropped) for kind in (self.categorical, self.numeric)))
+        return ModelInputs(
+            *(tuple(name for name in kind if name not in dropped) for kind in (self.categorical, self.numeric))
+        )
 
     def with_crosses(self, crosses: Iterable[Sequence[str]]) -> "ModelInputs":
         """Add combinations of categorical columns, so that the model can use their interactions."""

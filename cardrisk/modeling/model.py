@@ -47,7 +47,9 @@ class ModelStore:
         record = self._versions.latest()
         return record["current"] if record else None
 
-    def save(self, model: FraudModel, tables: Mapping[str, DataFrame] | None = None, promote: bool = True, **notes) -> str:
+    def save(
+        self, model: FraudModel, tables: Mapping[str, DataFrame] | None = None, promote: bool = True, **notes
+    ) -> str:
         """Store the model, with any `tables` and `notes` that belong to it, and return the new version's name.
 
         It becomes the current one if `promote` is set or there is none yet.

@@ -37,7 +37,9 @@ def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled transactions split 65/35 into training and holdout rows, with exact class proportions."""
     labelled = read_history(spark, data_dir).where(is_training_row())
-    return labelled.select("txkey", "label", F.when(holdout_flag(labelled), "holdout").otherwise("train").alias("split"))
+    return labelled.select(
+        "txkey", "label", F.when(holdout_flag(labelled), "holdout").otherwise("train").alias("split")
+    )
 
 
 def assemble_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,9 @@ def select_best_iteration(spark: SparkSession, data_dir: str, output_dir: str |
     trained = train(_training_set(spark, data_dir), session_settings(spark))
     ModelStore(spark, output_dir or scratch_path(spark, "model")).save(trained.model)
     rows = [(*stage, stage == best_stage(trained.stages)) for stage in trained.stages]
-    return small_table(spark, rows, "round_no int, tp bigint, fp bigint, fn bigint, tn bigint, f1 double, is_best boolean")
+    return small_table(
+        spark, rows, "round_no int, tp bigint, fp bigint, fn bigint, tn bigint, f1 double, is_best boolean"
+    )
 
 
 @keeps_only_result

@@ -134,7 +134,9 @@ def within_patience(stages: Sequence[Stage], patience: int) -> list[Stage]:
     return list(stages)
 
 
-def holdout_stages(ensemble: GBTClassificationModel, holdout: DataFrame, inputs: Column, fraud_weight: float) -> list[Stage]:
+def holdout_stages(
+    ensemble: GBTClassificationModel, holdout: DataFrame, inputs: Column, fraud_weight: float
+) -> list[Stage]:
     """The confusion counts after every tree, from a single pass over the holdout."""
     described_trees = re.split(r"^ *Tree \d+ \(weight .*\):$", ensemble.toDebugString, flags=re.MULTILINE)[1:]
     leaf_margins = [
@@ -169,7 +171,9 @@ def first_trees(spark: SparkSession, ensemble: GBTClassificationModel, count: in
     weights = gateway.new_array(gateway.jvm.double, count)
     for source, target in ((whole.trees(), trees), (whole.treeWeights(), weights)):
         gateway.jvm.java.lang.System.arraycopy(source, 0, target, 0, count)
-    return GBTClassificationModel(ml.classification.GBTClassificationModel(whole.uid(), trees, weights, ensemble.numFeatures))
+    return GBTClassificationModel(
+        ml.classification.GBTClassificationModel(whole.uid(), trees, weights, ensemble.numFeatures)
+    )
 
 
 def _with_vector(rows: DataFrame, inputs: Column) -> DataFrame:

@@ -20,7 +20,7 @@ from cardrisk.sources.scratch import materialize
 
 # Session setting: groups with fewer rows than this are never cut.
 MIN_HEAVY_ROWS_SETTING = "spark.cardrisk.minHeavyGroupRows"
-_MIN_HEAVY_ROWS = 25_000
+_MIN_HEAVY_ROWS = 100_000
 
 # A group is heavy from half a task's fair share of the rows. So there are at most 2 * _MAX_TASKS heavy
 # groups in about 8 * _MAX_TASKS pieces, however large the table; that bounds all that is collected or

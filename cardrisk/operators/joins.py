@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators.groups import Groups
+from cardrisk.sources.scratch import sized
 
 
 def lookup(
@@ -31,6 +32,13 @@ def lookup(
     return rows.join(table.withColumnsRenamed(table_keys), same_key, how).drop("_salt", *table_keys.values())
 
 
+def lookup_summary(groups: Groups, summary: DataFrame, onto: DataFrame | None = None) -> DataFrame:
+    """`lookup` for an aggregate with at most one row per group. Heavy groups alone are few enough to broadcast."""
+    if groups.only_heavy:
+        return (groups.rows if onto is None else onto).join(F.broadcast(summary), list(groups.keys), "left")
+    return lookup(groups, sized(summary), onto)
+
+
 def mark_listed(transactions: DataFrame, listing: DataFrame, name: str) -> DataFrame:
     """Add a flag that says whether the txkey occurs in `listing`, however often."""
     listed = listing.select("txkey").distinct().withColumn(name, F.lit(True))

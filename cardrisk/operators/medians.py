@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.operators.groups import Groups
-from cardrisk.operators.windows import add_preceding
+from cardrisk.operators.joins import lookup_summary
+from cardrisk.operators.windows import GroupSum, SumBefore, add_running
 from cardrisk.sources.scratch import materialize
 
 
 def group_medians(groups: Groups, value: str, with_mad: bool = False) -> DataFrame:
     """One row per group that has values: its keys, `value_count`, `median` and, on request, `mad`."""
     groups = groups.over(groups.rows.where(groups.has_key & F.col(value).isNotNull()))
+    if groups.only_heavy:
+        return _by_counting(groups, value, with_mad)
     light = _by_sorting(groups.light_part(), value)
     light = light if with_mad else light.drop("mad")
     return light.unionByName(_by_counting(groups.heavy_part(), value, with_mad)) if groups.heavy else light
@@ -24,23 +27,13 @@ def group_medians(groups: Groups, value: str, with_mad: bool = False) -> DataFra
 def add_mad(groups: Groups, value: str, name: str, onto: DataFrame | None = None) -> DataFrame:
     """Give every row the unscaled median absolute deviation of its group's values."""
     rows = groups.rows if onto is None else onto
-    keys = list(groups.keys)
-    if not groups.heavy:
-        return _add_mad_in_window(rows, Window.partitionBy(*keys), F.when(groups.has_key, F.col(value)), name)
-
-    # One row per heavy group, so the broadcast is bounded.
-    heavy = _by_counting(groups.heavy_part(), value, with_mad=True).select(*keys, F.col("mad").alias("_heavy_mad"))
-    rows = rows.join(F.broadcast(heavy), keys, "left")
-    if groups.only_heavy:
-        return rows.withColumnRenamed("_heavy_mad", name)
-    light_value = F.when(groups.has_key & ~groups.is_heavy, F.col(value))
-    rows = _add_mad_in_window(rows, Window.partitionBy(*keys, groups.salt), light_value, name)
-    return rows.withColumn(name, F.coalesce("_heavy_mad", name)).drop("_heavy_mad")
-
-
-def _add_mad_in_window(rows: DataFrame, window, value: Column, name: str) -> DataFrame:
-    distances = rows.withColumn(name, F.abs(value - F.median(value).over(window)))
-    return distances.withColumn(name, F.median(name).over(window))
+    if groups.heavy:
+        spreads = group_medians(groups, value, with_mad=True)
+        return lookup_summary(groups, spreads.select(*groups.keys, F.col("mad").alias(name)), rows)
+    whole = Window.partitionBy(*groups.keys)
+    counted = F.when(groups.has_key, F.col(value))
+    distances = rows.withColumn(name, F.abs(counted - F.median(counted).over(whole)))
+    return distances.withColumn(name, F.median(name).over(whole))
 
 
 def _by_sorting(light: Groups, value: str) -> DataFrame:
@@ -61,23 +54,24 @@ def _by_sorting(light: Groups, value: str) -> DataFrame:
 
 def _by_counting(heavy: Groups, value: str, with_mad: bool) -> DataFrame:
     keys = list(heavy.keys)
-    present = heavy.rows.where(heavy.has_key & F.col(value).isNotNull())
-    counts = materialize(present.groupBy(*keys, F.col(value).alias("_value")).agg(F.count("*").alias("_weight")))
-    medians = _weighted_medians(heavy.over(counts))
+    weights = heavy.rows.groupBy(*keys, F.col(value).alias("_value")).agg(F.count("*").alias("_weight"))
+    counts = Groups.of(materialize(weights), *keys, spread_by=["_value"])
+    medians = _weighted_medians(counts)
     if not with_mad:
         return medians
 
-    medians = F.broadcast(materialize(medians))
-    distances = counts.join(medians, keys).select(
+    # One row per heavy group, so the broadcast is bounded.
+    medians = F.broadcast(medians)
+    distances = counts.rows.join(medians, keys).select(
         *keys, F.abs(F.col("_value") - F.col("median")).alias("_value"), "_weight"
     )
-    mads = _weighted_medians(heavy.over(distances)).select(*keys, F.col("median").alias("mad"))
+    mads = _weighted_medians(counts.over(distances)).select(*keys, F.col("median").alias("mad"))
     return mads.join(medians, keys)
 
 
 def _weighted_medians(counts: Groups) -> DataFrame:
     weight, before, total = F.col("_weight"), F.col("_before"), F.col("value_count")
-    ranked = add_preceding(counts, [F.col("_value")], sums={"_before": weight}, group_sums={"value_count": weight})
+    ranked = add_running(counts, [F.col("_value")], {"_before": SumBefore(weight), "value_count": GroupSum(weight)})
     return (
         ranked.where((2 * before <= total) & (2 * (before + weight) >= total))
         .groupBy(*counts.keys, "value_count")

@@ -3,7 +3,7 @@
 A growing window would sort each row's past anew, which is quadratic. Here a task answers all its rows at
 once with array operations. A heavy group is cut into slices of time. The median can move by at most half a
 slice's rows while the slice lasts, so a slice is sent only the middle of the values that came before it,
-together with the number of smaller values left out.
+together with the balance of those left out on either side.
 """
 
 import math
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import union_all
 from cardrisk.operators.slices import Slices
-from cardrisk.operators.windows import add_preceding
 from cardrisk.session import ship_with_tasks
 from cardrisk.sources.scratch import materialize
 
@@ -33,31 +32,34 @@ def add_earlier_median(groups: Groups, time: str, value: str, name: str, onto: D
     """
     keys = list(groups.keys)
     counted = F.when(groups.has_key & F.col(time).isNotNull(), F.col(value))
-    seen = {"_seen": counted.isNotNull().cast("int")}
-    rows = add_preceding(groups, [F.col(time)], sums=seen, ties=True, onto=onto)
-    rows = rows.withColumns({name: counted, "_left_out": F.lit(None).cast("bigint")})
+    rows = groups.rows if onto is None else onto
+    rows = rows.withColumns({name: counted, "_surplus": F.lit(None).cast("bigint")})
 
     partition = keys
     if groups.heavy:
         # Wider slices keep the table of slices by value bands far smaller than the group itself.
         groups = replace(groups, limit=max(groups.limit, 16 * math.isqrt(max(groups.heavy.values()))))
-        slices = Slices(groups, [F.col(time)])
+        slices = Slices(groups, [F.col(time)], ties=True)
         heavy = groups.heavy_part()
-        placed = slices.assign_with_ties(heavy.rows.withColumn(name, counted), "_slice", "_piece")
-        rows = union_all([slices.assign_with_ties(rows, "_slice", "_piece"), _middle_of_past(heavy.over(placed), name)])
+        placed = slices.assign(heavy.rows.withColumn(name, counted))
+        rows = union_all([slices.assign(rows), _middle_of_past(heavy.over(placed), name)])
         partition = [*keys, "_slice", "_piece"]
 
     arranged = rows.repartition(*partition).sortWithinPartitions(*partition, time)
     answered = arranged.mapInArrow(lambda batches: _answer(batches, partition, time, name), arranged.schema)
-    return answered.drop("_seen", "_left_out", "_slice", "_piece")
+    return answered.drop("_surplus", "_slice", "_piece")
 
 
 def _middle_of_past(heavy: Groups, value: str) -> DataFrame:
-    """For each piece of each slice: the earlier slices' values around their median, and `_left_out` below them."""
+    """For each piece of each slice: the earlier slices' values around their median.
+
+    `_surplus` is the number of larger values that are left out, less the number of smaller ones.
+    """
     keys = list(heavy.keys)
     has_value = F.col(value).isNotNull()
     bands = Slices(heavy.over(heavy.rows.where(has_value)), [F.col(name) for name in (value, *heavy.spread_by)])
-    placed = materialize(bands.assign(heavy.rows, "_band").select(*keys, "_slice", "_piece", "_band", value))
+    banded = bands.assign(heavy.rows.withColumnRenamed("_slice", "own_slice"))
+    placed = materialize(banded.selectExpr(*keys, "own_slice AS _slice", "_piece", "_slice AS _band", value))
 
     # One row per piece, so these broadcasts are bounded.
     pieces = F.broadcast(placed.groupBy(*keys, "_slice", "_piece").agg(F.count(value).alias("own")))
@@ -75,7 +77,7 @@ def _middle_of_past(heavy: Groups, value: str) -> DataFrame:
         .select(*keys, "_band", "size", F.explode(F.sequence(F.col("_slice") + 1, "until")).alias("_slice"))
     )
 
-    one_slice = Window.partitionBy(*keys, "_slice")
+    one_slice, one_piece = Window.partitionBy(*keys, "_slice"), Window.partitionBy(*keys, "_slice", "_piece")
     through, past, own = F.col("through"), F.col("past"), F.col("own")
     below = through - F.col("size")
     wanted = materialize(
@@ -83,8 +85,8 @@ def _middle_of_past(heavy: Groups, value: str) -> DataFrame:
         .withColumn("past", F.sum("size").over(one_slice))
         .join(pieces, [*keys, "_slice"])
         .where((2 * through >= past - own) & (2 * below <= past + own))
-        .withColumn("_left_out", F.min(below).over(Window.partitionBy(*keys, "_slice", "_piece")))
-        .select(*keys, "_band", "_slice", "_piece", "_left_out")
+        .withColumn("_surplus", past - F.max(through).over(one_piece) - F.min(below).over(one_piece))
+        .select(*keys, "_band", "_slice", "_piece", "_surplus")
     )
     values = placed.where(has_value).select(*keys, "_band", value, F.col("_slice").alias("own_slice"))
     return values.join(wanted, [*keys, "_band"]).where(F.col("own_slice") < F.col("_slice")).drop("_band", "own_slice")
@@ -98,17 +100,15 @@ def _answer(batches: Iterator[pa.RecordBatch], partition: list[str], time: str,
         group_start = _run_starts(rows, partition)
         moment_start = np.maximum(group_start, _run_starts(rows, [time]))
 
-        seen = rows["_seen"].fill_null(0).to_numpy()
-        asking = seen > 0
-        left_out = rows["_left_out"].fill_null(0).to_numpy()[group_start]
-        middle_ranks = np.stack([(seen - 1) // 2 - left_out, seen // 2 - left_out])[:, asking]
-        lower, upper = range_order_statistics(
-            values[present], values_before[group_start][asking], values_before[moment_start][asking], middle_ranks
-        )
+        start, end = values_before[group_start], values_before[moment_start]
+        asking = end > start
+        balance = end - start + rows["_surplus"].fill_null(0).to_numpy()[group_start]
+        middle_ranks = np.stack([(balance - 1) // 2, balance // 2])
+        lower, upper = range_order_statistics(values[present], start[asking], end[asking], middle_ranks[:, asking])
         medians = np.zeros(len(rows))
         medians[asking] = np.where(lower == upper, lower, lower / 2 + upper / 2)
         answered = rows.set_column(rows.schema.get_field_index(name), name, pa.array(medians, mask=~asking))
-        yield from answered.filter(rows["_left_out"].is_null()).to_batches()
+        yield from answered.filter(rows["_surplus"].is_null()).to_batches()
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], partition: list[str]) -> Iterator[pa.Table]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators.groups import Groups
-from cardrisk.operators.windows import add_preceding
+from cardrisk.operators.windows import MaxBefore, add_running
 
 
 def add_run_start(spans: Groups, start: str, end: str, pause: int, name: str) -> DataFrame:
@@ -13,8 +13,8 @@ def add_run_start(spans: Groups, start: str, end: str, pause: int, name: str) ->
     A single moment is a span whose `start` and `end` are the same column.
     """
     order = [F.col(column) for column in (start, *spans.spread_by)]
-    with_reach = add_preceding(spans, order, maxima={"_reach": F.col(end)})
+    with_reach = add_running(spans, order, {"_reach": MaxBefore(F.col(end))})
     continues = F.col(start) - F.col("_reach") < pause
     own_start = F.when(~continues.eqNullSafe(True), F.col(start))
-    labelled = add_preceding(spans.over(with_reach), order, maxima={name: own_start})
+    labelled = add_running(spans.over(with_reach), order, {name: MaxBefore(own_start)})
     return labelled.withColumn(name, F.coalesce(own_start, name)).drop("_reach")

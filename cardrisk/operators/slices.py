@@ -1,24 +1,29 @@
 """Cutting heavy groups into consecutive slices of an order."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.functions.values import constant
 from cardrisk.operators.groups import Groups
 
 _SAMPLED_PER_SLICE = 16
 
 
-def count_below(bounds: Column, size: int, value: Column, or_equal: bool = False) -> Column:
-    """How many of the `size` ascending `bounds` lie below the value, by binary search."""
+def count_bounds(rows: DataFrame, bounds: list, kind: str, value: str, name: str, or_equal: bool = True) -> DataFrame:
+    """Add how many of the ascending `bounds`, of SQL type `kind`, lie below or at the column `value`.
 
-    def advance(found: Column, step: Column) -> Column:
-        bound = F.get(bounds, found + step - 1)
-        return F.when(bound <= value if or_equal else bound < value, found + step).otherwise(found)
-
-    steps = [2**power for power in reversed(range(max(size, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    It is a binary search unrolled into one projection per level, which keeps it inside generated code.
+    A null value counts none.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for level in reversed(range(len(bounds).bit_length())):
+        midpoint = F.get(constant(bounds[2**level - 1 :: 2 ** (level + 1)], f"array<{kind}>"), name)
+        passed = midpoint <= F.col(value) if or_equal else midpoint < F.col(value)
+        rows = rows.withColumn(name, F.when(passed, F.expr(f"2 * {name} + 1")).otherwise(F.expr(f"2 * {name}")))
+    return rows
 
 
 class Slices:
@@ -26,10 +31,16 @@ class Slices:
 
     The points are sampled once and then are constants of the plan, so every task and every retry puts a
     row into the same slice. Slice numbers rise with the order. A light group is the single slice 0.
+
+    With `ties`, any number of rows may be equal in the order. Rows that equal a cut point then get a slice of
+    their own. They have no order among themselves, so that slice is spread further, over as many pieces as
+    the cut point was drawn.
     """
 
-    def __init__(self, groups: Groups, order: Sequence[Column]):
+    def __init__(self, groups: Groups, order: Sequence[Column], ties: bool = False):
+        self.columns = ["_slice", "_piece"] if ties else ["_slice"]
         self._groups = groups
+        self._ties = ties
         fields = [F.xxhash64(*groups.keys), *order]
         self._position = F.struct(*[value.alias(f"by_{at}") for at, value in enumerate(fields)])
 
@@ -37,39 +48,18 @@ class Slices:
         fraction = min(1.0, _SAMPLED_PER_SLICE / groups.piece_rows)
         stride = min(_SAMPLED_PER_SLICE, groups.piece_rows)
         sample = groups.heavy_part().rows.select(self._position.alias("position")).sample(fraction, seed=0)
-        ascending = F.sort_array(F.collect_list("position"))
-        cuts = sample.agg(F.filter(ascending, lambda _, at: (at + 1) % stride == 0).alias("cuts"))
-        text, self._size = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
-        self._cuts = F.from_json(F.lit(text), cuts.schema["cuts"].dataType)
-
-    def assign(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's slice number. Rows that tie in the order share a slice."""
-        number = F.when(self._groups.is_heavy, self._cuts_below(or_equal=True)).otherwise(0)
-        return rows.withColumn(name, number)
-
-    def assign_with_ties(self, rows: DataFrame, name: str, piece: str) -> DataFrame:
-        """Add slice numbers for an order in which any number of rows may tie.
-
-        Rows that equal a cut point get a slice of their own. They have no order among themselves, so that
-        slice is spread further, over as many values of `piece` as the cut point was drawn.
-        """
-        heavy = self._groups.is_heavy
-        below, through = F.col("_cuts_below"), F.col("_cuts_through")
-        return (
-            rows.withColumns(
-                {
-                    "_cuts_below": F.when(heavy, self._cuts_below(or_equal=False)).otherwise(0),
-                    "_cuts_through": F.when(heavy, self._cuts_below(or_equal=True)).otherwise(0),
-                }
-            )
-            .withColumns(
-                {
-                    name: below + through,
-                    piece: F.pmod(F.hash(*self._groups.spread_by), F.greatest(through - below, F.lit(1))),
-                }
-            )
-            .drop("_cuts_below", "_cuts_through")
+        cuts = F.expr(
+            f"to_json(filter(sort_array(collect_list(position)), (cut, place) -> (place + 1) % {stride} = 0))"
         )
-
-    def _cuts_below(self, or_equal: bool) -> Column:
-        return count_below(self._cuts, self._size, self._position, or_equal)
+        self._cuts = json.loads(sample.agg(cuts).first()[0])
+        self._kind = sample.dtypes[0][1]
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the `columns` that say where each row belongs within its group."""
+        placed = rows.withColumn("_position", F.when(self._groups.is_heavy, self._position))
+        placed = count_bounds(placed, self._cuts, self._kind, "_position", "_slice")
+        if self._ties:
+            placed = count_bounds(placed, self._cuts, self._kind, "_position", "_below", or_equal=False)
+            piece = F.pmod(F.hash(*self._groups.spread_by), F.expr("greatest(_slice - _below, 1)"))
+            placed = placed.withColumns({"_slice": F.expr("_slice + _below"), "_piece": piece})
+        return placed.drop("_position", "_below")

@@ -5,102 +5,136 @@ already carry more columns; reading the summaries of heavy groups from the plain
 such steps from being computed twice. Rows with a null key get null.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardrisk.functions.values import named
+from cardrisk.functions.values import all_present, named
 from cardrisk.operators.groups import Groups
+from cardrisk.operators.joins import lookup_summary
 from cardrisk.operators.slices import Slices
+from cardrisk.sources.scratch import sized
 
-Measures = Mapping[str, Column]
 
-
-def add_totals(groups: Groups, aggregates: Measures, onto: DataFrame | None = None) -> DataFrame:
+def add_totals(groups: Groups, aggregates: Mapping[str, Column], onto: DataFrame | None = None) -> DataFrame:
     """Give every row aggregates over its whole group."""
     rows = groups.rows if onto is None else onto
-    keys = list(groups.keys)
-    whole = Window.partitionBy(*keys, groups.salt) if groups.heavy else Window.partitionBy(*keys)
-    light = {name: F.when(groups.has_key, value.over(whole)) for name, value in aggregates.items()}
-    if not groups.heavy:
-        return rows.withColumns(light)
-
-    # One row per heavy group, so the broadcast is bounded.
-    heavy_groups = groups.heavy_part().rows.groupBy(*keys)
-    if groups.only_heavy:
-        return rows.join(F.broadcast(heavy_groups.agg(*named(aggregates))), keys, "left")
-    heavy = {f"_heavy_{name}": value for name, value in aggregates.items()}
-    either = {name: F.when(groups.is_heavy, F.col(f"_heavy_{name}")).otherwise(light[name]) for name in light}
-    return rows.join(F.broadcast(heavy_groups.agg(*named(heavy))), keys, "left").withColumns(either).drop(*heavy)
-
-
-def add_preceding(
+    if groups.heavy:
+        return lookup_summary(groups, groups.rows.groupBy(*groups.keys).agg(*named(aggregates)), rows)
+    whole = Window.partitionBy(*groups.keys)
+    return rows.withColumns({name: F.when(groups.has_key, value.over(whole)) for name, value in aggregates.items()})
+
+
+@dataclass(frozen=True)
+class Running:
+    """An aggregate for `add_running`. With `within`, it covers only the rows that also agree in those columns."""
+
+    value: Column
+    within: tuple[str, ...] = ()
+
+    def merge(self, parts: Column) -> Column:
+        """The aggregate function, which also merges its own results."""
+        raise NotImplementedError
+
+    def combine(self, own: Column, carried: Column) -> Column:
+        """The result from that of the row's slice and that of the other slices. Either may be null."""
+        raise NotImplementedError
+
+    def frame(self, ordered: WindowSpec, ties: bool) -> WindowSpec:
+        return (ordered.rangeBetween if ties else ordered.rowsBetween)(Window.unboundedPreceding, -1)
+
+
+class SumBefore(Running):
+    """The sum over the earlier rows, 0 without any."""
+
+    def merge(self, parts: Column) -> Column:
+        return F.sum(parts)
+
+    def combine(self, own: Column, carried: Column) -> Column:
+        return F.zeroifnull(own) + F.zeroifnull(carried)
+
+
+class MaxBefore(Running):
+    """The maximum over the earlier rows. For a value that rises with the order, it is the previous row's."""
+
+    def merge(self, parts: Column) -> Column:
+        return F.max(parts)
+
+    def combine(self, own: Column, carried: Column) -> Column:
+        return F.greatest(own, carried)
+
+
+class MinBefore(Running):
+    """The minimum over the earlier rows."""
+
+    def merge(self, parts: Column) -> Column:
+        return F.min(parts)
+
+    def combine(self, own: Column, carried: Column) -> Column:
+        return F.least(own, carried)
+
+
+class GroupSum(SumBefore):
+    """The sum over all rows of the group, for which a running sum needs no further shuffle."""
+
+    def combine(self, own: Column, carried: Column) -> Column:
+        return F.coalesce(carried, own, F.lit(0))
+
+    def frame(self, ordered: WindowSpec, ties: bool) -> WindowSpec:
+        return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def add_running(
     groups: Groups,
     order: Sequence[Column],
+    measures: Mapping[str, Running],
     *,
-    sums: Measures | None = None,
-    maxima: Measures | None = None,
-    minima: Measures | None = None,
-    group_sums: Measures | None = None,
     ties: bool = False,
     onto: DataFrame | None = None,
 ) -> DataFrame:
-    """Give every row aggregates over the rows before it in its group, in ascending `order`.
-
-    `sums` start at 0, `maxima` and `minima` at null. The maximum of a value that rises with the order is the
-    previous row's value. `group_sums` cover the whole group and cost no further shuffle.
+    """Give every row aggregates over the rows before it in its group, in ascending `order`, with one shuffle.
 
     The order must tell all rows of a group apart. With `ties` it is instead a single whole number, and
     rows that are equal in it do not see each other.
 
-    A heavy group is cut into slices. Each slice runs its own window, and what the other slices contribute
-    comes from a summary with one row per slice.
+    A heavy group is cut into slices. Each slice runs its own windows, and what the other slices contribute
+    comes from a summary per slice.
     """
     rows = groups.rows if onto is None else onto
-    sums, maxima, minima, group_sums = sums or {}, maxima or {}, minima or {}, group_sums or {}
-    keys = list(groups.keys)
-
-    def in_window(partition: list[str], by: Sequence[Column], values: Measures, tied: bool) -> dict[str, Column]:
-        ordered = Window.partitionBy(*partition).orderBy(*by)
-        before = (ordered.rangeBetween if tied else ordered.rowsBetween)(Window.unboundedPreceding, -1)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return {
-            **{name: F.coalesce(F.sum(values[name]).over(before), F.lit(0)) for name in sums},
-            **{name: F.max(values[name]).over(before) for name in maxima},
-            **{name: F.min(values[name]).over(before) for name in minima},
-            **{name: F.coalesce(F.sum(values[name]).over(whole), F.lit(0)) for name in group_sums},
-        }
-
-    measures = {**sums, **maxima, **minima, **group_sums}
-    if not groups.heavy:
-        local = in_window(keys, order, measures, ties)
-        return rows.withColumns({name: F.when(groups.has_key, value) for name, value in local.items()})
-
-    slices = Slices(groups, order)
-    pieces = ["_slice", "_piece"] if ties else ["_slice"]
-    assign = slices.assign_with_ties if ties else slices.assign
-    merge = dict.fromkeys(measures, F.sum) | dict.fromkeys(maxima, F.max) | dict.fromkeys(minima, F.min)
-    per_slice = (
-        assign(groups.heavy_part().rows, *pieces)
+    slices = Slices(groups, order, ties) if groups.heavy else None
+    pieces = slices.columns if slices else []
+    rows = slices.assign(rows) if slices else rows
+
+    by_scope = defaultdict(dict)
+    for name, measure in measures.items():
+        by_scope[measure.within][name] = measure
+    if any(by_scope):
+        rows = rows.repartition(*groups.keys, *pieces)
+
+    for within, scoped in by_scope.items():
+        keys = [*groups.keys, *within]
+        carried = dict.fromkeys(scoped, F.lit(None))
+        if slices:
+            rows = rows.join(_other_slices(groups, slices, keys, scoped), [*keys, "_slice"], "left")
+            carried = {name: F.col(name) for name in scoped}
+        ordered = Window.partitionBy(*groups.keys, *pieces, *within).orderBy(*order)
+        own = {name: each.merge(each.value).over(each.frame(ordered, ties)) for name, each in scoped.items()}
+        has_key = all_present(keys)
+        rows = rows.withColumns({name: F.when(has_key, scoped[name].combine(own[name], carried[name])) for name in own})
+    return rows.drop(*pieces)
+
+
+def _other_slices(groups: Groups, slices: Slices, keys: list[str], measures: Mapping[str, Running]) -> DataFrame:
+    in_turn = Window.partitionBy(*keys).orderBy("_slice")
+    carried = {name: each.merge(F.col(name)).over(each.frame(in_turn, ties=False)) for name, each in measures.items()}
+    summary = (
+        slices.assign(groups.heavy_part().rows)
         .groupBy(*keys, "_slice")
-        .agg(*[merge[name](value).alias(name) for name, value in measures.items()])
-    )
-    across = in_window(keys, [F.col("_slice")], {name: F.col(name) for name in measures}, tied=False)
-    carried = {f"_carried_{name}": value for name, value in across.items()}
-
-    local = in_window([*keys, *pieces], order, measures, ties)
-    combined = {
-        **{name: local[name] + F.coalesce(f"_carried_{name}", F.lit(0)) for name in sums},
-        **{name: F.greatest(local[name], f"_carried_{name}") for name in maxima},
-        **{name: F.least(local[name], f"_carried_{name}") for name in minima},
-        **{name: F.coalesce(f"_carried_{name}", local[name]) for name in group_sums},
-    }
-    # One row per slice, so the broadcast is bounded.
-    summary = F.broadcast(per_slice.select(*keys, "_slice", *named(carried)))
-    return (
-        assign(rows, *pieces)
-        .join(summary, [*keys, "_slice"], "left")
-        .withColumns({name: F.when(groups.has_key, value) for name, value in combined.items()})
-        .drop(*pieces, *carried)
+        .agg(*[each.merge(each.value).alias(name) for name, each in measures.items()])
+        .withColumns(carried)
     )
+    # One row per slice is bounded. With further keys there can be many, but each meets only one slice's rows.
+    return F.broadcast(summary) if len(keys) == len(groups.keys) else sized(summary)

@@ -52,9 +52,13 @@ class Intake:
             is_good = F.col("status") == "ok"
             good = judged.where(is_good).drop("status", "line_text")
             bad = judged.where(~is_good).select("file_id", "line_no", "status", "line_text")
-            side_by_side(self._spark, [lambda: _add_files(self.transactions, good), lambda: _add_files(self.quarantine, bad)])
+            side_by_side(
+                self._spark, [lambda: _add_files(self.transactions, good), lambda: _add_files(self.quarantine, bad)]
+            )
 
-            counts = judged.groupBy("file_id").agg(F.count_if(is_good).alias("good_lines"), F.count_if(~is_good).alias("bad_lines"))
+            counts = judged.groupBy("file_id").agg(
+                F.count_if(is_good).alias("good_lines"), F.count_if(~is_good).alias("bad_lines")
+            )
             self.report.append(lines.select("file_id").distinct().join(counts, "file_id", "left").fillna(0))
 
     def build_features(self, output_dir: str, settings: FeatureSettings = FeatureSettings()) -> FeatureTables:

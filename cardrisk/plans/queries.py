@@ -33,13 +33,17 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_tune(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the training features, train and tune a model from them, and score every labelled transaction."""
     training_path = scratch_path(spark, "training")
-    derive_features(read_history(spark, data_dir)).where(F.col("batch") <= LAST_LABELLED_BATCH).write.parquet(training_path)
+    derive_features(read_history(spark, data_dir)).where(
+        F.col("batch") <= LAST_LABELLED_BATCH
+    ).write.parquet(training_path)
     return train_from_table(spark, training_path, output_dir or scratch_path(spark, "model"), session_settings(spark))
 
 
 def prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested transactions per predicted class, as a check before predictions are handed over."""
-    return class_counts(answer_template(read_table(spark, data_dir, "legacy_scores"), read_table(spark, data_dir, "key_template")))
+    return class_counts(
+        answer_template(read_table(spark, data_dir, "legacy_scores"), read_table(spark, data_dir, "key_template"))
+    )
 
 
 def ingest_batch_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,7 +59,9 @@ def features_from_batch_files(spark: SparkSession, data_dir: str, output_dir: st
     folder = output_dir or scratch_path(spark, "intake")
     intake = Intake(spark, folder)
     intake.load_lines(read_table(spark, data_dir, "csv_lines"))
-    return intake.build_features(f"{folder}/features").read_all().select("txkey", "file_id", "line_no", "label", "in_training", *FEATURES)
+    return intake.build_features(f"{folder}/features").read_all().select(
+        "txkey", "file_id", "line_no", "label", "in_training", *FEATURES
+    )
 
 
 def merge_feed_into_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,7 +69,9 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str, output_dir: str
     history = StoredHistory(spark, output_dir or scratch_path(spark, "history"))
     history.create(read_history(spark, data_dir))
     changes = history.merge_feed(read_table(spark, data_dir, "txn_feed"))
-    return history.read().select(*LABELLED_TYPES, "batch").join(changes, "txkey", "left").fillna({"action": "unchanged"})
+    return history.read().select(
+        *LABELLED_TYPES, "batch"
+    ).join(changes, "txkey", "left").fillna({"action": "unchanged"})
 
 
 def merge_label_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

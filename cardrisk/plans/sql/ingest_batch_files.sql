@@ -1,7 +1,8 @@
 WITH split AS (
     SELECT file_id, line_no,
            CASE WHEN regexp_full_match(line_text || ',', '(?s)(?:(?:"(?:[^"]|"")*"|[^",]*),)+') THEN [
-               nullif(CASE WHEN field LIKE '"%' THEN replace(substr(field, 2, length(field) - 2), '""', '"') ELSE field END, '')
+               nullif(CASE WHEN field LIKE '"%' THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+                           ELSE field END, '')
                FOR field IN regexp_extract_all(line_text || ',', '(?s)("(?:[^"]|"")*"|[^",]*),', 1)
            ] END AS fields
     FROM csv_lines
@@ -43,7 +44,8 @@ checked AS (
            CASE WHEN fits IS NOT TRUE THEN 'bad_shape'
                 WHEN txkey IS NULL THEN 'no_key'
                 WHEN NOT regexp_full_match(conam, '-?[0-9]+(\.[0-9]+)?') OR list_bool_or([
-                    NOT regexp_full_match(code, '-?[0-9]+(\.[0-9]+)?') OR TRY_CAST(split_part(code, '.', 1) AS INTEGER) IS NULL
+                    NOT regexp_full_match(code, '-?[0-9]+(\.[0-9]+)?')
+                        OR TRY_CAST(split_part(code, '.', 1) AS INTEGER) IS NULL
                     FOR code IN [locdt, loctm, mcc, scity, stocn, contp, etymd, ecfg, insfg,
                                  stscd, hcefg, csmcu, flg_3dsmk, bnsfg, flbmk, ovrlt, iterm, label]
                     IF code IS NOT NULL

@@ -43,7 +43,13 @@ def class_densities(rows: DataFrame, features: Mapping[str, str], binned: bool =
     """
     curve = ["feature", "label"]
     weights = materialize(
-        stack(rows.where(is_labelled()), {name: f"double({sql})" for name, sql in features.items()}, "feature", "value", "label")
+        stack(
+            rows.where(is_labelled()),
+            {name: f"double({sql})" for name, sql in features.items()},
+            "feature",
+            "value",
+            "label",
+        )
         .where(F.col("value").isNotNull())
         .groupBy(*curve, "value")
         .agg(F.count("*").alias("weight"))

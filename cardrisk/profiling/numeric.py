@@ -9,7 +9,7 @@ from cardrisk.evaluation.curves import operating_points, roc_auc, score_counts
 from cardrisk.functions.values import is_labelled, quoted, to_six_decimals
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.reshape import stack
-from cardrisk.operators.windows import add_preceding
+from cardrisk.operators.windows import GroupSum, SumBefore, add_running
 from cardrisk.sources.scratch import materialize
 from cardrisk.sources.tables import small_table
 
@@ -55,14 +55,14 @@ def drift(rows: DataFrame, names: Sequence[str], is_earlier: Column) -> DataFram
         .agg(F.count_if("is_earlier").alias("earlier"), F.count_if(~F.col("is_earlier")).alias("later"))
     )
     earlier_values = F.when(F.col("value").isNotNull(), F.col("earlier"))
-    ranked = add_preceding(
-        Groups.of(counts, "feature", spread_by=["value"]),
-        [F.col("value")],
-        sums={"below": earlier_values},
-        group_sums={"value_count": earlier_values, "all_earlier": F.col("earlier"), "all_later": F.col("later")},
-    )
+    measures = {"below": SumBefore(earlier_values), "value_count": GroupSum(earlier_values)}
+    measures |= {f"all_{side}": GroupSum(F.col(side)) for side in ("earlier", "later")}
+    ranked = add_running(Groups.of(counts, "feature", spread_by=["value"]), [F.col("value")], measures)
     edges_below = F.zeroifnull(F.floor(F.try_divide(_DRIFT_BINS * F.col("below"), "value_count")))
-    p, q = (F.greatest(F.try_divide(F.sum(side), F.max(f"all_{side}")), F.lit(_SMALLEST_SHARE)) for side in ("earlier", "later"))
+    p, q = (
+        F.greatest(F.try_divide(F.sum(side), F.max(f"all_{side}")), F.lit(_SMALLEST_SHARE))
+        for side in ("earlier", "later")
+    )
     has_both_sides = (F.max("all_earlier") > 0) & (F.max("all_later") > 0)
     measured = (
         ranked.groupBy("feature", F.when(F.col("value").isNotNull(), F.least(edges_below, F.lit(_DRIFT_BINS - 1))))
@@ -80,4 +80,6 @@ def _rounded_values(rows: DataFrame, names: Sequence[str], alongside: Column) ->
 
 
 def _for_every_feature(measured: DataFrame, names: Sequence[str]) -> DataFrame:
-    return small_table(measured.sparkSession, [[name] for name in names], "feature string").join(measured, "feature", "left")
+    return small_table(
+        measured.sparkSession, [[name] for name in names], "feature string"
+    ).join(measured, "feature", "left")

@@ -10,7 +10,7 @@ from cardrisk.functions.values import all_present, is_labelled, named, quoted, s
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import mark_listed
 from cardrisk.operators.reshape import stack
-from cardrisk.operators.windows import add_preceding
+from cardrisk.operators.windows import MaxBefore, add_running
 
 # Two rows that agree in all of these look like the same purchase charged twice.
 CHARGE_COLUMNS = ("cano", "mchno", "locdt", "loctm", "conam")
@@ -29,7 +29,9 @@ def first_rows(rows: DataFrame, order: Sequence[str], shown: Sequence[str], coun
     sort_key = [part for name in order for part in (F.col(name).isNull(), F.col(name))]
     first = rows.orderBy(*sort_key).limit(count)
     in_order = first.agg(F.sort_array(F.collect_list(F.struct(F.struct(*sort_key), *shown))).alias("rows"))
-    return in_order.select(F.posexplode("rows")).select((F.col("pos") + 1).alias("position"), *[f"col.{name}" for name in shown])
+    return in_order.select(F.posexplode("rows")).select(
+        (F.col("pos") + 1).alias("position"), *[f"col.{name}" for name in shown]
+    )
 
 
 def batch_quality(history: DataFrame, template: DataFrame) -> DataFrame:
@@ -48,8 +50,9 @@ def batch_quality(history: DataFrame, template: DataFrame) -> DataFrame:
         "requested": F.count_if("listed"),
     }
     days = mark_listed(history, template, "listed").groupBy("batch", "locdt").agg(*named(counts))
-    with_reach = add_preceding(
-        Groups.whole(days, spread_by=["locdt"]), [F.col("batch").cast("bigint")], maxima={"reached": F.col("locdt")}, ties=True
+    delivered = [F.col("batch").cast("bigint")]
+    with_reach = add_running(
+        Groups.whole(days, ["locdt"]), delivered, {"reached": MaxBefore(F.col("locdt"))}, ties=True
     )
     batches = with_reach.groupBy("batch").agg(
         F.min("locdt").alias("first_day"),

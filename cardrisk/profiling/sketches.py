@@ -37,9 +37,9 @@ def estimated_percentiles(
 ) -> DataFrame:
     """Percentiles of each named column per class, off by at most `rank_error` of the class's values."""
     shares = ", ".join(f"{percentile} / 100" for percentile in percentiles)
+    estimates = {name: f"percentile_approx({quoted(name)}, array({shares}), {round(1 / rank_error)})" for name in names}
     summaries = [
-        F.expr(f"(count({name}) AS size, percentile_approx({name}, array({shares}), {round(1 / rank_error)}) AS estimates) AS {name}")
-        for name in map(quoted, names)
+        F.expr(f"(count({quoted(name)}) AS size, {estimates[name]} AS estimates)").alias(name) for name in names
     ]
     per_class = rows.where(is_labelled()).groupBy("label").agg(*summaries)
     return (
@@ -64,7 +64,9 @@ def estimated_card_counts(history: DataFrame, dimensions: Sequence[str]) -> Data
         .agg(F.count("*").alias("txn_count"), F.hll_sketch_agg("card", _HLL_REGISTER_BITS).alias("cards"))
         .withColumn("scope", F.explode(F.array(F.col("batch").cast("string"), F.lit("all"))))
         .groupBy("dimension", "group_key", "scope")
-        .agg(F.sum("txn_count").alias("txn_count"), F.hll_sketch_estimate(F.hll_union_agg("cards")).alias("approx_cards"))
+        .agg(
+            F.sum("txn_count").alias("txn_count"), F.hll_sketch_estimate(F.hll_union_agg("cards")).alias("approx_cards")
+        )
     )
 
 

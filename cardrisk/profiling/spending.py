@@ -25,7 +25,9 @@ def spend_profile(history: DataFrame, key: str) -> DataFrame:
     """Per card and category or merchant: its rows, their share of all the card's, their total and variability."""
     cards = Groups.of(history.where(F.col("cano").isNotNull()), "cano")
     pairs = cards.gathered().groupBy("cano", key).agg(
-        F.count("*").alias("txn_count"), F.sum("conam").alias("total_amount"), F.stddev_samp("conam").alias("std_amount")
+        F.count("*").alias("txn_count"), F.sum("conam").alias(
+            "total_amount"
+        ), F.stddev_samp("conam").alias("std_amount")
     )
     share = F.col("txn_count") / F.col("card_rows")
     return (
@@ -47,7 +49,11 @@ def hourly_fraud(history: DataFrame) -> DataFrame:
 
 def category_fraud(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Every value of the named columns with its fraud rate in training, and whether only scoring rows have it."""
-    marks = [is_training_row().alias("training"), is_fraud().alias("fraud"), (F.col("batch") > LAST_LABELLED_BATCH).alias("scoring")]
+    marks = [
+        is_training_row().alias("training"),
+        is_fraud().alias("fraud"),
+        (F.col("batch") > LAST_LABELLED_BATCH).alias("scoring"),
+    ]
     return (
         stack(rows, {name: category_sql(name) for name in names}, "column_name", "category", *marks)
         .groupBy("column_name", "category")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cardrisk.sources.tables import read_history
 
 
-def filter_complete_rows(spark: SparkSession, data_dir: str, needed: Sequence[str] = ("label", "conam", "mcc")) -> DataFrame:
+def filter_complete_rows(
+    spark: SparkSession, data_dir: str, needed: Sequence[str] = ("label", "conam", "mcc")
+) -> DataFrame:
     """The transactions that have a value in every needed column."""
     return read_history(spark, data_dir).dropna(subset=list(needed))
 

@@ -33,7 +33,9 @@ def read_lines(spark: SparkSession, file_ids: Mapping[str, int]) -> DataFrame:
     """The `file_id`, `line_no` and `line_text` of every line of these files, given by qualified path."""
     lines = spark.read.text([escape_glob(path) for path in file_ids]).selectExpr("value", *LINE_ORIGIN)
     ids = small_table(spark, file_ids.items(), "path string, file_id bigint")
-    same_file = _without_scheme(F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))) == _without_scheme(F.col("path"))
+    same_file = _without_scheme(
+        F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    ) == _without_scheme(F.col("path"))
     numbered = number_lines(materialize(lines).join(ids, same_file), "file_id", "line_no")
     return numbered.select("file_id", "line_no", F.col("value").alias("line_text"))
 
@@ -70,7 +72,9 @@ def _fields_if_good() -> list[str]:
 
 def _layouts(lines: DataFrame) -> DataFrame:
     """Each file's `header`, and the places in it of the known columns (-1 if absent) and of all others."""
-    headers = lines.where((F.col("line_no") == 1) & (F.col("line_text") != "")).select("file_id", _fields().alias("header"))
+    headers = lines.where(
+        (F.col("line_no") == 1) & (F.col("line_text") != "")
+    ).select("file_id", _fields().alias("header"))
     known = constant(list(FIELD_TYPES), "array<string>")
     places = F.transform(known, lambda name: F.array_position("header", name).cast("int") - 1)
     others = F.filter(
@@ -89,7 +93,9 @@ def _parse(lines: DataFrame) -> DataFrame:
     texts = {f"{name}_text": f"nullif(get(fields, places[{at}]), '')" for at, name in enumerate(FIELD_TYPES)}
     values = {name: _value_sql(f"{name}_text", kind) for name, kind in FIELD_TYPES.items()}
     extra = "map_from_entries(transform(other_places, place -> (header[place], nullif(get(fields, place), ''))))"
-    bad_numbers = [f"{name}_text IS NOT NULL AND {name} IS NULL" for name, kind in FIELD_TYPES.items() if kind != "string"]
+    bad_numbers = [
+        f"{name}_text IS NOT NULL AND {name} IS NULL" for name, kind in FIELD_TYPES.items() if kind != "string"
+    ]
     status = (
         F.when(~(F.array_size("fields") == F.array_size("header")).eqNullSafe(True), "bad_shape")
         .when(F.col("txkey").isNull(), "no_key")

@@ -107,7 +107,9 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **properties) -> None:
         """Make these rows the whole table."""
-        self._versions.commit({"schema": rows.schema.jsonValue(), "parts": [self._write(rows)], "properties": properties})
+        self._versions.commit(
+            {"schema": rows.schema.jsonValue(), "parts": [self._write(rows)], "properties": properties}
+        )
 
     def report(self, rows: DataFrame) -> None:
         """Replace the table by a summary for people to read, and show its first rows in the log."""
@@ -129,7 +131,9 @@ class StoredTable:
             rows = rows.withColumn(REMOVED, F.lit(False))
         if self.exists():
             revision = self.properties.get("revision", 0) + 1
-            self._add(rows.withColumn("_revision", F.lit(revision).cast("bigint")), {**properties, "revision": revision})
+            self._add(
+                rows.withColumn("_revision", F.lit(revision).cast("bigint")), {**properties, "revision": revision}
+            )
         else:
             self.replace(rows.where(~F.col(REMOVED)).drop(REMOVED), **properties)
 

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from cardrisk.features.cards import day_span
 from cardrisk.functions.clock import HOUR_SECONDS, event_second
-from cardrisk.functions.metrics import DECISION_THRESHOLD, confusion_counts, is_probability, prediction, quality_measures
+from cardrisk.functions.metrics import (
+    DECISION_THRESHOLD,
+    confusion_counts,
+    is_probability,
+    prediction,
+    quality_measures,
+)
 from cardrisk.functions.values import or_no_gap, sum_or_zero
 from cardrisk.operators.joins import union_all
 from cardrisk.sources.tables import clean_amounts
@@ -38,7 +44,9 @@ def profile_cards(transactions: DataFrame, folder: str) -> StreamJob:
     return _upserting(profiles, folder, "profiles", ["cano"])
 
 
-def watch_merchants(feed: DataFrame, folder: str, length: int = HOUR_SECONDS, step: int = WINDOW_STEP_SECONDS) -> StreamJob:
+def watch_merchants(
+    feed: DataFrame, folder: str, length: int = HOUR_SECONDS, step: int = WINDOW_STEP_SECONDS
+) -> StreamJob:
     """Keep `windows`: each merchant's transactions, exact distinct cards and amount in sliding windows.
 
     A card is counted when it first appears in a window. That takes one state row per card, where a set of
@@ -54,12 +62,18 @@ def watch_merchants(feed: DataFrame, folder: str, length: int = HOUR_SECONDS, st
     windows = (
         union_all([uses, visitors])
         .groupBy("mchno", "window_start")
-        .agg(F.count("is_use").alias("txn_count"), F.count("cano").alias("card_count"), sum_or_zero("conam").alias("total_amount"))
+        .agg(
+            F.count("is_use").alias("txn_count"),
+            F.count("cano").alias("card_count"),
+            sum_or_zero("conam").alias("total_amount"),
+        )
     )
     return _upserting(windows, folder, "windows", ["mchno", "window_start"])
 
 
-def monitor_scores(scores: DataFrame, history: DataFrame, folder: str, threshold: float = DECISION_THRESHOLD) -> StreamJob:
+def monitor_scores(
+    scores: DataFrame, history: DataFrame, folder: str, threshold: float = DECISION_THRESHOLD
+) -> StreamJob:
     """Keep `days`: the alert rate, mean score, precision and recall for each day of the scored transactions."""
     measures = quality_measures()
     days = (

@@ -20,7 +20,10 @@ def label_feed(feed: DataFrame, reports: DataFrame, folder: str, reporting_days:
     """
     labelled, seen = stream_table(feed, folder, "labelled", ["txkey"]), stream_table(feed, folder, "reports")
     events = union_all(
-        [feed.select("txkey", "cano", "locdt").dropDuplicates(["txkey"]), decided(reports).dropDuplicates(["report_id"])]
+        [
+            feed.select("txkey", "cano", "locdt").dropDuplicates(["txkey"]),
+            decided(reports).dropDuplicates(["report_id"]),
+        ]
     )
     # A replay must still find `reports` without the micro-batch, so it is written last.
     outputs = {
@@ -39,18 +42,29 @@ def _relabelled(events: DataFrame, labelled: StoredTable, seen: StoredTable, rep
     """New transactions meet all reports, and stored ones add the new reports to what they have."""
     new_reports = _daily_reports(events)
     all_reports = new_reports.unionByName(seen.read()) if seen.exists() else new_reports
-    pairs = events.where(F.col("report_id").isNull()).select("txkey", "cano", "locdt").join(all_reports, "txkey", "left")
+    pairs = events.where(F.col("report_id").isNull()).select("txkey", "cano", "locdt").join(
+        all_reports, "txkey", "left"
+    )
     if labelled.exists():
         reported = labelled.read().join(new_reports.select("txkey"), "txkey", "left_semi")
         report_day = (F.col("locdt") + F.col("delay_days")).alias("report_day")
-        so_far = [report_day, F.struct(report_day, "report_id", "label").alias("latest"), F.col("report_count").alias("reports")]
+        so_far = [
+            report_day,
+            F.struct(report_day, "report_id", "label").alias("latest"),
+            F.col("report_count").alias("reports"),
+        ]
         transactions = reported.select("txkey", "cano", "locdt")
-        pairs = union_all([pairs, reported.select(*transactions.columns, *so_far), transactions.join(new_reports, "txkey")])
+        pairs = union_all(
+            [pairs, reported.select(*transactions.columns, *so_far), transactions.join(new_reports, "txkey")]
+        )
 
     timely = (F.col("report_day").cast("bigint") - F.col("locdt")).between(0, reporting_days)
     return (
         pairs.groupBy("txkey", "cano", "locdt")
-        .agg(F.max(F.when(timely, F.col("latest"))).alias("verdict"), F.sum(F.when(timely, F.col("reports"))).alias("reports"))
+        .agg(
+            F.max(F.when(timely, F.col("latest"))).alias("verdict"),
+            F.sum(F.when(timely, F.col("reports"))).alias("reports"),
+        )
         .select(
             "txkey",
             "cano",

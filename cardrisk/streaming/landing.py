@@ -23,6 +23,8 @@ def land_feed(feed: DataFrame, folder: str, late_after_seconds: int = HOUR_SECON
     judged = first_deliveries(feed).withColumns({"status": status, "delay_seconds": delay, "is_late": is_late})
     outputs = {
         "landed": Output(stream_table(feed, folder, "landed"), lambda rows: rows.where(F.col("status") == "ok")),
-        "quarantine": Output(stream_table(feed, folder, "quarantine"), lambda rows: rows.where(F.col("status") != "ok")),
+        "quarantine": Output(
+            stream_table(feed, folder, "quarantine"), lambda rows: rows.where(F.col("status") != "ok")
+        ),
     }
     return StreamJob(judged, folder, outputs)

@@ -19,7 +19,9 @@ from cardrisk.sources.store import StoredTable
 from cardrisk.sources.tables import clean_amounts
 
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -108,7 +110,7 @@ def stream_table(stream: DataFrame, folder: str, name: str, key: Sequence[str] =
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the defaults are lent to the session only for that moment."""
+    """A query copies the session's settings as it starts, so the defaults need to hold only for that moment."""
     with _starting:
         added = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
         try:

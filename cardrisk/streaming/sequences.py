@@ -13,7 +13,7 @@ from cardrisk.investigation.behaviour import BURST_LENGTH, BURST_PAUSE_SECONDS,
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import lookup, union_all
 from cardrisk.operators.runs import add_run_start
-from cardrisk.operators.windows import add_preceding
+from cardrisk.operators.windows import MaxBefore, add_running
 from cardrisk.sources.scratch import materialize
 from cardrisk.sources.store import REMOVED, StoredTable
 from cardrisk.streaming.runtime import Output, StreamJob, first_deliveries, stream_table
@@ -29,7 +29,9 @@ def track_gaps(feed: DataFrame, folder: str) -> StreamJob:
     """
     gaps, newest = stream_table(feed, folder, "gaps", ["txkey"]), stream_table(feed, folder, "newest", ["cano"])
     timed_card = F.when(event_second().isNotNull(), F.col("cano"))
-    arrivals = first_deliveries(feed).select("txkey", timed_card.alias("cano"), event_second().alias("second"), "sent_second")
+    arrivals = first_deliveries(feed).select(
+        "txkey", timed_card.alias("cano"), event_second().alias("second"), "sent_second"
+    )
     outputs = {
         "gaps": Output(gaps, lambda rows: _revised_gaps(rows, gaps, newest)),
         "newest": Output(newest, lambda rows: _advanced_cards(rows, newest)),
@@ -37,7 +39,9 @@ def track_gaps(feed: DataFrame, folder: str) -> StreamJob:
     return StreamJob(arrivals, folder, outputs)
 
 
-def alert_on_bursts(feed: DataFrame, folder: str, pause: int = BURST_PAUSE_SECONDS, length: int = BURST_LENGTH) -> StreamJob:
+def alert_on_bursts(
+    feed: DataFrame, folder: str, pause: int = BURST_PAUSE_SECONDS, length: int = BURST_LENGTH
+) -> StreamJob:
     """Keep `alerts`: one row per run of rapid transactions. `runs` also has those that are still too short.
 
     A late row may extend a run or join two, and then the rows of the superseded runs are removed.
@@ -51,7 +55,10 @@ def alert_on_bursts(feed: DataFrame, folder: str, pause: int = BURST_PAUSE_SECON
         F.zeroifnull("conam").alias("total_amount"),
     )
     # The changes are derived from `runs`, so it is written last and a replay derives the same ones.
-    outputs = {"alerts": Output(alerts, lambda changes: changes.where(F.col("txn_count") >= length)), "runs": Output(runs)}
+    outputs = {
+        "alerts": Output(alerts, lambda changes: changes.where(F.col("txn_count") >= length)),
+        "runs": Output(runs),
+    }
     return StreamJob(arrivals, folder, outputs, prepare=lambda rows: _changed_runs(rows, runs, pause))
 
 
@@ -74,13 +81,19 @@ def _revised_gaps(arrivals: DataFrame, gaps: StoredTable, newest: StoredTable) -
         recent = materialize(recent)
         # The row just before `since` is named by the first recent row or, if there is none, is the card's newest.
         named_by_recent = recent.where(F.col("previous_txkey").isNotNull()).select(
-            "cano", "since", (F.col("second") - F.col("difference_seconds")).alias("second"), F.col("previous_txkey").alias("txkey")
+            "cano", "since", (
+                F.col("second") - F.col("difference_seconds")
+            ).alias("second"), F.col("previous_txkey").alias("txkey")
+        )
+        anchors = union_all(
+            [named_by_recent, newest.read().join(cards, "cano")]
+        ).where(F.col("second") < F.col("since"))
+        chain = materialize(
+            union_all([chain, recent.withColumn("is_new", F.lit(False)), anchors]).select(*chain.columns)
         )
-        anchors = union_all([named_by_recent, newest.read().join(cards, "cano")]).where(F.col("second") < F.col("since"))
-        chain = materialize(union_all([chain, recent.withColumn("is_new", F.lit(False)), anchors]).select(*chain.columns))
 
     order = [F.col(name) for name in _FEED_ORDER]
-    linked = add_preceding(Groups.of(chain, "cano"), order, maxima={"previous": F.struct(*order)})
+    linked = add_running(Groups.of(chain, "cano"), order, {"previous": MaxBefore(F.struct(*order))})
     moved = ~F.col("is_new") & ~F.col("previous.txkey").eqNullSafe(F.col("previous_txkey"))
     return linked.where(F.col("is_new") | moved).select(
         *arrivals.columns,
@@ -90,7 +103,9 @@ def _revised_gaps(arrivals: DataFrame, gaps: StoredTable, newest: StoredTable) -
 
 
 def _advanced_cards(arrivals: DataFrame, newest: StoredTable) -> DataFrame:
-    latest = arrivals.where(F.col("cano").isNotNull()).groupBy("cano").agg(F.max(F.struct(*_FEED_ORDER)).alias("latest"))
+    latest = arrivals.where(F.col("cano").isNotNull()).groupBy("cano").agg(
+        F.max(F.struct(*_FEED_ORDER)).alias("latest")
+    )
     if newest.exists():
         known = newest.read().select("cano", F.struct(*_FEED_ORDER).alias("known"))
         latest = latest.join(known, "cano", "left").where(F.col("known").isNull() | (F.col("latest") > F.col("known")))
@@ -99,7 +114,9 @@ def _advanced_cards(arrivals: DataFrame, newest: StoredTable) -> DataFrame:
 
 def _changed_runs(arrivals: DataFrame, runs: StoredTable, pause: int) -> DataFrame:
     """The runs that the arrivals make or may touch, and a removal for every stored run that another absorbed."""
-    totals = [F.max("end_second").alias("end_second"), *[F.sum(name).alias(name) for name in ("txn_count", "total_amount")]]
+    totals = [
+        F.max("end_second").alias("end_second"), *[F.sum(name).alias(name) for name in ("txn_count", "total_amount")]
+    ]
     spans = arrivals.groupBy(*_RUN_KEY).agg(*totals).withColumn("is_stored", F.lit(False))
     if runs.exists():
         _, nearby = _since_arrivals(arrivals, "start_second", runs, "end_second", reach=pause)
@@ -107,6 +124,8 @@ def _changed_runs(arrivals: DataFrame, runs: StoredTable, pause: int) -> DataFra
 
     cards = Groups.of(materialize(spans), "cano", spread_by=["start_second", "is_stored"])
     labelled = add_run_start(cards, "start_second", "end_second", pause, "run_start")
-    merged = labelled.groupBy("cano", F.col("run_start").alias("start_second")).agg(*totals, F.lit(False).alias(REMOVED))
+    merged = labelled.groupBy(
+        "cano", F.col("run_start").alias("start_second")
+    ).agg(*totals, F.lit(False).alias(REMOVED))
     absorbed = labelled.where(F.col("is_stored") & (F.col("start_second") != F.col("run_start")))
     return merged.union(absorbed.withColumn(REMOVED, F.lit(True)).select(*merged.columns))

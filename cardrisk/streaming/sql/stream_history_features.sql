@@ -1,5 +1,7 @@
 WITH stored AS $history,
-cards AS (SELECT cano, count(*) AS on_card, max(locdt) AS last_day, median(conam) AS card_median FROM stored GROUP BY cano),
+cards AS (
+    SELECT cano, count(*) AS on_card, max(locdt) AS last_day, median(conam) AS card_median FROM stored GROUP BY cano
+),
 visits AS (SELECT cano, mchno, count(*) AS at_merchant FROM stored GROUP BY ALL),
 stays AS (SELECT cano, stocn, count(*) AS in_country FROM stored GROUP BY ALL),
 categories AS (SELECT mcc, median(conam) AS category_median FROM stored GROUP BY mcc),

@@ -17,16 +17,50 @@ from cardrisk.schema import LABELLED_TYPES, TABLE_TYPES, TRANSACTION_TYPES
 
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
 
-ODD_TEXTS = ["", " ", "k1", "K1", "k1 ", " k1", "nan", "null", 'a,"b"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#", "é", "é", "～", "\U0001f4b3"]
+ODD_TEXTS = [
+    "",
+    " ",
+    "k1",
+    "K1",
+    "k1 ",
+    " k1",
+    "nan",
+    "null",
+    'a,"b"',
+    '"',
+    "back\\slash\\",
+    "two\nlines",
+    "cr\r\nlf",
+    "#",
+    "é",
+    "é",
+    "～",
+    "\U0001f4b3",
+]
 
 _ODD_CLOCKS = [None, -1, 60, 6000, 126000, 240000, 1234567, -(2**31), 2**31 - 1]
 _ODD_AMOUNTS = [None, float("nan"), float("inf"), float("-inf"), 0.0, -0.0, -35.5, 2.5e6]
 _ODD_SCORES = [None, float("nan"), -0.1, 1.5, 0.0, 1.0, DECISION_THRESHOLD]
-_ODD_NUMBERS = ["5.", ".5", "+5", " 5", "1e3", "NaN", "٥", "2147483648", "-2147483648.9", "00000000000007", "-0.5", "5\n"]
+_ODD_NUMBERS = [
+    "5.",
+    ".5",
+    "+5",
+    " 5",
+    "1e3",
+    "NaN",
+    "٥",
+    "2147483648",
+    "-2147483648.9",
+    "00000000000007",
+    "-0.5",
+    "5\n",
+]
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
-    return pa.Table.from_pylist(rows, pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLE_TYPES[name].items()}))
+    return pa.Table.from_pylist(
+        rows, pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLE_TYPES[name].items()})
+    )
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -42,7 +76,11 @@ def awkward_tables(seed: int, size: int = 900) -> dict[str, list[dict]]:
     keys = ODD_TEXTS + [f"t{number}" for number in range(size)]
     history = [
         _transaction(chance, key)
-        | {"label": chance.choice([0, 0, 0, 0, 0, 0, 1, None, 2]), "batch": chance.choice([-1, 0, 0, 1, 2, 3, 3, 7]), "seq": seq}
+        | {
+            "label": chance.choice([0, 0, 0, 0, 0, 0, 1, None, 2]),
+            "batch": chance.choice([-1, 0, 0, 1, 2, 3, 3, 7]),
+            "seq": seq,
+        }
         for key, seq in zip(keys, chance.sample(range(-size, 5 * size), len(keys)))
     ]
     restated = [{name: row[name] for name in TRANSACTION_TYPES} for row in chance.sample(history, 40)]
@@ -54,7 +92,11 @@ def awkward_tables(seed: int, size: int = 900) -> dict[str, list[dict]]:
 
     known = keys + [row["txkey"] for row in feed[40:]] + ["unknown"]
     scores = [
-        {"txkey": key, "label": chance.choice([0, 0, 0, 1, None, None, 3]), "score": _either(chance, round(chance.random() ** 2, 2), _ODD_SCORES)}
+        {
+            "txkey": key,
+            "label": chance.choice([0, 0, 0, 1, None, None, 3]),
+            "score": _either(chance, round(chance.random() ** 2, 2), _ODD_SCORES),
+        }
         for key in known
         if chance.random() < 0.9
     ]
@@ -67,7 +109,10 @@ def awkward_tables(seed: int, size: int = 900) -> dict[str, list[dict]]:
         }
         for number in chance.sample(range(5 * size), 2 * size)
     ]
-    template = [{"txkey": chance.choice([*keys[:200], None, "unknown"]), "seq": seq} for seq in chance.sample(range(-50, 5000), 400)]
+    template = [
+        {"txkey": chance.choice([*keys[:200], None, "unknown"]), "seq": seq}
+        for seq in chance.sample(range(-50, 5000), 400)
+    ]
     return {
         "card_txns": history,
         "key_template": template,
@@ -86,9 +131,15 @@ def _transaction(chance: random.Random, key: str) -> dict:
     card = 0 if chance.random() < 1 / 3 else int(120 * chance.random() ** 2)
     holder = 0 if card < 6 else card // 2 + (chance.random() < 0.05)
     merchant = 0 if chance.random() < 1 / 3 else chance.randrange(150)
-    clock = chance.choice([0, 12, 12, 13, 23]) * 10000 + chance.choice([0, 0, 5, 10, 19, 59]) * 100 + chance.choice([0, 0, 59])
+    clock = chance.choice([0, 12, 12, 13, 23]) * 10000 + chance.choice(
+        [0, 0, 5, 10, 19, 59]
+    ) * 100 + chance.choice([0, 0, 59])
     day, clock = _either(chance, (chance.randrange(24, 38), clock), [(30, 120000)], 0.25)
-    codes = {name: _either(chance, chance.choice([0, 0, 0, 1, 2, -3]), [None]) for name, kind in TRANSACTION_TYPES.items() if kind == "int"}
+    codes = {
+        name: _either(chance, chance.choice([0, 0, 0, 1, 2, -3]), [None])
+        for name, kind in TRANSACTION_TYPES.items()
+        if kind == "int"
+    }
     return codes | {
         "txkey": key,
         "locdt": _either(chance, day, [None, -2, 0, 400], 0.06),
@@ -123,12 +174,18 @@ def _csv_lines(chance: random.Random) -> list[dict]:
         quoting = csv.QUOTE_ALL if file_id == 2 else csv.QUOTE_MINIMAL
         texts = [_csv_text(header, quoting)]
         for _ in range(200 if file_id < 4 else 20):
-            key = "sent again" if chance.random() < 1 / 3 else _either(chance, f"c{chance.randrange(900)}", [None, *ODD_TEXTS])
+            key = "sent again" if chance.random() < 1 / 3 else _either(
+                chance, f"c{chance.randrange(900)}", [None, *ODD_TEXTS]
+            )
             row = _transaction(chance, key) | {"label": chance.choice([0, "1.0", None]), "branch": "north"}
             row["memo"] = chance.choice([None, "plain", 'said "hi", left ' * 2000])
             row[chance.choice(["mcc", "conam", "iterm"])] = _either(chance, "7.0", _ODD_NUMBERS)
             text = _csv_text([row.get(name) for name in header], quoting)
-            texts.append(_either(chance, text, [None, "", " ", text + ",", text.partition(",")[2], f'"{text}', f'{text}x"', texts[0]]))
+            texts.append(
+                _either(
+                    chance, text, [None, "", " ", text + ",", text.partition(",")[2], f'"{text}', f'{text}x"', texts[0]]
+                )
+            )
         texts[0] = {9: None, 10: '"' + texts[0]}.get(file_id, texts[0])
         first_number = 2 if file_id == 11 else 1
         lines += [{"file_id": file_id, "line_no": at, "line_text": text} for at, text in enumerate(texts, first_number)]

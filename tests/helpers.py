@@ -50,7 +50,9 @@ def run_sql(statement: str, data_dir: str, **results: pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows. Doubles may differ by rounding."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows
 
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
@@ -64,7 +66,9 @@ def roc_auc(labels: list[int], scores: list[float]) -> float:
     """The share of fraud-other pairs in which the fraud scores higher, by looking at every pair."""
     frauds = [score for label, score in zip(labels, scores) if label == 1]
     others = [score for label, score in zip(labels, scores) if label == 0]
-    return sum((fraud > other) + (fraud == other) / 2 for fraud in frauds for other in others) / len(frauds) / len(others)
+    return sum(
+        (fraud > other) + (fraud == other) / 2 for fraud in frauds for other in others
+    ) / len(frauds) / len(others)
 
 
 def f1(labels: list[int], flags: list[int]) -> float:

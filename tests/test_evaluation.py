@@ -85,7 +85,9 @@ def test_calibration_reaches_the_maximum_of_the_likelihood(request, spark, folde
     assert (fit.row_count, fit.fraud_count) == (len(rows), sum(row.label for row in rows))
     assert sum(calibrated) == pytest.approx(fit.fraud_count, abs=1e-7)
     assert sum((row.label - p) * x for row, p, x in zip(rows, calibrated, log_odds)) == pytest.approx(0, abs=1e-7)
-    assert (fit.log_loss_before, fit.log_loss_after) == pytest.approx((mean_loss(clipped), mean_loss(calibrated)), rel=1e-9)
+    assert (fit.log_loss_before, fit.log_loss_after) == pytest.approx(
+        (mean_loss(clipped), mean_loss(calibrated)), rel=1e-9
+    )
 
 
 def test_calibration_reproduces_two_observed_rates(spark):

@@ -130,6 +130,10 @@ def test_later_transactions_change_no_point_in_time_feature(spark, awkward_dir):
 def test_the_wide_rows_are_shuffled_once_and_never_leave_the_jvm(spark, medium_dir, capsys):
     derive_features(read_history(spark, medium_dir)).explain("formatted")
     operators = capsys.readouterr().out.split("\n\n")
-    wide_shuffles = [text for text in operators if ") Exchange" in text and "acqic" in text]
+    wide_shuffles = [text for text in operators if ") Exchange" in text and ("acqic" in text or "_others" in text)]
     assert len(wide_shuffles) == 1
-    assert not [text for text in operators if any(word in text for word in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition"))]
+    assert not [
+        text
+        for text in operators
+        if any(word in text for word in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition"))
+    ]

@@ -14,7 +14,15 @@ from cardrisk.modeling.inputs import ModelInputs, is_training_row
 from cardrisk.modeling.model import ModelStore
 from cardrisk.modeling.split import card_fold, holdout_flag
 from cardrisk.modeling.training import prepare, train
-from cardrisk.modeling.trees import BoostingSettings, Stage, add_score, best_stage, first_trees, input_array, within_patience
+from cardrisk.modeling.trees import (
+    BoostingSettings,
+    Stage,
+    add_score,
+    best_stage,
+    first_trees,
+    input_array,
+    within_patience,
+)
 from cardrisk.sources.scratch import materialize
 from cardrisk.sources.tables import read_history
 from tests.helpers import assert_same_rows, f1, roc_auc
@@ -86,7 +94,9 @@ def test_each_stage_is_what_that_many_trees_decide(spark, data, trained):
     assert model.ensemble.getNumTrees == best_stage(trained.stages).trees
     assert best_stage(trained.stages).f1 >= 0.5
     for stage in (trained.stages[0], best_stage(trained.stages)):
-        scores = add_score(data.holdout, first_trees(spark, model.ensemble, stage.trees), input_array(model.inputs.names))
+        scores = add_score(
+            data.holdout, first_trees(spark, model.ensemble, stage.trees), input_array(model.inputs.names)
+        )
         cells = Counter((row.score > 0.5, row.label) for row in scores.select("score", "label").collect())
         assert stage[1:5] == (cells[True, 1], cells[True, 0], cells[False, 1], cells[False, 0])
 
@@ -105,7 +115,9 @@ def test_training_gives_up_long_before_a_high_limit(data):
 def test_a_reloaded_model_scores_each_row_as_before(features, data, trained, store):
     reloaded = store.load()
     before = trained.score(data.holdout).select("txkey", "score")
-    assert (reloaded.threshold, reloaded.inputs, reloaded.settings) == (trained.model.threshold, ModelInputs(), trained.model.settings)
+    assert (reloaded.threshold, reloaded.inputs, reloaded.settings) == (
+        trained.model.threshold, ModelInputs(), trained.model.settings
+    )
     assert_same_rows(reloaded.score(features.drop("label").join(before, "txkey", "left_semi")), before)
 
 

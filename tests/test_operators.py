@@ -17,7 +17,7 @@ from cardrisk.operators.medians import group_medians
 from cardrisk.operators.running_median import add_earlier_median, range_order_statistics
 from cardrisk.operators.runs import add_run_start
 from cardrisk.operators.slices import Slices
-from cardrisk.operators.windows import add_preceding, add_totals
+from cardrisk.operators.windows import GroupSum, MaxBefore, MinBefore, SumBefore, add_running, add_totals
 from cardrisk.sources.tables import small_table
 from tests.helpers import session_setting
 
@@ -65,9 +65,8 @@ def test_totals_cover_the_whole_group(groups):
 
 def test_preceding_aggregates_follow_the_order(groups):
     value = F.col("value")
-    result = add_preceding(
-        groups, [-F.col("txkey")], sums={"a": value}, maxima={"b": value}, minima={"c": value}, group_sums={"d": value}
-    )
+    measures = {"a": SumBefore(value), "b": MaxBefore(value), "c": MinBefore(value), "d": GroupSum(value)}
+    result = add_running(groups, [-F.col("txkey")], measures)
     expected = {}
     for number, key, _, _ in ROWS:
         before = values_of(key, lambda row: row[0] > number)
@@ -76,9 +75,18 @@ def test_preceding_aggregates_follow_the_order(groups):
     assert by_txkey(result, *"abcd") == expected
 
 
+def test_a_measure_can_be_narrowed_to_rows_that_agree_in_more_columns(groups):
+    result = add_running(groups, [F.col("txkey")], {"alike": SumBefore(F.col("value"), within=("time",))})
+    expected = {
+        number: (None if None in (key, time) else sum(values_of(key, lambda row: row[0] < number and row[2] == time)),)
+        for number, key, time, _ in ROWS
+    }
+    assert by_txkey(result, "alike") == expected
+
+
 def test_rows_that_tie_do_not_see_each_other(groups):
     timed = groups.over(groups.rows.where(F.col("time").isNotNull()))
-    result = add_preceding(timed, [F.col("time")], sums={"earlier": F.col("value")}, ties=True)
+    result = add_running(timed, [F.col("time")], {"earlier": SumBefore(F.col("value"))}, ties=True)
     expected = {
         number: (sum(values_of(key, lambda row: row[2] is not None and row[2] < time)) if key else None,)
         for number, key, time, _ in ROWS
@@ -109,7 +117,9 @@ def test_earlier_median_is_exact_across_arrow_batches(groups):
 @settings(deadline=None)
 @given(st.lists(st.integers(-5, 5), min_size=1, max_size=20))
 def test_order_statistics_of_every_range(values):
-    cases = [(start, end, rank) for end in range(len(values) + 1) for start in range(end) for rank in range(end - start)]
+    cases = [
+        (start, end, rank) for end in range(len(values) + 1) for start in range(end) for rank in range(end - start)
+    ]
     found = range_order_statistics(np.array(values), *np.array(cases).T)
     assert found.tolist() == [sorted(values[start:end])[rank] for start, end, rank in cases]
 
@@ -123,19 +133,25 @@ def test_lookup_keeps_one_row_per_row(groups, match_nulls):
 
 
 def test_a_span_inside_a_longer_one_does_not_end_the_run(spark):
-    spans = small_table(spark, [(1, "a", 0, 100), (2, "a", 5, 6), (3, "a", 109, 109), (4, "a", 119, 120)], "txkey int, key string, first int, last int")
+    spans = small_table(
+        spark,
+        [(1, "a", 0, 100), (2, "a", 5, 6), (3, "a", 109, 109), (4, "a", 119, 120)],
+        "txkey int, key string, first int, last int",
+    )
     labelled = add_run_start(Groups.of(spans, "key"), "first", "last", 10, "run")
     assert by_txkey(labelled, "run") == {1: (0,), 2: (0,), 3: (0,), 4: (119,)}
 
 
 def test_no_piece_of_a_dominant_group_is_large(spark):
-    size = 600_000
-    rows = spark.range(size).selectExpr("id AS txkey", "if(id % 3 = 0, -1, id div 5) AS key", "if(id % 2 = 0, 7, id) AS time")
+    size = 2_400_000
+    rows = spark.range(size).selectExpr(
+        "id AS txkey", "if(id % 3 = 0, -1, id div 5) AS key", "if(id % 2 = 0, 7, id) AS time"
+    )
     groups = Groups.of(rows, "key")
     partitions = [
         rows.groupBy("key", groups.salt),
-        Slices(groups, [F.col("time"), F.col("txkey")]).assign(rows, "slice").groupBy("key", "slice"),
-        Slices(groups, [F.col("time")]).assign_with_ties(rows, "slice", "piece").groupBy("key", "slice", "piece"),
+        Slices(groups, [F.col("time"), F.col("txkey")]).assign(rows).groupBy("key", "_slice"),
+        Slices(groups, [F.col("time")], ties=True).assign(rows).groupBy("key", "_slice", "_piece"),
     ]
     assert len(groups.heavy) == 1
     for partition in partitions:

@@ -40,7 +40,9 @@ def files(medium_dir, tmp_path_factory) -> tuple[list[Batch], str]:
     batches = []
     for number in range(4):
         columns = list(LABELLED_TYPES) if number < 3 else sorted(set(LABELLED_TYPES) - {"label"})
-        path = export(f"{number}.csv", f"SELECT {', '.join(columns)} FROM card_txns WHERE batch = {number} ORDER BY seq")
+        path = export(
+            f"{number}.csv", f"SELECT {', '.join(columns)} FROM card_txns WHERE batch = {number} ORDER BY seq"
+        )
         batches.append(Batch(number, path, for_training=number < 3))
     return batches, export("template.csv", "SELECT txkey, 0 AS pred FROM key_template ORDER BY seq")
 
@@ -53,7 +55,11 @@ def finished(spark, files, tmp_path_factory):
 
 
 def written_predictions(path: str) -> list[list[str]]:
-    return [line for file in sorted(Path(path).glob("part-*")) for line in list(csv.reader(file.read_text().splitlines()))[1:]]
+    return [
+        line
+        for file in sorted(Path(path).glob("part-*"))
+        for line in list(csv.reader(file.read_text().splitlines()))[1:]
+    ]
 
 
 def test_the_stored_tables_hold_exactly_the_flagged_rows(spark, medium_dir, finished):
@@ -62,13 +68,19 @@ def test_the_stored_tables_hold_exactly_the_flagged_rows(spark, medium_dir, fini
     for table in ("training", "scoring"):
         assert_same_rows(spark.read.parquet(tables.path(table)).drop("seq"), expected.filter(expected[f"in_{table}"]))
     assert tables.read_all().count() == len(expected)
-    assert tables.notes["faults"] == {"missing_keys": 0, "repeated_keys": 0, "bad_clock_times": expected["loctm"].null_count}
+    assert tables.notes["faults"] == {
+        "missing_keys": 0,
+        "repeated_keys": 0,
+        "bad_clock_times": expected["loctm"].null_count,
+    }
 
 
 def test_the_run_answers_the_template_in_order_and_finds_fraud(spark, medium_dir, finished):
     folder, result = finished
     rows = result.orderBy("seq").collect()
-    template = run_sql("SELECT txkey FROM key_template WHERE txkey IS NOT NULL ORDER BY seq", medium_dir)["txkey"].to_pylist()
+    template = run_sql(
+        "SELECT txkey FROM key_template WHERE txkey IS NOT NULL ORDER BY seq", medium_dir
+    )["txkey"].to_pylist()
     known = set(run_sql("SELECT txkey FROM card_txns", medium_dir)["txkey"].to_pylist())
     assert [row.txkey for row in rows] == list(dict.fromkeys(template))
     assert all(row.scored == (row.txkey in known) for row in rows)
@@ -95,13 +107,26 @@ def test_a_stopped_run_resumes_to_the_same_result(spark, files, finished, tmp_pa
     with stop_before_commit(monkeypatch, "scores"):
         run()
     assert_same_rows(run(), finished[1])
-    assert [len(list((tmp_path / stage / "_commits").glob("*.json"))) for stage in ("features", "model", "scores")] == [1, 1, 1]
+    assert [
+        len(list((tmp_path / stage / "_commits").glob("*.json"))) for stage in ("features", "model", "scores")
+    ] == [1, 1, 1]
 
 
 def test_the_command_line_does_the_same_step_by_step(spark, files, finished, tmp_path, capsys):
     (*labelled, unlabelled), template = [batch.path for batch in files[0]], ["--template", files[1]]
     model = ["--model", str(tmp_path / "model")]
-    main(["features", "--labelled", *labelled, "--unlabelled", unlabelled, *template, "--output", str(tmp_path / "features")])
+    main(
+        [
+            "features",
+            "--labelled",
+            *labelled,
+            "--unlabelled",
+            unlabelled,
+            *template,
+            "--output",
+            str(tmp_path / "features"),
+        ]
+    )
     training, scoring = capsys.readouterr().out.splitlines()
     main(["train", "--table", training, *model, "--max-trees", "3"])
     main(["score", "--table", scoring, *model, *template, "--output", str(tmp_path / "predictions"), "--single-file"])
@@ -157,7 +182,10 @@ def test_reports_give_the_same_labels_in_any_order(spark, awkward_dir, tmp_path)
     for portion in ("report_day >= 50", "report_day < 30", "report_day BETWEEN 20 AND 60"):
         history.merge_reports(reports.where(portion))
     assert_same_rows(history.label_changes(), run_sql(statement_of(queries.merge_label_reports), awkward_dir))
-    assert_same_rows(history.unmatched_reports.read(), run_sql("SELECT DISTINCT * FROM label_reports ANTI JOIN card_txns USING (txkey)", awkward_dir))
+    assert_same_rows(
+        history.unmatched_reports.read(),
+        run_sql("SELECT DISTINCT * FROM label_reports ANTI JOIN card_txns USING (txkey)", awkward_dir),
+    )
     untouched = read_history(spark, awkward_dir).drop("label")
     assert_same_rows(history.read().select(*untouched.columns), untouched)
 
@@ -177,7 +205,10 @@ def test_features_refreshed_batch_by_batch_equal_a_full_build(spark, small_dir,
 
 def test_retraining_marks_the_better_model_and_never_leaves_none(spark, medium_dir, tmp_path, monkeypatch):
     store = ModelStore(spark, str(tmp_path))
-    tables = [read_history(spark, medium_dir), *(read_table(spark, medium_dir, name) for name in ("txn_feed", "label_reports"))]
+    tables = [
+        read_history(spark, medium_dir),
+        *(read_table(spark, medium_dir, name) for name in ("txn_feed", "label_reports")),
+    ]
     marked, save = [], ModelStore.save
 
     def save_and_look(self, *arguments, **options):
@@ -189,8 +220,8 @@ def test_retraining_marks_the_better_model_and_never_leaves_none(spark, medium_d
     found = retrain(*tables, store, FEW_TREES).toArrow().to_pydict()
 
     expected = run_sql(
-        "SELECT txkey, arg_max(label, (report_day, report_id)) AS label FROM label_reports SEMI JOIN txn_feed USING (txkey)"
-        " ANTI JOIN card_txns USING (txkey) WHERE label IN (0, 1) GROUP BY txkey",
+        "SELECT txkey, arg_max(label, (report_day, report_id)) AS label FROM label_reports"
+        " SEMI JOIN txn_feed USING (txkey) ANTI JOIN card_txns USING (txkey) WHERE label IN (0, 1) GROUP BY txkey",
         medium_dir,
     ).to_pydict()
     assert sorted(zip(found["txkey"], found["label"])) == sorted(zip(expected["txkey"], expected["label"]))

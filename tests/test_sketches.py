@@ -127,4 +127,10 @@ def test_correlations_survive_a_large_offset_and_know_a_constant(spark):
     )
     found = {row[:2]: row[2:] for row in correlations(rows, rows.columns).collect()}
     assert found.pop(("a", "b")) == (3000, pytest.approx(-1, abs=1e-6))
-    assert found == {("a", "c"): (300, None), ("a", "d"): (3000, None), ("b", "c"): (300, None), ("b", "d"): (3000, None), ("c", "d"): (300, None)}
+    assert found == {
+        ("a", "c"): (300, None),
+        ("a", "d"): (3000, None),
+        ("b", "c"): (300, None),
+        ("b", "d"): (3000, None),
+        ("c", "d"): (300, None),
+    }

@@ -25,7 +25,9 @@ def test_batches_are_read_by_column_name_in_input_order(spark, tmp_path):
 
     history = read_batches(spark, [Batch(0, str(first), True), Batch(1, str(tmp_path / "second*"), False)])
 
-    shown = history.orderBy("batch", "seq").select("batch", "seq", "txkey", "conam", "mcc", "loctm", "label", "input_hour", "`a.b`")
+    shown = history.orderBy("batch", "seq").select(
+        "batch", "seq", "txkey", "conam", "mcc", "loctm", "label", "input_hour", "`a.b`"
+    )
     assert shown.collect() == [
         (0, 1, "t2", 7.0, None, None, 1, None, None),
         (0, 2, "t1", None, None, None, 0, None, None),
@@ -53,13 +55,17 @@ def test_a_missing_file_or_key_column_is_reported(spark, tmp_path):
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_prediction_files_are_in_template_order(spark, tmp_path, single_file):
-    rows = spark.range(500).selectExpr("concat('k', id) AS txkey", "-id AS seq", "if(id = 499, NULL, int(id % 2)) AS pred")
+    rows = spark.range(500).selectExpr(
+        "concat('k', id) AS txkey", "-id AS seq", "if(id = 499, NULL, int(id % 2)) AS pred"
+    )
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         files = sorted(Path(write_predictions(rows, str(tmp_path), single_file)).glob("part-*"))
     contents = [file.read_text().splitlines() for file in files]
     assert (len(files) == 1) == single_file
     assert {lines[0] for lines in contents} == {"txkey,pred"}
-    assert [line for lines in contents for line in lines[1:]] == ["k499,", *[f"k{n},{n % 2}" for n in range(498, -1, -1)]]
+    assert [line for lines in contents for line in lines[1:]] == [
+        "k499,", *[f"k{n},{n % 2}" for n in range(498, -1, -1)]
+    ]
 
 
 def test_delivered_files_are_loaded_once_even_after_a_stop(spark, tmp_path, monkeypatch):

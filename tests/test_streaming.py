@@ -44,7 +44,9 @@ def deliveries(source_dir: str, inbox: Path, streamed: list[str]):
     for portion in range(PORTIONS):
         for name in streamed:
             shuffled = random.Random(3).sample(range(len(tables[name])), len(tables[name]))
-            pq.write_table(tables[name].take(shuffled[portion::PORTIONS]), inbox / f"{name}.parquet" / f"{portion}.parquet")
+            pq.write_table(
+                tables[name].take(shuffled[portion::PORTIONS]), inbox / f"{name}.parquet" / f"{portion}.parquet"
+            )
         yield portion
 
 
@@ -93,5 +95,7 @@ def test_live_scores_equal_the_saved_models_and_find_fraud(spark, medium_dir, tm
         assert 0 <= row.score <= 1 and row.pred == (row.score > row.threshold)
         assert row.known_card == (row.cano in known_cards)
 
-    judged = decisions.join(latest_verdicts(read_table(spark, medium_dir, "label_reports")), "txkey").toArrow().to_pydict()
+    judged = decisions.join(
+        latest_verdicts(read_table(spark, medium_dir, "label_reports")), "txkey"
+    ).toArrow().to_pydict()
     assert roc_auc(judged["label"], judged["score"]) >= 0.8

@@ -4,6 +4,7 @@ This is the ordered target statistic of Prokhorenkova et al. (NeurIPS 2018). Tra
 pseudo-random order, and each sees only the training rows before it. Any other row sees all of them.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,8 +30,8 @@ ORDER_SEED = 42
 # An input's table of categories is broadcast up to this size.
 MOST_BROADCAST_BYTES = 32 * 2**20
 
-_FEWEST_BUCKET_ROWS = 4_000
-_MOST_BUCKET_ROWS = 200_000
+_FEWEST_BUCKET_ROWS = 5_000
+_MOST_BUCKET_ROWS = 100_000
 _BYTES_PER_ENTRY = 48
 
 
@@ -86,12 +87,12 @@ def count_seen(rows: DataFrame, names: Sequence[str], in_fit: Column) -> tuple[D
     """
     rows = rows.withColumns({"_in_fit": in_fit.cast("int"), "_fraud": (in_fit & is_fraud()).cast("int")})
     row_count, fit_count, fraud_count = rows.agg(F.count("*"), F.sum("_in_fit"), F.sum("_fraud")).first()
-    wanted = min(4 * task_count(rows.sparkSession), row_count // _FEWEST_BUCKET_ROWS)
-    bucket_count = max(wanted, row_count // _MOST_BUCKET_ROWS) + 1
+    tasks = task_count(rows.sparkSession)
+    bucket_count = max(1, min(tasks, row_count // _FEWEST_BUCKET_ROWS), math.ceil(row_count / _MOST_BUCKET_ROWS))
 
     leading_bits = F.conv(F.substring("_draw", 1, 8), 16, 10).cast("bigint")
     rows = rows.withColumn("_draw", F.md5(F.concat("txkey", F.lit(f":{ORDER_SEED}")))).withColumn(
-        "_bucket", F.shiftright(leading_bits * bucket_count, 32)
+        "_bucket", F.shiftright(leading_bits * bucket_count, 32).cast("int")
     )
     offsets = materialize(_bucket_offsets(rows, names))
     totals = offsets.where("opens_category").select(
@@ -102,12 +103,11 @@ def count_seen(rows: DataFrame, names: Sequence[str], in_fit: Column) -> tuple[D
     kept = [field for field in rows.schema if field.name not in {*names, "_in_fit", "_fraud", "_draw", "_bucket"}]
     kept_names = [field.name for field in kept]
     counted = [StructField(f"{name}_{what}", LongType()) for name in names for what in ("count", "frauds")]
-    seen = (
-        rows.groupBy("_bucket")
-        .cogroup(offsets.groupBy("_bucket"))
-        .applyInArrow(
-            lambda bucket, known: _count_in_bucket(bucket, known, names, kept_names), StructType(kept + counted)
-        )
+    own_rows, own_offsets = (
+        side.repartitionById(min(tasks, bucket_count), "_bucket").groupBy("_bucket") for side in (rows, offsets)
+    )
+    seen = own_rows.cogroup(own_offsets).applyInArrow(
+        lambda bucket, known: _count_in_bucket(bucket, known, names, kept_names), StructType(kept + counted)
     )
     return seen, CategoryEncoder(totals, fraud_count / fit_count if fit_count else None)
 

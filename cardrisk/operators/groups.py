@@ -22,10 +22,11 @@ from cardrisk.sources.scratch import materialize
 MIN_HEAVY_ROWS_SETTING = "spark.cardrisk.minHeavyGroupRows"
 _MIN_HEAVY_ROWS = 100_000
 
-# A group is heavy from half a task's fair share of the rows. So there are at most 2 * _MAX_TASKS heavy
-# groups in about 8 * _MAX_TASKS pieces, however large the table; that bounds all that is collected or
-# broadcast about them.
-_MAX_TASKS = 32_768
+# A group is heavy from half a task's fair share of the rows, or sooner if it would not comfortably fit in memory.
+# However large the table, there are at most _MOST_HEAVY_GROUPS of them in a few pieces each on average; that
+# bounds all that is collected or broadcast about them.
+_COMFORTABLE_ROWS = 2_000_000
+_MOST_HEAVY_GROUPS = 65_536
 _PIECES_AT_LIMIT = 4
 _SAMPLED_AT_LIMIT = 50
 
@@ -62,7 +63,6 @@ class Groups:
         """Group the same rows in several ways, with a single pass for all of them."""
         spark = rows.sparkSession
         floor = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(_MIN_HEAVY_ROWS)))
-        most_heavy = 2 * min(task_count(spark), _MAX_TASKS)
         fraction = min(1.0, _SAMPLED_AT_LIMIT / floor)
 
         # The closing constant makes one more group of all rows, which estimates the table's size.
@@ -75,9 +75,12 @@ class Groups:
             .agg((F.count("*") / fraction).cast("bigint").alias("size"))
             .where(F.col("size") > floor)
             .orderBy(F.desc("size"))
-            .take(most_heavy * len(key_sets) + 1)
+            .take(_MOST_HEAVY_GROUPS * len(key_sets) + 1)
+        )
+        row_count = largest[0].size if largest else 0
+        limit = max(
+            floor, min(row_count // (2 * task_count(spark)), _COMFORTABLE_ROWS), row_count // _MOST_HEAVY_GROUPS
         )
-        limit = max(floor, largest[0].size // most_heavy) if largest else floor
         heavy = defaultdict(dict)
         for group in largest:
             if group.size > limit:

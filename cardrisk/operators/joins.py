@@ -21,6 +21,8 @@ def lookup(
     """
     rows = groups.rows if onto is None else onto
     keys = list(groups.keys)
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"the keys {keys} must have the same types on both sides, or their hashes differ")
     if groups.heavy:
         rows = rows.withColumn("_salt", groups.salt)
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), groups.piece_count - 1)))

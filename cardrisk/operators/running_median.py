@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import union_all
-from cardrisk.operators.slices import Slices
+from cardrisk.operators.slices import SLICE_COLUMNS, Slices
 from cardrisk.session import ship_with_tasks
 from cardrisk.sources.scratch import materialize
 
@@ -35,19 +35,20 @@ def add_earlier_median(groups: Groups, time: str, value: str, name: str, onto: D
     rows = groups.rows if onto is None else onto
     rows = rows.withColumns({name: counted, "_surplus": F.lit(None).cast("bigint")})
 
-    partition = keys
     if groups.heavy:
         # Wider slices keep the table of slices by value bands far smaller than the group itself.
         groups = replace(groups, limit=max(groups.limit, 16 * math.isqrt(max(groups.heavy.values()))))
         slices = Slices(groups, [F.col(time)], ties=True)
         heavy = groups.heavy_part()
         placed = slices.assign(heavy.rows.withColumn(name, counted))
-        rows = union_all([slices.assign(rows), _middle_of_past(heavy.over(placed), name)])
-        partition = [*keys, "_slice", "_piece"]
+        rows = slices.deal(union_all([slices.assign(rows), _middle_of_past(heavy.over(placed), name)]))
+        partition = [*keys, *SLICE_COLUMNS]
+    else:
+        rows, partition = rows.repartition(*keys), keys
 
-    arranged = rows.repartition(*partition).sortWithinPartitions(*partition, time)
+    arranged = rows.sortWithinPartitions(*partition, time)
     answered = arranged.mapInArrow(lambda batches: _answer(batches, partition, time, name), arranged.schema)
-    return answered.drop("_surplus", "_slice", "_piece")
+    return answered.drop("_surplus", *SLICE_COLUMNS)
 
 
 def _middle_of_past(heavy: Groups, value: str) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.values import constant
 from cardrisk.operators.groups import Groups
+from cardrisk.session import task_count
+
+# What `Slices` adds to the rows. With a group's keys, they name the rows that one task works on together.
+SLICE_COLUMNS = ("_task", "_slice", "_piece")
 
 _SAMPLED_PER_SLICE = 16
 
@@ -38,7 +42,6 @@ class Slices:
     """
 
     def __init__(self, groups: Groups, order: Sequence[Column], ties: bool = False):
-        self.columns = ["_slice", "_piece"] if ties else ["_slice"]
         self._groups = groups
         self._ties = ties
         fields = [F.xxhash64(*groups.keys), *order]
@@ -55,11 +58,22 @@ class Slices:
         self._kind = sample.dtypes[0][1]
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the `columns` that say where each row belongs within its group."""
+        """Add the `_slice` and `_piece` of each row within its group."""
         placed = rows.withColumn("_position", F.when(self._groups.is_heavy, self._position))
         placed = count_bounds(placed, self._cuts, self._kind, "_position", "_slice")
-        if self._ties:
-            placed = count_bounds(placed, self._cuts, self._kind, "_position", "_below", or_equal=False)
-            piece = F.pmod(F.hash(*self._groups.spread_by), F.expr("greatest(_slice - _below, 1)"))
-            placed = placed.withColumns({"_slice": F.expr("_slice + _below"), "_piece": piece})
-        return placed.drop("_position", "_below")
+        if not self._ties:
+            return placed.withColumn("_piece", F.lit(0)).drop("_position")
+        placed = count_bounds(placed, self._cuts, self._kind, "_position", "_below", or_equal=False)
+        piece = F.pmod(F.hash(*self._groups.spread_by), F.expr("greatest(_slice - _below, 1)"))
+        return placed.withColumns({"_slice": F.expr("_slice + _below"), "_piece": piece}).drop("_position", "_below")
+
+    def deal(self, assigned: DataFrame) -> DataFrame:
+        """Shuffle assigned rows so that each light group and each piece lies in one `_task`.
+
+        Pieces are dealt out in turn. Hashing would pile some up, and adaptive planning, which goes by bytes,
+        would merge pieces again when their rows are alike and compress well.
+        """
+        turn = F.expr("_slice div 2 + _piece") if self._ties else F.col("_slice")
+        tasks = task_count(assigned.sparkSession)
+        task = F.pmod(F.hash(*self._groups.keys).cast("bigint") + turn, F.lit(tasks)).cast("int")
+        return assigned.withColumn("_task", task).repartitionById(tasks, "_task")

@@ -5,6 +5,7 @@ already carry more columns; reading the summaries of heavy groups from the plain
 such steps from being computed twice. Rows with a null key get null.
 """
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from cardrisk.functions.values import all_present, named
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import lookup_summary
-from cardrisk.operators.slices import Slices
+from cardrisk.operators.slices import SLICE_COLUMNS, Slices
 from cardrisk.sources.scratch import sized
 
 
@@ -29,19 +30,19 @@ def add_totals(groups: Groups, aggregates: Mapping[str, Column], onto: DataFrame
 
 
 @dataclass(frozen=True)
-class Running:
+class Running(ABC):
     """An aggregate for `add_running`. With `within`, it covers only the rows that also agree in those columns."""
 
     value: Column
     within: tuple[str, ...] = ()
 
+    @abstractmethod
     def merge(self, parts: Column) -> Column:
         """The aggregate function, which also merges its own results."""
-        raise NotImplementedError
 
+    @abstractmethod
     def combine(self, own: Column, carried: Column) -> Column:
         """The result from that of the row's slice and that of the other slices. Either may be null."""
-        raise NotImplementedError
 
     def frame(self, ordered: WindowSpec, ties: bool) -> WindowSpec:
         return (ordered.rangeBetween if ties else ordered.rowsBetween)(Window.unboundedPreceding, -1)
@@ -104,15 +105,16 @@ def add_running(
     comes from a summary per slice.
     """
     rows = groups.rows if onto is None else onto
-    slices = Slices(groups, order, ties) if groups.heavy else None
-    pieces = slices.columns if slices else []
-    rows = slices.assign(rows) if slices else rows
-
     by_scope = defaultdict(dict)
     for name, measure in measures.items():
         by_scope[measure.within][name] = measure
-    if any(by_scope):
-        rows = rows.repartition(*groups.keys, *pieces)
+
+    slices, pieces = None, ()
+    if groups.heavy:
+        slices, pieces = Slices(groups, order, ties), SLICE_COLUMNS
+        rows = slices.deal(slices.assign(rows))
+    elif any(by_scope):
+        rows = rows.repartition(*groups.keys)
 
     for within, scoped in by_scope.items():
         keys = [*groups.keys, *within]

@@ -94,7 +94,7 @@ class StoredTable:
         return record["properties"] if record else {}
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. `where` is pushed to every part, so it may only use columns that no upsert changes."""
+        """The current rows. `where` is pushed to every part, so an upsert must never make it false for a row."""
         record = self._versions.current()
         schema, parts = StructType.fromJson(record["schema"]), record["parts"]
         where = F.lit(True) if where is None else where

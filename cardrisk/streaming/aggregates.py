@@ -15,7 +15,8 @@ from cardrisk.functions.metrics import (
 from cardrisk.functions.values import or_no_gap, sum_or_zero
 from cardrisk.operators.joins import union_all
 from cardrisk.sources.tables import clean_amounts
-from cardrisk.streaming.runtime import Output, StreamJob, first_deliveries, stream_table
+from cardrisk.streaming.copies import first_deliveries, without_copies
+from cardrisk.streaming.runtime import Output, StreamJob, stream_table
 
 WINDOW_STEP_SECONDS = 900
 
@@ -52,13 +53,15 @@ def watch_merchants(
     A card is counted when it first appears in a window. That takes one state row per card, where a set of
     cards per window would pile a large merchant's customers into a single value.
     """
-    second = event_second()
+    second = F.col("second")
     latest_start = second - F.pmod(second, F.lit(step))
     starts = F.explode(F.sequence(latest_start, second - length + 1, F.lit(-step).cast("bigint"))).alias("window_start")
-    timed = feed.where(F.col("mchno").isNotNull() & second.isNotNull())
+    needed = feed.select("txkey", "mchno", "cano", "conam", event_second().alias("second"))
+    timed = needed.dropna(subset=["mchno", "second"])
 
     uses = first_deliveries(timed).select("mchno", starts, "conam", F.lit(True).alias("is_use"))
-    visitors = timed.where(F.col("cano").isNotNull()).select("mchno", starts, "cano").dropDuplicates()
+    visits = timed.where(F.col("cano").isNotNull()).select("mchno", starts, "cano")
+    visitors = without_copies(visits, *visits.columns)
     windows = (
         union_all([uses, visitors])
         .groupBy("mchno", "window_start")
@@ -77,7 +80,7 @@ def monitor_scores(
     """Keep `days`: the alert rate, mean score, precision and recall for each day of the scored transactions."""
     measures = quality_measures()
     days = (
-        scores.dropDuplicates(["txkey"])
+        without_copies(scores, "txkey")
         .join(history.select("txkey", "locdt"), "txkey", "left")
         .withColumn("pred", prediction(threshold))
         .groupBy(F.coalesce("locdt", F.lit(UNKNOWN_DAY)).alias("locdt"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardrisk.operators.joins import union_all
 from cardrisk.sources.store import StoredTable
 from cardrisk.sources.verdicts import decided, latest_report
+from cardrisk.streaming.copies import without_copies
 from cardrisk.streaming.runtime import Output, StreamJob, stream_table
 
 # A report counts if it is made on the transaction's day or at most this many days later.
@@ -19,12 +20,8 @@ def label_feed(feed: DataFrame, reports: DataFrame, folder: str, reporting_days:
     transaction and day, where the state of a stream-stream join would gather all reports on one key in one task.
     """
     labelled, seen = stream_table(feed, folder, "labelled", ["txkey"]), stream_table(feed, folder, "reports")
-    events = union_all(
-        [
-            feed.select("txkey", "cano", "locdt").dropDuplicates(["txkey"]),
-            decided(reports).dropDuplicates(["report_id"]),
-        ]
-    )
+    transactions = without_copies(feed.select("txkey", "cano", "locdt"), "txkey")
+    events = union_all([transactions, without_copies(decided(reports), "report_id")])
     # A replay must still find `reports` without the micro-batch, so it is written last.
     outputs = {
         "labelled": Output(labelled, lambda rows: _relabelled(rows, labelled, seen, reporting_days)),

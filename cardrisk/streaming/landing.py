@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import HOUR_SECONDS, event_second
-from cardrisk.streaming.runtime import Output, StreamJob, first_deliveries, stream_table
+from cardrisk.streaming.copies import first_deliveries
+from cardrisk.streaming.runtime import Output, StreamJob, stream_table
 
 
 def land_feed(feed: DataFrame, folder: str, late_after_seconds: int = HOUR_SECONDS) -> StreamJob:

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: file sources, dropping redelivered rows, and tables written exactly once.
+"""What all streaming jobs share: file sources, and tables written exactly once.
 
 Rows may be late by any amount and must still count, so no job sets a watermark. State is therefore kept in
 RocksDB, on the executors' disks and in the checkpoint, rather than on the heap.
@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardrisk.schema import TABLE_TYPES, ddl
+from cardrisk.session import is_local
 from cardrisk.sources.files import escape_glob
-from cardrisk.sources.scratch import materialize, scratch_scope
+from cardrisk.sources.scratch import materialize, scratch_path, scratch_scope
 from cardrisk.sources.store import StoredTable
-from cardrisk.sources.tables import clean_amounts
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,11 +36,6 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return reader.parquet(f"{folder}/{{{name}}}" if folder else path)
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each transaction of the feed once, with a clean amount, however much later it is delivered again."""
-    return clean_amounts(feed).dropDuplicates(["txkey"])
-
-
 @dataclass(frozen=True)
 class Output:
     """A table and how a micro-batch becomes rows for it. They are upserted if it has a key, and else appended."""
@@ -93,10 +88,13 @@ class StreamJob:
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         due = [output for output in self.outputs.values() if not output.has(batch_id)]
-        with scratch_scope(batch.sparkSession):
+        spark = self.stream.sparkSession
+        with scratch_scope(spark):
             # Running the micro-batch advances its state, so it must run exactly once, even if nothing is due.
+            # Further work reads it through the job's own session, because the stream's has no adaptive planning.
             if len(due) != 1 or due[0].rows or self.prepare:
-                batch = materialize(batch)
+                path = scratch_path(spark)
+                batch = spark.read.schema(materialize(batch, path).schema).parquet(path)
             if due and self.prepare:
                 batch = materialize(self.prepare(batch))
             for output in due:
@@ -111,8 +109,12 @@ def stream_table(stream: DataFrame, folder: str, name: str, key: Sequence[str] =
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so the defaults need to hold only for that moment."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Every partition opens a database of its own, and Spark's default of 200 is far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        added = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+        added = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
         try:
             for name, value in added.items():
                 spark.conf.set(name, value)

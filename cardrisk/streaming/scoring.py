@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from cardrisk.features.profiles import PROFILE_FEATURES, HistoryProfiles
 from cardrisk.modeling.live import LiveModel
-from cardrisk.streaming.runtime import Output, StreamJob, first_deliveries, stream_table
+from cardrisk.streaming.copies import first_deliveries
+from cardrisk.streaming.runtime import Output, StreamJob, stream_table
 
 
 def enrich_feed(feed: DataFrame, profiles_dir: str, folder: str) -> StreamJob:

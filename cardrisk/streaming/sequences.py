@@ -16,7 +16,8 @@ from cardrisk.operators.runs import add_run_start
 from cardrisk.operators.windows import MaxBefore, add_running
 from cardrisk.sources.scratch import materialize
 from cardrisk.sources.store import REMOVED, StoredTable
-from cardrisk.streaming.runtime import Output, StreamJob, first_deliveries, stream_table
+from cardrisk.streaming.copies import first_deliveries, without_copies
+from cardrisk.streaming.runtime import Output, StreamJob, stream_table
 
 _FEED_ORDER = ("second", "sent_second", "txkey")
 _RUN_KEY = ("cano", "start_second")
@@ -29,9 +30,8 @@ def track_gaps(feed: DataFrame, folder: str) -> StreamJob:
     """
     gaps, newest = stream_table(feed, folder, "gaps", ["txkey"]), stream_table(feed, folder, "newest", ["cano"])
     timed_card = F.when(event_second().isNotNull(), F.col("cano"))
-    arrivals = first_deliveries(feed).select(
-        "txkey", timed_card.alias("cano"), event_second().alias("second"), "sent_second"
-    )
+    needed = feed.select("txkey", timed_card.alias("cano"), event_second().alias("second"), "sent_second")
+    arrivals = without_copies(needed, "txkey")
     outputs = {
         "gaps": Output(gaps, lambda rows: _revised_gaps(rows, gaps, newest)),
         "newest": Output(newest, lambda rows: _advanced_cards(rows, newest)),
@@ -47,7 +47,7 @@ def alert_on_bursts(
     A late row may extend a run or join two, and then the rows of the superseded runs are removed.
     """
     alerts, runs = stream_table(feed, folder, "alerts", _RUN_KEY), stream_table(feed, folder, "runs", _RUN_KEY)
-    arrivals = first_deliveries(timed_card_rows(feed)).select(
+    arrivals = first_deliveries(timed_card_rows(feed).select("txkey", "cano", "second", "conam")).select(
         "cano",
         F.col("second").alias("start_second"),
         F.col("second").alias("end_second"),
@@ -62,14 +62,16 @@ def alert_on_bursts(
     return StreamJob(arrivals, folder, outputs, prepare=lambda rows: _changed_runs(rows, runs, pause))
 
 
-def _since_arrivals(arrivals: DataFrame, time: str, table: StoredTable, stored_time: str, reach: int = 0):
+def _since_arrivals(
+    arrivals: DataFrame, time: str, table: StoredTable, stored_time: str, reach: int = 0
+) -> tuple[DataFrame, DataFrame]:
     """Each touched card's earliest new time as `since`, and its stored rows from `reach` seconds before that.
 
     The earliest time of all goes to the Parquet scan, which then skips the parts that are older.
     """
     cards = materialize(arrivals.where(F.col("cano").isNotNull()).groupBy("cano").agg(F.min(time).alias("since")))
     earliest = cards.agg(F.min("since")).first()[0]
-    stored = table.read().where(F.col(stored_time) >= F.lit(earliest).cast("bigint") - reach)
+    stored = table.read(where=F.col(stored_time) >= F.lit(earliest).cast("bigint") - reach)
     recent = lookup(Groups.of(stored, "cano", spread_by=table.key), cards, how="inner")
     return cards, recent.where(F.col(stored_time) >= F.col("since") - reach)
 

@@ -132,6 +132,11 @@ def test_lookup_keeps_one_row_per_row(groups, match_nulls):
     assert sorted(found) == [(number, entries.get(key) if key or match_nulls else None) for number, key, _, _ in ROWS]
 
 
+def test_lookup_refuses_keys_of_different_types(groups):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(groups, groups.rows.sparkSession.range(1).toDF("key"))
+
+
 def test_a_span_inside_a_longer_one_does_not_end_the_run(spark):
     spans = small_table(
         spark,

@@ -21,6 +21,7 @@ from cardrisk.plans.score import score_table
 from cardrisk.plans.train import train_from_table
 from cardrisk.session import create_session
 from cardrisk.sources.csv_files import Batch, CsvFormat, predictions_path
+from cardrisk.sources.store import Versions
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -94,6 +95,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the subfolders of a stored table that it no longer needs. Nothing is removed."""
+    for path in Versions(spark, options.folder).superseded():
+        print(path)
+
+
 def _list() -> None:
     """List the named queries."""
     for name, query in sorted(named_queries().items()):
@@ -179,5 +186,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="see the list command")
     query.add_argument("--output", help="new folder for the result as Parquet; default: show its first rows")
     query.add_argument("--keep", help="folder for the tables, models and checkpoints that the query stores")
+    command(_superseded, session, folder="a folder that holds a _commits folder")
     command(_list)
     return parser

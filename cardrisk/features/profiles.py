@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from cardrisk.features.population import median_amounts
 from cardrisk.functions.values import all_present
 from cardrisk.operators.groups import Groups
-from cardrisk.operators.joins import lookup
+from cardrisk.operators.joins import lookup, screened
 from cardrisk.session import side_by_side
 from cardrisk.sources.store import Versions
 
@@ -85,6 +85,10 @@ class HistoryProfiles:
             }
         )
 
+    def around(self, transactions: DataFrame) -> "HistoryProfiles":
+        """The part of the profiles that a few transactions need, so that describing them shuffles no more."""
+        return HistoryProfiles({name: screened(rows, transactions, *_KEYS[name]) for name, rows in self.tables.items()})
+
     def describe(self, transactions: DataFrame) -> DataFrame:
         """Add the `PROFILE_FEATURES`. A count is 0 for keys that the history lacks, and null for a null key."""
         rows = transactions

@@ -8,13 +8,13 @@ exact whichever groups it picks.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.values import all_present
+from cardrisk.functions.values import all_present, quoted
 from cardrisk.session import task_count
 from cardrisk.sources.scratch import materialize
 
@@ -145,6 +145,6 @@ class Groups:
         heavy = self.heavy_part()
         return work(self.light_part()).unionByName(work(heavy.over(materialize(heavy.rows))))
 
-    def _hash_among(self, hashes) -> Column:
-        keys = ", ".join(f"`{key}`" for key in self.keys)
+    def _hash_among(self, hashes: Iterable[int]) -> Column:
+        keys = ", ".join(map(quoted, self.keys))
         return F.expr(f"xxhash64({keys}) IN ({', '.join(f'{value}L' for value in hashes)})")

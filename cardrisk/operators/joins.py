@@ -6,8 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.functions.values import quoted
 from cardrisk.operators.groups import Groups
-from cardrisk.sources.scratch import sized
+from cardrisk.sources.scratch import is_small, sized
+
+# A Bloom filter of at most this many 64-bit words, which screens well for up to ten million keys.
+_FILTER_WORDS = 2**20
 
 
 def lookup(
@@ -21,8 +25,7 @@ def lookup(
     """
     rows = groups.rows if onto is None else onto
     keys = list(groups.keys)
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
-        raise TypeError(f"the keys {keys} must have the same types on both sides, or their hashes differ")
+    _require_same_types(rows, table, keys)
     if groups.heavy:
         rows = rows.withColumn("_salt", groups.salt)
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), groups.piece_count - 1)))
@@ -41,6 +44,23 @@ def lookup_summary(groups: Groups, summary: DataFrame, onto: DataFrame | None =
     return lookup(groups, sized(summary), onto)
 
 
+def screened(table: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """A large table without most of the rows whose keys are not in `wanted`, and with all whose keys are.
+
+    A join that follows then shuffles little more than the matches. The screen is a Bloom filter of bounded size,
+    so it can be broadcast however many keys are wanted; too many only make it less selective.
+    """
+    _require_same_types(table, wanted, keys)
+    if is_small(table):
+        return table
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    word = F.expr(f"{key_hash} & {_FILTER_WORDS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (32, 38, 44)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(words), may_match, "left_semi")
+
+
 def mark_listed(transactions: DataFrame, listing: DataFrame, name: str) -> DataFrame:
     """Add a flag that says whether the txkey occurs in `listing`, however often."""
     listed = listing.select("txkey").distinct().withColumn(name, F.lit(True))
@@ -50,3 +70,10 @@ def mark_listed(transactions: DataFrame, listing: DataFrame, name: str) -> DataF
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping repeats. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Iterable[str]) -> None:
+    """Equal values of different types have different hashes, which would lose matches without a sign."""
+    for key in keys:
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise TypeError(f"the keys must have the same types on both sides, but {key} does not")

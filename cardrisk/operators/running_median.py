@@ -59,8 +59,8 @@ def _middle_of_past(heavy: Groups, value: str) -> DataFrame:
     keys = list(heavy.keys)
     has_value = F.col(value).isNotNull()
     bands = Slices(heavy.over(heavy.rows.where(has_value)), [F.col(name) for name in (value, *heavy.spread_by)])
-    banded = bands.assign(heavy.rows.withColumnRenamed("_slice", "own_slice"))
-    placed = materialize(banded.selectExpr(*keys, "own_slice AS _slice", "_piece", "_slice AS _band", value))
+    banded = bands.assign(heavy.rows.withColumn("in_time", F.struct("_slice", "_piece")))
+    placed = materialize(banded.select(*keys, "in_time.*", F.col("_slice").alias("_band"), value))
 
     # One row per piece, so these broadcasts are bounded.
     pieces = F.broadcast(placed.groupBy(*keys, "_slice", "_piece").agg(F.count(value).alias("own")))

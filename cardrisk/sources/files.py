@@ -17,7 +17,7 @@ class FileInfo:
 
 def escape_glob(path: str) -> str:
     """The path in a form that Spark's readers take literally."""
-    return re.sub(r"([][{}*?\\])", r"\\\1", path)
+    return re.sub(r"([][{},*?\\])", r"\\\1", path)
 
 
 class Location:
@@ -50,6 +50,10 @@ class Location:
                 found.append(FileInfo(entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
         return sorted(found)
 
+    def child_names(self) -> list[str]:
+        """The names of the files and folders directly inside this folder."""
+        return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))
+
     def first_line(self) -> str:
         """The file's first line, decompressed if need be. The rest is not read."""
         codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._configuration)

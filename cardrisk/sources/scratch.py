@@ -61,15 +61,19 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the planner's estimate of the table's size is within the session's broadcast limit."""
+    assumed_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return assumed_bytes <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def sized(table: DataFrame) -> DataFrame:
     """The side of a join, in a form that lets the planner judge its size.
 
     An aggregate is assumed to be as large as its input, so a tiny one over a huge table would cost the other
     side a shuffle. It is written out first unless that assumption is already below the broadcast limit.
     """
-    assumed_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table if assumed_bytes <= limit else materialize(table)
+    return table if is_small(table) else materialize(table)
 
 
 @contextmanager

@@ -2,11 +2,12 @@
 
 Data is written to a new subfolder and becomes current only when a small commit file names it. A job that
 stops early leaves the earlier state readable and can simply run again. Superseded subfolders stay in
-place for readers that still use them; expiring them is left to the storage's retention rules.
+place for readers that still use them; `Versions.superseded` lists them for whoever tends the storage.
 """
 
 import json
 import logging
+import re
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -20,6 +21,7 @@ from cardrisk.sources.files import Location
 # A boolean column of upserted rows that asks for their keys to be dropped.
 REMOVED = "_removed"
 
+_NAME = re.compile(r"v\d{6,}-[0-9a-f]{12}")
 _LOGGED_ROWS = 50
 
 _log = logging.getLogger(__name__)
@@ -56,6 +58,12 @@ class Versions:
         draft = self.path(f"_commits/_draft-{uuid4().hex}")
         self._commit_file(self._latest_number() + 1).publish(json.dumps(record), draft)
 
+    def superseded(self) -> list[str]:
+        """The paths of subfolders that the last commit no longer needs. A write in progress is never among them."""
+        in_use = set(_NAME.findall(json.dumps(self.current())))
+        names = [name for name in Location(self.spark, self.folder).child_names() if _NAME.fullmatch(name)]
+        return [self.path(name) for name in names if name not in in_use and int(name[1:].split("-")[0]) <= self._number]
+
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, self.path(f"_commits/{number:010d}.json"))
 

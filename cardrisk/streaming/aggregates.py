@@ -5,13 +5,6 @@ from pyspark.sql import functions as F
 
 from cardrisk.features.cards import day_span
 from cardrisk.functions.clock import HOUR_SECONDS, event_second
-from cardrisk.functions.metrics import (
-    DECISION_THRESHOLD,
-    confusion_counts,
-    is_probability,
-    prediction,
-    quality_measures,
-)
 from cardrisk.functions.values import or_no_gap, sum_or_zero
 from cardrisk.operators.joins import union_all
 from cardrisk.sources.tables import clean_amounts
@@ -20,9 +13,6 @@ from cardrisk.streaming.runtime import Output, StreamJob, stream_table
 
 WINDOW_STEP_SECONDS = 900
 
-# The day under which scores without a known transaction day are gathered.
-UNKNOWN_DAY = -1
-
 
 def profile_cards(transactions: DataFrame, folder: str) -> StreamJob:
     """Keep `profiles`: each card's count, active span, amounts and mean gap."""
@@ -74,29 +64,5 @@ def watch_merchants(
     return _upserting(windows, folder, "windows", ["mchno", "window_start"])
 
 
-def monitor_scores(
-    scores: DataFrame, history: DataFrame, folder: str, threshold: float = DECISION_THRESHOLD
-) -> StreamJob:
-    """Keep `days`: the alert rate, mean score, precision and recall for each day of the scored transactions."""
-    measures = quality_measures()
-    days = (
-        without_copies(scores, "txkey")
-        .join(history.select("txkey", "locdt"), "txkey", "left")
-        .withColumn("pred", prediction(threshold))
-        .groupBy(F.coalesce("locdt", F.lit(UNKNOWN_DAY)).alias("locdt"))
-        .agg(
-            F.count("pred").alias("scored_count"),
-            F.count_if(~is_probability()).alias("unscored_count"),
-            sum_or_zero("pred").alias("flagged_count"),
-            F.avg("pred").alias("alert_rate"),
-            F.avg(F.when(is_probability(), F.col("score"))).alias("mean_score"),
-            *confusion_counts(),
-        )
-        .withColumns({name: measures[name] for name in ("precision", "recall")})
-        .drop("tn")
-    )
-    return _upserting(days, folder, "days", ["locdt"])
-
-
 def _upserting(aggregates: DataFrame, folder: str, name: str, key: list[str]) -> StreamJob:
     return StreamJob(aggregates, folder, {name: Output(stream_table(aggregates, folder, name, key))}, mode="update")

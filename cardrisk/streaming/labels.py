@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.operators.joins import union_all
+from cardrisk.operators.joins import screened, union_all
 from cardrisk.sources.store import StoredTable
 from cardrisk.sources.verdicts import decided, latest_report
 from cardrisk.streaming.copies import without_copies
@@ -36,14 +36,20 @@ def _daily_reports(events: DataFrame) -> DataFrame:
 
 
 def _relabelled(events: DataFrame, labelled: StoredTable, seen: StoredTable, reporting_days: int) -> DataFrame:
-    """New transactions meet all reports, and stored ones add the new reports to what they have."""
-    new_reports = _daily_reports(events)
-    all_reports = new_reports.unionByName(seen.read()) if seen.exists() else new_reports
-    pairs = events.where(F.col("report_id").isNull()).select("txkey", "cano", "locdt").join(
-        all_reports, "txkey", "left"
-    )
+    """New transactions meet all reports, and stored ones add the new reports to what they have.
+
+    The stored tables are read only as far back as a new row can reach.
+    """
+    first_day, first_report_day = map(F.lit, events.agg(F.min("locdt"), F.min("report_day")).first())
+    all_reports = new_reports = _daily_reports(events)
+    if seen.exists():
+        waiting = screened(seen.read(where=F.col("report_day") >= first_day), events, "txkey")
+        all_reports = new_reports.unionByName(waiting)
+    new_transactions = events.where(F.col("report_id").isNull()).select("txkey", "cano", "locdt")
+    pairs = new_transactions.join(all_reports, "txkey", "left")
     if labelled.exists():
-        reported = labelled.read().join(new_reports.select("txkey"), "txkey", "left_semi")
+        still_open = labelled.read(where=F.col("locdt") >= first_report_day.cast("bigint") - reporting_days)
+        reported = screened(still_open, events, "txkey").join(new_reports.select("txkey"), "txkey", "left_semi")
         report_day = (F.col("locdt") + F.col("delay_days")).alias("report_day")
         so_far = [
             report_day,

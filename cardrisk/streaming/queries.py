@@ -15,6 +15,7 @@ from cardrisk.sources.tables import read_history, table_path
 from cardrisk.streaming import aggregates, scoring, sequences
 from cardrisk.streaming.labels import label_feed
 from cardrisk.streaming.landing import land_feed
+from cardrisk.streaming.monitor import monitor_scores
 from cardrisk.streaming.runtime import read_stream
 
 
@@ -63,7 +64,7 @@ def stream_label_join(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_score_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily alert rates, precision and recall, kept current while scores are logged."""
     scores, history = _follow(spark, data_dir, "legacy_scores"), read_history(spark, data_dir)
-    return aggregates.monitor_scores(scores, history, _folder(spark, output_dir)).catch_up().read("days")
+    return monitor_scores(scores, history, _folder(spark, output_dir)).catch_up().read("days").drop("f1", "score_total")
 
 
 def stream_history_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

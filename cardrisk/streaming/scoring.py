@@ -11,16 +11,15 @@ from cardrisk.streaming.runtime import Output, StreamJob, stream_table
 def enrich_feed(feed: DataFrame, profiles_dir: str, folder: str) -> StreamJob:
     """Append each transaction once to `enriched`, with what the saved history profiles say about it."""
     profiles = HistoryProfiles.load(feed.sparkSession, profiles_dir)
-    enriched = Output(
-        stream_table(feed, folder, "enriched"),
-        lambda rows: profiles.describe(rows).select(*rows.columns, *PROFILE_FEATURES),
-    )
+
+    def enrich(rows: DataFrame) -> DataFrame:
+        return profiles.around(rows).describe(rows).select(*rows.columns, *PROFILE_FEATURES)
+
+    enriched = Output(stream_table(feed, folder, "enriched"), enrich)
     return StreamJob(first_deliveries(feed), folder, {"enriched": enriched})
 
 
 def score_feed(feed: DataFrame, model_dir: str, folder: str) -> StreamJob:
     """Append the saved live model's decision on each transaction once to `decisions`."""
-    model = LiveModel.load(feed.sparkSession, model_dir)
-    return StreamJob(
-        first_deliveries(feed), folder, {"decisions": Output(stream_table(feed, folder, "decisions"), model.decide)}
-    )
+    decisions = Output(stream_table(feed, folder, "decisions"), LiveModel.load(feed.sparkSession, model_dir).decide)
+    return StreamJob(first_deliveries(feed), folder, {"decisions": decisions})

@@ -11,7 +11,7 @@ from cardrisk.functions.clock import event_second
 from cardrisk.functions.values import or_no_gap
 from cardrisk.investigation.behaviour import BURST_LENGTH, BURST_PAUSE_SECONDS, timed_card_rows
 from cardrisk.operators.groups import Groups
-from cardrisk.operators.joins import lookup, union_all
+from cardrisk.operators.joins import lookup, screened, union_all
 from cardrisk.operators.runs import add_run_start
 from cardrisk.operators.windows import MaxBefore, add_running
 from cardrisk.sources.scratch import materialize
@@ -109,7 +109,7 @@ def _advanced_cards(arrivals: DataFrame, newest: StoredTable) -> DataFrame:
         F.max(F.struct(*_FEED_ORDER)).alias("latest")
     )
     if newest.exists():
-        known = newest.read().select("cano", F.struct(*_FEED_ORDER).alias("known"))
+        known = screened(newest.read(), arrivals, "cano").select("cano", F.struct(*_FEED_ORDER).alias("known"))
         latest = latest.join(known, "cano", "left").where(F.col("known").isNull() | (F.col("latest") > F.col("known")))
     return latest.select("cano", "latest.*")
 

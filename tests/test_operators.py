@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators.components import connected_components
 from cardrisk.operators.groups import Groups
-from cardrisk.operators.joins import lookup
+from cardrisk.operators.joins import lookup, screened
 from cardrisk.operators.medians import group_medians
 from cardrisk.operators.running_median import add_earlier_median, range_order_statistics
 from cardrisk.operators.runs import add_run_start
@@ -137,6 +137,12 @@ def test_lookup_refuses_keys_of_different_types(groups):
         lookup(groups, groups.rows.sparkSession.range(1).toDF("key"))
 
 
+def test_a_screen_keeps_every_wanted_key_and_few_others(splitting_spark):
+    wanted = splitting_spark.range(0, 200_000, step=100)
+    kept = {row.id for row in screened(splitting_spark.range(200_000), wanted, "id").collect()}
+    assert kept >= set(range(0, 200_000, 100)) and len(kept) < 2_050
+
+
 def test_a_span_inside_a_longer_one_does_not_end_the_run(spark):
     spans = small_table(
         spark,

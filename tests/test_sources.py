@@ -11,7 +11,7 @@ from cardrisk.plans.ingest import Intake
 from cardrisk.sources.csv_files import Batch, read_batches, read_template, write_predictions
 from cardrisk.sources.files import Location
 from cardrisk.sources.scratch import keeps_only_result, materialize, scratch_path, shared_folder
-from cardrisk.sources.store import REMOVED, StoredTable
+from cardrisk.sources.store import REMOVED, StoredTable, Versions
 from cardrisk.sources.tables import small_table
 from tests.helpers import session_setting, stop_before_commit
 
@@ -110,6 +110,16 @@ def test_appended_rows_survive_the_folding_of_parts(spark, tmp_path):
     assert sorted(row.id for row in table.read().collect()) == sorted([0, 1, 2] * 5)
 
 
+def test_only_parts_that_are_no_longer_needed_count_as_superseded(spark, tmp_path):
+    table, versions = StoredTable(spark, str(tmp_path)), Versions(spark, str(tmp_path))
+    table.replace(spark.range(1))
+    (first,) = tmp_path.glob("v*")
+    table.replace(spark.range(2))
+    table.append(spark.range(3))
+    (tmp_path / versions.new_name()).mkdir()
+    assert versions.superseded() == [str(first)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(3))

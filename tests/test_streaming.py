@@ -51,8 +51,12 @@ def deliveries(source_dir: str, inbox: Path, streamed: list[str]):
 
 
 @pytest.fixture(scope="module")
-def interrupted_runs(spark, awkward_dir, tmp_path_factory):
-    """Every job's final table. Each job is stopped once just before its last commit and once just after it."""
+def interrupted_runs(spark, splitting_spark, awkward_dir, tmp_path_factory):
+    """Every job's final table.
+
+    Each job is stopped once just before its last commit and once just after it, and its last portion takes the
+    paths meant for huge tables.
+    """
     commit, stops = Versions.commit, {}
 
     def commit_or_stop(versions, record):
@@ -70,7 +74,7 @@ def interrupted_runs(spark, awkward_dir, tmp_path_factory):
                 stops[f"{output}/{last_table}"] = "before" if portion == 1 else "after"
                 with pytest.raises(StreamingQueryException):
                     query(spark, str(inbox), output)
-            result = query(spark, str(inbox), output)
+            result = query(splitting_spark if portion == PORTIONS - 1 else spark, str(inbox), output)
         return result.toArrow()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.modeling.encoding import CategoryEncoder
 from cardrisk.modeling.inputs import ModelInputs
-from cardrisk.modeling.trees import BoostingSettings, add_score, input_array
+from cardrisk.modeling.trees import BoostingSettings, add_score
 from cardrisk.session import side_by_side
 from cardrisk.sources.store import Versions
 
@@ -30,8 +30,7 @@ class FraudModel:
 
     def score(self, features: DataFrame, *alongside: str) -> DataFrame:
         """`txkey`, the `alongside` columns and `score`. A row's score depends on no other row and no label."""
-        names = self.inputs.names
-        return add_score(self.encode(features, *alongside), self.ensemble, input_array(names)).drop(*names)
+        return add_score(self.encode(features, *alongside), self.ensemble, self.inputs).drop(*self.inputs.names)
 
 
 class ModelStore:

@@ -55,7 +55,7 @@ class Trained:
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add `score` to rows of the training set."""
-        return add_score(encoded, self.model.ensemble, input_array(self.model.inputs.names))
+        return add_score(encoded, self.model.ensemble, self.model.inputs)
 
 
 def prepare(features: DataFrame, inputs: ModelInputs = ModelInputs(), in_holdout: Column | None = None) -> TrainingSet:
@@ -73,9 +73,8 @@ def prepare(features: DataFrame, inputs: ModelInputs = ModelInputs(), in_holdout
 def train(data: TrainingSet, settings: BoostingSettings, inputs: ModelInputs | None = None) -> Trained:
     """Grow the trees on all or some of the set's inputs, keep the best stage and tune the threshold for F1."""
     inputs = inputs or data.inputs
-    values = input_array(inputs.names)
-    ensemble, stages = grow_to_best(data.fitting, data.holdout, values, settings)
-    points = operating_points(score_counts(add_score(data.holdout, ensemble, values)))
+    ensemble, stages = grow_to_best(data.fitting, data.holdout, input_array(inputs.names), settings)
+    points = operating_points(score_counts(add_score(data.holdout, ensemble, inputs)))
     best = best_thresholds(points).drop("scope").first()
     metrics = best.asDict() if best else {}
     threshold = metrics.pop("threshold", DECISION_THRESHOLD)

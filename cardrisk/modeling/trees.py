@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions.values import quoted
-from cardrisk.modeling.inputs import FRAUD_WEIGHT, class_weight
+from cardrisk.modeling.inputs import FRAUD_WEIGHT, ModelInputs, class_weight
 from cardrisk.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,6 +27,7 @@ _QUERY_TREES = 10
 # The trees take no nulls. A value below all others lets them split the missing ones off.
 MISSING_NUMBER = -1e300
 
+_TIE_BREAK = 1e-9
 _MLLIB_COLUMNS = ("features", "rawPrediction", "probability", "prediction")
 
 
@@ -73,10 +74,26 @@ def input_array(names: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(values)})")
 
 
-def add_score(rows: DataFrame, ensemble: GBTClassificationModel, inputs: Column, name: str = "score") -> DataFrame:
-    """Add the fraud probability for an `input_array`."""
-    probability = vector_to_array(F.col("probability"))[1]
-    return ensemble.transform(_with_vector(rows, inputs)).withColumn(name, probability).drop(*_MLLIB_COLUMNS)
+def used_positions(ensemble: GBTClassificationModel) -> list[int]:
+    """The positions in the `input_array` that some tree splits on."""
+    return np.flatnonzero(ensemble.featureImportances.toArray()).tolist()
+
+
+def add_score(
+    rows: DataFrame, ensemble: GBTClassificationModel, inputs: ModelInputs, values: Column | None = None
+) -> DataFrame:
+    """Add `score`, the fraud probability, from the rows' encoded inputs or from an array of `values` for them.
+
+    A small ensemble gives thousands of rows the very same probability, and a threshold that is tuned onto it
+    and applied strictly would drop them all. The fraud rates of the categories in use therefore order such
+    rows, by moving the probability less than a billionth.
+    """
+    values = input_array(inputs.names) if values is None else values
+    rates = [f"_values[{at}]" for at in used_positions(ensemble) if at < len(inputs.categorical)] or ["0"]
+    mean_rate = F.expr(f"({' + '.join(rates)}) / {len(rates)}")
+    score = (1 - _TIE_BREAK) * vector_to_array(F.col("probability"))[1] + _TIE_BREAK * mean_rate
+    scored = ensemble.transform(_with_vector(rows.withColumn("_values", values), F.col("_values")))
+    return scored.withColumn("score", score).drop("_values", *_MLLIB_COLUMNS)
 
 
 def add_leaves(rows: DataFrame, ensemble: GBTClassificationModel, inputs: Column) -> DataFrame:

@@ -20,7 +20,6 @@ from cardrisk.modeling.trees import (
     add_score,
     best_stage,
     first_trees,
-    input_array,
     within_patience,
 )
 from cardrisk.sources.scratch import materialize
@@ -95,12 +94,17 @@ def test_each_stage_is_what_that_many_trees_decide(spark, data, trained):
     assert best_stage(trained.stages).f1 >= 0.5
     for stage in (trained.stages[0], best_stage(trained.stages)):
         scores = add_score(
-            data.holdout, first_trees(spark, model.ensemble, stage.trees), input_array(model.inputs.names)
+            data.holdout, first_trees(spark, model.ensemble, stage.trees), model.inputs
         )
         cells = Counter((row.score > 0.5, row.label) for row in scores.select("score", "label").collect())
         assert stage[1:5] == (cells[True, 1], cells[True, 0], cells[False, 1], cells[False, 0])
 
 
+def test_a_single_shallow_tree_keeps_its_alerts_under_the_strict_rule(data):
+    metrics = train(data, BoostingSettings(max_trees=1, depth=3)).model.metrics
+    assert metrics["applied_f1"] >= 0.9 * metrics["f1"] > 0
+
+
 def test_patience_runs_out_without_a_strictly_better_stage():
     stages = [Stage(at + 1, 0, 0, 0, 0, value) for at, value in enumerate([0.1, 0.3, 0.2, 0.3, 0.9])]
     assert [len(within_patience(stages, patience)) for patience in (1, 2, 3)] == [3, 4, 5]

@@ -73,9 +73,8 @@ def review_queue(
         )
     )
     position = F.row_number().over(Window.partitionBy("locdt").orderBy(F.desc("top_score"), "cano"))
-    return card_days.select(
-        "locdt", position.alias("position"), *card_days.columns[1:]
-    ).where(F.col("position") <= length)
+    ranked = card_days.select("locdt", position.alias("position"), *card_days.columns[1:])
+    return ranked.where(F.col("position") <= length)
 
 
 def detection_delays(scored: DataFrame, history: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,9 @@ class HistoryProfiles:
     def of(cls, history: DataFrame) -> "HistoryProfiles":
         cards, categories, merchants = Groups.several(history, [["cano"], ["mcc"], ["mchno"]])
         counts = {
-            table: history.dropna(subset=_KEYS[table]).groupBy(*_KEYS[table]).agg(
-                F.count("*").alias(name), F.max("locdt").alias("last_day")
-            )
+            table: history.dropna(subset=_KEYS[table])
+            .groupBy(*_KEYS[table])
+            .agg(F.count("*").alias(name), F.max("locdt").alias("last_day"))
             for name, table in PROFILE_COUNTS.items()
         }
         return cls(
@@ -64,13 +65,10 @@ class HistoryProfiles:
         spark = self.tables["cards"].sparkSession
         versions = Versions(spark, folder)
         name = versions.new_name()
-        side_by_side(
-            spark,
-            [lambda table=table: self.tables[table].write.parquet(versions.path(f"{name}/{table}")) for table in _KEYS],
-        )
-        versions.commit(
-            {"name": name, "schemas": {table: rows.schema.jsonValue() for table, rows in self.tables.items()}}
-        )
+        paths = {table: versions.path(f"{name}/{table}") for table in self.tables}
+        side_by_side(spark, [partial(rows.write.parquet, paths[table]) for table, rows in self.tables.items()])
+        schemas = {table: rows.schema.jsonValue() for table, rows in self.tables.items()}
+        versions.commit({"name": name, "schemas": schemas})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "HistoryProfiles":

@@ -101,6 +101,5 @@ def outlying_gaps(history: DataFrame, limit: float = GAP_Z_LIMIT) -> DataFrame:
     rows = timed_card_rows(history).select("cano", "locdt", "loctm", *input_order())
     measured = Groups.of(rows, "cano").apart(lambda part: add_totals(part.over(add_time_gaps(part.rows, part)), rhythm))
     gap_z = F.try_divide(log_gap - F.col("mean"), F.col("deviation"))
-    return measured.select(
-        "txkey", "cano", F.col("difference_seconds").alias("gap_seconds"), "gap_count", gap_z.alias("gap_z")
-    ).where(F.abs("gap_z") > limit)
+    outliers = measured.withColumn("gap_z", gap_z).where(F.abs("gap_z") > limit)
+    return outliers.select("txkey", "cano", F.col("difference_seconds").alias("gap_seconds"), "gap_count", "gap_z")

@@ -121,9 +121,7 @@ def fit_and_encode(rows: DataFrame, names: Sequence[str], in_fit: Column) -> tup
 
 def _bucket_offsets(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each category and bucket it occurs in: its training rows and frauds in earlier buckets and in all."""
-    categories = F.expr(
-        f"posexplode(array({', '.join(map(quoted, names))})::array<string>)"
-    ).alias("position", "category")
+    categories = F.expr(f"posexplode(array({', '.join(map(quoted, names))})::array<string>) AS (position, category)")
     cells = (
         rows.select("_bucket", "_in_fit", "_fraud", categories)
         .groupBy("position", "category", "_bucket")

@@ -33,9 +33,8 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_tune(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the training features, train and tune a model from them, and score every labelled transaction."""
     training_path = scratch_path(spark, "training")
-    derive_features(read_history(spark, data_dir)).where(
-        F.col("batch") <= LAST_LABELLED_BATCH
-    ).write.parquet(training_path)
+    features = derive_features(read_history(spark, data_dir))
+    features.where(F.col("batch") <= LAST_LABELLED_BATCH).write.parquet(training_path)
     return train_from_table(spark, training_path, output_dir or scratch_path(spark, "model"), session_settings(spark))
 
 
@@ -69,9 +68,8 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str, output_dir: str
     history = StoredHistory(spark, output_dir or scratch_path(spark, "history"))
     history.create(read_history(spark, data_dir))
     changes = history.merge_feed(read_table(spark, data_dir, "txn_feed"))
-    return history.read().select(
-        *LABELLED_TYPES, "batch"
-    ).join(changes, "txkey", "left").fillna({"action": "unchanged"})
+    merged = history.read().select(*LABELLED_TYPES, "batch")
+    return merged.join(changes, "txkey", "left").fillna({"action": "unchanged"})
 
 
 def merge_label_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

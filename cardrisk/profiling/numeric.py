@@ -80,6 +80,5 @@ def _rounded_values(rows: DataFrame, names: Sequence[str], alongside: Column) ->
 
 
 def _for_every_feature(measured: DataFrame, names: Sequence[str]) -> DataFrame:
-    return small_table(
-        measured.sparkSession, [[name] for name in names], "feature string"
-    ).join(measured, "feature", "left")
+    features = small_table(measured.sparkSession, [[name] for name in names], "feature string")
+    return features.join(measured, "feature", "left")

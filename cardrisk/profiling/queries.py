@@ -81,9 +81,8 @@ def feature_mean_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_density_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed distributions of eight behavioural features for fraud and honest transactions."""
-    return density.class_densities(
-        _features(spark, data_dir), density.PLOTTED_FEATURES
-    ).drop("value_count", "bandwidth")
+    curves = density.class_densities(_features(spark, data_dir), density.PLOTTED_FEATURES)
+    return curves.drop("value_count", "bandwidth")
 
 
 def approx_feature_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardrisk.functions.clock import clock_is_valid
 from cardrisk.functions.values import constant, named_sql
 from cardrisk.operators.groups import Groups
-from cardrisk.operators.joins import lookup
+from cardrisk.operators.joins import lookup, screened
 from cardrisk.operators.windows import add_totals
 from cardrisk.schema import LABELLED_TYPES
 from cardrisk.sources.csv_files import LINE_ORIGIN, number_lines
@@ -57,7 +57,8 @@ def judge_lines(lines: DataFrame, known_keys: DataFrame | None = None) -> DataFr
     rows = add_totals(keyed, {"first_place": F.min(place)})
     is_repeat = place != F.col("first_place")
     if known_keys is not None:
-        rows = lookup(keyed, known_keys.select("txkey", F.lit(True).alias("known")), onto=rows)
+        known = screened(known_keys, keyed.rows, "txkey").select("txkey", F.lit(True).alias("known"))
+        rows = lookup(keyed, known, onto=rows)
         is_repeat |= F.col("known").isNotNull()
 
     marked = rows.withColumn("status", F.when(is_repeat, "repeat").otherwise("ok"))
@@ -72,9 +73,8 @@ def _fields_if_good() -> list[str]:
 
 def _layouts(lines: DataFrame) -> DataFrame:
     """Each file's `header`, and the places in it of the known columns (-1 if absent) and of all others."""
-    headers = lines.where(
-        (F.col("line_no") == 1) & (F.col("line_text") != "")
-    ).select("file_id", _fields().alias("header"))
+    first_lines = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
+    headers = first_lines.select("file_id", _fields().alias("header"))
     known = constant(list(FIELD_TYPES), "array<string>")
     places = F.transform(known, lambda name: F.array_position("header", name).cast("int") - 1)
     others = F.filter(

@@ -82,17 +82,13 @@ def _revised_gaps(arrivals: DataFrame, gaps: StoredTable, newest: StoredTable) -
         cards, recent = _since_arrivals(arrivals, "second", gaps, "second")
         recent = materialize(recent)
         # The row just before `since` is named by the first recent row or, if there is none, is the card's newest.
-        named_by_recent = recent.where(F.col("previous_txkey").isNotNull()).select(
-            "cano", "since", (
-                F.col("second") - F.col("difference_seconds")
-            ).alias("second"), F.col("previous_txkey").alias("txkey")
-        )
-        anchors = union_all(
-            [named_by_recent, newest.read().join(cards, "cano")]
-        ).where(F.col("second") < F.col("since"))
-        chain = materialize(
-            union_all([chain, recent.withColumn("is_new", F.lit(False)), anchors]).select(*chain.columns)
+        named_by_recent = recent.where(F.col("previous_txkey").isNotNull()).selectExpr(
+            "cano", "since", "second - difference_seconds AS second", "previous_txkey AS txkey"
         )
+        candidates = union_all([named_by_recent, newest.read().join(cards, "cano")])
+        anchors = candidates.where(F.col("second") < F.col("since"))
+        revisable = recent.withColumn("is_new", F.lit(False))
+        chain = materialize(union_all([chain, revisable, anchors]).select(*chain.columns))
 
     order = [F.col(name) for name in _FEED_ORDER]
     linked = add_running(Groups.of(chain, "cano"), order, {"previous": MaxBefore(F.struct(*order))})
@@ -126,8 +122,7 @@ def _changed_runs(arrivals: DataFrame, runs: StoredTable, pause: int) -> DataFra
 
     cards = Groups.of(materialize(spans), "cano", spread_by=["start_second", "is_stored"])
     labelled = add_run_start(cards, "start_second", "end_second", pause, "run_start")
-    merged = labelled.groupBy(
-        "cano", F.col("run_start").alias("start_second")
-    ).agg(*totals, F.lit(False).alias(REMOVED))
+    by_run = labelled.groupBy("cano", F.col("run_start").alias("start_second"))
+    merged = by_run.agg(*totals, F.lit(False).alias(REMOVED))
     absorbed = labelled.where(F.col("is_stored") & (F.col("start_second") != F.col("run_start")))
     return merged.union(absorbed.withColumn(REMOVED, F.lit(True)).select(*merged.columns))

@@ -141,6 +141,22 @@ def test_the_command_line_lists_and_runs_named_queries(spark, small_dir, tmp_pat
     assert_same_rows(spark.read.parquet(str(tmp_path / "counts")), queries.prediction_counts(spark, small_dir))
 
 
+def test_the_command_line_ingests_files_and_lists_what_a_rerun_supersedes(spark, tmp_path, capsys):
+    # The last line's unclosed quote is made up for the test.
+    (tmp_path / "batch.csv").write_text('txkey,loctm,cano,label\na,1,A,0\nb,2,A,1\n"c,3,A,0\n')
+    features = str(tmp_path / "features")
+    command = ["ingest", "--files", str(tmp_path / "*.csv"), "--output", str(tmp_path / "intake")]
+    training_paths = []
+    for _ in range(2):
+        main([*command, "--features", features])
+        training_paths.append(capsys.readouterr().out.splitlines()[-2])
+
+    stored = spark.read.parquet(training_paths[1]).select("txkey", "total_transactions")
+    assert sorted(stored.collect()) == [("a", 2), ("b", 2)]
+    main(["superseded", "--folder", features])
+    assert capsys.readouterr().out.splitlines() == [str(Path(training_paths[0]).parent)]
+
+
 def test_a_rerun_replaces_the_tables_unless_a_strict_check_fails(spark, tmp_path):
     batch, template, output = tmp_path / "batch.csv", tmp_path / "template.csv", str(tmp_path / "features")
     template.write_text("txkey\nunknown\n")

@@ -2,6 +2,7 @@
 
 import gzip
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -139,3 +140,9 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_the_result_stays(spark
     assert job(spark).collect() == [(6,)]
     assert shared_folder(spark).removeprefix("file:") in paths[0]
     assert not Location(spark, paths[0]).exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -15,6 +15,7 @@ from cardrisk.sources.tables import clean_amounts, read_table
 from cardrisk.sources.verdicts import latest_verdicts
 from cardrisk.statements import statement_of
 from cardrisk.streaming import queries
+from tests.awkward_data import write_tables
 from tests.helpers import assert_same_rows, roc_auc, run_sql
 
 # Each query, the tables that it follows as streams, and the last table that it writes in a micro-batch.
@@ -87,6 +88,12 @@ def test_portions_and_restarts_do_not_change_the_result(interrupted_runs, awkwar
     assert_same_rows(interrupted_runs[query].result(), run_sql(statement_of(query), awkward_dir))
 
 
+def test_a_row_sent_very_often_is_landed_once(spark, tmp_path):
+    rows = [{"txkey": "again", "sent_second": 1}] * 50_000 + [{"txkey": "once", "sent_second": 2}]
+    landed = queries.stream_feed_ingest(spark, write_tables(tmp_path, {"txn_feed": rows}))
+    assert sorted(landed.select("txkey", "sent_second").collect()) == [("again", 1), ("once", 2)]
+
+
 def test_live_scores_equal_the_saved_models_and_find_fraud(spark, medium_dir, tmp_path):
     for _ in deliveries(medium_dir, tmp_path / "inbox", ["txn_feed"]):
         decisions = queries.stream_score_feed(spark, str(tmp_path / "inbox"), str(tmp_path / "output"))

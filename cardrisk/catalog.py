@@ -1,16 +1,15 @@
 """Finding the named queries: the public functions of (spark, data_dir) in each package's query modules."""
 
 import importlib
+import importlib.util
 import inspect
-import pkgutil
 from collections.abc import Callable
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import cardrisk
-
-_QUERY_MODULES = (".queries", ".steps")
+_PACKAGES = ("evaluation", "features", "investigation", "modeling", "plans", "profiling", "streaming")
+_QUERY_MODULES = [f"cardrisk.{package}.{module}" for package in _PACKAGES for module in ("queries", "steps")]
 
 
 def queries_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -20,9 +19,8 @@ def queries_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every named query of the library, by name."""
+    """Every named query on the card tables, by name."""
     found = {}
-    for entry in pkgutil.walk_packages(cardrisk.__path__, "cardrisk."):
-        if entry.name.endswith(_QUERY_MODULES):
-            found |= queries_in(importlib.import_module(entry.name))
+    for name in filter(importlib.util.find_spec, _QUERY_MODULES):
+        found |= queries_in(importlib.import_module(name))
     return found

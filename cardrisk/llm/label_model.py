@@ -3,7 +3,8 @@
 Each voter says toxic, says clean or abstains. Given the true class, a vote depends on at most one other voter's, so
 the dependencies form a tree (tree-augmented naive Bayes; Friedman, Geiger and Goldszmidt, 1997). Voters that echo
 each other are thereby not counted twice. Expectation maximisation finds the tree and the accuracies from the counts
-of the patterns of votes. The few known labels only anchor it.
+of the patterns of votes. It admits strong correlations before weak ones, lest the tree explain what the voters agree
+on because it is true. The few known labels only anchor it.
 """
 
 from dataclasses import dataclass
@@ -17,21 +18,24 @@ _STATES = 3
 _PSEUDO_COUNT = 1.0
 _MOST_ITERATIONS = 100
 _TOLERANCE = 1e-6
+_LEAST_CORRELATIONS = (0.5, 0.2, 0.05)
+# What one toxic vote is worth at the start. A start that was sure of itself could never be corrected.
+_FIRST_TRUST = 0.3
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """`tables[voter, class, parent's vote, vote]` are probabilities. The root of the tree is its own parent.
+    """`tables[voter, class, parent's vote, vote]` are probabilities. A voter that echoes none is its own parent.
 
-    `accuracies` is each voter's chance to be right when it does not abstain. `dependence` is the mutual information
-    of every two voters within a class, in nats: what they have in common beyond the truth.
+    `accuracies` is each voter's chance to be right when it does not abstain. `correlations` is what every two voters
+    have in common beyond the truth, from 0 to 1: their mutual information within a class, over the smaller entropy.
     """
 
     prior: np.ndarray
     parents: np.ndarray
     tables: np.ndarray
     accuracies: np.ndarray
-    dependence: np.ndarray
+    correlations: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability that its document is toxic."""
@@ -43,12 +47,13 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit to patterns of votes, how often each occurs, and its label: 0, 1 or `UNLABELLED`."""
     known = labels != UNLABELLED
-    toxic = np.where(known, labels, (votes == TOXIC).sum(axis=1) > 1).astype(float)
-    for _ in range(_MOST_ITERATIONS):
-        model = _most_likely(votes, counts * np.stack([1 - toxic, toxic]))
-        earlier, toxic = toxic, np.where(known, labels, model.posterior(votes))
-        if counts @ np.abs(toxic - earlier) <= _TOLERANCE * counts.sum():
-            break
+    toxic = np.where(known, labels, 1 - (1 - _FIRST_TRUST) ** (votes == TOXIC).sum(axis=1))
+    for least_correlation in _LEAST_CORRELATIONS:
+        for _ in range(_MOST_ITERATIONS):
+            model = _most_likely(votes, counts * np.stack([1 - toxic, toxic]), least_correlation)
+            earlier, toxic = toxic, np.where(known, labels, model.posterior(votes))
+            if counts @ np.abs(toxic - earlier) <= _TOLERANCE * counts.sum():
+                break
     return model
 
 
@@ -76,7 +81,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _most_likely(votes: np.ndarray, class_weights: np.ndarray) -> LabelModel:
+def _most_likely(votes: np.ndarray, class_weights: np.ndarray, least_correlation: float) -> LabelModel:
     """The best model, given how many documents of each class are expected to have each pattern."""
     voters = np.arange(votes.shape[1])
     indicators = (votes[:, :, None] == np.arange(_STATES)).reshape(len(votes), len(voters) * _STATES).astype(float)
@@ -89,15 +94,16 @@ def _most_likely(votes: np.ndarray, class_weights: np.ndarray) -> LabelModel:
     marginals = _normalised(singles + _PSEUDO_COUNT * overall)
     conditionals = _normalised(pairs + _PSEUDO_COUNT * marginals[:, None, :, None, :])
     information = (pairs * np.log(conditionals / marginals[:, None, :, None, :])).sum(axis=(0, 3, 4))
-    dependence = (information + information.T) / (2 * max(class_weights.sum(), 1))
-    np.fill_diagonal(dependence, 0)
+    information = (information + information.T) / 2
+    correlations = information / (np.minimum.outer(information.diagonal(), information.diagonal()) + _PSEUDO_COUNT)
 
-    parents = _heaviest_tree(dependence)
+    parents = _heaviest_tree(information * (correlations >= least_correlation))
+    parents = np.where(correlations[parents, voters] >= least_correlation, parents, voters)
+    conditionals[:, voters, voters] = marginals[:, :, None, :]
     tables = conditionals[:, parents, voters].transpose(1, 0, 2, 3)
-    tables[0] = marginals[:, 0, None, :]
     right, wrong = singles[0, :, CLEAN] + singles[1, :, TOXIC], singles[1, :, CLEAN] + singles[0, :, TOXIC]
     accuracies = (right + _PSEUDO_COUNT) / (right + wrong + 2 * _PSEUDO_COUNT)
-    return LabelModel(_normalised(class_weights.sum(axis=1) + _PSEUDO_COUNT), parents, tables, accuracies, dependence)
+    return LabelModel(_normalised(class_weights.sum(axis=1) + _PSEUDO_COUNT), parents, tables, accuracies, correlations)
 
 
 def _heaviest_tree(weights: np.ndarray) -> np.ndarray:

@@ -33,7 +33,7 @@ PATTERNS = {
     "exclamations": r"[!?]{3}",
 }
 
-# A word list votes toxic from this many hits and this share of the words, and clean without any hit.
+# A word list votes clean below this share of the words. Above it, it votes toxic from this many hits.
 _LEAST_HITS = 2
 _LEAST_SHARE = 0.008
 # The classifier sees each list's share of the words, levelling off at each of these.
@@ -75,8 +75,8 @@ class Voters:
     def votes(self, counts: np.ndarray) -> np.ndarray:
         """Each voter's vote on each counted text. A pattern that does not match abstains."""
         words, hits, matches = np.split(counts, [1, 1 + len(self.lexicons)], axis=1)
-        dense = (hits >= np.minimum(_LEAST_HITS, words)) & (hits >= _LEAST_SHARE * words)
-        return np.hstack([np.select([hits == 0, dense], [CLEAN, TOXIC], ABSTAIN), np.where(matches, TOXIC, ABSTAIN)])
+        sparse, several = hits <= _LEAST_SHARE * words, hits >= np.minimum(_LEAST_HITS, words)
+        return np.hstack([np.select([sparse, several], [CLEAN, TOXIC], ABSTAIN), np.where(matches, TOXIC, ABSTAIN)])
 
     def features(self, counts: np.ndarray) -> np.ndarray:
         """The classifier's inputs for each counted text, starting with a constant."""

@@ -8,7 +8,7 @@ from cardrisk.evaluation.curves import best_thresholds, operating_points, score_
 from cardrisk.functions.metrics import quality_measures
 from cardrisk.functions.values import is_fraud, sum_or_zero
 from cardrisk.operators.slices import count_bounds
-from cardrisk.sources.scratch import materialize
+from cardrisk.sources.scratch import materialize, sized
 from cardrisk.sources.tables import small_table
 
 _CANDIDATES = 1_000
@@ -32,7 +32,7 @@ def backtest_thresholds(scored: DataFrame) -> DataFrame:
     flagged = F.col("score") > F.col("threshold")
     return (
         counts.withColumnRenamed("threshold", "score")
-        .join(F.broadcast(tuned), "scope")  # one row per delivery
+        .join(sized(tuned), "scope")
         .groupBy(F.col("scope").alias("batch"), "tuning_count", "threshold", "tuning_f1")
         .agg(
             sum_or_zero(F.when(flagged, F.col("frauds"))).alias("tp"),

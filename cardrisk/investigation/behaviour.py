@@ -95,11 +95,16 @@ def outlying_amounts(history: DataFrame, limit: float = AMOUNT_Z_LIMIT, fewest_r
 
 
 def outlying_gaps(history: DataFrame, limit: float = GAP_Z_LIMIT) -> DataFrame:
-    """Gaps that break their card's rhythm. They are compared as logarithms, so that short ones stand out too."""
-    log_gap = F.when(F.col("difference_seconds") != NO_GAP, F.log1p("difference_seconds"))
+    """Gaps that break their card's rhythm. They are compared as logarithms, so that short ones stand out too.
+
+    A card whose gaps are all equal flags nothing, even where merging partial sums leaves it a trace of a deviation.
+    """
+    gap = F.nullif("difference_seconds", F.lit(NO_GAP))
+    log_gap = F.log1p(gap)
     rhythm = {"gap_count": F.count(log_gap), "mean": F.avg(log_gap), "deviation": F.stddev_samp(log_gap)}
+    rhythm |= {"shortest": F.min(gap), "longest": F.max(gap)}
     rows = timed_card_rows(history).select("cano", "locdt", "loctm", *input_order())
     measured = Groups.of(rows, "cano").apart(lambda part: add_totals(part.over(add_time_gaps(part.rows, part)), rhythm))
     gap_z = F.try_divide(log_gap - F.col("mean"), F.col("deviation"))
-    outliers = measured.withColumn("gap_z", gap_z).where(F.abs("gap_z") > limit)
+    outliers = measured.withColumn("gap_z", gap_z).where(F.expr("shortest < longest") & (F.abs("gap_z") > limit))
     return outliers.select("txkey", "cano", F.col("difference_seconds").alias("gap_seconds"), "gap_count", "gap_z")

@@ -67,7 +67,7 @@ def spread_risk(history: DataFrame, steps: int = SPREAD_STEPS) -> DataFrame:
     by_card, by_merchant = Groups.several(links, [["cano"], ["mchno"]], spread_by=["cano", "mchno"])
 
     def mean_over_links(sources: Groups, risks: DataFrame, target: str) -> DataFrame:
-        linked = lookup(sources, risks.select(*sources.keys, "risk").hint("shuffle_hash"))
+        linked = lookup(sources, risks.select(*sources.keys, "risk"))
         return linked.groupBy(target).agg(
             F.count("*").alias("neighbour_count"), F.avg(F.zeroifnull("risk")).alias("risk")
         )

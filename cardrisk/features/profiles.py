@@ -6,13 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cardrisk.features.population import median_amounts
 from cardrisk.functions.values import all_present
 from cardrisk.operators.groups import Groups
-from cardrisk.operators.joins import lookup, screened
+from cardrisk.operators.joins import lookup
 from cardrisk.session import side_by_side
+from cardrisk.sources.lookups import LookupTable
 from cardrisk.sources.store import Versions
 
 _KEYS = {
@@ -65,27 +65,12 @@ class HistoryProfiles:
         spark = self.tables["cards"].sparkSession
         versions = Versions(spark, folder)
         name = versions.new_name()
-        paths = {table: versions.path(f"{name}/{table}") for table in self.tables}
-        side_by_side(spark, [partial(rows.write.parquet, paths[table]) for table, rows in self.tables.items()])
-        schemas = {table: rows.schema.jsonValue() for table, rows in self.tables.items()}
-        versions.commit({"name": name, "schemas": schemas})
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "HistoryProfiles":
-        versions = Versions(spark, folder)
-        record = versions.current()
-        return cls(
-            {
-                table: spark.read.schema(StructType.fromJson(schema)).parquet(
-                    versions.path(f"{record['name']}/{table}")
-                )
-                for table, schema in record["schemas"].items()
-            }
-        )
-
-    def around(self, transactions: DataFrame) -> "HistoryProfiles":
-        """The part of the profiles that a few transactions need, so that describing them shuffles no more."""
-        return HistoryProfiles({name: screened(rows, transactions, *_KEYS[name]) for name, rows in self.tables.items()})
+        writers = [
+            partial(LookupTable.write, rows, versions.path(f"{name}/{table}"), _KEYS[table])
+            for table, rows in self.tables.items()
+        ]
+        written = zip(self.tables, side_by_side(spark, writers))
+        versions.commit({"name": name, "tables": {table: [each.buckets, each.schema] for table, each in written}})
 
     def describe(self, transactions: DataFrame) -> DataFrame:
         """Add the `PROFILE_FEATURES`. A count is 0 for keys that the history lacks, and null for a null key."""
@@ -98,7 +83,26 @@ class HistoryProfiles:
                     name: F.when(all_present(_KEYS[table]), F.zeroifnull(name))
                     for name, table in PROFILE_COUNTS.items()
                 },
-                "days_since_history": F.try_subtract("locdt", "last_day"),
+                "days_since_history": F.col("locdt").cast("bigint") - F.col("last_day"),
                 **{name: F.col("conam") - F.col(f"median_conam_per_{key}") for name, key in _MEDIANS.items()},
             }
         )
+
+
+class SavedProfiles:
+    """The profiles that `HistoryProfiles.save` has put in a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        versions = Versions(spark, folder)
+        record = versions.current()
+        self._tables = {
+            table: LookupTable(spark, versions.path(f"{record['name']}/{table}"), _KEYS[table], buckets, schema)
+            for table, (buckets, schema) in record["tables"].items()
+        }
+
+    def whole(self) -> HistoryProfiles:
+        return HistoryProfiles({name: table.read() for name, table in self._tables.items()})
+
+    def around(self, transactions: DataFrame) -> HistoryProfiles:
+        """The part of the profiles that a few transactions need, so that describing them reads little more."""
+        return HistoryProfiles({name: table.around(transactions) for name, table in self._tables.items()})

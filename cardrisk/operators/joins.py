@@ -1,9 +1,9 @@
 """Joins that neither multiply rows nor pile a heavy key into one task."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.values import quoted
@@ -44,6 +44,28 @@ def lookup_summary(groups: Groups, summary: DataFrame, onto: DataFrame | None =
     return lookup(groups, sized(summary), onto)
 
 
+def lookup_within(groups: Groups, tables: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Give the grouped rows their entries of tables that are keyed by the groups' keys and some further ones.
+
+    Nulls match nulls. A table that is too large to broadcast costs light groups no shuffle of its own: its entries
+    travel with the rows to their groups, where a window hands them over.
+    """
+    rows, carried = groups.rows, {}
+    for number, (table, further_keys) in enumerate(tables):
+        keys = [*groups.keys, *further_keys]
+        if groups.heavy or is_small(table):
+            rows = lookup(groups.subdivided(further_keys)[0], table, onto=rows, match_nulls=True)
+        else:
+            entry = F.struct(*[name for name in table.columns if name not in keys]).alias(f"_entry_{number}")
+            carried[f"_entry_{number}"] = table.select(*keys, entry), Window.partitionBy(*keys)
+    if not carried:
+        return rows
+    together = union_all([rows.withColumn("_is_row", F.lit(True)), *[entries for entries, _ in carried.values()]])
+    handed = {name: F.first(name, ignorenulls=True).over(same_key) for name, (_, same_key) in carried.items()}
+    rows_again = together.repartition(*groups.keys).withColumns(handed).where("_is_row")
+    return rows_again.selectExpr(*map(quoted, rows.columns), *[f"{name}.*" for name in carried])
+
+
 def screened(table: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """A large table without most of the rows whose keys are not in `wanted`, and with all whose keys are.
 
@@ -51,14 +73,22 @@ def screened(table: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     so it can be broadcast however many keys are wanted; too many only make it less selective.
     """
     _require_same_types(table, wanted, keys)
-    if is_small(table):
-        return table
+    return table if is_small(table) else screen_for(wanted, *keys)(table)
+
+
+def screen_for(wanted: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The filter of `screened` by itself. It lets the same keys through in every table, whatever that table's size."""
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     word = F.expr(f"{key_hash} & {_FILTER_WORDS - 1}")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (32, 38, 44)))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(words), may_match, "left_semi")
+
+    def screen(table: DataFrame) -> DataFrame:
+        _require_same_types(table, wanted, keys)
+        return table.join(F.broadcast(words), may_match, "left_semi")
+
+    return screen
 
 
 def mark_listed(transactions: DataFrame, listing: DataFrame, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ place for readers that still use them; `Versions.superseded` lists them for whoe
 import json
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -101,15 +101,23 @@ class StoredTable:
         record = self._versions.latest()
         return record["properties"] if record else {}
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. `where` is pushed to every part, so an upsert must never make it false for a row."""
+    def read(self, where: Column | None = None, screen: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, or only those that pass the condition `where` and the filter `screen`.
+
+        Both are applied to each part before the parts are merged, so that only wanted rows are shuffled. An upsert
+        must therefore never make a row fail them that passed before.
+        """
+
+        def wanted(layout: StructType, chosen: list[dict]) -> DataFrame:
+            rows = self._scan(layout, chosen).where(F.lit(True) if where is None else where)
+            return screen(rows) if screen else rows
+
         record = self._versions.current()
         schema, parts = StructType.fromJson(record["schema"]), record["parts"]
-        where = F.lit(True) if where is None else where
         if not self.key or len(parts) == 1:
-            return self._scan(schema, parts).where(where)
-        changes = self._scan(_with_revision(schema), parts[1:]).where(where)
-        unchanged = self._scan(schema, parts[:1]).where(where).join(changes.select(*self.key), self.key, "left_anti")
+            return wanted(schema, parts)
+        changes = wanted(_with_revision(schema), parts[1:])
+        unchanged = wanted(schema, parts[:1]).join(changes.select(*self.key), self.key, "left_anti")
         columns = [quoted(name) for name in schema.names]
         return unchanged.selectExpr(columns).union(self._newest(changes).where(~F.col(REMOVED)).selectExpr(columns))
 
@@ -145,6 +153,14 @@ class StoredTable:
         else:
             self.replace(rows.where(~F.col(REMOVED)).drop(REMOVED), **properties)
 
+    def attach(self, rows: DataFrame) -> dict:
+        """Write a side table. It is kept for as long as the returned handle is among the properties."""
+        return {**self._write(rows), "schema": rows.schema.jsonValue()}
+
+    def attached(self, handle: dict) -> DataFrame:
+        """The rows of a side table."""
+        return self._scan(StructType.fromJson(handle["schema"]), [handle])
+
     def _add(self, rows: DataFrame, properties: dict) -> None:
         record = self._versions.current()
         parts = [*record["parts"], self._write(rows)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.operators.joins import screened, union_all
+from cardrisk.operators.joins import screen_for, union_all
 from cardrisk.sources.store import StoredTable
 from cardrisk.sources.verdicts import decided, latest_report
 from cardrisk.streaming.copies import without_copies
@@ -41,15 +41,16 @@ def _relabelled(events: DataFrame, labelled: StoredTable, seen: StoredTable, rep
     The stored tables are read only as far back as a new row can reach.
     """
     first_day, first_report_day = map(F.lit, events.agg(F.min("locdt"), F.min("report_day")).first())
+    screen = screen_for(events, "txkey")
     all_reports = new_reports = _daily_reports(events)
     if seen.exists():
-        waiting = screened(seen.read(where=F.col("report_day") >= first_day), events, "txkey")
+        waiting = seen.read(F.col("report_day") >= first_day, screen)
         all_reports = new_reports.unionByName(waiting)
     new_transactions = events.where(F.col("report_id").isNull()).select("txkey", "cano", "locdt")
     pairs = new_transactions.join(all_reports, "txkey", "left")
     if labelled.exists():
-        still_open = labelled.read(where=F.col("locdt") >= first_report_day.cast("bigint") - reporting_days)
-        reported = screened(still_open, events, "txkey").join(new_reports.select("txkey"), "txkey", "left_semi")
+        still_open = labelled.read(F.col("locdt") >= first_report_day.cast("bigint") - reporting_days, screen)
+        reported = still_open.join(new_reports.select("txkey"), "txkey", "left_semi")
         report_day = (F.col("locdt") + F.col("delay_days")).alias("report_day")
         so_far = [
             report_day,

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.metrics import DECISION_THRESHOLD, confusion_counts, prediction, quality_measures
 from cardrisk.functions.values import named, sum_or_zero
-from cardrisk.operators.joins import screened
+from cardrisk.sources.lookups import LookupTable
+from cardrisk.sources.scratch import scratch_path
 from cardrisk.sources.store import StoredTable
 from cardrisk.streaming.copies import without_copies
 from cardrisk.streaming.runtime import Output, StreamJob, stream_table
@@ -19,18 +20,20 @@ def monitor_scores(
 ) -> StreamJob:
     """Keep `days`: counts, alert rate, mean score, precision and recall for each day of the scored transactions.
 
-    A stream-static join would shuffle the whole history for every micro-batch. Each micro-batch screens it
-    for its own keys instead, and adds its counts to those of the days that it touches.
+    A stream-static join would shuffle the whole history for every micro-batch. The history's days are stored once
+    as a lookup table instead. Each micro-batch reads the part with its own keys, and adds its counts to those of the
+    days that it touches.
     """
+    day_of = LookupTable.write(history.select("txkey", "locdt"), scratch_path(history.sparkSession), ["txkey"])
     days = stream_table(scores, folder, "days", ["locdt"])
-    output = Output(days, lambda rows: _with_stored(_daily_counts(rows, history, threshold), days))
+    output = Output(days, lambda rows: _with_stored(_daily_counts(rows, day_of.around(rows), threshold), days))
     return StreamJob(without_copies(scores, "txkey"), folder, {"days": output})
 
 
-def _daily_counts(scores: DataFrame, history: DataFrame, threshold: float) -> DataFrame:
+def _daily_counts(scores: DataFrame, day_of: DataFrame, threshold: float) -> DataFrame:
     is_scored = F.col("pred").isNotNull()
     return (
-        scores.join(screened(history.select("txkey", "locdt"), scores, "txkey"), "txkey", "left")
+        scores.join(day_of, "txkey", "left")
         .withColumn("pred", prediction(threshold))
         .groupBy(F.coalesce("locdt", F.lit(UNKNOWN_DAY)).alias("locdt"))
         .agg(

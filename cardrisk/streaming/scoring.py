@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cardrisk.features.profiles import PROFILE_FEATURES, HistoryProfiles
+from cardrisk.features.profiles import PROFILE_FEATURES, SavedProfiles
 from cardrisk.modeling.live import LiveModel
 from cardrisk.streaming.copies import first_deliveries
 from cardrisk.streaming.runtime import Output, StreamJob, stream_table
@@ -10,7 +10,7 @@ from cardrisk.streaming.runtime import Output, StreamJob, stream_table
 
 def enrich_feed(feed: DataFrame, profiles_dir: str, folder: str) -> StreamJob:
     """Append each transaction once to `enriched`, with what the saved history profiles say about it."""
-    profiles = HistoryProfiles.load(feed.sparkSession, profiles_dir)
+    profiles = SavedProfiles(feed.sparkSession, profiles_dir)
 
     def enrich(rows: DataFrame) -> DataFrame:
         return profiles.around(rows).describe(rows).select(*rows.columns, *PROFILE_FEATURES)

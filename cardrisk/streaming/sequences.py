@@ -11,7 +11,7 @@ from cardrisk.functions.clock import event_second
 from cardrisk.functions.values import or_no_gap
 from cardrisk.investigation.behaviour import BURST_LENGTH, BURST_PAUSE_SECONDS, timed_card_rows
 from cardrisk.operators.groups import Groups
-from cardrisk.operators.joins import lookup, screened, union_all
+from cardrisk.operators.joins import lookup, screen_for, union_all
 from cardrisk.operators.runs import add_run_start
 from cardrisk.operators.windows import MaxBefore, add_running
 from cardrisk.sources.scratch import materialize
@@ -71,7 +71,7 @@ def _since_arrivals(
     """
     cards = materialize(arrivals.where(F.col("cano").isNotNull()).groupBy("cano").agg(F.min(time).alias("since")))
     earliest = cards.agg(F.min("since")).first()[0]
-    stored = table.read(where=F.col(stored_time) >= F.lit(earliest).cast("bigint") - reach)
+    stored = table.read(F.col(stored_time) >= F.lit(earliest).cast("bigint") - reach, screen_for(cards, "cano"))
     recent = lookup(Groups.of(stored, "cano", spread_by=table.key), cards, how="inner")
     return cards, recent.where(F.col(stored_time) >= F.col("since") - reach)
 
@@ -105,7 +105,7 @@ def _advanced_cards(arrivals: DataFrame, newest: StoredTable) -> DataFrame:
         F.max(F.struct(*_FEED_ORDER)).alias("latest")
     )
     if newest.exists():
-        known = screened(newest.read(), arrivals, "cano").select("cano", F.struct(*_FEED_ORDER).alias("known"))
+        known = newest.read(screen=screen_for(arrivals, "cano")).select("cano", F.struct(*_FEED_ORDER).alias("known"))
         latest = latest.join(known, "cano", "left").where(F.col("known").isNull() | (F.col("latest") > F.col("known")))
     return latest.select("cano", "latest.*")
 

@@ -10,7 +10,7 @@ SELECT txkey,
        CASE WHEN cano IS NOT NULL THEN coalesce(on_card, 0) END AS total_transactions,
        CASE WHEN cano IS NOT NULL AND mchno IS NOT NULL THEN coalesce(at_merchant, 0) END AS card_merchant_count,
        CASE WHEN cano IS NOT NULL AND stocn IS NOT NULL THEN coalesce(in_country, 0) END AS card_country_count,
-       TRY_CAST(locdt::BIGINT - last_day AS INTEGER) AS days_since_history,
+       locdt::BIGINT - last_day AS days_since_history,
        conam - card_median AS conam_diff_card,
        conam - category_median AS conam_diff_mcc,
        conam - merchant_median AS conam_diff_mchno

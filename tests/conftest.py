@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from cardrisk.operators.groups import MIN_HEAVY_ROWS_SETTING
 from cardrisk.session import create_session
+from cardrisk.sources.lookups import BUCKET_ROWS_SETTING
 from tests.awkward_data import awkward_tables, write_tables
 
 
@@ -49,5 +50,6 @@ def splitting_spark(spark) -> SparkSession:
     """A session in which small tables take the paths meant for huge ones: groups are cut and joins shuffle."""
     session = spark.newSession()
     session.conf.set(MIN_HEAVY_ROWS_SETTING, "8")
+    session.conf.set(BUCKET_ROWS_SETTING, "40")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session

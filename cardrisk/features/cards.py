@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from cardrisk.functions.clock import day_order, event_second, sortable_day, time_order
 from cardrisk.functions.values import NO_GAP, named, or_no_gap, quoted
 from cardrisk.operators.groups import Groups
+from cardrisk.operators.joins import lookup_within
 from cardrisk.operators.medians import add_mad
 from cardrisk.operators.windows import MaxBefore, SumBefore, add_running, add_totals
 
-_USED_COLUMNS = ("txkey", "cano", "locdt", "loctm", "conam", "mcc", "mchno", "scity", "stocn", "batch", "seq")
+_USED_COLUMNS = ("txkey", "chid", "cano", "locdt", "loctm", "conam", "mcc", "mchno", "scity", "stocn", "batch", "seq")
 
 
 def day_span(first_day: Column, last_day: Column) -> Column:
@@ -73,20 +74,26 @@ def add_time_gaps(rows: DataFrame, cards: Groups) -> DataFrame:
 
 
 def gap_aggregates() -> dict[str, Column]:
-    """Mean and sample standard deviation of a card's real gaps."""
+    """Mean, sample standard deviation and extremes of a card's real gaps, for `finish_interval_stats`."""
     gap = F.when(F.col("difference_seconds") != NO_GAP, F.col("difference_seconds"))
-    return {"avg_interval": F.avg(gap), "std_interval": F.stddev_samp(gap)}
+    extremes = {"_shortest": F.min(gap), "_longest": F.max(gap)}
+    return {"avg_interval": F.avg(gap), "std_interval": F.stddev_samp(gap), **extremes}
 
 
-def mark_cards_without_gaps(rows: DataFrame) -> DataFrame:
-    """Set both `gap_aggregates` to -1 for a card that has no gap. With one gap the deviation stays null."""
+def finish_interval_stats(rows: DataFrame) -> DataFrame:
+    """Set mean and deviation to -1 for a card that has no gap. With one gap the deviation stays null.
+
+    With equal gaps it is exactly 0, which merging the partial sums of a large card does not always give.
+    """
     no_gaps = F.col("cano").isNotNull() & F.col("avg_interval").isNull()
-    return rows.withColumns({name: F.when(no_gaps, NO_GAP).otherwise(F.col(name)) for name in gap_aggregates()})
+    values = {"avg_interval": F.col("avg_interval"), "std_interval": F.expr("std_interval * int(_shortest < _longest)")}
+    finished = {name: F.when(no_gaps, NO_GAP).otherwise(value) for name, value in values.items()}
+    return rows.withColumns(finished).drop("_shortest", "_longest")
 
 
 def add_interval_stats(rows: DataFrame, cards: Groups) -> DataFrame:
     """How regularly the card is used. The rows must come from `add_time_gaps`."""
-    return mark_cards_without_gaps(add_totals(cards.over(rows), gap_aggregates()))
+    return finish_interval_stats(add_totals(cards.over(rows), gap_aggregates()))
 
 
 def add_amount_spread(rows: DataFrame, cards: Groups) -> DataFrame:
@@ -102,12 +109,17 @@ def add_place_counts(rows: DataFrame, cards: Groups) -> DataFrame:
     return add_totals(countries, {"country_count": F.count("*")}, onto=with_cities)
 
 
-def card_features(cards: Groups) -> DataFrame:
-    """The grouped rows with everything that this module derives."""
+def card_features(cards: Groups, lookups: Sequence[tuple[DataFrame, Sequence[str]]] = ()) -> DataFrame:
+    """The grouped rows with everything that this module derives.
+
+    `lookups` are tables, each with its keys beside `cano`, whose entries are added in the same shuffle.
+    """
 
     def derive(part: Groups) -> DataFrame:
+        own_lookups = [(table.where(cards.is_heavy == part.only_heavy), keys) for table, keys in lookups]
         return (
-            part.rows.transform(add_time_gaps, part)
+            lookup_within(part, own_lookups)
+            .transform(add_time_gaps, part)
             .transform(add_interval_stats, part)
             .transform(add_amount_spread, part)
             .transform(add_place_counts, part)

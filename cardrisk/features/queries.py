@@ -47,7 +47,7 @@ def card_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_history(spark, data_dir).where(F.col("cano").isNotNull())
     gaps = cards.add_time_gaps(history, Groups.of(history, "cano"))
     per_card = gaps.groupBy("cano").agg(F.count(event_second()).alias("timed_count"), *named(cards.gap_aggregates()))
-    return cards.mark_cards_without_gaps(per_card)
+    return cards.finish_interval_stats(per_card)
 
 
 def category_features(spark: SparkSession, data_dir: str) -> DataFrame:

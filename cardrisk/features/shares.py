@@ -59,6 +59,11 @@ def card_shares(holders: Groups, *more_aggregates: Column, cutoff_day: int = CUT
     )
 
 
+def share_entries(shares: DataFrame) -> DataFrame:
+    """The keys and the features of `card_shares`, without any further aggregate."""
+    return shares.select("chid", "cano", *_SHARE_FEATURES)
+
+
 def add_card_shares(rows: DataFrame, pairs: Groups, shares: DataFrame) -> DataFrame:
     """Give each row its entry of `card_shares`. `pairs` groups the rows by `chid` and `cano`."""
-    return lookup(pairs, shares.select("chid", "cano", *_SHARE_FEATURES), onto=rows, match_nulls=True)
+    return lookup(pairs, share_entries(shares), onto=rows, match_nulls=True)

@@ -33,9 +33,12 @@ def _positions(by_card: Groups, order: list[Column]) -> DataFrame:
     return counted.where(by_card.has_key).select("cano", (F.col("earlier") + 1).alias("position"), "txkey")
 
 
-def filter_period(spark: SparkSession, data_dir: str, cutoff_day: int = shares.CUTOFF_DAY) -> DataFrame:
-    """The transactions of the earlier period of the card shares."""
-    return read_history(spark, data_dir).where(shares.up_to_cutoff(cutoff_day))
+def filter_period(
+    spark: SparkSession, data_dir: str, cutoff_day: int = shares.CUTOFF_DAY, later: bool = False
+) -> DataFrame:
+    """The transactions of the earlier period of the card shares, or of the `later` one."""
+    earlier = shares.up_to_cutoff(cutoff_day)
+    return read_history(spark, data_dir).where(~earlier if later else earlier)
 
 
 def card_transaction_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,23 +4,25 @@ Features see the whole history, later rows and unlabelled rows included, but nev
 point-in-time, and old rows change when a batch is added; `point_in_time` has features that do not.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.features.cards import card_features
 from cardrisk.features.population import (
+    Bounds,
     add_median_distance,
     add_place_scores,
     median_amounts,
     place_bounds,
     place_counts,
 )
-from cardrisk.features.shares import CUTOFF_DAY, add_card_shares, card_shares
+from cardrisk.features.shares import CUTOFF_DAY, card_shares, share_entries
 from cardrisk.functions.clock import checked_clock, clock_is_valid, clock_text, hour_of_day, seconds_of_day
-from cardrisk.functions.values import quoted
+from cardrisk.functions.values import named_sql, quoted
 from cardrisk.operators.groups import Groups
 from cardrisk.schema import FEATURES
 from cardrisk.session import side_by_side
@@ -63,40 +65,55 @@ def add_clock_features(rows: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def complete_features(groups: HistoryGroups, settings: FeatureSettings, per_card: Callable[[], DataFrame]) -> DataFrame:
-    """Complete the rows of `card_features`, as `per_card` makes them, with the features that depend on other cards.
+@dataclass(frozen=True)
+class Population:
+    """What a transaction's features need to know of other cards. These are narrow aggregates of the plain history."""
 
-    The side tables are narrow aggregates of the plain history. The wide rows are shuffled again only for
-    those that are too large to broadcast.
-    """
-    rows, shares, category_medians, merchant_medians, bounds = side_by_side(
-        groups.cards.rows.sparkSession,
-        [
-            per_card,
-            lambda: sized(card_shares(groups.holders, cutoff_day=settings.cutoff_day)),
+    shares: DataFrame
+    category_medians: DataFrame
+    merchant_medians: DataFrame
+    place_bounds: Mapping[str, Bounds]
+
+    @classmethod
+    def of(cls, groups: HistoryGroups, settings: FeatureSettings) -> "Population":
+        parts = [
+            lambda: sized(share_entries(card_shares(groups.holders, cutoff_day=settings.cutoff_day))),
             lambda: sized(median_amounts(groups.categories)),
             lambda: sized(median_amounts(groups.merchants)),
             lambda: place_bounds(place_counts(groups.cards.rows)),
-        ],
-    )
-    if settings.merchant_count_from_mcc:
-        rows = rows.withColumns({f"mchno_{name}": F.col(f"mcc_{name}") for name in ("count_per_cano", "freq_ratio")})
-    return (
-        rows.transform(add_median_distance, groups.merchants, merchant_medians)
-        .transform(add_card_shares, groups.holder_cards, shares)
-        .transform(add_median_distance, groups.categories, category_medians)
-        .transform(add_place_scores, bounds)
-        .transform(add_clock_features)
-    )
+        ]
+        return cls(*side_by_side(groups.cards.rows.sparkSession, parts))
+
+    def complete(self, rows: DataFrame, groups: HistoryGroups, settings: FeatureSettings) -> DataFrame:
+        """Add the remaining features to rows of `card_features` that have their shares."""
+        if settings.merchant_count_from_mcc:
+            rows = rows.withColumns({f"mchno_{end}": F.col(f"mcc_{end}") for end in ("count_per_cano", "freq_ratio")})
+        return (
+            rows.transform(add_median_distance, groups.categories, self.category_medians)
+            .transform(add_median_distance, groups.merchants, self.merchant_medians)
+            .transform(add_place_scores, self.place_bounds)
+            .transform(add_clock_features)
+        )
 
 
 def derive_features(
-    history: DataFrame, settings: FeatureSettings = FeatureSettings(), keep: Sequence[str] = ()
+    history: DataFrame, settings: FeatureSettings = FeatureSettings(), flags: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """The history's own columns, with `loctm` as text, followed by the 29 features.
 
-    The history needs clean amounts and a unique `txkey`. `keep` names intermediate columns to retain.
+    The history needs clean amounts and a unique `txkey`. Each of the `flags` is one more column, which says whether
+    the txkey occurs in that table. However large these and the other side tables are, the wide rows are shuffled
+    once by card and at most once more by merchant.
     """
-    groups = HistoryGroups.of(history)
-    featured = complete_features(groups, settings, lambda: card_features(groups.cards))
-    return featured.selectExpr(*map(quoted, history.columns), *FEATURES, *keep)
+    groups, flags = HistoryGroups.of(history), flags or {}
+
+    def listed(name: str) -> DataFrame:
+        entries = history.select("cano", "chid", "txkey", F.lit(True).alias(name))
+        return sized(entries.join(flags[name].select("txkey").distinct(), "txkey", "left_semi"))
+
+    side_tables = [partial(Population.of, groups, settings), *[partial(listed, name) for name in flags]]
+    population, *listings = side_by_side(history.sparkSession, side_tables)
+    lookups = [*[(listing, ["chid", "txkey"]) for listing in listings], (population.shares, ["chid"])]
+    featured = population.complete(card_features(groups.cards, lookups), groups, settings)
+    is_listed = {name: f"{quoted(name)} IS NOT NULL" for name in flags}
+    return featured.selectExpr(*map(quoted, history.columns), *FEATURES, *named_sql(is_listed))

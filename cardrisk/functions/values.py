@@ -12,6 +12,9 @@ NO_GAP = -1
 # The category of a missing value.
 MISSING_CATEGORY = "nan"
 
+# A number as a delivered file must write it: an optional minus, digits, and optionally a point and digits.
+PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+
 
 def quoted(name: str) -> str:
     """A column name as SQL text, safe even if it holds dots or backticks.
@@ -52,6 +55,12 @@ def finite_sql(number: str) -> str:
     return f"if(abs({number}) < double('inf'), {number}, NULL)"
 
 
+def plain_number_sql(text: str, kind: str = "double") -> str:
+    """SQL for a text as a number of this type, null unless it is a `PLAIN_NUMBER`. An int drops the fraction."""
+    digits = f"substring_index({text}, '.', 1)" if kind == "int" else text
+    return f"if({text} RLIKE r'{PLAIN_NUMBER}', try_cast({digits} AS {kind}), NULL)"
+
+
 def finite(name: str) -> Column:
     """The column with NaN and the infinities turned into null."""
     return F.expr(finite_sql(quoted(name)))

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from cardrisk.features.table import FeatureSettings, derive_features
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import lookup
+from cardrisk.operators.windows import SumBefore, add_running
 from cardrisk.plans.build import FeatureTables
 from cardrisk.session import side_by_side
-from cardrisk.sources.files import Location
+from cardrisk.sources.files import data_files
 from cardrisk.sources.raw_lines import judge_lines, read_lines
 from cardrisk.sources.scratch import materialize, scratch_scope
-from cardrisk.sources.store import StoredTable, Versions
+from cardrisk.sources.store import StoredTable
+
+_FILES_AT_ONCE = 100_000
 
 
 class Intake:
@@ -19,28 +22,26 @@ class Intake:
 
     `transactions` has the good lines, in the input order of `file_id` and `line_no`. `quarantine` has the
     others with their text and reason, and `report` counts both per file. A file is loaded once it is in the
-    report, which is committed last.
+    report, which is committed last. `files` has the `path` of each `file_id`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._file_ids = Versions(spark, f"{folder}/file_ids")
+        self.files = StoredTable(spark, f"{folder}/files")
         self.transactions = StoredTable(spark, f"{folder}/transactions")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
         self.report = StoredTable(spark, f"{folder}/report")
 
     def load_files(self, path: str) -> None:
         """Load the files at a path, folder or glob pattern. New ones are numbered in order of their names."""
-        record = self._file_ids.latest() or {"paths": [], "loaded": 0}
-        paths = list(dict.fromkeys(record["paths"] + [file.path for file in Location(self._spark, path).data_files()]))
-        waiting = {path: at + 1 for at, path in enumerate(paths) if at >= record["loaded"]}
-        if waiting:
-            self._file_ids.commit(record | {"paths": paths})
+        with scratch_scope(self._spark):
+            self._register(data_files(self._spark, path).select("path"))
+        while (loaded := self.report.properties.get("last_file", 0)) < self.files.properties.get("last_file", 0):
+            last = min(loaded + _FILES_AT_ONCE, self.files.properties["last_file"])
             with scratch_scope(self._spark):
-                self.load_lines(read_lines(self._spark, waiting))
-            self._file_ids.commit({"paths": paths, "loaded": len(paths)})
+                self.load_lines(read_lines(self.files.read(F.col("file_id").between(loaded + 1, last))), last_file=last)
 
-    def load_lines(self, lines: DataFrame) -> None:
+    def load_lines(self, lines: DataFrame, **properties) -> None:
         """Load rows of `file_id`, `line_no` and `line_text`. Files that were loaded before add nothing."""
         known_keys = None
         if self.report.exists():
@@ -59,7 +60,8 @@ class Intake:
             counts = judged.groupBy("file_id").agg(
                 F.count_if(is_good).alias("good_lines"), F.count_if(~is_good).alias("bad_lines")
             )
-            self.report.append(lines.select("file_id").distinct().join(counts, "file_id", "left").fillna(0))
+            per_file = lines.select("file_id").distinct().join(counts, "file_id", "left").fillna(0)
+            self.report.append(per_file, **properties)
 
     def build_features(self, output_dir: str, settings: FeatureSettings = FeatureSettings()) -> FeatureTables:
         """Derive the features of all good lines. Files with a label column train, and the others are to be scored."""
@@ -71,6 +73,16 @@ class Intake:
             tables.write(features.withColumnsRenamed(names).withColumn("in_scoring", ~F.col("in_training")))
         return tables
 
+    def _register(self, paths: DataFrame) -> None:
+        """Number the paths that `files` lacks, and add them."""
+        if self.files.exists():
+            paths = paths.join(self.files.read(), "path", "left_anti")
+        new, known = Groups.whole(paths, spread_by=["path"]), self.files.properties.get("last_file", 0)
+        if count := new.rows.count():
+            counted = add_running(new, [F.col("path")], {"earlier": SumBefore(F.lit(1))})
+            numbered = counted.select("path", (F.col("earlier") + known + 1).alias("file_id"))
+            self.files.append(numbered, last_file=known + count)
+
 
 def _by_file(rows: DataFrame, table: StoredTable, how: str) -> DataFrame:
     return lookup(Groups.of(rows, "file_id", spread_by=["line_no"]), table.read().select("file_id").distinct(), how=how)

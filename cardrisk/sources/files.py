@@ -1,18 +1,10 @@
 """Small file operations on any file system that Spark itself can reach."""
 
 import re
-from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
-
-
-@dataclass(frozen=True, order=True)
-class FileInfo:
-    """A data file: where it is, how large, and when it last changed."""
-
-    path: str
-    size: int
-    modified: int
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def escape_glob(path: str) -> str:
@@ -20,6 +12,26 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([][{},*?\\])", r"\\\1", path)
 
 
+def plain_path(url: str) -> Column:
+    """A column of file URLs, as Spark reports them, in the form in which its readers take them."""
+    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+
+
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path`, `size` and `modified` time of each visible, non-empty file at a path, folder or glob pattern.
+
+    Spark lists them, in parallel if there are many folders. No file is opened.
+    """
+    try:
+        files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.range(0).selectExpr("'' AS path", "id AS size", "timestamp(NULL) AS modified")
+    size, modified = F.col("length").alias("size"), F.col("modificationTime").alias("modified")
+    return files.where("length > 0").select(plain_path("_metadata.file_path").alias("path"), size, modified)
+
+
 class Location:
     """A file or folder, addressed by the same path or URL that Spark's readers take."""
 
@@ -37,19 +49,6 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def data_files(self) -> list[FileInfo]:
-        """The visible files that the path, folder or glob pattern covers, by name."""
-        found = []
-        pending = list(self._system.globStatus(self._path) or [])
-        while pending:
-            entry = pending.pop()
-            if entry.isDirectory():
-                children = self._system.listStatus(entry.getPath())
-                pending += [child for child in children if not child.getPath().getName().startswith(("_", "."))]
-            else:
-                found.append(FileInfo(entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
-        return sorted(found)
-
     def child_names(self) -> list[str]:
         """The names of the files and folders directly inside this folder."""
         return sorted(child.getPath().getName() for child in self._system.listStatus(self._path))

@@ -4,46 +4,35 @@ Spark's CSV reader repairs or guesses at broken quotes and takes one header for
 be judged exactly and kept verbatim, so they are read as text and split with built-in expressions.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import clock_is_valid
-from cardrisk.functions.values import constant, named_sql
+from cardrisk.functions.values import constant, named_sql, plain_number_sql
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import lookup, screened
 from cardrisk.operators.windows import add_totals
 from cardrisk.schema import LABELLED_TYPES
 from cardrisk.sources.csv_files import LINE_ORIGIN, number_lines
-from cardrisk.sources.files import escape_glob
+from cardrisk.sources.files import escape_glob, plain_path
 from cardrisk.sources.scratch import materialize, sized
-from cardrisk.sources.tables import clean_amounts, small_table
-
-FIELD_TYPES = {**LABELLED_TYPES, "memo": "string"}
+from cardrisk.sources.tables import clean_amounts
 
 # A field is quoted, with any inner quotes doubled, or has no quote or comma. The quantifiers are possessive,
 # so that a long line neither backtracks nor overflows the stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
-def read_lines(spark: SparkSession, file_ids: Mapping[str, int]) -> DataFrame:
-    """The `file_id`, `line_no` and `line_text` of every line of these files, given by qualified path."""
-    lines = spark.read.text([escape_glob(path) for path in file_ids]).selectExpr("value", *LINE_ORIGIN)
-    ids = small_table(spark, file_ids.items(), "path string, file_id bigint")
-    same_file = _without_scheme(
-        F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
-    ) == _without_scheme(F.col("path"))
-    numbered = number_lines(materialize(lines).join(ids, same_file), "file_id", "line_no")
+def read_lines(files: DataFrame) -> DataFrame:
+    """The `file_id`, `line_no` and `line_text` of every line of a bounded number of files, by `path` and `file_id`."""
+    paths = [escape_glob(file.path) for file in files.select("path").collect()]
+    lines = materialize(files.sparkSession.read.text(paths).selectExpr("value", *LINE_ORIGIN))
+    by_path = Groups.of(lines.withColumn("path", plain_path("_file")), "path", spread_by=["_row"])
+    numbered = number_lines(lookup(by_path, sized(files)), "file_id", "line_no")
     return numbered.select("file_id", "line_no", F.col("value").alias("line_text"))
 
 
-def _without_scheme(path: Column) -> Column:
-    return F.regexp_replace(path, r"\A[A-Za-z][A-Za-z0-9+.-]*:/+", "")
-
-
 def judge_lines(lines: DataFrame, known_keys: DataFrame | None = None) -> DataFrame:
     """Every non-empty line below a header, with its `status`.
 
@@ -67,7 +56,7 @@ def judge_lines(lines: DataFrame, known_keys: DataFrame | None = None) -> DataFr
 
 
 def _fields_if_good() -> list[str]:
-    fields = {name: f"if(status = 'ok', {name}, NULL)" for name in (*FIELD_TYPES, "extra", "file_has_labels")}
+    fields = {name: f"if(status = 'ok', {name}, NULL)" for name in (*LABELLED_TYPES, "extra", "file_has_labels")}
     return ["file_id", "line_no", "status", *named_sql(fields)]
 
 
@@ -75,7 +64,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
     """Each file's `header`, and the places in it of the known columns (-1 if absent) and of all others."""
     first_lines = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
     headers = first_lines.select("file_id", _fields().alias("header"))
-    known = constant(list(FIELD_TYPES), "array<string>")
+    known = constant(list(LABELLED_TYPES), "array<string>")
     places = F.transform(known, lambda name: F.array_position("header", name).cast("int") - 1)
     others = F.filter(
         F.sequence(F.lit(0), F.array_size("header") - 1),
@@ -90,11 +79,14 @@ def _parse(lines: DataFrame) -> DataFrame:
     body = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     files = Groups.of(lines, "file_id", spread_by=["line_no"]).over(body)
 
-    texts = {f"{name}_text": f"nullif(get(fields, places[{at}]), '')" for at, name in enumerate(FIELD_TYPES)}
-    values = {name: _value_sql(f"{name}_text", kind) for name, kind in FIELD_TYPES.items()}
+    texts = {f"{name}_text": f"nullif(get(fields, places[{at}]), '')" for at, name in enumerate(LABELLED_TYPES)}
+    values = {
+        name: f"{name}_text" if kind == "string" else plain_number_sql(f"{name}_text", kind)
+        for name, kind in LABELLED_TYPES.items()
+    }
     extra = "map_from_entries(transform(other_places, place -> (header[place], nullif(get(fields, place), ''))))"
     bad_numbers = [
-        f"{name}_text IS NOT NULL AND {name} IS NULL" for name, kind in FIELD_TYPES.items() if kind != "string"
+        f"{name}_text IS NOT NULL AND {name} IS NULL" for name, kind in LABELLED_TYPES.items() if kind != "string"
     ]
     status = (
         F.when(~(F.array_size("fields") == F.array_size("header")).eqNullSafe(True), "bad_shape")
@@ -124,10 +116,3 @@ def _fields() -> Column:
     text = F.col("line_text")
     quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_LINE), F.transform(quoted, unquote))
-
-
-def _value_sql(text: str, kind: str) -> str:
-    if kind == "string":
-        return text
-    digits = f"substring_index({text}, '.', 1)" if kind == "int" else text
-    return f"if({text} RLIKE r'{_NUMBER}', try_cast({digits} AS {kind}), NULL)"

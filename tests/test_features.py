@@ -1,17 +1,25 @@
 """The feature table on cases small enough to work out by hand, and the laws that it obeys."""
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cardrisk.features.cards import add_interval_stats, add_time_gaps
 from cardrisk.features.point_in_time import earlier_activity
+from cardrisk.features.steps import filter_period
 from cardrisk.features.table import FeatureSettings, add_clock_features, derive_features
 from cardrisk.features.velocity import recent_activity
 from cardrisk.functions.clock import event_second
+from cardrisk.investigation.behaviour import outlying_gaps
+from cardrisk.operators.groups import Groups
+from cardrisk.plans.queries import feature_table
 from cardrisk.schema import FEATURES
 from cardrisk.sources.tables import read_history, small_table
+from cardrisk.statements import statement_of
 from tests.awkward_data import arrow_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, run_sql, session_setting
 
 COLUMNS = ("txkey", "chid", "cano", "locdt", "loctm", "conam", "mcc", "mchno", "scity", "stocn")
 
@@ -137,3 +145,35 @@ def test_the_wide_rows_are_shuffled_once_and_never_leave_the_jvm(spark, medium_d
         for text in operators
         if any(word in text for word in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition"))
     ]
+
+
+def test_side_tables_too_large_to_broadcast_cost_the_wide_rows_one_more_shuffle(spark, medium_dir, capsys):
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "4k"):
+        features = feature_table(spark, medium_dir)
+        features.explain("formatted")
+        assert_same_rows(features, run_sql(statement_of(feature_table), medium_dir))
+    operators = capsys.readouterr().out.split("\n\n")[1:]
+    wide_shuffles = [text for text in operators if ") Exchange" in text and ("acqic" in text or "_others" in text)]
+    assert [re.search(r"hashpartitioning\((\w+)", text)[1] for text in wide_shuffles] == ["cano", "mchno"]
+    assert ["median_conam_per_mcc" in text for text in operators if ") BroadcastExchange" in text] == [True]
+
+
+def test_cut_cards_with_constant_gaps_have_no_deviation_and_no_outlier(splitting_spark):
+    second = "(id div 12) * (7 + 13 * (id % 12))"
+    history = splitting_spark.range(0, 6000, 1, 7).selectExpr(
+        "string(id) AS txkey",
+        "string(id % 12) AS cano",
+        f"int({second} div 86400) AS locdt",
+        f"int({second} % 86400 div 3600 * 10000 + {second} % 3600 div 60 * 100 + {second} % 60) AS loctm",
+        "0 AS batch",
+        "id AS seq",
+    )
+    cards = Groups.of(history, "cano")
+    assert len(cards.heavy) == 12 and outlying_gaps(history).isEmpty()
+    assert add_interval_stats(add_time_gaps(history, cards), cards).where("std_interval != 0").isEmpty()
+
+
+def test_the_two_periods_divide_the_rows_that_have_a_day(spark, awkward_dir):
+    earlier, later = (filter_period(spark, awkward_dir, later=later) for later in (False, True))
+    assert earlier.agg(F.max("locdt")).first()[0] <= 30 < later.agg(F.min("locdt")).first()[0]
+    assert_same_rows(earlier.union(later), read_history(spark, awkward_dir).dropna(subset="locdt"))

@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cardrisk.operators.joins import screen_for
 from cardrisk.plans.ingest import Intake
 from cardrisk.sources.csv_files import Batch, read_batches, read_template, write_predictions
 from cardrisk.sources.files import Location
+from cardrisk.sources.lookups import BUCKET_ROWS_SETTING, LookupTable
 from cardrisk.sources.scratch import keeps_only_result, materialize, scratch_path, shared_folder
 from cardrisk.sources.store import REMOVED, StoredTable, Versions
 from cardrisk.sources.tables import small_table
@@ -46,6 +48,16 @@ def test_line_order_survives_a_file_read_in_many_splits(spark, tmp_path):
     assert template.orderBy("seq").collect() == [(key, at + 1) for at, key in enumerate(keys)]
 
 
+def test_the_headers_of_many_files_are_read_by_tasks(spark, tmp_path, monkeypatch):
+    for number in range(40):
+        lines = f"txkey,mcc\nt{number},{number}\n" if number % 2 else f"mcc,txkey\r\n{number},t{number}\r\n"
+        (tmp_path / f"day {number:02}+%.csv").write_text(lines)
+    (tmp_path / "empty.csv").touch()
+    monkeypatch.delattr(Location, "first_line")
+    history = read_batches(spark, [Batch(0, str(tmp_path), True)]).orderBy("seq")
+    assert history.select("txkey", "mcc").collect() == [(f"t{number}", number) for number in range(40)]
+
+
 def test_a_missing_file_or_key_column_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_template(spark, str(tmp_path / "absent.csv"))
@@ -90,6 +102,35 @@ def test_delivered_files_are_loaded_once_even_after_a_stop(spark, tmp_path, monk
         (2, 2, "repeat", "1,7,t1"),
     ]
     assert sorted(intake.report.read().collect()) == [(1, 1, 2), (2, 1, 1)]
+    assert {row.file_id: Path(row.path).name for row in intake.files.read().collect()} == {
+        1: "monday 100%.csv",
+        2: "friday.csv",
+    }
+
+
+def test_each_part_of_a_keyed_table_is_screened_before_it_is_shuffled(splitting_spark, tmp_path, capsys):
+    table = StoredTable(splitting_spark, str(tmp_path), key=["id"])
+    table.replace(splitting_spark.range(5000).withColumn("value", F.lit("old")))
+    table.upsert(splitting_spark.range(0, 6000, 2).withColumn("value", F.lit("new")))
+    rows = table.read(screen=screen_for(splitting_spark.range(4998, 5002), "id"))
+    rows.explain()
+    plan = capsys.readouterr().out.splitlines()
+    scans = [at for at, line in enumerate(plan) if "FileScan" in line]
+    above = [next(line for line in plan[at::-1] if "Exchange" in line or "Join" in line) for at in scans]
+    assert len(above) == 3 and all("BroadcastHashJoin" in line and "LeftSemi" in line for line in above)
+    assert sorted(rows.collect()) == [(4998, "new"), (4999, "old"), (5000, "new")]
+
+
+def test_a_few_keys_read_a_few_files_of_a_lookup_table(spark, tmp_path):
+    with session_setting(spark, BUCKET_ROWS_SETTING, "50"):
+        table = LookupTable.write(spark.range(1000).selectExpr("id", "-id AS value"), str(tmp_path / "table"), ["id"])
+    assert table.read().count() == 1000 and table.around(spark.range(0)).isEmpty()
+    needed = {row[0] for row in spark.range(2).selectExpr("'_bucket=' || pmod(hash(id), 20)").collect()}
+    others = [file for file in tmp_path.glob("table/*/*.parquet") if file.parent.name not in needed]
+    # The test corrupts all other files, so that reading any of them would fail.
+    for file in others:
+        file.write_bytes(bytes(file.stat().st_size))
+    assert len(others) >= 18 and {(0, 0), (1, -1)} <= set(table.around(spark.range(2)).collect())
 
 
 def test_upserts_and_removals_survive_the_folding_of_parts(spark, tmp_path):

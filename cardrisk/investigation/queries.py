@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.features.table import add_clock_features
 from cardrisk.investigation import behaviour, merchants, network
+from cardrisk.investigation.patterns import risky_patterns
 from cardrisk.investigation.switching import card_switches
+from cardrisk.modeling.inputs import CATEGORICAL_INPUTS, ModelInputs, is_training_row
 from cardrisk.sources.tables import read_history
 
 
@@ -55,3 +58,9 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk spread from defrauded cards through shared merchants, to rank those without fraud of their own."""
     return network.spread_risk(read_history(spark, data_dir))
+
+
+def mine_fraud_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The simplest patterns of up to ten categorical inputs that are mostly fraud in the labelled batches."""
+    labelled = add_clock_features(read_history(spark, data_dir)).where(is_training_row())
+    return risky_patterns(ModelInputs(numeric=()).select(labelled, "label"), CATEGORICAL_INPUTS)

@@ -47,9 +47,11 @@ class Groups:
     only_heavy: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str, spread_by: Sequence[str] = ("txkey",)) -> "Groups":
-        """Group the rows and find the heavy groups."""
-        return cls.several(rows, [keys], spread_by)[0]
+    def of(
+        cls, rows: DataFrame, *keys: str, spread_by: Sequence[str] = ("txkey",), min_heavy_rows: int = _MIN_HEAVY_ROWS
+    ) -> "Groups":
+        """Group the rows and find the heavy groups. A setting of the session overrides `min_heavy_rows`."""
+        return cls.several(rows, [keys], spread_by, min_heavy_rows)[0]
 
     @classmethod
     def whole(cls, rows: DataFrame, spread_by: Sequence[str]) -> "Groups":
@@ -58,11 +60,15 @@ class Groups:
 
     @classmethod
     def several(
-        cls, rows: DataFrame, key_sets: Sequence[Sequence[str]], spread_by: Sequence[str] = ("txkey",)
+        cls,
+        rows: DataFrame,
+        key_sets: Sequence[Sequence[str]],
+        spread_by: Sequence[str] = ("txkey",),
+        min_heavy_rows: int = _MIN_HEAVY_ROWS,
     ) -> list["Groups"]:
         """Group the same rows in several ways, with a single pass for all of them."""
         spark = rows.sparkSession
-        floor = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(_MIN_HEAVY_ROWS)))
+        floor = int(spark.conf.get(MIN_HEAVY_ROWS_SETTING, str(min_heavy_rows)))
         fraction = min(1.0, _SAMPLED_AT_LIMIT / floor)
 
         # The closing constant makes one more group of all rows, which estimates the table's size.

@@ -5,8 +5,9 @@ pseudo-random order, and each sees only the training rows before it. Any other r
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,14 @@ class CategoryEncoder:
 
     totals: DataFrame
     prior: float | None
+    saved_sizes: Mapping[str, int] | None = None
+
+    @cached_property
+    def sizes(self) -> Mapping[str, int]:
+        """The bytes that each input's totals take. They are measured once, and saved with the encoder."""
+        if self.saved_sizes is not None:
+            return self.saved_sizes
+        return dict(self.totals.groupBy("input").agg(F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)).collect())
 
     def rate_sql(self, frauds: str, count: str) -> str:
         """SQL for a fraud rate, pulled towards the prior by one imagined row. It is null without a prior."""
@@ -52,20 +61,19 @@ class CategoryEncoder:
         return f"({frauds} + {prior}) / ({count} + 1)"
 
     def save(self, folder: str) -> None:
-        StoredTable(self.totals.sparkSession, folder).replace(self.totals, prior=self.prior)
+        StoredTable(self.totals.sparkSession, folder).replace(self.totals, prior=self.prior, sizes=self.sizes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CategoryEncoder":
         table = StoredTable(spark, folder)
-        return cls(table.read(), table.properties["prior"])
+        return cls(table.read(), table.properties["prior"], table.properties.get("sizes"))
 
     def encode(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         """Replace the named text columns of new rows by their rates. An unseen category gets the prior.
 
         Each input's totals are broadcast if they measure small enough, and joined with salt if not.
         """
-        sizes = self.totals.groupBy("input").agg(F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)).collect()
-        large = [name for name, size in sizes if size > MOST_BROADCAST_BYTES and name in names]
+        large = [name for name in names if self.sizes.get(name, 0) > MOST_BROADCAST_BYTES]
         groups = dict(zip(large, Groups.several(rows, [[name] for name in large]) if large else ()))
 
         values = {name: quoted(name) for name in rows.columns}

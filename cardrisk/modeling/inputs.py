@@ -1,12 +1,13 @@
 """Which columns of the feature table the model sees, and in what form."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.values import category_sql, finite_sql, is_labelled, named_sql, quoted
+from cardrisk.modeling.extras import add_extras, input_name
 from cardrisk.schema import FEATURES, LAST_LABELLED_BATCH
 
 # The columns that name a category rather than measure something.
@@ -68,10 +69,18 @@ class ModelInputs:
             raise ValueError(f"a combination has 1 to {MAX_CROSS_COLUMNS} columns")
         return replace(self, categorical=tuple(dict.fromkeys([*self.categorical, *map("+".join, crosses)])))
 
+    def with_extras(self, is_numeric: Mapping[str, bool]) -> "ModelInputs":
+        """Add the extra columns of ingested files, given by header."""
+        return ModelInputs(
+            self.categorical + tuple(input_name(header) for header in is_numeric if not is_numeric[header]),
+            self.numeric + tuple(input_name(header) for header in is_numeric if is_numeric[header]),
+        )
+
     def select(self, features: DataFrame, *alongside: str) -> DataFrame:
         """The `alongside` columns, then the categorical inputs as text and the numeric ones as finite doubles."""
-        needed = {part for name in self.categorical for part in name.split("+")} | set(self.numeric)
-        if absent := sorted(needed - set(features.columns)):
+        categories = {part for name in self.categorical for part in name.split("+")}
+        features = add_extras(add_extras(features, categories, as_numbers=False), self.numeric, as_numbers=True)
+        if absent := sorted(categories.union(self.numeric) - set(features.columns)):
             raise ValueError(f"the feature table lacks these model inputs: {', '.join(absent)}")
         values = {name: _category(name) for name in self.categorical}
         values |= {name: finite_sql(f"try_cast({quoted(name)} AS double)") for name in self.numeric}

@@ -4,6 +4,7 @@ One holdout picks the number of trees and the threshold and also gives the repor
 therefore a little optimistic. `validation` has estimates that are not.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,30 +20,38 @@ from cardrisk.modeling.split import holdout_flag
 from cardrisk.modeling.trees import BoostingSettings, Stage, add_score, grow_to_best, input_array
 from cardrisk.sources.scratch import materialize
 
-# Every tree level exchanges one set of histograms per task, so tasks should be few but fit in memory.
-_FEWEST_TASK_ROWS = 10_000
-_MOST_TASK_ROWS = 1_000_000
+# Every tree level exchanges one set of histograms per task, so the tasks grow with the square root of the rows.
+_SINGLE_TASK_ROWS = 2_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows of `txkey`, `label`, `in_holdout` and the encoded inputs. Many models can share one."""
+    """Stored rows of `txkey`, `label`, `in_holdout` and the encoded inputs. Many models can share one.
+
+    `in_holdout` is also the expression that tells the sides apart in the feature table.
+    """
 
     rows: DataFrame
     inputs: ModelInputs
     encoder: CategoryEncoder
     fitting_count: int
+    in_holdout: Column
 
     @property
     def holdout(self) -> DataFrame:
         return self.rows.where("in_holdout")
 
-    @property
-    def fitting(self) -> DataFrame:
-        """The rows to learn from, arranged by key, so that the seeded row samples ignore the files' layout."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, self.fitting_count // _FEWEST_TASK_ROWS), self.fitting_count // _MOST_TASK_ROWS)
-        return self.rows.where(~F.col("in_holdout")).repartition(tasks, "txkey").sortWithinPartitions("txkey")
+    def fitting(self, settings: BoostingSettings) -> DataFrame:
+        """The rows to learn from.
+
+        MLlib seeds its samples by partition. The rows are therefore arranged by their keys and their number alone,
+        and the model depends neither on the files' layout nor on the cluster's size.
+        """
+        rows, count = self.rows.where(~F.col("in_holdout")), min(self.fitting_count, settings.most_fitting_rows)
+        if count < self.fitting_count:
+            draw = F.xxhash64(F.lit("fitting"), F.lit(settings.seed), "txkey")
+            rows = rows.where(F.pmod(draw, F.lit(self.fitting_count)) < count)
+        return rows.repartition(max(1, math.isqrt(count // _SINGLE_TASK_ROWS)), "txkey").sortWithinPartitions("txkey")
 
 
 @dataclass(frozen=True)
@@ -54,7 +63,7 @@ class Trained:
     holdout_points: DataFrame
 
     def score(self, encoded: DataFrame) -> DataFrame:
-        """Add `score` to rows of the training set."""
+        """Add `score` to holdout rows of the training set. The others are encoded otherwise than the model does."""
         return add_score(encoded, self.model.ensemble, self.model.inputs)
 
 
@@ -67,13 +76,13 @@ def prepare(features: DataFrame, inputs: ModelInputs = ModelInputs(), in_holdout
     if encoder.prior is None:
         raise ValueError("there are no labelled rows to learn from")
     rows = materialize(encoded)
-    return TrainingSet(rows, inputs, encoder, rows.where(~F.col("in_holdout")).count())
+    return TrainingSet(rows, inputs, encoder, rows.where(~F.col("in_holdout")).count(), in_holdout)
 
 
 def train(data: TrainingSet, settings: BoostingSettings, inputs: ModelInputs | None = None) -> Trained:
     """Grow the trees on all or some of the set's inputs, keep the best stage and tune the threshold for F1."""
     inputs = inputs or data.inputs
-    ensemble, stages = grow_to_best(data.fitting, data.holdout, input_array(inputs.names), settings)
+    ensemble, stages = grow_to_best(data.fitting(settings), data.holdout, input_array(inputs.names), settings)
     points = operating_points(score_counts(add_score(data.holdout, ensemble, inputs)))
     best = best_thresholds(points).drop("scope").first()
     metrics = best.asDict() if best else {}

@@ -1,6 +1,6 @@
 """Class-weighted gradient-boosted trees from MLlib, cut back to the size that does best on a holdout."""
 
-import re
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from cardrisk.functions.values import quoted
 from cardrisk.modeling.inputs import FRAUD_WEIGHT, ModelInputs, class_weight
 from cardrisk.session import ship_with_tasks
+from cardrisk.sources.scratch import scratch_path, scratch_scope
 
 ship_with_tasks(__name__)
 
 MOST_TREES = 5000
 
-# Session setting: how many trees the named queries may grow.
+# Session setting: gives the named queries another `max_trees` than the library's.
 MAX_TREES_SETTING = "spark.cardrisk.maxTrees"
-_QUERY_TREES = 10
 
 # The trees take no nulls. A value below all others lets them split the missing ones off.
 MISSING_NUMBER = -1e300
@@ -33,7 +33,11 @@ _MLLIB_COLUMNS = ("features", "rawPrediction", "probability", "prediction")
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the trees are grown. Growth gives up after `patience` trees in a row without a better holdout F1."""
+    """How the trees are grown. Growth gives up after `patience` trees in a row without a better holdout F1.
+
+    Of more than `most_fitting_rows` training rows, the trees learn from a seeded sample of about that size. Category
+    rates, the choice of stage and threshold, and all scores still cover every row.
+    """
 
     max_trees: int = 100
     depth: int = 7
@@ -44,17 +48,18 @@ class BoostingSettings:
     patience: int = 500
     seed: int = 42
     fewest_leaf_rows: int = 30
+    most_fitting_rows: int = 20_000_000
 
     def __post_init__(self):
         if not 1 <= self.max_trees <= MOST_TREES:
             raise ValueError(f"max_trees must lie between 1 and {MOST_TREES}")
-        if self.patience < 1:
-            raise ValueError("patience must be at least 1")
+        if min(self.patience, self.most_fitting_rows) < 1:
+            raise ValueError("patience and most_fitting_rows must be at least 1")
 
 
 def session_settings(spark: SparkSession) -> BoostingSettings:
-    """The settings for the named queries, which grow few trees unless the session asks for more."""
-    return BoostingSettings(max_trees=int(spark.conf.get(MAX_TREES_SETTING, str(_QUERY_TREES))))
+    """The settings for the named queries: the library's own, unless the session asks for another number of trees."""
+    return BoostingSettings(max_trees=int(spark.conf.get(MAX_TREES_SETTING, str(BoostingSettings.max_trees))))
 
 
 class Stage(NamedTuple):
@@ -123,17 +128,29 @@ def grow_to_best(
 ) -> tuple[GBTClassificationModel, list[Stage]]:
     """The ensemble cut to its best stage, and all stages up to the limit or until patience ran out.
 
-    MLlib cannot add trees to a fitted ensemble. A long run therefore starts at twice the patience and is
-    repeated at double the size only while it still improves, which costs at most twice the final fit.
+    MLlib cannot add trees to a fitted ensemble. A long run is therefore fitted anew at each of the `trial_sizes`
+    while it still improves, which costs less than twice the final fit.
     """
-    tree_count = min(settings.max_trees, 2 * settings.patience)
-    while True:
+    for tree_count in trial_sizes(settings):
         ensemble = grow(training, inputs, settings, tree_count)
         stages = within_patience(holdout_stages(ensemble, holdout, inputs, settings.fraud_weight), settings.patience)
         best = best_stage(stages)
-        if tree_count == settings.max_trees or len(stages) - best.trees >= settings.patience:
-            return first_trees(training.sparkSession, ensemble, best.trees), stages
-        tree_count = min(settings.max_trees, 2 * tree_count)
+        if len(stages) - best.trees >= settings.patience:
+            break
+    return first_trees(training.sparkSession, ensemble, best.trees), stages
+
+
+def trial_sizes(settings: BoostingSettings) -> list[int]:
+    """Numbers of trees that double up to the limit, from the smallest at which patience could run out."""
+    sizes = [settings.max_trees]
+    while sizes[0] > 2 * settings.patience:
+        sizes.insert(0, math.ceil(sizes[0] / 2))
+    return sizes
+
+
+def read_nodes(spark: SparkSession, saved_ensemble: str) -> DataFrame:
+    """The nodes of a saved ensemble, each with its `tree`. Within a tree, `id` rises from left to right."""
+    return spark.read.parquet(f"{saved_ensemble}/data").selectExpr("treeID AS tree", "nodeData.*")
 
 
 def best_stage(stages: Sequence[Stage]) -> Stage:
@@ -155,11 +172,7 @@ def holdout_stages(
     ensemble: GBTClassificationModel, holdout: DataFrame, inputs: Column, fraud_weight: float
 ) -> list[Stage]:
     """The confusion counts after every tree, from a single pass over the holdout."""
-    described_trees = re.split(r"^ *Tree \d+ \(weight .*\):$", ensemble.toDebugString, flags=re.MULTILINE)[1:]
-    leaf_margins = [
-        weight * np.array(re.findall(r"Predict: (\S+)", tree), dtype=float)
-        for tree, weight in zip(described_trees, ensemble.treeWeights, strict=True)
-    ]
+    leaf_margins = _leaf_margins(holdout.sparkSession, ensemble)
     cells = (
         add_leaves(holdout, ensemble, inputs)
         .select("label", "leaves")
@@ -193,6 +206,17 @@ def first_trees(spark: SparkSession, ensemble: GBTClassificationModel, count: in
     )
 
 
+def _leaf_margins(spark: SparkSession, ensemble: GBTClassificationModel) -> list[np.ndarray]:
+    """For each tree, what its leaves add to the margin, from left to right."""
+    with scratch_scope(spark):
+        path = scratch_path(spark, "trees")
+        ensemble.write().save(path)
+        leaves = read_nodes(spark, path).where("leftChild < 0").select("tree", "id", "prediction").toArrow()
+    leaves = leaves.sort_by([("tree", "ascending"), ("id", "ascending")])
+    by_tree = np.split(leaves["prediction"].to_numpy(), np.cumsum(np.bincount(leaves["tree"]))[:-1])
+    return [weight * values for values, weight in zip(by_tree, ensemble.treeWeights, strict=True)]
+
+
 def _with_vector(rows: DataFrame, inputs: Column) -> DataFrame:
     return rows.withColumn("features", array_to_vector(inputs))
 

@@ -5,12 +5,15 @@ from dataclasses import replace
 from math import log
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from cardrisk.features.profiles import HistoryProfiles
 from cardrisk.features.table import derive_features
 from cardrisk.modeling import encoding, experiments, queries, validation
 from cardrisk.modeling.explanation import flag_reasons
 from cardrisk.modeling.inputs import ModelInputs, is_training_row
+from cardrisk.modeling.live import without_own_row
 from cardrisk.modeling.model import ModelStore
 from cardrisk.modeling.split import card_fold, holdout_flag
 from cardrisk.modeling.training import prepare, train
@@ -20,8 +23,11 @@ from cardrisk.modeling.trees import (
     add_score,
     best_stage,
     first_trees,
+    session_settings,
+    trial_sizes,
     within_patience,
 )
+from cardrisk.plans.train import train_from_table
 from cardrisk.sources.scratch import materialize
 from cardrisk.sources.tables import read_history
 from tests.helpers import assert_same_rows, f1, roc_auc
@@ -116,6 +122,56 @@ def test_training_gives_up_long_before_a_high_limit(data):
     assert len(stages) == best_stage(stages).trees + 1 < 20
 
 
+def test_patience_ends_a_fit_with_the_usual_trees(data):
+    trained = train(data, BoostingSettings(max_trees=5000, patience=12))
+    assert len(trained.stages) - 12 == trained.model.ensemble.getNumTrees == best_stage(trained.stages).trees > 1
+
+
+def test_refitting_a_long_run_costs_less_than_twice_its_last_fit():
+    assert trial_sizes(BoostingSettings(max_trees=5000)) == [625, 1250, 2500, 5000]
+
+
+def test_queries_and_library_share_one_limit(spark):
+    assert session_settings(spark) == BoostingSettings()
+
+
+def test_the_model_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    rows = spark.range(130_000).selectExpr(
+        "string(id) AS txkey", "id % 97 AS mcc", "hash(id) % 1000 AS conam", "int(conam + hash(-id) % 600 > 900) AS label"
+    )
+
+    def scores(cores: int):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = train(prepare(rows, ModelInputs(("mcc",), ("conam",))), FEW_TREES).model
+        return model.threshold, sorted(model.score(rows.where("txkey LIKE '%77'")).collect())
+
+    assert scores(4) == scores(8)
+
+
+def test_the_trees_learn_from_a_bounded_sample_and_are_judged_on_the_whole_holdout(data):
+    bounded = replace(FEW_TREES, most_fitting_rows=data.fitting_count // 2)
+    assert data.fitting(bounded).count() == pytest.approx(bounded.most_fitting_rows, rel=0.05)
+    assert sum(train(data, bounded).stages[0][1:5]) == data.holdout.count()
+
+
+def test_training_returns_the_saved_models_scores_for_fitting_rows_too(spark, features, tmp_path):
+    features.where(is_training_row()).write.parquet(str(tmp_path / "table"))
+    returned = train_from_table(spark, str(tmp_path / "table"), str(tmp_path / "model"), FEW_TREES)
+    saved = ModelStore(spark, str(tmp_path / "model")).load()
+    assert saved.encoder.saved_sizes.keys() == set(ModelInputs().categorical)
+    assert_same_rows(returned.select("txkey", "score"), saved.score(features.where(is_training_row())))
+
+
+def test_a_cards_only_row_trains_as_a_new_live_card_is_scored(spark, small_dir):
+    history = read_history(spark, small_dir)
+    alone = history.join(history.groupBy("cano").count().where("count = 1"), "cano", "left_semi")
+    in_training = without_own_row(HistoryProfiles.of(history).describe(alone))
+    live = HistoryProfiles.of(history.join(alone, "txkey", "left_anti")).describe(alone)
+    of_the_card = ["txkey", "total_transactions", "card_merchant_count", "card_country_count", "conam_diff_card"]
+    assert not alone.isEmpty()
+    assert_same_rows(in_training.select(of_the_card), live.select(of_the_card))
+
+
 def test_a_reloaded_model_scores_each_row_as_before(features, data, trained, store):
     reloaded = store.load()
     before = trained.score(data.holdout).select("txkey", "score")

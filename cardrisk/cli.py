@@ -17,8 +17,9 @@ from cardrisk.modeling.trees import BoostingSettings
 from cardrisk.plans.build import build_feature_tables
 from cardrisk.plans.detect import detect_fraud
 from cardrisk.plans.ingest import Intake
+from cardrisk.plans.predict import predict_from_intake
 from cardrisk.plans.score import score_table
-from cardrisk.plans.train import train_from_table
+from cardrisk.plans.train import train_and_save
 from cardrisk.session import create_session
 from cardrisk.sources.csv_files import Batch, CsvFormat, predictions_path
 from cardrisk.sources.store import Versions
@@ -43,8 +44,9 @@ def _features(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train a model on a stored training table, tune its threshold and save both."""
-    train_from_table(spark, options.table, options.model, _boosting(options), _inputs(options))
-    saved = ModelStore(spark, options.model).describe()
+    store = ModelStore(spark, options.model)
+    train_and_save(spark.read.parquet(options.table), store, _boosting(options), _inputs(options))
+    saved = store.describe()
     print(
         f"threshold {saved['threshold']!r}", *[f"{name} {value}" for name, value in saved["metrics"].items()], sep="\n"
     )
@@ -83,6 +85,14 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         print(tables.path("training"), tables.path("scoring"), sep="\n")
 
 
+def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load such files, train on the labelled ones with all their extra columns, and predict the others."""
+    intake = Intake(spark, options.output)
+    intake.load_files(options.files)
+    predict_from_intake(intake, options.output, _boosting(options))
+    print(predictions_path(spark, f"{options.output}/predictions"))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a folder of Parquet tables."""
     query = named_queries()[options.name]
@@ -130,7 +140,7 @@ def _inputs(options: argparse.Namespace) -> ModelInputs:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, template, batches, learning, delivery = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    session, template, batches, trees, inputs, delivery = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     session.add_argument("--master", help="Spark master, unless spark-submit gives one")
     session.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
 
@@ -142,16 +152,16 @@ def _parser() -> argparse.ArgumentParser:
         "--labelled", nargs="+", required=True, metavar="PATH", help="batches to train on, oldest first"
     )
     batches.add_argument("--unlabelled", nargs="*", default=[], metavar="PATH", help="later batches")
-    batches.add_argument("--strict", action="store_true", help="stop on repeated keys and bad clock times")
+    batches.add_argument("--strict", action="store_true", help="stop on repeated keys, bad times and bad numbers")
     batches.add_argument("--cutoff-day", type=int, default=CUTOFF_DAY, help="last day of the earlier share period")
     batches.add_argument("--merchant-count-from-mcc", action="store_true", help="count merchant use by category")
 
     for setting in fields(BoostingSettings):
         flag = f"--{setting.name.replace('_', '-')}"
-        learning.add_argument(flag, type=setting.type, default=setting.default, help="default: %(default)s")
-    learning.add_argument("--categorical", nargs="*", default=[], metavar="A[+B]", help="more categorical inputs")
-    learning.add_argument("--numeric", nargs="*", default=[], metavar="COLUMN", help="more numeric inputs")
-    learning.add_argument("--without", nargs="*", default=[], metavar="INPUT", help="inputs to leave out")
+        trees.add_argument(flag, type=setting.type, default=setting.default, help="default: %(default)s")
+    inputs.add_argument("--categorical", nargs="*", default=[], metavar="A[+B]", help="more categorical inputs")
+    inputs.add_argument("--numeric", nargs="*", default=[], metavar="COLUMN", help="more numeric inputs")
+    inputs.add_argument("--without", nargs="*", default=[], metavar="INPUT", help="inputs to leave out")
 
     delivery.add_argument("--single-file", action="store_true", help="write the predictions as one file")
 
@@ -168,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_features, session, batches, template, output="folder for the feature tables")
-    command(_train, session, learning, table="the training table", model="folder for the model")
+    command(_train, session, trees, inputs, table="the training table", model="folder for the model")
     score = command(
         _score,
         session,
@@ -179,9 +189,10 @@ def _parser() -> argparse.ArgumentParser:
         output="folder for the predictions",
     )
     score.add_argument("--threshold", type=float, help="default: the model's tuned threshold")
-    command(_detect, session, batches, template, learning, delivery, output="folder for all that the run makes")
+    command(_detect, session, batches, template, trees, inputs, delivery, output="folder for all that the run makes")
     ingest = command(_ingest, session, files="a file, folder or glob pattern", output="folder for the loaded lines")
     ingest.add_argument("--features", help="folder for the feature tables")
+    command(_predict, session, trees, files="a file, folder or glob pattern", output="folder for all that it makes")
     query = command(_query, session, data="folder with the tables as NAME.parquet")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="see the list command")
     query.add_argument("--output", help="new folder for the result as Parquet; default: show its first rows")

@@ -3,22 +3,25 @@
 They write to `output_dir` if one is given, and otherwise to scratch space.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.features.table import derive_features
+from cardrisk.functions.clock import DAY_SECONDS
 from cardrisk.modeling.model import ModelStore
 from cardrisk.modeling.trees import session_settings
 from cardrisk.operators.joins import union_all
 from cardrisk.plans.build import flagged_features
-from cardrisk.plans.history import StoredHistory
+from cardrisk.plans.history import FeaturedHistory, StoredHistory
 from cardrisk.plans.ingest import Intake
+from cardrisk.plans.predict import predict_from_intake
 from cardrisk.plans.refresh import RefreshedFeatures
 from cardrisk.plans.retrain import retrain
 from cardrisk.plans.score import answer_template, class_counts
 from cardrisk.plans.train import train_from_table
 from cardrisk.schema import FEATURES, LABELLED_TYPES, LAST_LABELLED_BATCH
-from cardrisk.sources.raw_lines import FIELD_TYPES
 from cardrisk.sources.scratch import keeps_only_result, scratch_path
 from cardrisk.sources.tables import read_history, read_table
 
@@ -50,7 +53,7 @@ def ingest_batch_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     intake = Intake(spark, output_dir or scratch_path(spark, "intake"))
     intake.load_lines(read_table(spark, data_dir, "csv_lines"))
     lines = union_all([intake.transactions.read().withColumn("status", F.lit("ok")), intake.quarantine.read()])
-    return lines.select("file_id", "line_no", "status", *FIELD_TYPES)
+    return lines.select("file_id", "line_no", "status", *LABELLED_TYPES, F.col("extra")["memo"].alias("memo"))
 
 
 def features_from_batch_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,6 +66,15 @@ def features_from_batch_files(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
+@keeps_only_result
+def predict_from_batch_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score every good delivered CSV line with a model of the labelled files that also uses their extra columns."""
+    folder = output_dir or scratch_path(spark, "intake")
+    intake = Intake(spark, folder)
+    intake.load_lines(read_table(spark, data_dir, "csv_lines"))
+    return predict_from_intake(intake, folder, session_settings(spark)).drop("file_id", "line_no")
+
+
 def merge_feed_into_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history, upsert the live feed into it, and list every transaction with what happened to it."""
     history = StoredHistory(spark, output_dir or scratch_path(spark, "history"))
@@ -90,6 +102,26 @@ def refresh_features(spark: SparkSession, data_dir: str, output_dir: str | None
     return table.read().select("txkey", is_new.alias("is_new"), *FEATURES)
 
 
+def apply_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_days: Sequence[int] = (62, 65)
+) -> DataFrame:
+    """Store the history with its features, and keep both in step as the feed and the reports arrive in deliveries.
+
+    A new delivery begins on each of the `first_days`.
+    """
+
+    def delivery_of(day: Column) -> Column:
+        return sum(((day >= first_day).cast("int") for first_day in first_days), F.lit(0))
+
+    history = FeaturedHistory(spark, output_dir or scratch_path(spark, "history"))
+    history.create(read_history(spark, data_dir))
+    feed, reports = read_table(spark, data_dir, "txn_feed"), read_table(spark, data_dir, "label_reports")
+    sent, reported = delivery_of(F.floor(F.col("sent_second") / DAY_SECONDS)), delivery_of(F.col("report_day"))
+    for delivery in range(len(first_days) + 1):
+        history.apply(feed.where(sent == delivery), reports.where(reported == delivery))
+    return history.read().select("txkey", "batch", "conam", "label", *FEATURES)
+
+
 @keeps_only_result
 def retrain_with_late_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain with the late verdicts, compare old and new model on the feed, and mark the winner as current."""

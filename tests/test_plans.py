@@ -8,23 +8,29 @@ from pyspark.sql import functions as F
 
 from cardrisk.cli import main
 from cardrisk.features.table import derive_features
+from cardrisk.modeling.inputs import ModelInputs
 from cardrisk.modeling.model import ModelStore
 from cardrisk.modeling.trees import BoostingSettings
 from cardrisk.plans import queries
 from cardrisk.plans.build import FeatureTables, InvalidHistory, build_feature_tables
 from cardrisk.plans.detect import detect_fraud
-from cardrisk.plans.history import StoredHistory
+from cardrisk.plans.history import FeaturedHistory, StoredHistory
 from cardrisk.plans.refresh import RefreshedFeatures
 from cardrisk.plans.retrain import retrain
-from cardrisk.schema import LABELLED_TYPES
+from cardrisk.schema import FEATURES, LABELLED_TYPES
 from cardrisk.sources.csv_files import Batch, predictions_path
 from cardrisk.sources.tables import read_history, read_table
 from cardrisk.sources.verdicts import latest_verdicts
 from cardrisk.statements import statement_of
+from tests.awkward_data import write_tables
 from tests.helpers import assert_same_rows, f1, roc_auc, run_sql, stop_before_commit
 
 FEW_TREES = BoostingSettings(max_trees=3)
 
+NEVER_MATCHED = (
+    "SELECT DISTINCT * FROM label_reports ANTI JOIN card_txns USING (txkey) ANTI JOIN txn_feed USING (txkey)"
+)
+
 
 @pytest.fixture(scope="module")
 def files(medium_dir, tmp_path_factory) -> tuple[list[Batch], str]:
@@ -72,6 +78,7 @@ def test_the_stored_tables_hold_exactly_the_flagged_rows(spark, medium_dir, fini
         "missing_keys": 0,
         "repeated_keys": 0,
         "bad_clock_times": expected["loctm"].null_count,
+        "malformed_numbers": 0,
     }
 
 
@@ -173,6 +180,37 @@ def test_a_rerun_replaces_the_tables_unless_a_strict_check_fails(spark, tmp_path
     assert spark.read.parquet(tables.path("scoring")).isEmpty()
 
 
+def test_malformed_numbers_are_counted_and_stop_a_strict_run(spark, tmp_path):
+    # The broken numbers are made up for the test.
+    (tmp_path / "batch.csv").write_text("txkey,loctm,conam,label,mcc\na,1,12x,yes,5.0\nb,2,NaN,,99999999999\n")
+    arguments = [Batch(0, str(tmp_path / "batch.csv"), True)], str(tmp_path / "batch.csv"), str(tmp_path / "features")
+    assert build_feature_tables(spark, *arguments).notes["faults"]["malformed_numbers"] == 3
+    with pytest.raises(InvalidHistory, match="3 malformed numbers"):
+        build_feature_tables(spark, *arguments, strict=True)
+
+
+def test_extra_columns_of_delivered_files_become_model_inputs(spark, tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    labelled = [f"t{at},1,{int(at % 9 == 0)},{int(at % 9 == 0)}.0,north,x,7," for at in range(600)]
+    (inbox / "a.csv").write_text("\n".join(["txkey,loctm,label,Risk+`a.b`,risk+`a.b`,,hour,memo", *labelled]))
+    (inbox / "b.csv").write_text("Risk+`a.b`,txkey,loctm,unseen\n1,z,1,a\n0,y,1,b\nunreadable,x,1,c\n")
+    (inbox / "c.csv").write_text("txkey,loctm\nw,1\n")
+
+    main(["predict", "--files", str(inbox), "--output", str(tmp_path / "run"), "--max-trees", "2"])
+
+    path = capsys.readouterr().out.splitlines()[-1]
+    assert written_predictions(path) == [["z", "1"], ["y", "0"], ["x", "0"], ["w", "0"]]
+    expected = ModelInputs().with_extras({"Risk+`a.b`": True, "memo": True, "risk+`a.b`": False})
+    assert ModelStore(spark, str(tmp_path / "run" / "model")).load().inputs == expected
+
+
+def test_files_without_labels_get_no_scores(spark, tmp_path):
+    lines = [{"file_id": 1, "line_no": at + 1, "line_text": text} for at, text in enumerate(["txkey,loctm", "a,1"])]
+    result = queries.predict_from_batch_files(spark, write_tables(tmp_path, {"csv_lines": lines}))
+    assert result.collect() == [("a", None, False, False, "", None, None, None)]
+
+
 def test_loading_the_same_lines_again_adds_no_rows(spark, awkward_dir, tmp_path):
     first = queries.ingest_batch_files(spark, awkward_dir, str(tmp_path)).toArrow()
     assert_same_rows(queries.ingest_batch_files(spark, awkward_dir, str(tmp_path)), first)
@@ -206,6 +244,41 @@ def test_reports_give_the_same_labels_in_any_order(spark, awkward_dir, tmp_path)
     assert_same_rows(history.read().select(*untouched.columns), untouched)
 
 
+def test_waiting_reports_are_applied_and_cleared_once_their_transaction_is_there(spark, small_dir, tmp_path):
+    history, reports = StoredHistory(spark, str(tmp_path)), read_table(spark, small_dir, "label_reports")
+    history.create(read_history(spark, small_dir))
+    history.merge_reports(reports)
+    history.merge_feed(read_table(spark, small_dir, "txn_feed"))
+    history.merge_reports(reports.limit(0))
+    assert_same_rows(history.unmatched_reports.read(), run_sql(NEVER_MATCHED, small_dir))
+    expected = run_sql(statement_of(queries.apply_deliveries), small_dir)
+    assert_same_rows(history.read().select("txkey", "label"), expected.select(["txkey", "label"]))
+
+
+def test_other_cuts_stops_and_repeats_of_deliveries_give_the_same_table(spark, awkward_dir, tmp_path, monkeypatch):
+    history = FeaturedHistory(spark, str(tmp_path))
+    feed, reports = (read_table(spark, awkward_dir, name) for name in ("txn_feed", "label_reports"))
+    history.create(read_history(spark, awkward_dir))
+    history.apply(feed.limit(0), reports.where("report_id % 2 = 0"))
+    with stop_before_commit(monkeypatch, "unmatched_reports"):
+        history.apply(feed, reports.where("report_id % 2 != 0"))
+    history.apply(feed, reports.where("report_id % 2 != 0"))
+    expected = run_sql(statement_of(queries.apply_deliveries), awkward_dir)
+    assert_same_rows(history.read().select("txkey", "batch", "conam", "label", *FEATURES), expected)
+    assert_same_rows(history.unmatched_reports.read(), run_sql(NEVER_MATCHED, awkward_dir))
+
+
+def test_a_few_arrivals_rewrite_only_the_rows_of_their_cards(spark, small_dir, tmp_path):
+    history, table = read_history(spark, small_dir), RefreshedFeatures(spark, str(tmp_path))
+    arrivals = history.where("batch = 3 AND cano IS NOT NULL AND hash(txkey) % 40 = 0")
+    table.add(history.subtract(arrivals))
+    before = set(tmp_path.glob("v*"))
+    table.add(arrivals)
+    written = [spark.read.parquet(str(part)) for part in set(tmp_path.glob("v*")) - before]
+    (wide_rows,) = [part.count() for part in written if "txkey" in part.columns]
+    assert 0 < wide_rows == history.join(arrivals, "cano", "left_semi").count() < history.count() / 5
+
+
 def test_features_refreshed_batch_by_batch_equal_a_full_build(spark, small_dir, tmp_path, monkeypatch):
     history, table = read_history(spark, small_dir), RefreshedFeatures(spark, str(tmp_path / "features"))
     table.add(history.where("batch IN (0, 2)"))
@@ -213,9 +286,9 @@ def test_features_refreshed_batch_by_batch_equal_a_full_build(spark, small_dir,
         table.add(history.where("batch = 3"))
     assert table.batches == [0, 2] and table.read().count() == history.where("batch IN (0, 2)").count()
 
-    for arrivals in ("batch = 3", "batch >= 1", "batch = 1"):
+    for arrivals in ("batch = 3 AND seq % 2 = 0", "batch >= 1", "batch = 1"):
         table.add(history.where(arrivals))
-    assert table.batches == [0, 1, 2, 3]
+    assert table.batches == [0, 1, 2, 3] and len(list((tmp_path / "features" / "_commits").glob("*.json"))) == 3
     assert_same_rows(table.read(), derive_features(history))
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardrisk.session import is_local
 from cardrisk.sources.files import Location, TemporaryFolder
 
+_SCANS = ("LogicalRelation", "DataSourceV2ScanRelation", "LocalRelation")
+
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _lock = threading.RLock()
@@ -61,6 +63,17 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read again, and gives a retried task the same rows in the same order.
+
+    A plain scan is that already. Anything else is written out first.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    return rows if plan.nodeName() in _SCANS else materialize(rows)
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether the planner's estimate of the table's size is within the session's broadcast limit."""
     assumed_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -13,7 +13,7 @@ from cardrisk.plans.ingest import Intake
 from cardrisk.sources.csv_files import Batch, read_batches, read_template, write_predictions
 from cardrisk.sources.files import Location
 from cardrisk.sources.lookups import BUCKET_ROWS_SETTING, LookupTable
-from cardrisk.sources.scratch import keeps_only_result, materialize, scratch_path, shared_folder
+from cardrisk.sources.scratch import keeps_only_result, materialize, scratch_path, shared_folder, stored
 from cardrisk.sources.store import REMOVED, StoredTable, Versions
 from cardrisk.sources.tables import small_table
 from tests.helpers import session_setting, stop_before_commit
@@ -183,6 +183,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_the_result_stays(spark
     assert not Location(spark, paths[0]).exists()
 
 
+def test_only_rows_that_are_no_plain_scan_are_stored_again(spark):
+    scan = materialize(spark.range(9)).where("id > 2").selectExpr("-id AS id")
+    assert stored(scan) is scan
+    assert not set(stored(scan.distinct()).inputFiles()) & set(scan.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

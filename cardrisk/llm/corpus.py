@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import lookup
+from cardrisk.sources.scratch import stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
@@ -35,8 +36,9 @@ def row_key() -> list[Column]:
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
-    """The `ROW_KEY`, `doc_id` and non-null `text` of every row."""
-    return documents.select(*row_key(), F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    """The `ROW_KEY`, `doc_id` and non-null `text` of every row, stored so that every pass and retry sees the same."""
+    texts = stored(documents.select(F.col("doc_id").cast("bigint"), "text"))
+    return texts.select(*row_key(), "doc_id", whole_text().alias("text"))
 
 
 def boxed(documents: DataFrame, *working_columns: Column) -> DataFrame:

@@ -24,7 +24,8 @@ from cardrisk.operators.components import connected_components
 from cardrisk.sources.scratch import materialize
 from cardrisk.sources.tables import small_table
 
-_TILE = ["anchor", "low_piece", "high_piece"]
+_TILE = ["anchor", "home_piece", "visitor_piece"]
+_TILE_ROWS = 2048
 _MOST_DISTANCE = 8
 _ROWS_AT_ONCE = 20_000
 _PAIRS_AT_ONCE = 2**18
@@ -36,7 +37,7 @@ def find_near_duplicates(
     max_distance: int = 4,
     *,
     codes: Sequence[CoveringCode] | None = None,
-    tile_rows: int = 4096,
+    tile_rows: int = _TILE_ROWS,
 ) -> DataFrame:
     """For each row: `doc_id`, its 64-bit `fingerprint`, and `component_id`, the smallest id that its links reach.
 
@@ -55,7 +56,7 @@ def drop_near_duplicates(
     max_distance: int = 4,
     *,
     codes: Sequence[CoveringCode] | None = None,
-    tile_rows: int = 4096,
+    tile_rows: int = _TILE_ROWS,
 ) -> DataFrame:
     """One row of each group of `find_near_duplicates`, the one with the smallest id, with all its columns."""
     leaders = _leaders(_fingerprints(documents, shingle_words), max_distance, codes, tile_rows)
@@ -127,16 +128,22 @@ def _part(number: int, block: Block) -> Column:
 
 
 def _tiles(visits: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut each crowded anchor's visitors into pieces, and give every two pieces a tile in which they meet."""
-    counts = visits.groupBy("anchor").count().where(F.col("count") > tile_rows)
-    crowded = materialize(counts.select("anchor", F.ceil(2 * F.col("count") / tile_rows).alias("pieces")))
-    pieces = F.coalesce("pieces", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), pieces)
+    """Cut a crowded anchor's homes and its visitors into pieces, and give each pair of them a tile in which to meet.
+
+    A fingerprint that is at home is one of the visitors as well.
+    """
+    sizes = {"home_pieces": F.count_if("home"), "visitor_pieces": F.count("*")}
+    pieces = visits.groupBy("anchor").agg(*[F.ceil(size / tile_rows).alias(name) for name, size in sizes.items()])
+    crowded = materialize(pieces.where("visitor_pieces > 1"))
+    own_home, own_visitor = (F.pmod(F.xxhash64("fingerprint"), F.col(name)) for name in sizes)
+    all_homes, all_visitors = (F.sequence(F.lit(0), F.col(name) - 1) for name in sizes)
     return (
         visits.join(crowded, "anchor", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .where((pieces == 1) | (own != F.col("other")))
-        .withColumns({"low_piece": F.least(own, "other"), "high_piece": F.greatest(own, "other")})
+        .fillna(1, list(sizes))
+        .where("home_pieces > 0")
+        .withColumn("home_piece", F.explode(all_homes))
+        .withColumn("home", F.col("home") & (F.col("home_piece") == own_home))
+        .withColumn("visitor_piece", F.explode(F.when(F.col("home"), all_visitors).otherwise(F.array(own_visitor))))
         .select(*_TILE, "fingerprint", "home")
     )
 

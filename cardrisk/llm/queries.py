@@ -12,6 +12,7 @@ from cardrisk.llm.recipe import read_corpus_table
 from cardrisk.llm.simhash_dedup import find_near_duplicates
 from cardrisk.llm.suffix_dedup import remove_repeated_strings
 from cardrisk.llm.vector_search import quantize, top_inner_products
+from cardrisk.sources.scratch import materialize
 
 # Session setting: the key for surrogates. Spark hides settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.cardrisk.surrogateSecret"
@@ -85,11 +86,19 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when passages of 50 words or more that are 80% like an earlier one are removed."""
-    return remove_repeated_passages(read_corpus_table(spark, data_dir)).select(
-        "doc_id",
-        "n_removed",
-        F.size("passages").cast("bigint").alias("n_passages"),
-        F.array_sort(F.array_distinct("passages.source_id")).alias("source_doc_ids"),
-        F.sha2("text", 256).alias("kept_sha256"),
+    """What each document loses when passages of 50 words or more that are 80% like an earlier one are removed.
+
+    `n_links` counts the documents that it was found to repeat, and those that were found to repeat it.
+    """
+    cuts = materialize(
+        remove_repeated_passages(read_corpus_table(spark, data_dir)).select(
+            "doc_id",
+            "n_removed",
+            F.sha2("text", 256).alias("kept_sha256"),
+            "passages",
+            F.array_sort(F.array_distinct("passages.source_id")).alias("source_doc_ids"),
+        )
     )
+    repeaters = cuts.select(F.explode("source_doc_ids").alias("doc_id")).groupBy("doc_id").count()
+    n_links = F.size("source_doc_ids") + F.zeroifnull("count")
+    return cuts.join(repeaters, "doc_id", "left").select(*cuts.columns, n_links.alias("n_links"))

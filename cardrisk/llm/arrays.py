@@ -1,7 +1,7 @@
 """Small NumPy and Arrow helpers for the work inside tasks."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,11 @@ def each_text(texts: pa.Array) -> Iterator[bytes]:
     return (text.as_py() for text in texts.cast(pa.large_binary()))
 
 
+def is_white_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space: the blank, and all from tab to carriage return."""
+    return (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
+
+
 def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive ranges of whole texts with about `size` bytes each, which bounds the memory for working on them."""
     _, offsets = flat_bytes(texts)
@@ -103,7 +108,7 @@ def hashes_of(parts: Iterable[bytes]) -> np.ndarray:
 
 def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
     """The hash of every run of `size` words, joined by single spaces."""
-    return hashes_of(map(b" ".join, zip(*[words[skip:] for skip in range(size)])))
+    return hashes_of(map(b" ".join, zip(*[islice(words, skip, None) for skip in range(size)])))
 
 
 def without_spans(text: bytes, spans: Iterable[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:

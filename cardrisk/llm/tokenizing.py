@@ -9,13 +9,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cardrisk.llm.arrays import offsets_of
+from cardrisk.llm.arrays import binary_array, flat_bytes, is_white_space, offsets_of, ranges
 from cardrisk.llm.corpus import WHITE_SPACE
 
 _IDS = pa.large_list(pa.uint32())
 _SEPARATOR = "\n"
 _WORDS_PER_CALL = 256
 _MOST_REMEMBERED_BYTES = 2**26
+# Words handled in one step, few enough for the intermediate arrays to stay in the processor's cache.
+_STEP = 8192
 
 
 class Encoder:
@@ -33,19 +35,30 @@ class Encoder:
         """The ids of non-null texts end to end, with no special tokens added, and the offsets that divide them."""
         if not self._by_word:
             return _encode_each(self._tokenizer, texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        by_word = self._recall(coded.dictionary.cast(pa.string())).take(coded.indices)
-        return by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[words.offsets.to_numpy()]
+        data, text_offsets = flat_bytes(texts)
+        word_offsets = _word_offsets(data, text_offsets)
+        spaced = binary_array(data, word_offsets).dictionary_encode()
+        words = pc.ascii_trim_whitespace(spaced.dictionary.view(pa.string())).dictionary_encode()
+        by_word = self._recall(words.dictionary)
+        starts, numbers = by_word.offsets.to_numpy(), words.indices.to_numpy().take(spaced.indices.to_numpy())
+        counts = np.diff(starts).take(numbers)
+        id_offsets, known_ids = offsets_of(counts), by_word.values.to_numpy()
+        ids = np.empty(id_offsets[-1], dtype=np.uint32)
+        for first in range(0, len(numbers), _STEP):
+            places = ranges(starts.take(numbers[first : first + _STEP]), counts[first : first + _STEP])
+            ids[id_offsets[first] :][: len(places)] = known_ids.take(places)
+        return ids, id_offsets[np.searchsorted(word_offsets, text_offsets)]
 
     @cached_property
     def _by_word(self) -> bool:
         """Whether the vocabulary marks the ends of words, and encodes a probe as it does the probe's words."""
         if not json.loads(self._definition)["model"].get("end_of_word_suffix"):
             return False
-        words = ["One", "'s", "2", "3.", "!", "é", "x"]
-        probe = "".join(space + word for space, word in zip(f" {WHITE_SPACE}", words)) + "  "
         tokenizer = Tokenizer.from_str(self._definition)
+        samples = ["One.", "'s", "2", "3.", "a,b...", "é", *map(str, tokenizer.get_added_tokens_decoder().values())]
+        probe = "".join(space + sample for space in WHITE_SPACE for sample in samples) + "  "
+        data, offsets = flat_bytes(pa.array([probe]))
+        words = [word.strip().decode() for word in binary_array(data, _word_offsets(data, offsets)).to_pylist()]
         return np.array_equal(_encode_each(tokenizer, [probe])[0], _encode_each(tokenizer, words)[0])
 
     @cached_property
@@ -82,7 +95,19 @@ class Encoder:
         return pa.LargeListArray.from_arrays(np.append(0, ends), ids[~is_separator])
 
 
+def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Divide texts into words with their trailing white space. A full stop or comma after a letter starts a word."""
+    starts = np.zeros(len(data) + 1, dtype=bool)
+    for first in range(0, len(data), 8 * _STEP):
+        part = data[first : first + 8 * _STEP + 1]
+        is_space = is_white_space(part)
+        is_letter, is_stop = (part | 0x20) - ord("a") < 26, (part == ord(".")) | (part == ord(","))
+        starts[first + 1 : first + len(part)] = (is_space[:-1] & ~is_space[1:]) | (is_letter[:-1] & is_stop[1:])
+    starts[text_offsets] = True
+    return np.flatnonzero(starts)
+
+
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """One text at a time, so that the library starts no threads beside Spark's own."""
-    encoded = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    """One text at a time, so that a task keeps to one core."""
+    encoded = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
     return np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of([len(ids) for ids in encoded])

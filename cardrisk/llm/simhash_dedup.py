@@ -27,6 +27,7 @@ from cardrisk.sources.tables import small_table
 _TILE = ["anchor", "home_piece", "visitor_piece"]
 _TILE_ROWS = 2048
 _MOST_DISTANCE = 8
+_HASHES_AT_ONCE = 2**14
 _ROWS_AT_ONCE = 20_000
 _PAIRS_AT_ONCE = 2**18
 
@@ -70,7 +71,10 @@ def simhash(text: bytes, shingle_words: int) -> int:
     """The signed number whose bits are those set in over half the hashes of the text's shingles."""
     words = text.lower().split()
     hashes = arrays.shingle_hashes(words, min(shingle_words, len(words))).astype("<u8", copy=False)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, dtype=np.int64)
+    for first in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 

@@ -1,3 +1,3 @@
 """Card fraud analytics on Spark: behavioural features, a boosted-tree model and the jobs around them."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

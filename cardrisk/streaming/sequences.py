@@ -85,7 +85,7 @@ def _revised_gaps(arrivals: DataFrame, gaps: StoredTable, newest: StoredTable) -
         named_by_recent = recent.where(F.col("previous_txkey").isNotNull()).selectExpr(
             "cano", "since", "second - difference_seconds AS second", "previous_txkey AS txkey"
         )
-        candidates = union_all([named_by_recent, newest.read().join(cards, "cano")])
+        candidates = union_all([named_by_recent, newest.read(screen=screen_for(cards, "cano")).join(cards, "cano")])
         anchors = candidates.where(F.col("second") < F.col("since"))
         revisable = recent.withColumn("is_new", F.lit(False))
         chain = materialize(union_all([chain, revisable, anchors]).select(*chain.columns))

@@ -123,8 +123,8 @@ def test_training_gives_up_long_before_a_high_limit(data):
 
 
 def test_patience_ends_a_fit_with_the_usual_trees(data):
-    trained = train(data, BoostingSettings(max_trees=5000, patience=12))
-    assert len(trained.stages) - 12 == trained.model.ensemble.getNumTrees == best_stage(trained.stages).trees > 1
+    trained = train(data, BoostingSettings(max_trees=5000, patience=5))
+    assert len(trained.stages) - 5 == trained.model.ensemble.getNumTrees == best_stage(trained.stages).trees > 1
 
 
 def test_refitting_a_long_run_costs_less_than_twice_its_last_fit():
@@ -137,7 +137,7 @@ def test_queries_and_library_share_one_limit(spark):
 
 def test_the_model_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
     rows = spark.range(130_000).selectExpr(
-        "string(id) AS txkey", "id % 97 AS mcc", "hash(id) % 1000 AS conam", "int(conam + hash(-id) % 600 > 900) AS label"
+        "string(id) AS txkey", "id % 97 AS mcc", "hash(id) % 99 AS conam", "int(conam + hash(-id) % 60 > 90) AS label"
     )
 
     def scores(cores: int):

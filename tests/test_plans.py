@@ -197,12 +197,14 @@ def test_extra_columns_of_delivered_files_become_model_inputs(spark, tmp_path, c
     (inbox / "b.csv").write_text("Risk+`a.b`,txkey,loctm,unseen\n1,z,1,a\n0,y,1,b\nunreadable,x,1,c\n")
     (inbox / "c.csv").write_text("txkey,loctm\nw,1\n")
 
-    main(["predict", "--files", str(inbox), "--output", str(tmp_path / "run"), "--max-trees", "2"])
+    main(["predict", "--files", str(inbox), "--output", str(tmp_path / "run"), "--max-trees=2", "--input-share=1"])
 
     path = capsys.readouterr().out.splitlines()[-1]
-    assert written_predictions(path) == [["z", "1"], ["y", "0"], ["x", "0"], ["w", "0"]]
-    expected = ModelInputs().with_extras({"Risk+`a.b`": True, "memo": True, "risk+`a.b`": False})
-    assert ModelStore(spark, str(tmp_path / "run" / "model")).load().inputs == expected
+    model = ModelStore(spark, str(tmp_path / "run" / "model")).load()
+    assert model.inputs == ModelInputs().with_extras({"Risk+`a.b`": True, "memo": True, "risk+`a.b`": False})
+    scores = dict(model.score(FeatureTables(spark, str(tmp_path / "run" / "features")).read("scoring")).collect())
+    assert [key for key, score in scores.items() if score > 0.5] == ["z"]
+    assert written_predictions(path) == [[key, str(int(scores[key] > model.threshold))] for key in "zyxw"]
 
 
 def test_files_without_labels_get_no_scores(spark, tmp_path):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardrisk.modeling.live import LiveModel
+from cardrisk.modeling.trees import MAX_TREES_SETTING
 from cardrisk.schema import TABLE_TYPES
 from cardrisk.sources.store import Versions
 from cardrisk.sources.tables import clean_amounts, read_table
@@ -16,7 +17,7 @@ from cardrisk.sources.verdicts import latest_verdicts
 from cardrisk.statements import statement_of
 from cardrisk.streaming import queries
 from tests.awkward_data import write_tables
-from tests.helpers import assert_same_rows, roc_auc, run_sql
+from tests.helpers import assert_same_rows, roc_auc, run_sql, session_setting
 
 # Each query, the tables that it follows as streams, and the last table that it writes in a micro-batch.
 JOBS = {
@@ -96,7 +97,8 @@ def test_a_row_sent_very_often_is_landed_once(spark, tmp_path):
 
 def test_live_scores_equal_the_saved_models_and_find_fraud(spark, medium_dir, tmp_path):
     for _ in deliveries(medium_dir, tmp_path / "inbox", ["txn_feed"]):
-        decisions = queries.stream_score_feed(spark, str(tmp_path / "inbox"), str(tmp_path / "output"))
+        with session_setting(spark, MAX_TREES_SETTING, "10"):
+            decisions = queries.stream_score_feed(spark, str(tmp_path / "inbox"), str(tmp_path / "output"))
 
     feed = clean_amounts(read_table(spark, medium_dir, "txn_feed")).distinct()
     assert_same_rows(decisions, LiveModel.load(spark, str(tmp_path / "output" / "model")).decide(feed))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardrisk.llm.corpus import ROW_KEY, keyed_texts, row_key, salted_join
 from cardrisk.llm.pii_entities import MENTION, NAME_KINDS, WORD_END, WORD_START, identity_of, parts_of, written_like
 from cardrisk.llm.pii_surrogates import keyed_seed, surrogate
+from cardrisk.session import task_count
 from cardrisk.sources.scratch import materialize
 
 _ENTITY = ["kind", "identity"]
@@ -60,7 +61,8 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     for first in range(0, _MOST_ATTEMPTS, _ATTEMPTS_AT_ONCE):
         kind, identity, attempt = F.col("kind"), F.col("identity"), F.col("attempt")
         proposals = (
-            waiting.withColumn("attempt", F.explode(F.sequence(F.lit(first), F.lit(first + _ATTEMPTS_AT_ONCE - 1))))
+            waiting.repartition(task_count(entities.sparkSession), *_ENTITY)
+            .withColumn("attempt", F.explode(F.sequence(F.lit(first), F.lit(first + _ATTEMPTS_AT_ONCE - 1))))
             .withColumn("seed", keyed_seed(key, kind, identity, attempt.cast("string")))
             .withColumn("surrogate", surrogate(kind, identity, F.col("gender"), attempt, F.col("seed")))
         )

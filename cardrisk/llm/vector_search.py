@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cardrisk.llm.arrays import offsets_of
@@ -71,7 +71,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return materialize(by_id.agg(F.min(F.col("vector").cast("array<bigint>")).alias("vector")))
 
 
-def _tiled(vectors: DataFrame, own_axis: str, own_parts: int, other_axis: str, other_parts: int):
+def _tiled(vectors: DataFrame, own_axis: str, own_parts: int, other_axis: str, other_parts: int) -> GroupedData:
     """Group the vectors by tile: each lies in one part of its own axis, and meets every part of the other."""
     own = F.pmod(F.xxhash64("vec_id"), F.lit(own_parts)).alias(own_axis)
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other_parts - 1))).alias(other_axis)

@@ -92,7 +92,8 @@ def test_passages_that_many_documents_share_stay_only_in_the_first(splitting_spa
     draw, rows, expected, seen = random.Random(5), [], [], set()
     for number in range(150):
         seed = 0 if number % 3 == 0 else draw.randrange(30)
-        before, after = f"{prose(1000 + number, draw.randrange(80))} <{number} ", f" {number}> {prose(2000 + number, 20)}"
+        before = f"{prose(1000 + number, draw.randrange(80))} <{number} "
+        after = f" {number}> {prose(2000 + number, 20)}"
         rows.append((number, before + prose(seed, 51 + 3 * seed) + after))
         expected.append((number, before + after) if seed in seen else rows[-1])
         seen.add(seed)

@@ -1,9 +1,9 @@
 """The named corpus queries and the pipeline, on the tables of a data folder."""
 
-import hashlib
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 
 import duckdb
 import pyarrow.parquet as pq
@@ -29,7 +29,7 @@ def documents(small_dir):
 
 @pytest.fixture(scope="module")
 def result(spark, small_dir, medium_dir):
-    """Gives a query's result. Toxicity runs on the larger folder, which has enough labels to judge it."""
+    """Gives a query's result. Toxicity runs on the larger folder, which has enough labels to rate it."""
 
     def run(query):
         return query(spark, medium_dir if query is queries.toxicity_scores else small_dir).toArrow()
@@ -49,7 +49,7 @@ def test_query_matches_its_statement(result, small_dir, query):
 
 def test_repeated_strings_match_brute_force(result, documents):
     cut = test_suffix_dedup.brute_force([(doc_id, row["text"]) for doc_id, row in documents.items()], 200)
-    expected = [(key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for key, size, spans, kept in cut]
+    expected = [(key, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for key, size, spans, kept in cut]
     assert sorted(tuple(row.values()) for row in result(queries.repeated_strings).to_pylist()) == sorted(expected)
 
 
@@ -101,7 +101,7 @@ def test_later_copies_of_long_texts_lose_their_passages(result, documents):
     for doc_id, row in sorted(documents.items()):
         if len(row["text"].split()) >= 50 and first_with.setdefault(row["text"], doc_id) != doc_id:
             assert found[doc_id]["n_removed"] == len(row["text"].strip().encode())
-        assert all(source < doc_id for source in found[doc_id]["source_doc_ids"])
+        assert all(source < doc_id and found[source]["n_links"] for source in found[doc_id]["source_doc_ids"])
 
 
 def test_every_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, medium_dir, monkeypatch):

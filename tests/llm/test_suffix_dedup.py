@@ -13,6 +13,8 @@ from cardrisk.llm.suffix_dedup import remove_repeated_strings
 from cardrisk.llm.suffix_sorting import COVER, PERIOD, sorted_buckets
 from tests.llm.documents import documents_of, in_order, odd_rows, prose
 
+UNITS = (b"\0", b"a", b"ab", b"abc\xff")
+
 
 def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
@@ -39,7 +41,7 @@ def test_the_cover_has_every_difference():
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"abc\xff"]), st.integers(1, 90)), min_size=1, max_size=8))
+@given(st.lists(st.tuples(st.sampled_from(UNITS), st.integers(1, 90)), min_size=1, max_size=8))
 def test_the_buckets_make_up_the_suffix_array(runs):
     text = b"".join(unit * count for unit, count in runs)
     buckets = sorted_buckets(np.frombuffer(text, np.uint8), np.arange(len(text)), bucket_size=16)

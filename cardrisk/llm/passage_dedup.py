@@ -43,7 +43,6 @@ _RESULT = (
     " passages array<struct<start: bigint, end: bigint, source_id: bigint, similarity: double>>"
 )
 
-_BYTES_PER_WORD = 6
 _CHUNK_TOKENS = 64
 _TREE_BYTES_AT_ONCE = 2**19
 _TEXT_BYTES_AT_ONCE = 2**22
@@ -84,8 +83,7 @@ def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = P
     and other columns are ignored.
     """
     texts = keyed_texts(documents)
-    density = 2 * settings.hashes / settings.min_tokens / _BYTES_PER_WORD
-    windows = records_with_repeated_keys(texts, lambda rows: _windows(rows, settings), _WINDOW, density)
+    windows = records_with_repeated_keys(texts, lambda rows: _windows(rows, settings), _WINDOW)
     with freeing_shuffles(documents.sparkSession):
         wanted = materialize(_wanted_chunks(_candidates(_matched(windows), settings)))
 

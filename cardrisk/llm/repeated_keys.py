@@ -4,7 +4,6 @@ Most keys are unique, and a Spark row for each would cost more than the record i
 records into one binary value per bucket of keys, and only the records that matter ever become rows.
 """
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,25 +17,20 @@ from cardrisk.llm.corpus import freeing_shuffles
 from cardrisk.session import task_count
 from cardrisk.sources.scratch import materialize
 
-_RECORDS_PER_BUCKET = 500_000
-_BUCKETS_PER_TASK = 4
+_BUCKETS_PER_TASK = 8
 _TEXT_BYTES_AT_ONCE = 2**23
 
 
 def records_with_repeated_keys(
-    texts: DataFrame, draw: Callable[[pa.RecordBatch], np.ndarray], layout: np.dtype, records_per_byte: float
+    texts: DataFrame, draw: Callable[[pa.RecordBatch], np.ndarray], layout: np.dtype
 ) -> DataFrame:
     """A table of the records that `draw` makes of `texts`, without those whose field `key` is unique.
 
-    `records_per_byte` of the column `text` is an estimate that sizes the buckets. A frequent key does not pile up:
+    A task holds one bucket at a time, which is a fraction of a shuffle partition. A frequent key does not pile up:
     two of its records per portion of text prove to its bucket that it repeats, and the others, which need no
     proof, are spread over all buckets.
     """
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(
-        _BUCKETS_PER_TASK * task_count(texts.sparkSession),
-        math.ceil(text_bytes * records_per_byte / _RECORDS_PER_BUCKET),
-    )
+    buckets = _BUCKETS_PER_TASK * task_count(texts.sparkSession)
     schema = pa.schema([(name, pa.from_numpy_dtype(layout[name])) for name in layout.names])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

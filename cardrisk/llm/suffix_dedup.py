@@ -51,7 +51,7 @@ def remove_repeated_strings(documents: DataFrame, min_length: int = 200, bucket_
     if min_length < _GRAM_BYTES:
         raise ValueError(f"min_length must be at least {_GRAM_BYTES}")
     texts = keyed_texts(documents)
-    fragments = records_with_repeated_keys(texts, lambda rows: _fragments(rows, min_length), _FRAGMENT, 3 / min_length)
+    fragments = records_with_repeated_keys(texts, lambda rows: _fragments(rows, min_length), _FRAGMENT)
     distinct = materialize(
         fragments.groupBy(*_CONTENT)
         .agg(F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY, "start", "length")).alias("place"))
@@ -121,7 +121,7 @@ def _anchor_runs(data: np.ndarray, suffix_count: int, choices: int) -> tuple[np.
 
 
 def _hash_ranges(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return arrays.hashes_of(content[start:end] for start, end in zip(starts.tolist(), ends.tolist())).view(np.int64)
+    return arrays.hashes_of(content[start:end] for start, end in zip(starts.data, ends.data)).view(np.int64)
 
 
 def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ _PSEUDO_COUNT = 1.0
 _MOST_ITERATIONS = 100
 _TOLERANCE = 1e-6
 _LEAST_CORRELATIONS = (0.5, 0.2, 0.05)
-# What one toxic vote is worth at the start. A start that was sure of itself could never be corrected.
-_FIRST_TRUST = 0.3
+# What two or more toxic votes are worth at the start. A start that was quite sure could never be corrected.
+_FIRST_TRUST = 0.99
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit to patterns of votes, how often each occurs, and its label: 0, 1 or `UNLABELLED`."""
     known = labels != UNLABELLED
-    toxic = np.where(known, labels, 1 - (1 - _FIRST_TRUST) ** (votes == TOXIC).sum(axis=1))
+    toxic = np.where(known, labels, _FIRST_TRUST * ((votes == TOXIC).sum(axis=1) > 1))
     for least_correlation in _LEAST_CORRELATIONS:
         for _ in range(_MOST_ITERATIONS):
             model = _most_likely(votes, counts * np.stack([1 - toxic, toxic]), least_correlation)

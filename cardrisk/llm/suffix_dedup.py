@@ -59,11 +59,10 @@ def remove_repeated_strings(documents: DataFrame, min_length: int = 200, bucket_
     )
     crowded = materialize(distinct.groupBy("key").count().where(F.col("count") > bucket_fragments).select("key"))
 
-    usual = _with_bytes(distinct.join(crowded, "key", "left_anti"), texts)
-    repeats = _repeats(usual.withColumns({"bucket": F.col("key"), "skipped": F.lit(0)}), min_length)
+    repeats = _repeats(_with_bytes(distinct.join(crowded, "key", "left_anti"), texts), min_length)
     if not crowded.isEmpty():
-        divided = _single_suffixes(_with_bytes(distinct.join(crowded, "key", "left_semi"), texts), min_length)
-        repeats = repeats.unionByName(_rejoined(_repeats(divided, min_length), min_length))
+        in_crowds = _with_bytes(distinct.join(crowded, "key", "left_semi"), texts)
+        repeats = repeats.unionByName(_repeats_in_crowded_buckets(in_crowds, min_length))
 
     span = F.struct(F.expr("start + repeat_start AS start"), F.expr("start + repeat_end AS end"))
     placed = salted_join(fragments, repeats, _CONTENT, [*ROW_KEY, "start"], "inner")
@@ -145,13 +144,13 @@ def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _repeats(fragments: DataFrame, min_length: int) -> DataFrame:
-    """Sort the suffixes of each `bucket`, and give the byte ranges of each fragment that occur twice."""
+    """Sort the suffixes of each bucket, and give the byte ranges of each fragment that occur twice."""
 
     def sort_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in arrays.whole_groups(batches, ["bucket"], max(1, _BLOCK_BYTES // min_length)):
+        for block in arrays.whole_groups(batches, ["key"], max(1, _BLOCK_BYTES // min_length)):
             yield from _repeats_in_block(block, min_length).to_batches()
 
-    in_buckets = fragments.repartition("bucket").sortWithinPartitions("bucket")
+    in_buckets = fragments.repartition("key").sortWithinPartitions("key")
     return in_buckets.mapInArrow(sort_blocks, "key bigint, digest bigint, repeat_start bigint, repeat_end bigint")
 
 
@@ -166,32 +165,25 @@ def _repeats_in_block(block: pa.Table, min_length: int) -> pa.Table:
 
     starts, ends = arrays.true_runs(repeated)
     rows = np.searchsorted(offsets, starts, side="right") - 1
-    origins = offsets[rows] - block["skipped"].to_numpy()[rows]
-    found = block.select(_CONTENT).take(rows).append_column("repeat_start", pa.array(starts - origins))
-    return found.append_column("repeat_end", pa.array(ends - 1 + min_length - origins))
+    found = block.select(_CONTENT).take(rows).append_column("repeat_start", pa.array(starts - offsets[rows]))
+    return found.append_column("repeat_end", pa.array(ends - 1 + min_length - offsets[rows]))
 
 
-def _single_suffixes(fragments: DataFrame, min_length: int) -> DataFrame:
-    """Divide crowded buckets: each suffix goes on alone, to a bucket chosen by all the bytes that count.
+def _repeats_in_crowded_buckets(fragments: DataFrame, min_length: int) -> DataFrame:
+    """`_repeats` for buckets too large for a task. They are divided by all the bytes that count in each suffix.
 
-    Equal suffixes may still be many. They are counted first, and then need not meet.
+    The suffixes of such a part are equal that far, so there is nothing left to sort, and they are only counted.
     """
-    suffixes = materialize(
-        fragments.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_length))).withColumn(
-            "bytes", F.substring("bytes", F.col("skipped") + 1, min_length)
-        )
-    )
-    totals = suffixes.groupBy("bytes").agg(F.sum("copies").alias("copies"))
-    counted = salted_join(suffixes.drop("copies"), totals, ["bytes"], _CONTENT, "inner")
-    return counted.withColumn("bucket", F.xxhash64("bytes", "digest"))
-
+    head = F.unhex(F.md5(F.substring("bytes", F.col("start") + 1, min_length))).alias("head")
+    each_start = fragments.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_length)))
+    suffixes = materialize(each_start.select(*_CONTENT, "copies", "start", head))
+    repeated_heads = suffixes.groupBy("head").agg(F.sum("copies").alias("total")).where("total > 1").select("head")
+    repeated = salted_join(suffixes, repeated_heads, ["head"], _CONTENT, "left_semi")
 
-def _rejoined(repeats: DataFrame, min_length: int) -> DataFrame:
-    """Join the repeats of single suffixes into runs again, so that little goes back to a frequent fragment."""
     firsts = "filter(starts, (start, at) -> NOT get(starts, at - 1) <=> start - 1)"
     lasts = "filter(starts, (start, at) -> NOT get(starts, at + 1) <=> start + 1)"
     runs = f"zip_with({firsts}, {lasts}, (a, b) -> struct(a AS repeat_start, b + {min_length} AS repeat_end))"
-    by_fragment = repeats.groupBy(*_CONTENT).agg(F.sort_array(F.collect_set("repeat_start")).alias("starts"))
+    by_fragment = repeated.groupBy(*_CONTENT).agg(F.sort_array(F.collect_set("start")).alias("starts"))
     return by_fragment.select(*_CONTENT, F.inline(F.expr(runs)))
 
 

@@ -1,8 +1,9 @@
 """Packing documents into training sequences of a fixed length, by first-fit decreasing.
 
-A document is cut only where it is longer than a sequence. The pieces are dealt at random into groups of a few
+A document is cut only where it is longer than a sequence. The documents are dealt at random into groups of a few
 thousand, and each group is packed by itself. A random group has the corpus's mix of lengths, so it packs nearly as
-tightly as the whole corpus would.
+tightly as the whole corpus would. Pieces that fill a sequence need no partner. They form further layers of their
+group, so a task holds one piece per document at a time, however long the documents are.
 
 A null or empty text is just its end token. Every row is a document of its own, also with a null or repeated id.
 An empty table gives no rows, and other columns are ignored.
@@ -25,7 +26,7 @@ _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_i
 _PIECE_COLUMNS = ["doc_id", "start", "length", "doc_tokens", "token_ids"]
 _ID_BYTES = 4
 _TEXT_BYTES_AT_ONCE = 2**23
-_SEQUENCES_PER_GROUP = 2**32
+_LAYERS = 2**20
 
 
 def pack_documents(
@@ -55,17 +56,20 @@ def pack_documents(
             for portion in arrays.portions(batch["text"], _TEXT_BYTES_AT_ONCE):
                 yield _pieces(batch[portion], encoder, end_id, sequence_length)
 
-    def pack(group: tuple, pieces: pa.Table) -> pa.Table:
+    def pack(key: tuple, pieces: pa.Table) -> pa.Table:
         order = np.lexsort([*[pieces[name].to_numpy() for name in ("start", *ROW_KEY)], -pieces["length"].to_numpy()])
         places = np.empty((len(pieces), 2), dtype=np.int64)
         places[order] = first_fit(pieces["length"].to_numpy()[order].tolist(), sequence_length)
-        sequence_ids = pa.array(group[0].as_py() * _SEQUENCES_PER_GROUP + places[:, 0])
+        group, layer = (part.as_py() for part in key)
+        sequence_ids = pa.array((places[:, 0] * groups + group) * _LAYERS + layer)
         placed = pieces.select(_PIECE_COLUMNS).append_column("sequence_id", sequence_ids)
         return placed.append_column("offset", pa.array(places[:, 1]))
 
     pieces = keyed_texts(documents).mapInArrow(cut, f"doc bigint, variant int, copy bigint, {_PIECE}")
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), *ROW_KEY, "copy", "start"), F.lit(groups)))
-    return dealt.groupBy("group").applyInArrow(pack, f"{_PIECE}, sequence_id bigint, offset bigint")
+    group = F.pmod(F.xxhash64(F.lit(seed), *ROW_KEY, "copy"), F.lit(groups))
+    layer = F.expr(f"if(start + length = doc_tokens, 0, (start div length + 1) % {_LAYERS})")
+    dealt = pieces.withColumns({"group": group, "layer": layer}).groupBy("group", "layer")
+    return dealt.applyInArrow(pack, f"{_PIECE}, sequence_id bigint, offset bigint")
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, sequence_length: int = 4096) -> DataFrame:

@@ -13,7 +13,7 @@ describes them all in one record (Peng, Wang and Deng, SIGMOD 2023).
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm import arrays
-from cardrisk.llm.corpus import ROW_KEY, WHITE_SPACE, freeing_shuffles, keyed_texts, salted_join
+from cardrisk.llm.corpus import ROW_KEY, freeing_shuffles, keyed_texts, salted_join
 from cardrisk.llm.passage_matching import compact_windows, overlaps, similar_ranges
 from cardrisk.llm.repeated_keys import records_with_repeated_keys
 from cardrisk.operators.groups import Groups
@@ -43,6 +43,8 @@ _RESULT = (
     " passages array<struct<start: bigint, end: bigint, source_id: bigint, similarity: double>>"
 )
 
+_WORD_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_LARGE_CLASS_WINDOWS = 2000
 _CHUNK_TOKENS = 64
 _TREE_BYTES_AT_ONCE = 2**19
 _TEXT_BYTES_AT_ONCE = 2**22
@@ -68,7 +70,22 @@ class PassageSettings:
         return self.min_words - self.shingle_words + 1
 
     def tokens(self, text: bytes) -> np.ndarray:
-        return arrays.shingle_hashes(text.lower().split(), self.shingle_words)
+        """A hash of each shingle, combined from those of its words."""
+        words = arrays.hashes_of(text.lower().split())
+        hashes = words[self.shingle_words - 1 :]
+        for skip in range(self.shingle_words - 1):
+            hashes = hashes * _WORD_MIXER + words[skip : skip + len(hashes)]
+        return hashes ^ hashes >> 32
+
+
+class _Evidence(NamedTuple):
+    """A candidate's range of tokens, and the tokens of its source, among which it is expected at `shift`."""
+
+    source: int
+    start: int
+    end: int
+    shift: int
+    theirs: np.ndarray
 
 
 def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -114,7 +131,7 @@ def _windows(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
 def _matched(windows: DataFrame) -> DataFrame:
     """The windows whose min-hash occurs in an earlier document, with its `first` and its `nearest` such place."""
     place = F.struct(*ROW_KEY, "centre")
-    classes = Groups.of(windows, "key", spread_by=["variant", "centre"])
+    classes = Groups.of(windows, "key", spread_by=["variant", "centre"], min_heavy_rows=_LARGE_CLASS_WINDOWS)
     matched = add_running(classes, [F.col("doc")], {"first": MinBefore(place), "nearest": MaxBefore(place)}, ties=True)
     return matched.where(F.col("first").isNotNull()).withColumn("nearest", F.nullif("nearest", "first"))
 
@@ -185,8 +202,8 @@ def _verify_and_cut(batches: Iterator[pa.RecordBatch], settings: PassageSettings
     for batch in batches:
         for portion in arrays.portions(batch["text"], _TEXT_BYTES_AT_ONCE):
             rows = batch[portion]
-            texts, evidence = list(arrays.each_text(rows["text"])), rows["evidence"].to_pylist()
-            passages = [_verified(text, chunks, settings) if chunks else [] for text, chunks in zip(texts, evidence)]
+            texts, evidence = list(arrays.each_text(rows["text"])), _evidence_by_text(rows["evidence"])
+            passages = [_verified(text, found, settings) if found else [] for text, found in zip(texts, evidence)]
             kept = [arrays.without_spans(text, [each[:2] for each in found])[0] for text, found in zip(texts, passages)]
             yield pa.record_batch(
                 {
@@ -198,20 +215,31 @@ def _verify_and_cut(batches: Iterator[pa.RecordBatch], settings: PassageSettings
             )
 
 
-def _verified(text: bytes, evidence: list[dict], settings: PassageSettings) -> list[tuple[int, int, int, float]]:
-    """The byte range, source and similarity of each passage that stands up to the chunks of its source."""
-    tokens = settings.tokens(text).astype(np.uint32)
-    in_word = np.isin(np.frombuffer(text, np.uint8), list(WHITE_SPACE.encode()), invert=True, kind="sort")
-    word_starts, word_ends = arrays.true_runs(in_word)
-    passages = []
-    for candidate, chunks in groupby(evidence, key=lambda chunk: [chunk[name] for name in _CANDIDATE]):
-        source, _, start, end, least_shift, most_shift = candidate
-        chunks = list(chunks)
-        theirs = np.frombuffer(b"".join(chunk["tokens"] for chunk in chunks), "<u4")
-        shift = start + (least_shift + most_shift) // 2 - chunks[0]["chunk"] * _CHUNK_TOKENS
-        for first, last, similarity in similar_ranges(
-            tokens[start:end], theirs, shift, settings.min_tokens, settings.similarity
-        ):
-            last_word = start + last + settings.shingle_words - 1
-            passages.append((int(word_starts[start + first]), int(word_ends[last_word]), source, similarity))
-    return sorted(passages)
+def _evidence_by_text(evidence: pa.ListArray) -> list[list[_Evidence]]:
+    """Each text's candidates, with the chunks of each put together again."""
+    chunks, rows = pa.RecordBatch.from_struct_array(evidence.flatten()), evidence.value_lengths().fill_null(0)
+    column = {name: chunks[name].to_numpy() for name in [*_CANDIDATE, "chunk"]}
+    rows = np.repeat(np.arange(len(evidence)), rows)
+    firsts = arrays.run_starts(rows, *[column[name] for name in _CANDIDATE])
+    data, offsets = arrays.flat_bytes(chunks["tokens"])
+    shifts = column["start"] + (column["least_shift"] + column["most_shift"]) // 2 - column["chunk"] * _CHUNK_TOKENS
+    fields = [each[firsts].tolist() for each in (rows, column["source"], column["start"], column["end"], shifts)]
+
+    by_text = [[] for _ in range(len(evidence))]
+    for row, *candidate in zip(*fields, np.split(data.view("<u4"), offsets[firsts[1:]] // 4)):
+        by_text[row].append(_Evidence(*candidate))
+    return by_text
+
+
+def _verified(text: bytes, candidates: list[_Evidence], settings: PassageSettings) -> list[tuple[int, int, int, float]]:
+    """The byte range, source and similarity of each passage that stands up to the tokens of its source."""
+    tokens, standard = settings.tokens(text).astype(np.uint32), (settings.min_tokens, settings.similarity)
+    found = [
+        (start + first, start + last + settings.shingle_words - 1, source, share)
+        for source, start, end, shift, theirs in candidates
+        for first, last, share in similar_ranges(tokens[start:end], theirs, shift, *standard)
+    ]
+    if not found:
+        return []
+    word_starts, word_ends = arrays.true_runs(~arrays.is_white_space(np.frombuffer(text, np.uint8)))
+    return sorted((int(word_starts[first]), int(word_ends[last]), *rest) for first, last, *rest in found)

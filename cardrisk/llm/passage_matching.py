@@ -59,6 +59,9 @@ def similar_ranges(
     from a paired token to a paired token, and is compared with the range that their partners span. If it is not
     similar enough, it is divided at its widest break and both parts are tried.
     """
+    if len(ours) >= min_width and shift >= 0 and np.array_equal(ours, theirs[shift : shift + len(ours)]):
+        yield 0, len(ours) - 1, 1.0
+        return
     index = np.sort(theirs.astype(np.int64) << 31 | np.arange(len(theirs)))
     ours = ours.astype(np.int64)
     expected = np.clip(np.arange(shift, shift + len(ours)), 0, len(theirs))
@@ -75,9 +78,9 @@ def similar_ranges(
         own, other = paired[low:high], partners[low:high]
         if own[-1] - own[0] + 1 < min_width:
             continue
-        a, b = set(ours[own[0] : own[-1] + 1].tolist()), set(theirs[other.min() : other.max() + 1].tolist())
-        shared = len(a & b)
-        similarity = shared / (len(a) + len(b) - shared)
+        a, b = ours[own[0] : own[-1] + 1], theirs[other.min() : other.max() + 1]
+        either = _count_distinct(np.concatenate([a, b]))
+        similarity = (_count_distinct(a) + _count_distinct(b) - either) / either
         if similarity >= threshold:
             yield int(own[0]), int(own[-1]), similarity
         else:
@@ -87,6 +90,11 @@ def similar_ranges(
             pending += [(low, cut), (cut, high)]
 
 
+def _count_distinct(values: np.ndarray) -> int:
+    values = np.sort(values)
+    return 1 + int(np.count_nonzero(values[1:] != values[:-1]))
+
+
 def _interleaved(evens: np.ndarray, odds: np.ndarray) -> np.ndarray:
     both = np.empty(2 * len(evens), dtype=np.int64)
     both[::2], both[1::2] = evens, odds

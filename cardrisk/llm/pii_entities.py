@@ -52,6 +52,7 @@ _TITLE = _any_of(*TITLES.values())
 _PERSON = rf"(?=[\p{{Lu}}г])(?:{_TITLE} {_NAME}(?: {_NAME})?|{_any_of(*GIVEN_NAMES.values())} {_NAME})"
 
 # For each kind of entity but names, in order of precedence: the patterns of its lead and of its value.
+# A card number counts by its length alone, because a mistyped one still tells too much.
 _FORMATS = {
     "email": ("", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
     "secret": (
@@ -60,7 +61,7 @@ _FORMATS = {
     ),
     "access_key": (r"(?:AKIA|ASIA|gh[pousr]_|sk_live_)", r"[A-Za-z0-9]{16,255}"),
     "iban": ("", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?"),
-    "card": ("", r"[2-6](?:\d{14,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5})"),
+    "card": ("", r"\d{4}(?:\d{11,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"),
     "national_id": ("", r"\d{3}-\d\d-\d{4}"),
     "ip_address": ("", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     "phone": (

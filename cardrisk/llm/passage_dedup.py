@@ -24,6 +24,7 @@ from cardrisk.llm import arrays
 from cardrisk.llm.corpus import ROW_KEY, freeing_shuffles, keyed_texts, salted_join
 from cardrisk.llm.passage_matching import compact_windows, overlaps, similar_ranges
 from cardrisk.llm.repeated_keys import records_with_repeated_keys
+from cardrisk.llm.words import Words, words_of
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.windows import MaxBefore, MinBefore, add_running
 from cardrisk.sources.scratch import materialize
@@ -43,11 +44,9 @@ _RESULT = (
     " passages array<struct<start: bigint, end: bigint, source_id: bigint, similarity: double>>"
 )
 
-_WORD_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _LARGE_CLASS_WINDOWS = 2000
 _CHUNK_TOKENS = 64
-_TREE_BYTES_AT_ONCE = 2**19
-_TEXT_BYTES_AT_ONCE = 2**22
+_TEXT_BYTES_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -69,14 +68,6 @@ class PassageSettings:
     def min_tokens(self) -> int:
         return self.min_words - self.shingle_words + 1
 
-    def tokens(self, text: bytes) -> np.ndarray:
-        """A hash of each shingle, combined from those of its words."""
-        words = arrays.hashes_of(text.lower().split())
-        hashes = words[self.shingle_words - 1 :]
-        for skip in range(self.shingle_words - 1):
-            hashes = hashes * _WORD_MIXER + words[skip : skip + len(hashes)]
-        return hashes ^ hashes >> 32
-
 
 class _Evidence(NamedTuple):
     """A candidate's range of tokens, and the tokens of its source, among which it is expected at `shift`."""
@@ -115,8 +106,8 @@ def _windows(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
     multipliers = arrays.hashes_of(f"{settings.seed}:{number}".encode() for number in range(settings.hashes)) | 1
     reach = settings.min_tokens - 1
     found = []
-    for portion in arrays.portions(batch["text"], _TREE_BYTES_AT_ONCE):
-        by_text = [settings.tokens(text) for text in arrays.each_text(batch["text"][portion])]
+    for portion in arrays.portions(batch["text"], _TEXT_BYTES_AT_ONCE):
+        by_text = [words.shingles for words in words_of(batch["text"][portion], settings.shingle_words)]
         tokens, offsets = np.concatenate(by_text), arrays.offsets_of([len(each) for each in by_text])
         doc, variant = (batch[name][portion].to_numpy() for name in ROW_KEY)
         for multiplier in multipliers:
@@ -185,25 +176,30 @@ def _chunks(wanted: DataFrame, texts: DataFrame, settings: PassageSettings) -> D
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = arrays.distinct_rows(batch, ROW_KEY)
-            parts = []
-            for text, numbers in zip(arrays.each_text(batch["text"]), batch["chunks"].to_pylist()):
-                tokens = settings.tokens(text).astype("<u4")
-                parts += [tokens[at * _CHUNK_TOKENS : (at + 1) * _CHUNK_TOKENS].tobytes() for at in numbers]
-            sources = batch.select(ROW_KEY).take(batch["chunks"].value_parent_indices())
-            columns = [*sources.columns, batch["chunks"].flatten(), pa.array(parts, pa.binary())]
-            yield pa.record_batch(columns, names=[*_SOURCE_KEY, "chunk", "tokens"])
+            for portion in arrays.portions(batch["text"], _TEXT_BYTES_AT_ONCE):
+                yield _chunks_of_texts(batch[portion], settings)
 
     requests = wanted.groupBy(*_SOURCE_KEY).agg(F.collect_set("chunk")).toDF(*ROW_KEY, "chunks")
     layout = "source bigint, source_variant int, chunk bigint, tokens binary"
     return texts.join(requests, ROW_KEY).mapInArrow(fetch, layout)
 
 
+def _chunks_of_texts(rows: pa.RecordBatch, settings: PassageSettings) -> pa.RecordBatch:
+    owners = np.repeat(np.arange(len(rows)), rows["chunks"].value_lengths())
+    numbers = rows["chunks"].flatten().to_numpy()
+    tokens = [words.shingles.astype("<u4") for words in words_of(rows["text"], settings.shingle_words)]
+    parts = [tokens[row][at : at + _CHUNK_TOKENS].tobytes() for row, at in zip(owners, numbers * _CHUNK_TOKENS)]
+    columns = [*rows.select(ROW_KEY).take(owners).columns, numbers, pa.array(parts, pa.binary())]
+    return pa.record_batch(columns, names=[*_SOURCE_KEY, "chunk", "tokens"])
+
+
 def _verify_and_cut(batches: Iterator[pa.RecordBatch], settings: PassageSettings) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in arrays.portions(batch["text"], _TEXT_BYTES_AT_ONCE):
             rows = batch[portion]
             texts, evidence = list(arrays.each_text(rows["text"])), _evidence_by_text(rows["evidence"])
-            passages = [_verified(text, found, settings) if found else [] for text, found in zip(texts, evidence)]
+            words = iter(words_of(rows["text"].filter(rows["evidence"].is_valid()), settings.shingle_words))
+            passages = [_verified(next(words), candidates, settings) if candidates else [] for candidates in evidence]
             kept = [arrays.without_spans(text, [each[:2] for each in found])[0] for text, found in zip(texts, passages)]
             yield pa.record_batch(
                 {
@@ -231,15 +227,11 @@ def _evidence_by_text(evidence: pa.ListArray) -> list[list[_Evidence]]:
     return by_text
 
 
-def _verified(text: bytes, candidates: list[_Evidence], settings: PassageSettings) -> list[tuple[int, int, int, float]]:
+def _verified(words: Words, candidates: list[_Evidence], settings: PassageSettings) -> list[tuple]:
     """The byte range, source and similarity of each passage that stands up to the tokens of its source."""
-    tokens, standard = settings.tokens(text).astype(np.uint32), (settings.min_tokens, settings.similarity)
-    found = [
-        (start + first, start + last + settings.shingle_words - 1, source, share)
-        for source, start, end, shift, theirs in candidates
-        for first, last, share in similar_ranges(tokens[start:end], theirs, shift, *standard)
-    ]
-    if not found:
-        return []
-    word_starts, word_ends = arrays.true_runs(~arrays.is_white_space(np.frombuffer(text, np.uint8)))
-    return sorted((int(word_starts[first]), int(word_ends[last]), *rest) for first, last, *rest in found)
+    tokens, overhang, passages = words.shingles.astype(np.uint32), settings.shingle_words - 1, []
+    for source, start, end, shift, theirs in candidates:
+        similar = similar_ranges(tokens[start:end], theirs, shift, settings.min_tokens, settings.similarity)
+        for first, last, share in similar:
+            passages.append((int(words.starts[start + first]), int(words.ends[start + last + overhang]), source, share))
+    return sorted(passages)

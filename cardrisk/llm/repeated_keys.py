@@ -18,7 +18,7 @@ from cardrisk.session import task_count
 from cardrisk.sources.scratch import materialize
 
 _BUCKETS_PER_TASK = 8
-_TEXT_BYTES_AT_ONCE = 2**23
+_TEXT_BYTES_AT_ONCE = 2**21
 
 
 def records_with_repeated_keys(

@@ -1,8 +1,10 @@
 """Compact windows against their definition, and planted passages that must be found."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +12,7 @@ from hypothesis import strategies as st
 from cardrisk.llm.arrays import offsets_of
 from cardrisk.llm.passage_dedup import remove_repeated_passages
 from cardrisk.llm.passage_matching import compact_windows, overlaps, similar_ranges
+from cardrisk.llm.words import words_of
 from tests.llm.documents import documents_of, in_order, odd_rows, prose
 
 
@@ -34,6 +37,16 @@ def with_changes(text: str, every: int) -> str:
     return " ".join(f"{word}x" if at % every == every // 2 else word for at, word in enumerate(text.split()))
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([" ", "\n", "a", "A", "é", "\0", "abcdefg", "x" * 31])).map("".join)))
+def test_shingles_have_equal_hashes_exactly_if_they_are_equal(texts):
+    pairs = set()
+    for text, words in zip(map(str.encode, texts), words_of(pa.array(texts, pa.string()), 2), strict=True):
+        assert [text[start:end] for start, end in zip(words.starts, words.ends)] == text.split()
+        pairs |= set(zip(pairwise(text.lower().split()), words.shingles.tolist(), strict=True))
+    assert len(pairs) == len({shingle for shingle, _ in pairs}) == len({value for _, value in pairs})
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 6), max_size=25), max_size=4), st.integers(1, 6))
 def test_every_long_passage_lies_in_one_window_that_has_its_min_hash(texts, width):

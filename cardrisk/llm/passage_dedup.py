@@ -9,6 +9,8 @@ describes them all in one record (Peng, Wang and Deng, SIGMOD 2023).
    nearest earlier one, so a passage in a third of all documents costs two matches per copy and no pairs.
 3. An interval join finds the passages that lie in matched windows of enough hash functions, in both documents.
 4. These candidates are verified by the Jaccard similarity of their shingles, and cut from the later document.
+5. All the other windows of a class are searched for equal passages by digest (`passage_copies`). That finds an
+   exact repeat even if each of its shingles is common, so that neither of the two matches leads to its source.
 """
 
 from collections.abc import Iterator
@@ -22,17 +24,27 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm import arrays
 from cardrisk.llm.corpus import ROW_KEY, freeing_shuffles, keyed_texts, salted_join
-from cardrisk.llm.passage_matching import compact_windows, overlaps, similar_ranges
+from cardrisk.llm.passage_copies import verbatim_copies
+from cardrisk.llm.passage_matching import compact_windows, overlaps, range_digests, similar_ranges
 from cardrisk.llm.repeated_keys import records_with_repeated_keys
-from cardrisk.llm.words import Words, words_of
+from cardrisk.llm.words import Words, flat_shingles, words_of
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.windows import MaxBefore, MinBefore, add_running
 from cardrisk.sources.scratch import materialize
 
 # `key` is the min-hash, at token `centre`. The shortest passages in the window start from `most_lead` down to
-# `least_lead` tokens before the centre.
+# `least_lead` tokens before the centre. `digest` names the tokens that they cover; it is 0 under all hash functions
+# but the first.
 _WINDOW = np.dtype(
-    [("key", "<i8"), ("doc", "<i8"), ("variant", "<i4"), ("centre", "<i4"), ("most_lead", "<i2"), ("least_lead", "<i2")]
+    [
+        ("key", "<i8"),
+        ("doc", "<i8"),
+        ("variant", "<i4"),
+        ("digest", "<i8"),
+        ("centre", "<i4"),
+        ("most_lead", "<i2"),
+        ("least_lead", "<i2"),
+    ]
 )
 _SOURCE_KEY = ["source", "source_variant"]
 _CANDIDATE = [*_SOURCE_KEY, "start", "end", "least_shift", "most_shift"]
@@ -79,12 +91,21 @@ class _Evidence(NamedTuple):
     theirs: np.ndarray
 
 
+class _Copy(NamedTuple):
+    """A range of tokens that its source has word for word."""
+
+    source: int
+    start: int
+    end: int
+
+
 def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """Cut from each text the passages that are similar to one in a document with a smaller id.
 
     Returns for each row `doc_id`, the remaining `text`, `n_removed` bytes and the verified `passages`: their byte
     range in the original text, their `source_id` and their similarity. Case of A-Z and kinds of white space do not
-    matter. Nothing goes unverified, but as with any min-hash method a similar passage can be missed by chance.
+    matter. Nothing goes unverified, and every exact repeat is found. A passage that is only similar can be missed,
+    by chance or because nearly all its shingles are common in other documents.
 
     Null, empty and short texts lose nothing; a null text comes back empty. Rows with one id are never compared, so
     repeated rows get the same result. Rows without an id count as one last document. An empty table gives no rows,
@@ -93,12 +114,14 @@ def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = P
     texts = keyed_texts(documents)
     windows = records_with_repeated_keys(texts, lambda rows: _windows(rows, settings), _WINDOW)
     with freeing_shuffles(documents.sparkSession):
-        wanted = materialize(_wanted_chunks(_candidates(_matched(windows), settings)))
+        wanted = materialize(_wanted_chunks(_candidates(_matched(windows.drop("digest")), settings)))
+    copies = verbatim_copies(_digested(windows, settings), texts, settings.shingle_words, settings.min_tokens)
 
     supplied = salted_join(wanted, _chunks(wanted, texts, settings), [*_SOURCE_KEY, "chunk"], ROW_KEY, "inner")
     evidence = F.sort_array(F.collect_list(F.struct(*_CANDIDATE, "chunk", "tokens")))
     with_evidence = texts.join(supplied.groupBy(*ROW_KEY).agg(evidence.alias("evidence")), ROW_KEY, "left")
-    return with_evidence.mapInArrow(lambda batches: _verify_and_cut(batches, settings), _RESULT)
+    with_copies = with_evidence.join(copies, ROW_KEY, "left")
+    return with_copies.mapInArrow(lambda batches: _verify_and_cut(batches, settings), _RESULT)
 
 
 def _windows(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
@@ -107,18 +130,25 @@ def _windows(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
     reach = settings.min_tokens - 1
     found = []
     for portion in arrays.portions(batch["text"], _TEXT_BYTES_AT_ONCE):
-        by_text = [words.shingles for words in words_of(batch["text"][portion], settings.shingle_words)]
-        tokens, offsets = np.concatenate(by_text), arrays.offsets_of([len(each) for each in by_text])
+        tokens, offsets = flat_shingles(batch["text"][portion], settings.shingle_words)
         doc, variant = (batch[name][portion].to_numpy() for name in ROW_KEY)
-        for multiplier in multipliers:
+        for number, multiplier in enumerate(multipliers):
             hashes = tokens * multiplier
             rows, starts, centres, ends = compact_windows(hashes, offsets, settings.min_tokens)
             leads = [np.minimum(centres - starts, reach), np.maximum(centres + settings.min_tokens - ends, 0)]
-            columns = [hashes[centres].view(np.int64), doc[rows], variant[rows], centres - offsets[rows], *leads]
-            found.append(np.rec.fromarrays(columns, dtype=_WINDOW))
+            covered = (centres - leads[0], centres - leads[1] + settings.min_tokens)
+            digests = np.zeros_like(centres) if number else range_digests(tokens, *covered) | 1
+            columns = [hashes[centres].view(np.int64), doc[rows], variant[rows], digests, centres - offsets[rows]]
+            found.append(np.rec.fromarrays([*columns, *leads], dtype=_WINDOW))
     return np.concatenate(found)
 
 
+def _digested(windows: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The windows of the first hash function, each with the range of tokens that its digest names."""
+    bounds = ["centre - most_lead AS start", f"centre - least_lead + {settings.min_tokens} AS end"]
+    return windows.where("digest != 0").selectExpr("key", "digest", *ROW_KEY, *bounds)
+
+
 def _matched(windows: DataFrame) -> DataFrame:
     """The windows whose min-hash occurs in an earlier document, with its `first` and its `nearest` such place."""
     place = F.struct(*ROW_KEY, "centre")
@@ -139,7 +169,7 @@ def _candidates(matched: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 def _candidates_in_block(block: pa.Table, settings: PassageSettings) -> pa.RecordBatch:
-    own = list(_WINDOW.names)
+    own = ["key", *ROW_KEY, "centre", "most_lead", "least_lead"]
     sides = [block.select([*own, side]).drop_null().flatten() for side in ("first", "nearest")]
     matches = pa.concat_tables([side.rename_columns([*own, *_SOURCE_KEY, "source_centre"]) for side in sides])
     matches = matches.group_by(matches.column_names, use_threads=False).aggregate([])
@@ -197,9 +227,10 @@ def _verify_and_cut(batches: Iterator[pa.RecordBatch], settings: PassageSettings
     for batch in batches:
         for portion in arrays.portions(batch["text"], _TEXT_BYTES_AT_ONCE):
             rows = batch[portion]
-            texts, evidence = list(arrays.each_text(rows["text"])), _evidence_by_text(rows["evidence"])
-            words = iter(words_of(rows["text"].filter(rows["evidence"].is_valid()), settings.shingle_words))
-            passages = [_verified(next(words), candidates, settings) if candidates else [] for candidates in evidence]
+            texts = list(arrays.each_text(rows["text"]))
+            findings = list(zip(_evidence_by_text(rows["evidence"]), _copies_by_text(rows["copies"])))
+            words = iter(words_of(rows["text"].filter([any(each) for each in findings]), settings.shingle_words))
+            passages = [_verified(next(words), *each, settings) if any(each) else [] for each in findings]
             kept = [arrays.without_spans(text, [each[:2] for each in found])[0] for text, found in zip(texts, passages)]
             yield pa.record_batch(
                 {
@@ -227,11 +258,36 @@ def _evidence_by_text(evidence: pa.ListArray) -> list[list[_Evidence]]:
     return by_text
 
 
-def _verified(words: Words, candidates: list[_Evidence], settings: PassageSettings) -> list[tuple]:
-    """The byte range, source and similarity of each passage that stands up to the tokens of its source."""
+def _copies_by_text(copies: pa.ListArray) -> list[list[_Copy]]:
+    """Each text's copies. Those that continue each other in both documents are joined."""
+    sources, shifts, starts, ends = (field.to_numpy() for field in copies.flatten().flatten())
+    rows = np.repeat(np.arange(len(copies)), copies.value_lengths().fill_null(0))
+    opens = arrays.changes(rows, sources, shifts)
+    groups, starts, ends = overlaps(np.cumsum(opens) - 1, starts, ends, depth=1, bridge=1)
+
+    by_text = [[] for _ in range(len(copies))]
+    for row, *copy in zip(*[each.tolist() for each in (rows[opens][groups], sources[opens][groups], starts, ends)]):
+        by_text[row].append(_Copy(*copy))
+    return by_text
+
+
+def _verified(words: Words, candidates: list[_Evidence], copies: list[_Copy], settings: PassageSettings) -> list[tuple]:
+    """The byte range, source and similarity of each passage that stands up to the tokens of its source.
+
+    A copy is listed only if it has a word that no other passage has.
+    """
     tokens, overhang, passages = words.shingles.astype(np.uint32), settings.shingle_words - 1, []
+    is_cut = np.zeros(len(words.starts), dtype=bool)
+
+    def cut(start: int, end: int, source: int, similarity: float) -> None:
+        is_cut[start : end + overhang] = True
+        passages.append((int(words.starts[start]), int(words.ends[end + overhang - 1]), source, similarity))
+
     for source, start, end, shift, theirs in candidates:
         similar = similar_ranges(tokens[start:end], theirs, shift, settings.min_tokens, settings.similarity)
         for first, last, share in similar:
-            passages.append((int(words.starts[start + first]), int(words.ends[start + last + overhang]), source, share))
+            cut(start + first, start + last + 1, source, share)
+    for source, start, end in copies:
+        if not is_cut[start : end + overhang].all():
+            cut(start, end, source, 1.0)
     return sorted(passages)

@@ -11,6 +11,9 @@ _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 2**32)
 _LOW_HALF = 2**32 - 1
 
+_DIGEST_BASE = 0xD6E8FEB86659FD93
+_INVERSE_BASE = pow(_DIGEST_BASE, -1, 2**64)
+
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, min_width: int) -> np.ndarray:
     """The nodes of each text's Cartesian tree whose subtrees span `min_width` tokens or more.
@@ -34,6 +37,13 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, min_width: int) ->
     return np.concatenate(levels, axis=1)
 
 
+def range_digests(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A signed 64-bit polynomial hash of the unsigned 64-bit tokens in each half-open range."""
+    powers, inverses = (np.full(len(tokens), base, np.uint64).cumprod() for base in (_DIGEST_BASE, _INVERSE_BASE))
+    sums = np.append(np.uint64(0), np.cumsum(tokens * powers))
+    return ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64)
+
+
 def overlaps(
     groups: np.ndarray, starts: np.ndarray, ends: np.ndarray, depth: int, bridge: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from cardrisk.llm.arrays import flat_bytes, hashes_of, is_white_space
+from cardrisk.llm.arrays import flat_bytes, hashes_of, is_white_space, offsets_of
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _GRAM_BYTES = 8
@@ -43,6 +43,12 @@ def words_of(texts: pa.Array, shingle_words: int) -> list[Words]:
     ]
 
 
+def flat_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle hashes of one or more non-null texts end to end, and the offsets that divide them."""
+    by_text = [words.shingles for words in words_of(texts, shingle_words)]
+    return np.concatenate(by_text), offsets_of([len(each) for each in by_text])
+
+
 def _word_hashes(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     grams = np.ndarray(len(content), "<u8", content + bytes(_GRAM_BYTES), strides=1)
     hashes = (ends - starts).astype(np.uint64) * _MIXER

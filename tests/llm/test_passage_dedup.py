@@ -1,6 +1,7 @@
 """Compact windows against their definition, and planted passages that must be found."""
 
 import random
+import re
 from itertools import pairwise
 
 import numpy as np
@@ -9,9 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardrisk.llm.arrays import offsets_of
+from cardrisk.llm.arrays import hashes_of, offsets_of
 from cardrisk.llm.passage_dedup import remove_repeated_passages
-from cardrisk.llm.passage_matching import compact_windows, overlaps, similar_ranges
+from cardrisk.llm.passage_matching import compact_windows, overlaps, range_digests, similar_ranges
 from cardrisk.llm.words import words_of
 from tests.llm.documents import documents_of, in_order, odd_rows, prose
 
@@ -78,6 +79,15 @@ def test_a_verified_range_is_at_least_as_similar_as_it_claims(ours, theirs, shif
         assert last - first >= 3 and 0.8 <= similarity <= best_similarity(ours[first : last + 1], theirs)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 2), min_size=1, max_size=20))
+def test_ranges_have_equal_digests_exactly_if_their_tokens_are_equal(values):
+    starts, ends = np.triu_indices(len(values) + 1, 1)
+    digests = range_digests(hashes_of(bytes([value]) for value in values), starts, ends).tolist()
+    ranges = [tuple(values[start:end]) for start, end in zip(starts, ends)]
+    assert len(set(ranges)) == len(set(digests)) == len(set(zip(ranges, digests)))
+
+
 def test_later_copies_of_long_and_similar_passages_go(spark):
     exact, short, similar, loose = prose(1, 50), prose(2, 49), prose(3, 200), prose(4, 200)
     rows = [
@@ -114,6 +124,26 @@ def test_passages_that_many_documents_share_stay_only_in_the_first(splitting_spa
     assert in_order(found.collect()) == in_order(expected)
 
 
+def test_no_exact_repeat_hides_among_documents_that_share_its_lines(splitting_spark):
+    draw, lines = random.Random(7), [prose(300 + number, 9) for number in range(14)]
+    texts = ["\n".join(draw.sample(lines, 8)) for _ in range(120)]
+    texts += [f"<{at} {' '.join(texts[at].split()[at % 20 :][:50])} {at}>" for at in range(40, 70)] + texts[70:80]
+    found = remove_repeated_passages(documents_of(splitting_spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+
+    seen, missed = set(), []
+    for text, row in zip(texts, found, strict=True):
+        words = list(re.finditer(r"\S+", text))
+        passages = [tuple(word[0] for word in words[at : at + 50]) for at in range(len(words) - 49)]
+        repeated = [word for at, passage in enumerate(passages) if passage in seen for word in words[at : at + 50]]
+        if not all(any(cut.start <= word.start() < cut.end for cut in row.passages) for word in repeated):
+            missed.append(row.doc_id)
+        for start, end, source_id, similarity in row.passages:
+            assert source_id < row.doc_id
+            assert 0.8 <= similarity <= best_similarity(shingles(text[start:end]), shingles(texts[source_id]))
+        seen.update(passages)
+    assert missed == []
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")], [*odd_rows(), (9100, prose(9007, 60_000))]])
 def test_odd_rows_have_a_defined_result(spark, rows):
     copies = {(None, prose(9009, 70)), (9100, prose(9007, 60_000))}

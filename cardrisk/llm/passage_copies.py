@@ -50,7 +50,7 @@ def verbatim_copies(windows: DataFrame, texts: DataFrame, shingle_words: int, mi
 
 def _with_source(ranges: DataFrame, digest: str) -> DataFrame:
     """Add the first document with the same digest as `source`, and the `shift` to the range's first place there."""
-    firsts = ranges.groupBy(digest).agg(F.min(F.struct(*ROW_KEY, "start")).alias("first"))
+    firsts = materialize(ranges.groupBy(digest).agg(F.min(F.struct(*ROW_KEY, "start")).alias("first")))
     traced = salted_join(ranges, firsts, [digest], [*ROW_KEY, "start"], "inner")
     return traced.withColumns({"source": F.col("first.doc"), "shift": F.expr("first.start - start")}).drop("first")
 

@@ -25,24 +25,40 @@ _PASSAGE = np.dtype([("key", "<i8"), ("doc", "<i8"), ("variant", "<i4"), ("start
 _TEXT_BYTES_AT_ONCE = 2**19
 
 
-def verbatim_copies(windows: DataFrame, texts: DataFrame, shingle_words: int, min_tokens: int) -> DataFrame:
+def traced_windows(windows: DataFrame) -> DataFrame:
+    """The windows, each with the `source`, `source_variant` and `shift` of its first twin, which may be itself.
+
+    `windows` is a stored table. Each has its class `key`, its text's `ROW_KEY`, and the `start`, `end` and `digest`
+    of the tokens that its shortest passages cover.
+    """
+    with freeing_shuffles(windows.sparkSession):
+        return materialize(_with_source(windows, "digest"))
+
+
+def rival_windows(traced: DataFrame) -> DataFrame:
+    """The windows without a twin in an earlier document, of the classes that have several different windows."""
+    contents = traced.groupBy("key").agg(F.min("digest").alias("digest"), F.max("digest").alias("highest"))
+    unrivalled = contents.where("digest = highest").select("digest")
+    originals = traced.where("source = doc")
+    with freeing_shuffles(traced.sparkSession):
+        return materialize(salted_join(originals, unrivalled, ["digest"], [*ROW_KEY, "start"], "left_anti"))
+
+
+def verbatim_copies(
+    traced: DataFrame, rivals: DataFrame, texts: DataFrame, shingle_words: int, min_tokens: int
+) -> DataFrame:
     """For each text that has any, its `copies` in order: ranges of tokens that a `source` has `shift` tokens further.
 
-    `windows` is a stored table of the windows of one hash function. Each has its class `key`, its text's `ROW_KEY`,
-    and the `start`, `end` and `digest` of the tokens that its shortest passages cover.
+    `traced` are the windows of one hash function, and `rivals` the rivals among them.
     """
     with freeing_shuffles(texts.sparkSession):
-        traced = materialize(_with_source(windows, "digest"))
-        contents = traced.groupBy("key").agg(F.min("digest").alias("digest"), F.max("digest").alias("highest"))
-        unrivalled = contents.where("digest = highest").select("digest")
-        rivals = salted_join(traced.where("source = doc"), unrivalled, ["digest"], [*ROW_KEY, "start"], "left_anti")
         requests = materialize(rivals.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
 
     passages = records_with_repeated_keys(
         texts.join(requests, ROW_KEY), lambda rows: _shortest_passages(rows, shingle_words, min_tokens), _PASSAGE
     )
     passages = _with_source(passages, "key").withColumn("end", F.col("start") + min_tokens)
-    copies = traced.drop("digest").unionByName(passages).where("source < doc")
+    copies = traced.select(*passages.columns).unionByName(passages).where("source < doc")
     in_order = F.sort_array(F.collect_set(F.struct("source", "shift", "start", "end")))
     with freeing_shuffles(texts.sparkSession):
         return materialize(copies.groupBy(*ROW_KEY).agg(in_order.alias("copies")))
@@ -52,7 +68,8 @@ def _with_source(ranges: DataFrame, digest: str) -> DataFrame:
     """Add the first document with the same digest as `source`, and the `shift` to the range's first place there."""
     firsts = materialize(ranges.groupBy(digest).agg(F.min(F.struct(*ROW_KEY, "start")).alias("first")))
     traced = salted_join(ranges, firsts, [digest], [*ROW_KEY, "start"], "inner")
-    return traced.withColumns({"source": F.col("first.doc"), "shift": F.expr("first.start - start")}).drop("first")
+    source = {"source": F.col("first.doc"), "source_variant": F.col("first.variant")}
+    return traced.withColumns(source | {"shift": F.expr("first.start - start")}).drop("first")
 
 
 def _shortest_passages(batch: pa.RecordBatch, shingle_words: int, min_tokens: int) -> np.ndarray:

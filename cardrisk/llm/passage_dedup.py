@@ -5,12 +5,11 @@ all passages that contain the node and lie within its subtree. They share their
 describes them all in one record (Peng, Wang and Deng, SIGMOD 2023).
 
 1. Every document gives the compact windows that are wide enough for a passage, under several hash functions.
-2. Windows with one min-hash form a class. Each is matched with the class's windows in the first document and in the
-   nearest earlier one, so a passage in a third of all documents costs two matches per copy and no pairs.
+2. Windows with one min-hash form a class. Those with the same tokens are matched with the first of them, which stands
+   for them all and is matched with every different window of an earlier document (`passage_pairs`).
 3. An interval join finds the passages that lie in matched windows of enough hash functions, in both documents.
 4. These candidates are verified by the Jaccard similarity of their shingles, and cut from the later document.
-5. All the other windows of a class are searched for equal passages by digest (`passage_copies`). That finds an
-   exact repeat even if each of its shingles is common, so that neither of the two matches leads to its source.
+5. Each class is also searched for equal passages by digest (`passage_copies`), so no exact repeat depends on votes.
 """
 
 from collections.abc import Iterator
@@ -24,17 +23,16 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm import arrays
 from cardrisk.llm.corpus import ROW_KEY, freeing_shuffles, keyed_texts, salted_join
-from cardrisk.llm.passage_copies import verbatim_copies
+from cardrisk.llm.passage_copies import rival_windows, traced_windows, verbatim_copies
 from cardrisk.llm.passage_matching import compact_windows, overlaps, range_digests, similar_ranges
+from cardrisk.llm.passage_pairs import window_pairs
 from cardrisk.llm.repeated_keys import records_with_repeated_keys
 from cardrisk.llm.words import Words, flat_shingles, words_of
-from cardrisk.operators.groups import Groups
-from cardrisk.operators.windows import MaxBefore, MinBefore, add_running
 from cardrisk.sources.scratch import materialize
 
 # `key` is the min-hash, at token `centre`. The shortest passages in the window start from `most_lead` down to
-# `least_lead` tokens before the centre. `digest` names the tokens that they cover; it is 0 under all hash functions
-# but the first.
+# `least_lead` tokens before the centre. `digest` names the class and the tokens that they cover; it is odd under the
+# first hash function only.
 _WINDOW = np.dtype(
     [
         ("key", "<i8"),
@@ -80,6 +78,14 @@ class PassageSettings:
     def min_tokens(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def least_share(self) -> float:
+        """The share of its tokens that the best shortest part of a similar passage has in common with the source.
+
+        At worst, all that a passage of nearly twice the shortest length lacks lies in its middle.
+        """
+        return 2 * self.similarity - 1
+
 
 class _Evidence(NamedTuple):
     """A candidate's range of tokens, and the tokens of its source, among which it is expected at `shift`."""
@@ -105,7 +111,7 @@ def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = P
     Returns for each row `doc_id`, the remaining `text`, `n_removed` bytes and the verified `passages`: their byte
     range in the original text, their `source_id` and their similarity. Case of A-Z and kinds of white space do not
     matter. Nothing goes unverified, and every exact repeat is found. A passage that is only similar can be missed,
-    by chance or because nearly all its shingles are common in other documents.
+    wholly or in part, where too few of its min-hashes agree with its source's.
 
     Null, empty and short texts lose nothing; a null text comes back empty. Rows with one id are never compared, so
     repeated rows get the same result. Rows without an id count as one last document. An empty table gives no rows,
@@ -113,9 +119,12 @@ def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = P
     """
     texts = keyed_texts(documents)
     windows = records_with_repeated_keys(texts, lambda rows: _windows(rows, settings), _WINDOW)
+    traced = traced_windows(_with_bounds(windows, settings))
+    rivals = rival_windows(traced)
     with freeing_shuffles(documents.sparkSession):
-        wanted = materialize(_wanted_chunks(_candidates(_matched(windows.drop("digest")), settings)))
-    copies = verbatim_copies(_digested(windows, settings), texts, settings.shingle_words, settings.min_tokens)
+        wanted = materialize(_wanted_chunks(_candidates(_matched(traced, rivals, texts, settings), settings)))
+    of_first_hash = [each.where("digest & 1 = 1") for each in (traced, rivals)]
+    copies = verbatim_copies(*of_first_hash, texts, settings.shingle_words, settings.min_tokens)
 
     supplied = salted_join(wanted, _chunks(wanted, texts, settings), [*_SOURCE_KEY, "chunk"], ROW_KEY, "inner")
     evidence = F.sort_array(F.collect_list(F.struct(*_CANDIDATE, "chunk", "tokens")))
@@ -137,24 +146,23 @@ def _windows(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
             rows, starts, centres, ends = compact_windows(hashes, offsets, settings.min_tokens)
             leads = [np.minimum(centres - starts, reach), np.maximum(centres + settings.min_tokens - ends, 0)]
             covered = (centres - leads[0], centres - leads[1] + settings.min_tokens)
-            digests = np.zeros_like(centres) if number else range_digests(tokens, *covered) | 1
-            columns = [hashes[centres].view(np.int64), doc[rows], variant[rows], digests, centres - offsets[rows]]
+            keys = hashes[centres].view(np.int64)
+            digests = (range_digests(tokens, *covered) ^ keys) & -2 | int(number == 0)
+            columns = [keys, doc[rows], variant[rows], digests, centres - offsets[rows]]
             found.append(np.rec.fromarrays([*columns, *leads], dtype=_WINDOW))
     return np.concatenate(found)
 
 
-def _digested(windows: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The windows of the first hash function, each with the range of tokens that its digest names."""
+def _with_bounds(windows: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The windows, each with the range of tokens that its digest names."""
     bounds = ["centre - most_lead AS start", f"centre - least_lead + {settings.min_tokens} AS end"]
-    return windows.where("digest != 0").selectExpr("key", "digest", *ROW_KEY, *bounds)
+    return windows.selectExpr("key", "digest", *ROW_KEY, "centre", *bounds)
 
 
-def _matched(windows: DataFrame) -> DataFrame:
-    """The windows whose min-hash occurs in an earlier document, with its `first` and its `nearest` such place."""
-    place = F.struct(*ROW_KEY, "centre")
-    classes = Groups.of(windows, "key", spread_by=["variant", "centre"], min_heavy_rows=_LARGE_CLASS_WINDOWS)
-    matched = add_running(classes, [F.col("doc")], {"first": MinBefore(place), "nearest": MaxBefore(place)}, ties=True)
-    return matched.where(F.col("first").isNotNull()).withColumn("nearest", F.nullif("nearest", "first"))
+def _matched(traced: DataFrame, rivals: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each later twin with its first, and each other window with all its partners in earlier documents."""
+    pairs = window_pairs(rivals, texts, settings.shingle_words, settings.min_tokens, settings.least_share)
+    return pairs.unionByName(traced.where("source < doc").select(*pairs.columns))
 
 
 def _candidates(matched: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -164,17 +172,12 @@ def _candidates(matched: DataFrame, settings: PassageSettings) -> DataFrame:
         return (_candidates_in_block(block, settings) for block in arrays.whole_groups(batches, ROW_KEY, 20_000))
 
     layout = "doc bigint, variant int, source bigint, source_variant int, start bigint, end bigint"
-    by_document = matched.withColumn("key", F.hash("key")).repartition(*ROW_KEY).sortWithinPartitions(*ROW_KEY)
+    by_document = matched.repartition(*ROW_KEY).sortWithinPartitions(*ROW_KEY)
     return by_document.mapInArrow(join_intervals, f"{layout}, least_shift int, most_shift int")
 
 
 def _candidates_in_block(block: pa.Table, settings: PassageSettings) -> pa.RecordBatch:
-    own = ["key", *ROW_KEY, "centre", "most_lead", "least_lead"]
-    sides = [block.select([*own, side]).drop_null().flatten() for side in ("first", "nearest")]
-    matches = pa.concat_tables([side.rename_columns([*own, *_SOURCE_KEY, "source_centre"]) for side in sides])
-    matches = matches.group_by(matches.column_names, use_threads=False).aggregate([])
-    column = {name: matches[name].to_numpy() for name in matches.column_names}
-    column["shift"] = column["source_centre"] - column["centre"]
+    column = {name: block[name].to_numpy() for name in block.column_names}
     pair = [*ROW_KEY, *_SOURCE_KEY]
     order = np.lexsort([column[name] for name in ["shift", *pair]])
     column = {name: values[order] for name, values in column.items()}
@@ -184,7 +187,7 @@ def _candidates_in_block(block: pa.Table, settings: PassageSettings) -> pa.Recor
     opens = arrays.changes(*[column[name] for name in pair]) | (np.diff(shift, prepend=0) >= settings.min_tokens)
     firsts = np.flatnonzero(opens)
     lasts = np.append(firsts[1:], len(shift)) - 1
-    lows, highs = column["centre"] - column["most_lead"], column["centre"] - column["least_lead"] + 1
+    lows, highs = column["start"], column["end"] - settings.min_tokens + 1
     groups, starts, ends = overlaps(np.cumsum(opens) - 1, lows, highs, settings.votes, bridge=settings.min_tokens)
     return pa.record_batch(
         {name: column[name][firsts[groups]] for name in pair}

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cardrisk.llm import passage_pairs
 from cardrisk.llm.arrays import hashes_of, offsets_of
 from cardrisk.llm.passage_dedup import remove_repeated_passages
 from cardrisk.llm.passage_matching import compact_windows, overlaps, range_digests, similar_ranges
@@ -144,6 +145,25 @@ def test_no_exact_repeat_hides_among_documents_that_share_its_lines(splitting_sp
     assert missed == []
 
 
+@pytest.mark.parametrize("piece_windows", [1000, 3])
+def test_no_near_copy_hides_among_documents_that_share_its_lines(splitting_spark, monkeypatch, piece_windows):
+    monkeypatch.setattr(passage_pairs, "_PIECE_WINDOWS", piece_windows)
+    sources = [prose(400 + number, 70) for number in range(4)]
+    lines = [" ".join(source.split()[at : at + 9]) for at in range(0, 66, 5) for source in sources]
+
+    def scattered(seed: int) -> str:
+        return "\n".join(f"{line}\n{prose(seed + at, 60)}" for at, line in enumerate(lines))
+
+    # Made-up edits leave no 50 words intact. Every shingle of a source is also in a document before and after it.
+    copies = [with_changes(source, 70) for source in sources]
+    texts = [scattered(500), *sources, scattered(600), *copies]
+    found = remove_repeated_passages(documents_of(splitting_spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == texts[:6] + [""] * 4
+    for copy, row in zip(copies, found[6:], strict=True):
+        similar = {at for at in range(row.doc_id) if best_similarity(shingles(copy), shingles(texts[at])) >= 0.8}
+        assert {passage.source_id for passage in row.passages} == similar
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")], [*odd_rows(), (9100, prose(9007, 60_000))]])
 def test_odd_rows_have_a_defined_result(spark, rows):
     copies = {(None, prose(9009, 70)), (9100, prose(9007, 60_000))}

@@ -66,8 +66,9 @@ def similar_ranges(
     """The first place, last place and Jaccard similarity of ranges of our 32-bit tokens that are like one of theirs.
 
     Each token is paired with its occurrence in `theirs` that is nearest to its own place plus `shift`. A range runs
-    from a paired token to a paired token, and is compared with the range that their partners span. If it is not
-    similar enough, it is divided at its widest break and both parts are tried.
+    from a paired token to a paired token, and is compared with the range that their partners span. If the whole is not
+    similar enough, all ranges from the start of a run of consecutive pairs to the end of one are tried; stopping
+    inside a run is never better. The ranges given may overlap, and together cover all that are similar enough.
     """
     if len(ours) >= min_width and shift >= 0 and np.array_equal(ours, theirs[shift : shift + len(ours)]):
         yield 0, len(ours) - 1, 1.0
@@ -82,22 +83,49 @@ def similar_ranges(
     paired = np.flatnonzero(distances.min(axis=0) < 2**31)
     partners = np.where(distances[0] < distances[1], places[0], places[1])[paired]
 
-    pending = [(0, len(paired))] if len(paired) else []
-    while pending:
-        low, high = pending.pop()
-        own, other = paired[low:high], partners[low:high]
-        if own[-1] - own[0] + 1 < min_width:
-            continue
-        a, b = ours[own[0] : own[-1] + 1], theirs[other.min() : other.max() + 1]
-        either = _count_distinct(np.concatenate([a, b]))
-        similarity = (_count_distinct(a) + _count_distinct(b) - either) / either
-        if similarity >= threshold:
-            yield int(own[0]), int(own[-1]), similarity
-        else:
-            breaks = np.maximum(np.diff(own) - 1, np.abs(np.diff(other) - 1))
-            widest = np.flatnonzero(breaks == breaks.max())
-            cut = low + 1 + int(widest[len(widest) // 2])
-            pending += [(low, cut), (cut, high)]
+    if not len(paired) or paired[-1] - paired[0] + 1 < min_width:
+        return
+    a, b = ours[paired[0] : paired[-1] + 1], theirs[partners.min() : partners.max() + 1]
+    either = _count_distinct(np.concatenate([a, b]))
+    similarity = (_count_distinct(a) + _count_distinct(b) - either) / either
+    if similarity >= threshold:
+        yield int(paired[0]), int(paired[-1]), similarity
+    else:
+        yield from _similar_parts(ours, theirs, paired, partners, min_width, threshold)
+
+
+def _similar_parts(
+    ours: np.ndarray, theirs: np.ndarray, paired: np.ndarray, partners: np.ndarray, min_width: int, threshold: float
+) -> Iterator[tuple[int, int, float]]:
+    """From the start of each run, the longest similar range, unless an earlier one contains it."""
+    opens = changes(paired - np.arange(len(paired)), partners - paired)
+    closes = np.roll(opens, -1)
+    firsts, lasts, lows, highs = paired[opens], paired[closes], partners[opens], partners[closes]
+    values, numbers = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
+    ours, theirs, reached = numbers[: len(ours)], numbers[len(ours) :], -1
+    for run, first in enumerate(firsts.tolist()):
+        least_last = max(first + min_width - 1, reached + 1)
+        if least_last > lasts[-1]:
+            return
+        steps = len(firsts) - run
+        own = _entry_steps(ours, firsts[run:], lasts[run:], len(values))
+        other = _entry_steps(theirs, lows[run:], highs[run:], len(values))
+        both = np.bincount(np.maximum(own, other), minlength=steps)[:steps].cumsum()
+        either = np.bincount(np.minimum(own, other), minlength=steps)[:steps].cumsum()
+        similarities = both / either
+        similar = np.flatnonzero((similarities >= threshold) & (lasts[run:] >= least_last))
+        if len(similar):
+            reached = int(lasts[run + similar[-1]])
+            yield first, reached, float(similarities[similar[-1]])
+
+
+def _entry_steps(tokens: np.ndarray, lows: np.ndarray, highs: np.ndarray, values: int) -> np.ndarray:
+    """At which step each token value enters a range that grows over closed intervals; after the last if never."""
+    lows, highs = np.minimum.accumulate(lows), np.maximum.accumulate(highs)
+    places = np.arange(lows[-1], highs[-1] + 1)
+    steps = np.full(values, len(lows))
+    np.minimum.at(steps, tokens[places], np.maximum(np.searchsorted(-lows, -places), np.searchsorted(highs, places)))
+    return steps
 
 
 def _count_distinct(values: np.ndarray) -> int:

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +80,30 @@ def test_a_verified_range_is_at_least_as_similar_as_it_claims(ours, theirs, shif
         assert last - first >= 3 and 0.8 <= similarity <= best_similarity(ours[first : last + 1], theirs)
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 24), st.integers(1, 8)), min_size=1, max_size=7))
+def test_verified_ranges_cover_all_similar_ranges(runs):
+    ours, theirs = [token for start, length in runs for token in range(start, start + length)], range(20)
+    expected = set()
+    for first, last in combinations([at for at, token in enumerate(ours) if token in theirs], 2):
+        own = set(ours[first : last + 1])
+        other = set(range(min(own), max(own.intersection(theirs)) + 1))
+        if last - first >= 5 and len(own & other) / len(own | other) >= 0.8:
+            expected.update(range(first, last + 1))
+    found = similar_ranges(np.uint32(ours), np.uint32(theirs), 0, 6, 0.8)
+    assert {at for first, last, _ in found for at in range(first, last + 1)} == expected
+
+
+def test_a_similar_passage_that_spans_the_widest_break_goes(spark):
+    # The edits are made up: the whole copy is too unlike its source, and each half is too short.
+    source = prose(6, 100)
+    words = [f"{word}x" if at in (14, 49, 50, 85) else word for at, word in enumerate(source.split())]
+    found = remove_repeated_passages(documents_of(spark, [(1, source), (2, " ".join(words))]))
+    (copy,) = found.where("doc_id = 2").collect()
+    assert copy.text.split() == words[:15] + words[85:]
+    assert [passage.similarity for passage in copy.passages] == [60 / 72]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 2), min_size=1, max_size=20))
 def test_ranges_have_equal_digests_exactly_if_their_tokens_are_equal(values):

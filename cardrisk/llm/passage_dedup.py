@@ -12,6 +12,7 @@ describes them all in one record (Peng, Wang and Deng, SIGMOD 2023).
 5. Each class is also searched for equal passages by digest (`passage_copies`), so no exact repeat depends on votes.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,12 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm import arrays
-from cardrisk.llm.corpus import ROW_KEY, freeing_shuffles, keyed_texts, salted_join
+from cardrisk.llm.corpus import ROW_KEY, freeing_shuffles, keyed_texts, row_key, salted_join
 from cardrisk.llm.passage_copies import rival_windows, traced_windows, verbatim_copies
 from cardrisk.llm.passage_matching import compact_windows, overlaps, range_digests, similar_ranges
 from cardrisk.llm.passage_pairs import window_pairs
 from cardrisk.llm.repeated_keys import records_with_repeated_keys
 from cardrisk.llm.words import Words, flat_shingles, words_of
+from cardrisk.operators.components import connected_components
 from cardrisk.sources.scratch import materialize
 
 # `key` is the min-hash, at token `centre`. The shortest passages in the window start from `most_lead` down to
@@ -133,6 +135,22 @@ def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = P
     return with_copies.mapInArrow(lambda batches: _verify_and_cut(batches, settings), _RESULT)
 
 
+def with_link_classes(cuts: DataFrame) -> DataFrame:
+    """Add to a stored table of `doc_id` and `passages` the class of documents that chains of passages connect.
+
+    `class_id` is the smallest id in the class, and `n_links` the number of its other documents.
+    """
+    rows = cuts.select("*", row_key()[0])
+    links = rows.select("doc", F.explode(F.array_distinct("passages.source_id")).alias("source"))
+    components = connected_components(links.selectExpr("string(doc) AS a", "string(source) AS b"))
+    members = components.selectExpr("bigint(node) AS doc", "component")
+    classes = members.groupBy("component").agg(F.min("doc").alias("class_id"), (F.count("*") - 1).alias("n_links"))
+    classed = salted_join(members, materialize(classes), ["component"], ["doc"], "inner")
+    return rows.join(classed, "doc", "left").select(
+        *cuts.columns, F.zeroifnull("n_links").alias("n_links"), F.coalesce("class_id", "doc_id").alias("class_id")
+    )
+
+
 def _windows(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
     batch = arrays.distinct_rows(batch, ROW_KEY)
     multipliers = arrays.hashes_of(f"{settings.seed}:{number}".encode() for number in range(settings.hashes)) | 1
@@ -277,20 +295,18 @@ def _copies_by_text(copies: pa.ListArray) -> list[list[_Copy]]:
 def _verified(words: Words, candidates: list[_Evidence], copies: list[_Copy], settings: PassageSettings) -> list[tuple]:
     """The byte range, source and similarity of each passage that stands up to the tokens of its source.
 
-    A copy is listed only if it has a word that no other passage has.
+    A copy is listed unless it lies within another passage from the same source, so no source is lost.
     """
-    tokens, overhang, passages = words.shingles.astype(np.uint32), settings.shingle_words - 1, []
-    is_cut = np.zeros(len(words.starts), dtype=bool)
-
-    def cut(start: int, end: int, source: int, similarity: float) -> None:
-        is_cut[start : end + overhang] = True
-        passages.append((int(words.starts[start]), int(words.ends[end + overhang - 1]), source, similarity))
-
+    tokens, overhang = words.shingles.astype(np.uint32), settings.shingle_words - 1
+    by_source = defaultdict(set)
     for source, start, end, shift, theirs in candidates:
         similar = similar_ranges(tokens[start:end], theirs, shift, settings.min_tokens, settings.similarity)
-        for first, last, share in similar:
-            cut(start + first, start + last + 1, source, share)
+        by_source[source].update((start + first, start + last + 1, share) for first, last, share in similar)
     for source, start, end in copies:
-        if not is_cut[start : end + overhang].all():
-            cut(start, end, source, 1.0)
-    return sorted(passages)
+        if not any(low <= start and end <= high for low, high, _ in by_source[source]):
+            by_source[source].add((start, end, 1.0))
+    return sorted(
+        (int(words.starts[start]), int(words.ends[end + overhang - 1]), source, similarity)
+        for source, ranges in by_source.items()
+        for start, end, similarity in ranges
+    )

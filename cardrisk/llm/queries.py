@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardrisk.llm import recipe
 from cardrisk.llm.exact_dedup import find_exact_duplicates
 from cardrisk.llm.line_dedup import drop_repeated_lines
-from cardrisk.llm.passage_dedup import remove_repeated_passages
+from cardrisk.llm.passage_dedup import remove_repeated_passages, with_link_classes
 from cardrisk.llm.pii import replace_personal_data
 from cardrisk.llm.recipe import read_corpus_table
 from cardrisk.llm.simhash_dedup import find_near_duplicates
@@ -88,7 +88,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages of 50 words or more that are 80% like an earlier one are removed.
 
-    `n_links` counts the documents that it was found to repeat, and those that were found to repeat it.
+    `source_doc_ids` has every verified source; the first holder of a text stands for its later holders. Documents
+    that repeat each other, directly or through others, share a `class_id`, and `n_links` counts the others in it.
     """
     cuts = materialize(
         remove_repeated_passages(read_corpus_table(spark, data_dir)).select(
@@ -99,6 +100,4 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array_sort(F.array_distinct("passages.source_id")).alias("source_doc_ids"),
         )
     )
-    repeaters = cuts.select(F.explode("source_doc_ids").alias("doc_id")).groupBy("doc_id").count()
-    n_links = F.size("source_doc_ids") + F.zeroifnull("count")
-    return cuts.join(repeaters, "doc_id", "left").select(*cuts.columns, n_links.alias("n_links"))
+    return with_link_classes(cuts)

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardrisk.llm import passage_pairs
+from cardrisk.llm import passage_pairs, queries
 from cardrisk.llm.arrays import hashes_of, offsets_of
 from cardrisk.llm.passage_dedup import remove_repeated_passages
 from cardrisk.llm.passage_matching import compact_windows, overlaps, range_digests, similar_ranges
@@ -188,6 +188,16 @@ def test_no_near_copy_hides_among_documents_that_share_its_lines(splitting_spark
         assert {passage.source_id for passage in row.passages} == similar
 
 
+def test_documents_that_share_passages_are_one_class(spark, tmp_path):
+    one, other = prose(7, 60), prose(8, 60)
+    rows = [(1, prose(9, 60)), (2, one), (3, other), (4, f"{one} {other}"), (5, one), (5, one), (6, one), (None, other)]
+    documents_of(spark, rows).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path)).collect()
+    expected = [(1, 0, 1)] + [(doc_id, 5, 2) for doc_id, _ in rows[1:]]
+    assert in_order((row.doc_id, row.n_links, row.class_id) for row in found) == in_order(expected)
+    assert [row.source_doc_ids for row in found if row.doc_id == 4] == [[2, 3]]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")], [*odd_rows(), (9100, prose(9007, 60_000))]])
 def test_odd_rows_have_a_defined_result(spark, rows):
     copies = {(None, prose(9009, 70)), (9100, prose(9007, 60_000))}

@@ -76,8 +76,8 @@ def screened(table: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return table if is_small(table) else screen_for(wanted, *keys)(table)
 
 
-def screen_for(wanted: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
-    """The filter of `screened` by itself. It lets the same keys through in every table, whatever that table's size."""
+def screen_for(wanted: DataFrame, *keys: str, inverted: bool = False) -> Callable[[DataFrame], DataFrame]:
+    """The filter of `screened` by itself, or its opposite. It lets the same keys through in a table of any size."""
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     word = F.expr(f"{key_hash} & {_FILTER_WORDS - 1}")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (32, 38, 44)))
@@ -86,7 +86,7 @@ def screen_for(wanted: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame
 
     def screen(table: DataFrame) -> DataFrame:
         _require_same_types(table, wanted, keys)
-        return table.join(F.broadcast(words), may_match, "left_semi")
+        return table.join(F.broadcast(words), may_match, "left_anti" if inverted else "left_semi")
 
     return screen
 

@@ -55,11 +55,11 @@ def scratch_path(spark: SparkSession, purpose: str = "table") -> str:
     return f"{folder.path}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute the rows once, into Parquet at a new path, and read them from there."""
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -101,6 +101,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+@contextmanager
+def rolling_table(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a `materialize` for a table that is derived from its own last state again and again.
+
+    Each call discards the state before it, and the end of the block discards the last.
+    """
+    folders = []
+
+    def rewrite(rows: DataFrame) -> DataFrame:
+        folders.append(_new_folder(spark))
+        table = materialize(rows, f"{folders[-1].path}/table")
+        while len(folders) > 1:
+            folders.pop(0).discard()
+        return table
+
+    try:
+        yield rewrite
+    finally:
+        for folder in folders:
+            folder.discard()
+
+
 def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a job of (spark, ...) with large intermediate tables, so that only its result outlives it."""
 

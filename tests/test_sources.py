@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators.joins import screen_for
 from cardrisk.plans.ingest import Intake
+from cardrisk.sources import csv_files, headers
 from cardrisk.sources.csv_files import Batch, read_batches, read_template, write_predictions
 from cardrisk.sources.files import Location
 from cardrisk.sources.lookups import BUCKET_ROWS_SETTING, LookupTable
-from cardrisk.sources.scratch import keeps_only_result, materialize, scratch_path, shared_folder, stored
+from cardrisk.sources.scratch import keeps_only_result, materialize, rolling_table, scratch_path, shared_folder, stored
 from cardrisk.sources.store import REMOVED, StoredTable, Versions
 from cardrisk.sources.tables import small_table
 from tests.helpers import session_setting, stop_before_commit
@@ -58,6 +59,46 @@ def test_the_headers_of_many_files_are_read_by_tasks(spark, tmp_path, monkeypatc
     assert history.select("txkey", "mcc").collect() == [(f"t{number}", number) for number in range(40)]
 
 
+@pytest.mark.parametrize("file_count", [3, 36])
+def test_little_beyond_the_headers_is_read(spark, tmp_path, file_count):
+    def bytes_read() -> int:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(each.getBytesRead() for each in counters if each.getScheme() == "file")
+
+    body = "t0,1\n" * 800_000
+    for number in range(file_count):
+        (tmp_path / f"{number}.csv").write_text(f"txkey,extra{number}\n{body}")
+    before = bytes_read()
+    (found,) = headers.headers_in_portions(spark, str(tmp_path), most_files=100)
+    assert 0 < bytes_read() - before < 0.04 * file_count * len(body)
+    assert {Path(file).stem: line for file, line in found.items()} == {
+        str(number): f"txkey,extra{number}" for number in range(file_count)
+    }
+
+
+def test_many_files_are_taken_in_bounded_portions(spark, tmp_path, monkeypatch):
+    for number in range(75):
+        lines = f"txkey,mcc\nt{number},{number}\n" if number % 25 else f"mcc,note,txkey\n{number},x,t{number}\n"
+        (tmp_path / f"{number:02}.csv.gz").write_bytes(gzip.compress(lines.encode()))
+    portions, first_lines = [], headers.first_lines
+    monkeypatch.setattr(headers, "first_lines", lambda _, files: portions.append(len(files)) or first_lines(_, files))
+    monkeypatch.setattr(csv_files, "_FILES_AT_ONCE", 35)
+    history = read_batches(spark, [Batch(0, str(tmp_path), True)]).orderBy("seq").select("seq", "txkey", "mcc", "note")
+    assert history.collect() == [(at + 1, f"t{at}", at, None if at % 25 else "x") for at in range(75)]
+    assert portions == [35, 35, 5]
+
+
+def test_a_rolling_table_keeps_only_its_last_state(spark):
+    def exists(table) -> bool:
+        return Location(spark, table.inputFiles()[0]).exists()
+
+    with rolling_table(spark) as rewrite:
+        first = rewrite(spark.range(3))
+        second = rewrite(first.selectExpr("id + 1 AS id"))
+        assert not exists(first) and sorted(second.collect()) == [(1,), (2,), (3,)]
+    assert not exists(second)
+
+
 def test_a_missing_file_or_key_column_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_template(spark, str(tmp_path / "absent.csv"))

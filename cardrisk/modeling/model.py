@@ -46,6 +46,11 @@ class ModelStore:
         record = self._versions.latest()
         return record["current"] if record else None
 
+    @property
+    def progress_dir(self) -> str:
+        """Where the fit of the next version keeps its finished legs."""
+        return self._versions.path("progress")
+
     def save(
         self, model: FraudModel, tables: Mapping[str, DataFrame] | None = None, promote: bool = True, **notes
     ) -> str:

@@ -13,8 +13,9 @@ from cardrisk.modeling.explanation import flag_reasons
 from cardrisk.modeling.inputs import CATEGORICAL_INPUTS, ModelInputs, class_weight, is_training_row
 from cardrisk.modeling.model import ModelStore
 from cardrisk.modeling.split import holdout_flag
+from cardrisk.modeling.stages import best_stage
 from cardrisk.modeling.training import TrainingSet, prepare, train
-from cardrisk.modeling.trees import best_stage, session_settings
+from cardrisk.modeling.trees import MOST_TREES, session_settings
 from cardrisk.operators.reshape import stack
 from cardrisk.schema import LAST_LABELLED_BATCH
 from cardrisk.sources.scratch import keeps_only_result, materialize, scratch_path
@@ -75,10 +76,13 @@ def cross_categoricals(spark: SparkSession, data_dir: str, crosses=CROSSES) -> D
 
 @keeps_only_result
 def select_best_iteration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The holdout F1 after every tree; the model is saved cut to its best stage."""
-    trained = train(_training_set(spark, data_dir), session_settings(spark))
-    ModelStore(spark, output_dir or scratch_path(spark, "model")).save(trained.model)
-    rows = [(*stage, stage == best_stage(trained.stages)) for stage in trained.stages]
+    """The holdout F1 after every tree, until 500 bring no gain or there are 5,000; the best stage is saved."""
+    store = ModelStore(spark, output_dir or scratch_path(spark, "model"))
+    settings = session_settings(spark, MOST_TREES)
+    trained = train(_training_set(spark, data_dir), settings, progress_dir=store.progress_dir)
+    store.save(trained.model)
+    best = best_stage(trained.stages)
+    rows = [(*stage, stage == best) for stage in trained.stages]
     return small_table(
         spark, rows, "round_no int, tp bigint, fp bigint, fn bigint, tn bigint, f1 double, is_best boolean"
     )

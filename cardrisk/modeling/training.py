@@ -4,7 +4,6 @@ One holdout picks the number of trees and the threshold and also gives the repor
 therefore a little optimistic. `validation` has estimates that are not.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,16 +12,15 @@ from pyspark.sql import functions as F
 from cardrisk.evaluation.curves import best_thresholds, operating_points, score_counts
 from cardrisk.functions.metrics import DECISION_THRESHOLD
 from cardrisk.functions.values import is_labelled
+from cardrisk.modeling.boosting import Fit, grow_to_best
 from cardrisk.modeling.encoding import CategoryEncoder, fit_and_encode
 from cardrisk.modeling.inputs import ModelInputs
 from cardrisk.modeling.model import FraudModel
 from cardrisk.modeling.split import holdout_flag
-from cardrisk.modeling.trees import BoostingSettings, Stage, add_score, grow_to_best, input_array
+from cardrisk.modeling.stages import Stage
+from cardrisk.modeling.trees import BoostingSettings, add_score
 from cardrisk.sources.scratch import materialize
 
-# Every tree level exchanges one set of histograms per task, so the tasks grow with the square root of the rows.
-_SINGLE_TASK_ROWS = 2_000
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -41,17 +39,13 @@ class TrainingSet:
     def holdout(self) -> DataFrame:
         return self.rows.where("in_holdout")
 
-    def fitting(self, settings: BoostingSettings) -> DataFrame:
-        """The rows to learn from.
-
-        MLlib seeds its samples by partition. The rows are therefore arranged by their keys and their number alone,
-        and the model depends neither on the files' layout nor on the cluster's size.
-        """
+    def fit(self, settings: BoostingSettings, inputs: ModelInputs) -> Fit:
+        """What the trees are to learn from, and what they are to be judged on."""
         rows, count = self.rows.where(~F.col("in_holdout")), min(self.fitting_count, settings.most_fitting_rows)
         if count < self.fitting_count:
             draw = F.xxhash64(F.lit("fitting"), F.lit(settings.seed), "txkey")
             rows = rows.where(F.pmod(draw, F.lit(self.fitting_count)) < count)
-        return rows.repartition(max(1, math.isqrt(count // _SINGLE_TASK_ROWS)), "txkey").sortWithinPartitions("txkey")
+        return Fit(rows, count, self.holdout, inputs.names, settings)
 
 
 @dataclass(frozen=True)
@@ -79,10 +73,15 @@ def prepare(features: DataFrame, inputs: ModelInputs = ModelInputs(), in_holdout
     return TrainingSet(rows, inputs, encoder, rows.where(~F.col("in_holdout")).count(), in_holdout)
 
 
-def train(data: TrainingSet, settings: BoostingSettings, inputs: ModelInputs | None = None) -> Trained:
-    """Grow the trees on all or some of the set's inputs, keep the best stage and tune the threshold for F1."""
+def train(
+    data: TrainingSet, settings: BoostingSettings, inputs: ModelInputs | None = None, progress_dir: str | None = None
+) -> Trained:
+    """Grow the trees on all or some of the set's inputs, keep the best stage and tune the threshold for F1.
+
+    With a `progress_dir`, a fit that was stopped goes on from its last finished leg.
+    """
     inputs = inputs or data.inputs
-    ensemble, stages = grow_to_best(data.fitting(settings), data.holdout, input_array(inputs.names), settings)
+    ensemble, stages = grow_to_best(data.fit(settings, inputs), progress_dir)
     points = operating_points(score_counts(add_score(data.holdout, ensemble, inputs)))
     best = best_thresholds(points).drop("scope").first()
     metrics = best.asDict() if best else {}

@@ -1,23 +1,19 @@
-"""Class-weighted gradient-boosted trees from MLlib, cut back to the size that does best on a holdout."""
+"""Class-weighted gradient-boosted trees from MLlib: fitting, joining, cutting and applying ensembles."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions.values import quoted
 from cardrisk.modeling.inputs import FRAUD_WEIGHT, ModelInputs, class_weight
-from cardrisk.session import ship_with_tasks
-from cardrisk.sources.scratch import scratch_path, scratch_scope
-
-ship_with_tasks(__name__)
+from cardrisk.sources.scratch import shared_folder
 
 MOST_TREES = 5000
 
@@ -27,6 +23,9 @@ MAX_TREES_SETTING = "spark.cardrisk.maxTrees"
 # The trees take no nulls. A value below all others lets them split the missing ones off.
 MISSING_NUMBER = -1e300
 
+# Every tree level exchanges one set of histograms per task, so the tasks grow with the square root of the rows.
+_SINGLE_TASK_ROWS = 2_000
+
 _TIE_BREAK = 1e-9
 _MLLIB_COLUMNS = ("features", "rawPrediction", "probability", "prediction")
 
@@ -37,6 +36,11 @@ class BoostingSettings:
 
     Of more than `most_fitting_rows` training rows, the trees learn from a seeded sample of about that size. Category
     rates, the choice of stage and threshold, and all scores still cover every row.
+
+    A fit reports and stores its progress after every `leg_trees` trees, and cuts its lineage in the shared folder
+    after every `checkpoint_trees`. After the first leg, up to `trees_at_once` trees are fitted to the same residuals;
+    1 renews them after every tree. With `cache_node_ids`, executors remember the node that each row has reached
+    instead of walking down the tree again for each level.
     """
 
     max_trees: int = 100
@@ -49,28 +53,50 @@ class BoostingSettings:
     seed: int = 42
     fewest_leaf_rows: int = 30
     most_fitting_rows: int = 20_000_000
+    leg_trees: int = 100
+    trees_at_once: int = 10
+    checkpoint_trees: int = 10
+    cache_node_ids: bool = False
 
     def __post_init__(self):
         if not 1 <= self.max_trees <= MOST_TREES:
             raise ValueError(f"max_trees must lie between 1 and {MOST_TREES}")
-        if min(self.patience, self.most_fitting_rows) < 1:
-            raise ValueError("patience and most_fitting_rows must be at least 1")
-
-
-def session_settings(spark: SparkSession) -> BoostingSettings:
+        for name in ("patience", "most_fitting_rows", "leg_trees", "trees_at_once", "checkpoint_trees"):
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1")
+        if not 0 < self.learning_rate <= 1:
+            raise ValueError("learning_rate must be above 0 and at most 1")
+
+    @property
+    def trees_per_pass(self) -> int:
+        """`trees_at_once`, or fewer if their rates would add up to over 1. A longer step could raise the loss."""
+        return min(self.trees_at_once, int(1 / self.learning_rate))
+
+    def tree_parameters(self) -> dict:
+        """What all of MLlib's tree learners are told."""
+        return {
+            "weightCol": "weight",
+            "maxDepth": self.depth,
+            "subsamplingRate": self.row_share,
+            "featureSubsetStrategy": str(float(self.input_share)),
+            "minInstancesPerNode": self.fewest_leaf_rows,
+            "checkpointInterval": self.checkpoint_trees,
+            "cacheNodeIds": self.cache_node_ids,
+        }
+
+
+def session_settings(spark: SparkSession, max_trees: int = BoostingSettings.max_trees) -> BoostingSettings:
     """The settings for the named queries: the library's own, unless the session asks for another number of trees."""
-    return BoostingSettings(max_trees=int(spark.conf.get(MAX_TREES_SETTING, str(BoostingSettings.max_trees))))
+    return BoostingSettings(max_trees=int(spark.conf.get(MAX_TREES_SETTING, str(max_trees))))
 
 
-class Stage(NamedTuple):
-    """How the first `trees` trees do on the holdout at probability 0.5. The F1 weighs frauds as training does."""
+def arranged(rows: DataFrame, row_count: int) -> DataFrame:
+    """About `row_count` rows in the order in which the trees learn from them.
 
-    trees: int
-    tp: int
-    fp: int
-    fn: int
-    tn: int
-    f1: float
+    MLlib seeds its samples by partition. The rows are therefore arranged by their keys and their number alone,
+    and a model depends neither on the files' layout nor on the cluster's size.
+    """
+    return rows.repartition(max(1, math.isqrt(row_count // _SINGLE_TASK_ROWS)), "txkey").sortWithinPartitions("txkey")
 
 
 def input_array(names: Sequence[str]) -> Column:
@@ -107,127 +133,65 @@ def add_leaves(rows: DataFrame, ensemble: GBTClassificationModel, inputs: Column
     return placed.withColumn("leaves", vector_to_array(F.col("leaves")).cast("array<int>")).drop(*_MLLIB_COLUMNS)
 
 
+def add_margin(rows: DataFrame, ensemble: GBTClassificationModel | None, inputs: Column) -> DataFrame:
+    """Add `margin`, half the log-odds of fraud, for an `input_array`. Without any trees it is 0."""
+    if ensemble is None:
+        return rows.withColumn("margin", F.lit(0.0))
+    margin = vector_to_array(F.col("rawPrediction"))[1]
+    return ensemble.transform(_with_vector(rows, inputs)).withColumn("margin", margin).drop(*_MLLIB_COLUMNS)
+
+
 def grow(training: DataFrame, inputs: Column, settings: BoostingSettings, tree_count: int) -> GBTClassificationModel:
-    """Fit a fixed number of trees by log loss."""
+    """Fit the first trees of an ensemble to `arranged` rows, by log loss."""
+    context = training.sparkSession.sparkContext
+    # MLlib skips its checkpoints without a word unless the context itself has a folder for them.
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(training.sparkSession))
     learner = GBTClassifier(
         lossType="logistic",
-        weightCol="weight",
         maxIter=tree_count,
-        maxDepth=settings.depth,
         stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.input_share)),
-        minInstancesPerNode=settings.fewest_leaf_rows,
         seed=settings.seed,
+        **settings.tree_parameters(),
     )
     return learner.fit(_with_vector(training, inputs).withColumn("weight", class_weight(settings.fraud_weight)))
 
 
-def grow_to_best(
-    training: DataFrame, holdout: DataFrame, inputs: Column, settings: BoostingSettings
-) -> tuple[GBTClassificationModel, list[Stage]]:
-    """The ensemble cut to its best stage, and all stages up to the limit or until patience ran out.
-
-    MLlib cannot add trees to a fitted ensemble. A long run is therefore fitted anew at each of the `trial_sizes`
-    while it still improves, which costs less than twice the final fit.
-    """
-    for tree_count in trial_sizes(settings):
-        ensemble = grow(training, inputs, settings, tree_count)
-        stages = within_patience(holdout_stages(ensemble, holdout, inputs, settings.fraud_weight), settings.patience)
-        best = best_stage(stages)
-        if len(stages) - best.trees >= settings.patience:
-            break
-    return first_trees(training.sparkSession, ensemble, best.trees), stages
-
-
-def trial_sizes(settings: BoostingSettings) -> list[int]:
-    """Numbers of trees that double up to the limit, from the smallest at which patience could run out."""
-    sizes = [settings.max_trees]
-    while sizes[0] > 2 * settings.patience:
-        sizes.insert(0, math.ceil(sizes[0] / 2))
-    return sizes
-
-
 def read_nodes(spark: SparkSession, saved_ensemble: str) -> DataFrame:
     """The nodes of a saved ensemble, each with its `tree`. Within a tree, `id` rises from left to right."""
     return spark.read.parquet(f"{saved_ensemble}/data").selectExpr("treeID AS tree", "nodeData.*")
 
 
-def best_stage(stages: Sequence[Stage]) -> Stage:
-    """The earliest stage with the highest F1."""
-    return max(stages, key=lambda stage: stage.f1)
-
-
-def within_patience(stages: Sequence[Stage], patience: int) -> list[Stage]:
-    """The stages until `patience` of them in a row have brought no strictly higher F1."""
-    best = stages[0]
-    for stage in stages:
-        best = best_stage([best, stage])
-        if stage.trees - best.trees >= patience:
-            return list(stages[: stage.trees])
-    return list(stages)
-
-
-def holdout_stages(
-    ensemble: GBTClassificationModel, holdout: DataFrame, inputs: Column, fraud_weight: float
-) -> list[Stage]:
-    """The confusion counts after every tree, from a single pass over the holdout."""
-    leaf_margins = _leaf_margins(holdout.sparkSession, ensemble)
-    cells = (
-        add_leaves(holdout, ensemble, inputs)
-        .select("label", "leaves")
-        .mapInArrow(lambda batches: _count_by_stage(batches, leaf_margins), "cell bigint, size bigint")
-        .groupBy("cell")
-        .sum("size")
-    )
-    counts = np.zeros(4 * len(leaf_margins), dtype=np.int64)
-    for cell, size in cells.collect():
-        counts[cell] = size
+def first_trees(spark: SparkSession, ensemble: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The ensemble's first trees as a model of their own."""
+    return ensemble if count == ensemble.getNumTrees else ensemble_of(spark, [ensemble], ensemble.treeWeights[:count])
 
-    stages = []
-    for trees, (tn, fp, fn, tp) in enumerate(counts.reshape(-1, 4).tolist(), start=1):
-        f1 = 2 * fraud_weight * tp / (2 * fraud_weight * tp + fp + fraud_weight * fn) if tp else 0.0
-        stages.append(Stage(trees, tp, fp, fn, tn, f1))
-    return stages
 
+def joined(spark: SparkSession, ensembles: Sequence[GBTClassificationModel]) -> GBTClassificationModel:
+    """One model whose margin is the sum of theirs."""
+    return ensemble_of(spark, ensembles, [weight for ensemble in ensembles for weight in ensemble.treeWeights])
 
-def first_trees(spark: SparkSession, ensemble: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """The ensemble's first trees as a model of their own. Only MLlib's JVM class has a constructor for this."""
-    if count == ensemble.getNumTrees:
-        return ensemble
-    gateway, whole = spark.sparkContext._gateway, ensemble._java_obj
+
+def ensemble_of(
+    spark: SparkSession,
+    parts: Sequence[GBTClassificationModel | RandomForestRegressionModel],
+    weights: Sequence[float],
+) -> GBTClassificationModel:
+    """The parts' trees in order, as far as there are weights. Only MLlib's JVM class has a constructor for this."""
+    gateway = spark.sparkContext._gateway
     ml = gateway.jvm.org.apache.spark.ml
-    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
-    weights = gateway.new_array(gateway.jvm.double, count)
-    for source, target in ((whole.trees(), trees), (whole.treeWeights(), weights)):
-        gateway.jvm.java.lang.System.arraycopy(source, 0, target, 0, count)
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(weights))
+    tree_weights = gateway.new_array(gateway.jvm.double, len(weights))
+    tree_weights[:] = [float(weight) for weight in weights]
+    filled, copy = 0, gateway.jvm.java.lang.System.arraycopy
+    for part in parts:
+        count = min(part.getNumTrees, len(weights) - filled)
+        copy(part._java_obj.trees(), 0, trees, filled, count)
+        filled += count
     return GBTClassificationModel(
-        ml.classification.GBTClassificationModel(whole.uid(), trees, weights, ensemble.numFeatures)
+        ml.classification.GBTClassificationModel(parts[0].uid, trees, tree_weights, parts[0].numFeatures)
     )
 
 
-def _leaf_margins(spark: SparkSession, ensemble: GBTClassificationModel) -> list[np.ndarray]:
-    """For each tree, what its leaves add to the margin, from left to right."""
-    with scratch_scope(spark):
-        path = scratch_path(spark, "trees")
-        ensemble.write().save(path)
-        leaves = read_nodes(spark, path).where("leftChild < 0").select("tree", "id", "prediction").toArrow()
-    leaves = leaves.sort_by([("tree", "ascending"), ("id", "ascending")])
-    by_tree = np.split(leaves["prediction"].to_numpy(), np.cumsum(np.bincount(leaves["tree"]))[:-1])
-    return [weight * values for values, weight in zip(by_tree, ensemble.treeWeights, strict=True)]
-
-
 def _with_vector(rows: DataFrame, inputs: Column) -> DataFrame:
     return rows.withColumn("features", array_to_vector(inputs))
-
-
-def _count_by_stage(batches: Iterator[pa.RecordBatch], leaf_margins: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((len(leaf_margins), 4), dtype=np.int64)
-    for batch in batches:
-        labels = batch["label"].to_numpy()
-        leaves = batch["leaves"].flatten().to_numpy().reshape(len(batch), len(leaf_margins))
-        margin = np.zeros(len(batch))
-        for tree, margins in enumerate(leaf_margins):
-            margin += margins[leaves[:, tree]]
-            counts[tree] += np.bincount(2 * labels + (margin > 0), minlength=4)
-    yield pa.record_batch([np.arange(counts.size), counts.ravel()], names=["cell", "size"])

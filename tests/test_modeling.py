@@ -16,17 +16,9 @@ from cardrisk.modeling.inputs import ModelInputs, is_training_row
 from cardrisk.modeling.live import without_own_row
 from cardrisk.modeling.model import ModelStore
 from cardrisk.modeling.split import card_fold, holdout_flag
+from cardrisk.modeling.stages import Stage, best_stage, within_patience
 from cardrisk.modeling.training import prepare, train
-from cardrisk.modeling.trees import (
-    BoostingSettings,
-    Stage,
-    add_score,
-    best_stage,
-    first_trees,
-    session_settings,
-    trial_sizes,
-    within_patience,
-)
+from cardrisk.modeling.trees import BoostingSettings, add_score, first_trees, session_settings
 from cardrisk.plans.train import train_from_table
 from cardrisk.sources.scratch import materialize
 from cardrisk.sources.tables import read_history
@@ -127,10 +119,6 @@ def test_patience_ends_a_fit_with_the_usual_trees(data):
     assert len(trained.stages) - 5 == trained.model.ensemble.getNumTrees == best_stage(trained.stages).trees > 1
 
 
-def test_refitting_a_long_run_costs_less_than_twice_its_last_fit():
-    assert trial_sizes(BoostingSettings(max_trees=5000)) == [625, 1250, 2500, 5000]
-
-
 def test_queries_and_library_share_one_limit(spark):
     assert session_settings(spark) == BoostingSettings()
 
@@ -150,7 +138,7 @@ def test_the_model_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
 
 def test_the_trees_learn_from_a_bounded_sample_and_are_judged_on_the_whole_holdout(data):
     bounded = replace(FEW_TREES, most_fitting_rows=data.fitting_count // 2)
-    assert data.fitting(bounded).count() == pytest.approx(bounded.most_fitting_rows, rel=0.05)
+    assert data.fit(bounded, data.inputs).fitting.count() == pytest.approx(bounded.most_fitting_rows, rel=0.05)
     assert sum(train(data, bounded).stages[0][1:5]) == data.holdout.count()
 
 

@@ -11,15 +11,20 @@ from pyspark.sql import SparkSession
 from cardrisk.catalog import named_queries
 from cardrisk.features.shares import CUTOFF_DAY
 from cardrisk.features.table import FeatureSettings
+from cardrisk.modeling.boosting import stored_stages
 from cardrisk.modeling.inputs import ModelInputs
 from cardrisk.modeling.model import ModelStore
+from cardrisk.modeling.stages import best_stage
 from cardrisk.modeling.trees import BoostingSettings
 from cardrisk.plans.build import build_feature_tables
 from cardrisk.plans.detect import detect_fraud
+from cardrisk.plans.history import FeaturedHistory
 from cardrisk.plans.ingest import Intake
 from cardrisk.plans.predict import predict_from_intake
 from cardrisk.plans.score import score_table
+from cardrisk.plans.service import DecisionLog, score_delivery
 from cardrisk.plans.train import train_and_save
+from cardrisk.schema import TABLE_TYPES, ddl
 from cardrisk.session import create_session
 from cardrisk.sources.csv_files import Batch, CsvFormat, predictions_path
 from cardrisk.sources.store import Versions
@@ -43,7 +48,7 @@ def _features(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Train a model on a stored training table, tune its threshold and save both."""
+    """Train a model on a stored training table, tune its threshold and save both. A stopped fit is continued."""
     store = ModelStore(spark, options.model)
     train_and_save(spark.read.parquet(options.table), store, _boosting(options), _inputs(options))
     saved = store.describe()
@@ -52,6 +57,15 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _progress(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show how far the running, stopped or last fit of a model has come."""
+    stages = stored_stages(spark, ModelStore(spark, options.model).progress_dir)
+    if not stages:
+        raise SystemExit(f"no fit has finished a leg in {options.model}")
+    for name, stage in (("last", stages[-1]), ("best", best_stage(stages))):
+        print(f"{name} round {stage.trees} holdout F1 {stage.f1:.4f}")
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score a stored scoring table with a saved model and write one prediction per requested key."""
     paths = (options.model, options.table, options.template, options.output)
@@ -93,6 +107,18 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     print(predictions_path(spark, f"{options.output}/predictions"))
 
 
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge one delivery of the feed into a stored history, score it with a saved model and log the decisions."""
+    history = FeaturedHistory(spark, options.history)
+    if not history.exists():
+        if not options.start_from:
+            raise SystemExit(f"there is no history in {options.history} yet; give --start-from")
+        history.create(spark.read.schema(ddl(TABLE_TYPES["card_txns"])).parquet(options.start_from))
+    feed = spark.read.schema(ddl(TABLE_TYPES["txn_feed"])).parquet(options.feed)
+    models, log = ModelStore(spark, options.model), DecisionLog(spark, options.log)
+    print(score_delivery(models, history, log, options.number, feed))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a folder of Parquet tables."""
     query = named_queries()[options.name]
@@ -158,7 +184,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for setting in fields(BoostingSettings):
         flag = f"--{setting.name.replace('_', '-')}"
-        trees.add_argument(flag, type=setting.type, default=setting.default, help="default: %(default)s")
+        how = {"action": argparse.BooleanOptionalAction} if setting.type is bool else {"type": setting.type}
+        trees.add_argument(flag, **how, default=setting.default, help="default: %(default)s")
     inputs.add_argument("--categorical", nargs="*", default=[], metavar="A[+B]", help="more categorical inputs")
     inputs.add_argument("--numeric", nargs="*", default=[], metavar="COLUMN", help="more numeric inputs")
     inputs.add_argument("--without", nargs="*", default=[], metavar="INPUT", help="inputs to leave out")
@@ -179,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_features, session, batches, template, output="folder for the feature tables")
     command(_train, session, trees, inputs, table="the training table", model="folder for the model")
+    command(_progress, session, model="folder of the model")
     score = command(
         _score,
         session,
@@ -193,6 +221,16 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command(_ingest, session, files="a file, folder or glob pattern", output="folder for the loaded lines")
     ingest.add_argument("--features", help="folder for the feature tables")
     command(_predict, session, trees, files="a file, folder or glob pattern", output="folder for all that it makes")
+    deliver = command(
+        _deliver,
+        session,
+        model="the model",
+        history="folder of the history with its features",
+        feed="the delivery, as Parquet with the columns of txn_feed",
+        log="folder for the decisions and predictions",
+    )
+    deliver.add_argument("--number", type=int, required=True, help="the delivery's number")
+    deliver.add_argument("--start-from", help="Parquet with the columns of card_txns, if there is no history yet")
     query = command(_query, session, data="folder with the tables as NAME.parquet")
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="see the list command")
     query.add_argument("--output", help="new folder for the result as Parquet; default: show its first rows")

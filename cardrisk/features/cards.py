@@ -15,7 +15,8 @@ from cardrisk.operators.joins import lookup_within
 from cardrisk.operators.medians import add_mad
 from cardrisk.operators.windows import MaxBefore, SumBefore, add_running, add_totals
 
-_USED_COLUMNS = ("txkey", "chid", "cano", "locdt", "loctm", "conam", "mcc", "mchno", "scity", "stocn", "batch", "seq")
+# The only columns of a transaction that any feature depends on.
+USED_COLUMNS = ("txkey", "chid", "cano", "locdt", "loctm", "conam", "mcc", "mchno", "scity", "stocn", "batch", "seq")
 
 
 def day_span(first_day: Column, last_day: Column) -> Column:
@@ -127,8 +128,8 @@ def card_features(cards: Groups, lookups: Sequence[tuple[DataFrame, Sequence[str
         )
 
     # The other columns travel as one struct, which each window copies as a block instead of field by field.
-    others = ", ".join(quoted(name) for name in cards.rows.columns if name not in _USED_COLUMNS)
-    packed = cards.over(cards.rows.selectExpr(*_USED_COLUMNS, f"struct({others}) AS _others"))
+    others = ", ".join(quoted(name) for name in cards.rows.columns if name not in USED_COLUMNS)
+    packed = cards.over(cards.rows.selectExpr(*USED_COLUMNS, f"struct({others}) AS _others"))
     return packed.apart(derive).select("*", "_others.*").drop("_others")
 
 

@@ -10,21 +10,27 @@ from pyspark.sql import functions as F
 
 from cardrisk.features.table import derive_features
 from cardrisk.functions.clock import DAY_SECONDS
+from cardrisk.modeling.inputs import ModelInputs, is_training_row
 from cardrisk.modeling.model import ModelStore
 from cardrisk.modeling.trees import session_settings
 from cardrisk.operators.joins import union_all
 from cardrisk.plans.build import flagged_features
 from cardrisk.plans.history import FeaturedHistory, StoredHistory
 from cardrisk.plans.ingest import Intake
+from cardrisk.plans.long_run import train_at_length
 from cardrisk.plans.predict import predict_from_intake
 from cardrisk.plans.refresh import RefreshedFeatures
 from cardrisk.plans.retrain import retrain
 from cardrisk.plans.score import answer_template, class_counts
-from cardrisk.plans.train import train_from_table
+from cardrisk.plans.service import DecisionLog, score_delivery
+from cardrisk.plans.train import train_and_save, train_from_table
 from cardrisk.schema import FEATURES, LABELLED_TYPES, LAST_LABELLED_BATCH
-from cardrisk.sources.scratch import keeps_only_result, scratch_path
+from cardrisk.sources.scratch import keeps_only_result, materialize, scratch_path
 from cardrisk.sources.tables import read_history, read_table
 
+# The days on which the second and the third delivery begin.
+DELIVERY_DAYS = (62, 65)
+
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its 29 features, flagged for training and for scoring."""
@@ -41,6 +47,12 @@ def train_and_tune(spark: SparkSession, data_dir: str, output_dir: str | None =
     return train_from_table(spark, training_path, output_dir or scratch_path(spark, "model"), session_settings(spark))
 
 
+@keeps_only_result
+def train_long_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train up to 5,000 rounds and score every labelled transaction. A stopped run goes on from its `output_dir`."""
+    return train_at_length(read_history(spark, data_dir), output_dir or scratch_path(spark, "run"))
+
+
 def prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested transactions per predicted class, as a check before predictions are handed over."""
     return class_counts(
@@ -103,28 +115,55 @@ def refresh_features(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def apply_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_days: Sequence[int] = (62, 65)
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_days: Sequence[int] = DELIVERY_DAYS
 ) -> DataFrame:
     """Store the history with its features, and keep both in step as the feed and the reports arrive in deliveries.
 
     A new delivery begins on each of the `first_days`.
     """
-
-    def delivery_of(day: Column) -> Column:
-        return sum(((day >= first_day).cast("int") for first_day in first_days), F.lit(0))
-
     history = FeaturedHistory(spark, output_dir or scratch_path(spark, "history"))
     history.create(read_history(spark, data_dir))
     feed, reports = read_table(spark, data_dir, "txn_feed"), read_table(spark, data_dir, "label_reports")
-    sent, reported = delivery_of(F.floor(F.col("sent_second") / DAY_SECONDS)), delivery_of(F.col("report_day"))
-    for delivery in range(len(first_days) + 1):
+    sent, reported = (_delivery_of(day, first_days) for day in (_sent_day(), F.col("report_day")))
+    for delivery in range(1, len(first_days) + 2):
         history.apply(feed.where(sent == delivery), reports.where(reported == delivery))
     return history.read().select("txkey", "batch", "conam", "label", *FEATURES)
 
 
+@keeps_only_result
+def score_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_days: Sequence[int] = DELIVERY_DAYS
+) -> DataFrame:
+    """Save a model of the history, then merge and score the feed in deliveries, and list the logged decisions.
+
+    A new delivery begins on each of the `first_days`. The model, history and log in `output_dir` are taken over.
+    """
+    folder = output_dir or scratch_path(spark, "service")
+    models, history = ModelStore(spark, f"{folder}/model"), FeaturedHistory(spark, f"{folder}/history")
+    if not history.exists():
+        history.create(read_history(spark, data_dir))
+    if models.current is None:
+        training = materialize(history.read().where(is_training_row()))
+        train_and_save(training, models, session_settings(spark), ModelInputs())
+
+    log, feed = DecisionLog(spark, f"{folder}/log"), read_table(spark, data_dir, "txn_feed")
+    for delivery in range(1, len(first_days) + 2):
+        score_delivery(models, history, log, delivery, feed.where(_delivery_of(_sent_day(), first_days) == delivery))
+    shown = "customer_total_transactions total_transactions difference_seconds median_conam_per_mchno city_score"
+    return log.read().select("txkey", "delivery", *shown.split(), "score", "threshold", "pred")
+
+
 @keeps_only_result
 def retrain_with_late_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain with the late verdicts, compare old and new model on the feed, and mark the winner as current."""
     feed, reports = read_table(spark, data_dir, "txn_feed"), read_table(spark, data_dir, "label_reports")
     store = ModelStore(spark, output_dir or scratch_path(spark, "model"))
     return retrain(read_history(spark, data_dir), feed, reports, store, session_settings(spark))
+
+
+def _sent_day() -> Column:
+    return F.floor(F.col("sent_second") / DAY_SECONDS)
+
+
+def _delivery_of(day: Column, first_days: Sequence[int]) -> Column:
+    return sum(((day >= first_day).cast("int") for first_day in first_days), F.lit(1))

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from cardrisk.functions.values import quoted
 from cardrisk.sources.files import Location
 
+Screen = Callable[[DataFrame], DataFrame]
+
 # A boolean column of upserted rows that asks for their keys to be dropped.
 REMOVED = "_removed"
 
@@ -101,25 +103,26 @@ class StoredTable:
         record = self._versions.latest()
         return record["properties"] if record else {}
 
-    def read(self, where: Column | None = None, screen: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows, or only those that pass the condition `where` and the filter `screen`.
+    def read(self, where: Column | None = None, screen: Screen | None = None, keep: Screen | None = None) -> DataFrame:
+        """The current rows, or only those that pass the condition `where` and the filters `screen` and `keep`.
 
-        Both are applied to each part before the parts are merged, so that only wanted rows are shuffled. An upsert
-        must therefore never make a row fail them that passed before.
+        The first two are applied to each part before the parts are merged, so that only wanted rows are shuffled. An
+        upsert must therefore never make a row fail them that passed before. `keep` may test any column.
         """
 
         def wanted(layout: StructType, chosen: list[dict]) -> DataFrame:
             rows = self._scan(layout, chosen).where(F.lit(True) if where is None else where)
             return screen(rows) if screen else rows
 
-        record = self._versions.current()
+        record, keep = self._versions.current(), keep or (lambda rows: rows)
         schema, parts = StructType.fromJson(record["schema"]), record["parts"]
         if not self.key or len(parts) == 1:
-            return wanted(schema, parts)
+            return keep(wanted(schema, parts))
         changes = wanted(_with_revision(schema), parts[1:])
-        unchanged = wanted(schema, parts[:1]).join(changes.select(*self.key), self.key, "left_anti")
+        unchanged = keep(wanted(schema, parts[:1])).join(changes.select(*self.key), self.key, "left_anti")
+        changed = keep(self._newest(changes).where(~F.col(REMOVED)))
         columns = [quoted(name) for name in schema.names]
-        return unchanged.selectExpr(columns).union(self._newest(changes).where(~F.col(REMOVED)).selectExpr(columns))
+        return unchanged.selectExpr(columns).union(changed.selectExpr(columns))
 
     def replace(self, rows: DataFrame, **properties) -> None:
         """Make these rows the whole table."""

@@ -11,7 +11,7 @@ from cardrisk.features.table import derive_features
 from cardrisk.modeling.inputs import ModelInputs
 from cardrisk.modeling.model import ModelStore
 from cardrisk.modeling.trees import BoostingSettings
-from cardrisk.plans import queries
+from cardrisk.plans import queries, refresh
 from cardrisk.plans.build import FeatureTables, InvalidHistory, build_feature_tables
 from cardrisk.plans.detect import detect_fraud
 from cardrisk.plans.history import FeaturedHistory, StoredHistory
@@ -26,6 +26,7 @@ from tests.awkward_data import write_tables
 from tests.helpers import assert_same_rows, f1, roc_auc, run_sql, stop_before_commit
 
 FEW_TREES = BoostingSettings(max_trees=3)
+MOVABLE = ("chid", "cano", "mcc", "mchno", "scity")
 
 NEVER_MATCHED = (
     "SELECT DISTINCT * FROM label_reports ANTI JOIN card_txns USING (txkey) ANTI JOIN txn_feed USING (txkey)"
@@ -281,6 +282,38 @@ def test_a_few_arrivals_rewrite_only_the_rows_of_their_cards(spark, small_dir, t
     assert 0 < wide_rows == history.join(arrivals, "cano", "left_semi").count() < history.count() / 5
 
 
+def test_a_delivery_of_reports_alone_derives_nothing(spark, small_dir, tmp_path, monkeypatch):
+    history, stored = read_history(spark, small_dir), FeaturedHistory(spark, str(tmp_path))
+    stored.create(history)
+    before = set(tmp_path.glob("transactions/v*"))
+    for derivation in ("card_features", "card_shares", "median_amounts"):
+        monkeypatch.delattr(refresh, derivation)
+    reports = read_table(spark, small_dir, "label_reports")
+    stored.apply(read_table(spark, small_dir, "txn_feed").limit(0), reports)
+
+    verdicts = latest_verdicts(reports).select("txkey", F.col("label").alias("verdict"))
+    (written,) = set(tmp_path.glob("transactions/v*")) - before
+    assert 0 < spark.read.parquet(str(written)).count() == history.join(verdicts, "txkey").count()
+    relabelled = history.join(verdicts, "txkey", "left").withColumn("label", F.coalesce("verdict", "label"))
+    expected = derive_features(relabelled.select(history.columns))
+    assert_same_rows(stored.read().select(expected.columns), expected)
+
+
+def test_moved_rows_update_only_the_entries_they_leave_and_reach(splitting_spark, small_dir, tmp_path, monkeypatch):
+    history, table = read_history(splitting_spark, small_dir), RefreshedFeatures(splitting_spark, str(tmp_path))
+    table.add(history)
+    chosen, derived, median_amounts = F.expr("hash(txkey) % 300 = 0"), [], refresh.median_amounts
+    monkeypatch.setattr(
+        refresh, "median_amounts", lambda groups: derived.append(groups.rows.count()) or median_amounts(groups)
+    )
+    for code in (9001, 9002):
+        elsewhere = {name: F.lit(code).cast(kind) for name, kind in history.dtypes if name in MOVABLE}
+        moved = history.where(chosen).withColumns(elsewhere)
+        table.add(moved)
+    assert derived[2:] == [moved.count()] * 2 and moved.count() > 1
+    assert_same_rows(table.read(), derive_features(history.where(~chosen).union(moved)))
+
+
 def test_features_refreshed_batch_by_batch_equal_a_full_build(spark, small_dir, tmp_path, monkeypatch):
     history, table = read_history(spark, small_dir), RefreshedFeatures(spark, str(tmp_path / "features"))
     table.add(history.where("batch IN (0, 2)"))

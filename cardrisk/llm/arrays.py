@@ -66,6 +66,18 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes(*columns))
 
 
+def sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the sum of the whole numbers that go with each."""
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    return keys[order[starts]], sums_between(values[order], np.append(starts, len(keys)))
+
+
+def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the whole numbers between each two consecutive offsets."""
+    return np.diff(offsets_of(values)[offsets])
+
+
 def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and the exclusive ends of the runs of True."""
     edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))

@@ -5,14 +5,14 @@ others. Ids may repeat, so results find their way back to a row by `ROW_KEY`, wh
 Other columns are never read, whatever their names.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.operators.groups import Groups
-from cardrisk.operators.joins import lookup
+from cardrisk.operators.joins import lookup, screen_for
 from cardrisk.sources.scratch import stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -29,6 +29,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once per row, however often and in whatever loop the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def row_key() -> list[Column]:
     """The columns of `ROW_KEY`. They are never null, and they order the rows by id."""
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
@@ -62,3 +67,12 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: list[str], how: str) -> DataFrame:
     """Join stored rows with a table that has few rows per key. The rows of very frequent keys are salted."""
     return lookup(Groups.of(rows, *keys, spread_by=spread_by), table, how=how)
+
+
+def sparing(rows: DataFrame, doubtful: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The unpacked `boxed` rows, of which those with a `doc` in the stored table `doubtful` must get through `decide`.
+
+    Nearly all others stay where they are, without a shuffle. The rest also go through `decide`, which must keep them.
+    """
+    spared, suspects = (screen_for(doubtful, "doc", inverted=inverted)(rows) for inverted in (True, False))
+    return spared.select("row.*").union(decide(suspects).select("row.*"))

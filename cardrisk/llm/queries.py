@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm import recipe
 from cardrisk.llm.exact_dedup import find_exact_duplicates
+from cardrisk.llm.filter_audit import audit_filters, profile_texts
 from cardrisk.llm.line_dedup import drop_repeated_lines
 from cardrisk.llm.passage_dedup import remove_repeated_passages, with_link_classes
 from cardrisk.llm.pii import replace_personal_data
+from cardrisk.llm.quality_rules import judge_quality
 from cardrisk.llm.recipe import read_corpus_table
 from cardrisk.llm.simhash_dedup import find_near_duplicates
 from cardrisk.llm.suffix_dedup import remove_repeated_strings
+from cardrisk.llm.token_alignment import count_links
 from cardrisk.llm.vector_search import quantize, top_inner_products
 from cardrisk.sources.scratch import materialize
 
@@ -101,3 +104,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return with_link_classes(cuts)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the base rules and is like its language and source."""
+    counts = "n_words word_chars n_symbols n_dup_lines n_repeat_words".split()
+    verdicts = judge_quality(read_corpus_table(spark, data_dir))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance", "peers")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source in each of their 120 orders, and which labels go with it."""
+    documents = read_corpus_table(spark, data_dir)
+    profiles = profile_texts(documents, F.coalesce("source", F.lit("")), recipe.AUDITED_SYMBOLS)
+    flags = [F.expr("bool_or(quality = 1) AS is_good"), F.expr("bool_or(toxic = 1) AS is_toxic")]
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(*flags)
+    filters = {name: F.expr(fails) for name, fails in recipe.AUDITED_FILTERS.items()}
+    losses = {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
+    return audit_filters(profiles.join(labels, "doc_id", "left"), filters, losses)
+
+
+def token_links(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens align, and how usual its links are in the corpus."""
+    files = [recipe.tokenizer_file(name, tokenizer_dir) for name in recipe.ALIGNED_TOKENIZERS]
+    return count_links(read_corpus_table(spark, data_dir), *files).documents

@@ -15,6 +15,18 @@ TOXICITY_THRESHOLD = 0.3
 SIMHASH_SHINGLE_WORDS = 4
 SIMHASH_DISTANCE = 4
 
+# The filters whose interplay is audited, as the conditions on which they fail, and the characters that D looks for.
+AUDITED_FILTERS = {
+    "A": "n_words < 50",
+    "B": "100 * n_distinct_words < 65 * n_words",
+    "C": "100 * n_capitals > 5 * n_code_points",
+    "D": "n_symbols > 0",
+    "E": "is_copy",
+}
+AUDITED_SYMBOLS = "#$%&*|"
+
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
 _SOURCE_WEIGHTS = (5, 2, 1)
 _TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -41,7 +53,11 @@ def source_mix(documents: DataFrame) -> Mix:
     )
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary. Its folder defaults to the variable TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents in sequences of 4,096 tokens. The vocabulary's folder defaults to the variable TOKENIZER_DIR."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], _TOKENIZER_FILE)
-    return pack_documents(documents, tokenizer_file, end_id=2, sequence_length=4096)
+    """The documents in sequences of 4,096 tokens."""
+    return pack_documents(documents, tokenizer_file(_TOKENIZER_FILE, tokenizer_dir), end_id=2, sequence_length=4096)

@@ -31,7 +31,7 @@ def words_of(texts: pa.Array, shingle_words: int) -> list[Words]:
     is_edge[offsets] = True
     starts, ends = np.flatnonzero(is_edge[:-1] & in_word), np.flatnonzero(is_edge[1:] & in_word) + 1
 
-    hashes = _word_hashes(data.tobytes().lower(), starts, ends)
+    hashes = word_hashes(data.tobytes().lower(), starts, ends)
     shingles = hashes[shingle_words - 1 :]
     for skip in range(shingle_words - 1):
         shingles = shingles * _MIXER + hashes[skip : skip + len(shingles)]
@@ -49,7 +49,8 @@ def flat_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.n
     return np.concatenate(by_text), offsets_of([len(each) for each in by_text])
 
 
-def _word_hashes(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def word_hashes(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """An unsigned 64-bit hash of each non-empty byte range."""
     grams = np.ndarray(len(content), "<u8", content + bytes(_GRAM_BYTES), strides=1)
     hashes = (ends - starts).astype(np.uint64) * _MIXER
     unfinished, places, left = np.arange(len(starts)), starts, ends - starts

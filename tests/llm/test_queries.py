@@ -15,7 +15,7 @@ from cardrisk.llm import queries
 from cardrisk.llm.recipe import read_corpus_table
 from cardrisk.statements import statement_of
 from tests.helpers import assert_same_rows, f1, roc_auc
-from tests.llm import test_simhash_dedup, test_suffix_dedup
+from tests.llm import test_quality_rules, test_simhash_dedup, test_suffix_dedup, test_token_alignment
 
 
 def table_rows(data_dir: str, name: str) -> dict[int, dict]:
@@ -39,10 +39,12 @@ def result(spark, small_dir, medium_dir):
     return lambda query: running[query].result()
 
 
-@pytest.mark.parametrize("query", [queries.nearest_vectors, queries.exact_duplicates, queries.repeated_lines])
+@pytest.mark.parametrize(
+    "query", [queries.nearest_vectors, queries.exact_duplicates, queries.repeated_lines, queries.filter_interactions]
+)
 def test_query_matches_its_statement(result, small_dir, query):
     with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "labels"):
             database.read_parquet(f"{small_dir}/{table}.parquet").create_view(table)
         assert_same_rows(result(query), database.sql(statement_of(query)).to_arrow_table())
 
@@ -104,6 +106,19 @@ def test_later_copies_of_long_texts_lose_their_passages(result, documents):
         assert all(source < doc_id and found[source]["n_links"] for source in found[doc_id]["source_doc_ids"])
 
 
+def test_quality_verdicts_have_the_right_counts_and_agree_with_the_labels(result, documents, small_dir):
+    labels, rows = table_rows(small_dir, "labels"), result(queries.quality_verdicts).to_pylist()
+    counts = {row["doc_id"]: tuple(row[name] for name in test_quality_rules.COUNTS) for row in rows}
+    assert counts == {doc_id: test_quality_rules.counts_of(row["text"]) for doc_id, row in documents.items()}
+    judged = [row for row in rows if row["doc_id"] in labels]
+    assert f1([1 - labels[row["doc_id"]]["quality"] for row in judged], [not row["kept"] for row in judged]) >= 0.9
+
+
+def test_token_links_match_brute_force(result, documents):
+    _, expected = test_token_alignment.brute_force([(doc_id, row["text"]) for doc_id, row in documents.items()])
+    assert sorted(tuple(row.values()) for row in result(queries.token_links).to_pylist()) == sorted(expected)
+
+
 def test_every_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, medium_dir, monkeypatch):
     inputs = []
 

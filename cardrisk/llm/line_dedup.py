@@ -6,6 +6,7 @@ there as often as it occurs: the one with the smallest id in the earliest batch.
 
 A null or empty text is one empty line. Rows with one id are one document, so repeated rows get the same result,
 and rows without an id count as one last document. An empty table gives no rows, and other columns are ignored.
+A very long text is split and joined whole, in memory proportional to its length.
 """
 
 import string

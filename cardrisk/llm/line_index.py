@@ -33,7 +33,7 @@ class LineIndex:
         self._spark = spark
         self._fan_out = fan_out
         self._versions = Versions(spark, folder)
-        self._state = self._versions.latest() or {"buckets": buckets or task_count(spark), "runs": [], "batch": None}
+        self._state = self._versions.latest() or {"buckets": buckets or task_count(spark), "runs": [], "names": []}
 
     @property
     def levels(self) -> list[int]:
@@ -43,9 +43,10 @@ class LineIndex:
     def add(self, batch: str, lines: DataFrame) -> DataFrame:
         """Take in a named batch of `line_hash` and `doc`, and return its unseen hashes with their smallest `doc`.
 
-        Adding the latest batch again, as after a failure, changes nothing and returns the same rows.
+        Adding a batch again, as after a failure, changes nothing. It returns the same rows as long as the batch has a
+        run of its own, as the latest always has, and is refused once that run has been compacted.
         """
-        if batch != self._state["batch"]:
+        if batch not in self._state["names"]:
             if self.levels.count(0) >= self._fan_out:
                 self._compact()
             unseen = lines.groupBy("line_hash").agg(F.min("doc").alias("doc"))
@@ -53,9 +54,12 @@ class LineIndex:
             with self._opened(self._state["runs"]) as runs:
                 for run in runs:
                     unseen = unseen.join(run.hint("merge"), "line_hash", "left_anti")
-                added = {"name": self._write(unseen), "level": 0, "batches": 1}
-            self._commit(runs=[*self._state["runs"], added], batch=batch)
-        return self._spark.read.schema(_LAYOUT).parquet(self._versions.path(self._state["runs"][-1]["name"]))
+                added = {"name": self._write(unseen), "level": 0, "batches": 1, "batch": batch}
+            self._commit(runs=[*self._state["runs"], added], names=[*self._state["names"], batch])
+        for run in self._state["runs"]:
+            if run.get("batch") == batch:
+                return self._spark.read.schema(_LAYOUT).parquet(self._versions.path(run["name"]))
+        raise ValueError(f"batch {batch!r} was added before, and its lines can no longer be told from the others")
 
     def _compact(self) -> None:
         for level in count(1):

@@ -60,6 +60,20 @@ def test_batches_survive_compaction_stops_and_repeats(spark, tmp_path, monkeypat
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
 
 
+def test_an_earlier_batch_gets_its_first_result_again_or_is_refused(spark, tmp_path):
+    def add(name: str) -> list:
+        batch = documents_of(spark, [(ord(name), f"a line of batch {name}\na line of all batches")])
+        return [row.text for row in drop_seen_lines(batch, LineIndex(spark, str(tmp_path), buckets=2), name).collect()]
+
+    first = add("a")
+    assert add("b") == ["a line of batch b"]
+    assert add("a") == first == ["a line of batch a\na line of all batches"]
+    add("c")
+    with pytest.raises(ValueError, match="added before"):
+        add("a")
+    assert LineIndex(spark, str(tmp_path)).levels == [1, 0]
+
+
 def test_a_batch_merges_with_the_runs_without_shuffling_them(spark, tmp_path, monkeypatch, capsys):
     def hashes(first: int):
         return spark.range(first, first + 50).select(F.unhex(F.hex("id")).alias("line_hash"), F.col("id").alias("doc"))

@@ -16,6 +16,8 @@ UNLABELLED = -1
 
 _STATES = 3
 _PSEUDO_COUNT = 1.0
+# Before any evidence, one document in twenty is taken to be toxic.
+_PRIOR_COUNTS = (19.0, 1.0)
 _MOST_ITERATIONS = 100
 _TOLERANCE = 1e-6
 _LEAST_CORRELATIONS = (0.5, 0.2, 0.05)
@@ -103,7 +105,7 @@ def _most_likely(votes: np.ndarray, class_weights: np.ndarray, least_correlation
     tables = conditionals[:, parents, voters].transpose(1, 0, 2, 3)
     right, wrong = singles[0, :, CLEAN] + singles[1, :, TOXIC], singles[1, :, CLEAN] + singles[0, :, TOXIC]
     accuracies = (right + _PSEUDO_COUNT) / (right + wrong + 2 * _PSEUDO_COUNT)
-    return LabelModel(_normalised(class_weights.sum(axis=1) + _PSEUDO_COUNT), parents, tables, accuracies, correlations)
+    return LabelModel(_normalised(class_weights.sum(axis=1) + _PRIOR_COUNTS), parents, tables, accuracies, correlations)
 
 
 def _heaviest_tree(weights: np.ndarray) -> np.ndarray:

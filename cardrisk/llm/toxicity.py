@@ -55,18 +55,19 @@ def fit_toxicity_model(
     labels: DataFrame,
     *,
     most_labels: int = 200_000,
-    most_terms: int = 20_000,
+    most_terms: int = 1_000_000,
     classifier_rows: int = 100_000,
 ) -> ToxicityModel:
     """Learn from the votes on all documents, and from `labels`: a `doc_id` and `toxic`, 1 or 0, for some of them.
 
-    Three bounds keep the model and its fitting small. At most `most_labels` labels are used, and the classifier is
-    fitted on at most `classifier_rows` posterior labels; both are drawn by a hash. The induced lists together hold the
-    `most_terms` strongest terms. The label model always counts every document.
+    At most `most_labels` labels are used, and the classifier is fitted on at most `classifier_rows` posterior labels;
+    both are drawn by a hash. The label model always counts every document. Every term that the labels support goes
+    into the induced lists, which are sent to all tasks; more than `most_terms` of them are an error.
 
     Labels that are null, contradict each other or have no document are ignored. Without any, the general lists and
     patterns vote alone. Null texts are empty, repeated rows count as often as they come, an id may be null, and
-    other columns are ignored. A model fitted to an empty table scores every text 0.5.
+    other columns are ignored. A very long text is counted whole, in memory proportional to its length. A corpus in
+    which no voter finds anything is taken to be clean. A model fitted to an empty table scores every text 0.5.
     """
     known = _known_labels(labels, most_labels)
     texts = keyed_texts(documents).join(F.broadcast(known), "doc_id", "left")
@@ -118,7 +119,9 @@ def _induced_lexicons(labelled: DataFrame, most_terms: int) -> dict[str, list[st
     sure_share = (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / total) + z**2 / 4)) / (total + z**2)
     bars = {name: usual_share + (1 - usual_share) * strength for name, strength in _STRENGTHS.items()}
     strongest = terms.select("term", sure_share.alias("share")).where(F.col("share") > min(bars.values()))
-    strongest = strongest.orderBy(F.desc("share"), "term").take(most_terms)
+    strongest = strongest.orderBy(F.desc("share"), "term").take(most_terms + 1)
+    if len(strongest) > most_terms:
+        raise ValueError(f"the labels support more than {most_terms} terms; raise most_terms or lower most_labels")
 
     lexicons = {}
     for name, bar in bars.items():

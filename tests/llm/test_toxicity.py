@@ -87,6 +87,18 @@ def test_without_labels_the_general_lists_vote_alone(spark, documents):
     assert {doc_id for doc_id, score in scores.collect() if score >= 0.3} == set(range(5, 900, 10))
 
 
+@pytest.mark.parametrize("size", [1, 200])
+def test_a_clean_corpus_without_labels_or_hits_stays_whole(spark, size):
+    clean = documents_of(spark, [(number, prose(number, 60)) for number in range(size)])
+    assert fit_toxicity_model(clean, labels_of(spark, [])).drop_toxic(clean, 0.3).count() == size
+
+
+def test_no_induced_term_is_dropped_silently(spark, documents):
+    labels = labels_of(spark, [(number, int(number % 5 == 0)) for number in range(300)])
+    with pytest.raises(ValueError, match="more than 3 terms"):
+        fit_toxicity_model(documents, labels, most_terms=3)
+
+
 def test_an_empty_table_gives_an_undecided_model(spark):
     nothing = documents_of(spark, [])
     model = fit_toxicity_model(nothing, labels_of(spark, [(1, 1)]))

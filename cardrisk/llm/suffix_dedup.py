@@ -8,6 +8,9 @@
 3. Tasks sort the suffixes of one block of buckets at a time, resolving long ties by the ranks of a difference-cover
    sample (`suffix_sorting`). Repeats are the runs of neighbours in the suffix array that share `min_length` bytes.
 4. The repeats go back to every place where their fragment occurs, and are cut out.
+
+A bucket that is too large for a task, as that of a very frequent line is, goes through the same steps again with
+longer anchors. They reach beyond what its fragments have in common, and so divide it.
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm import arrays
-from cardrisk.llm.corpus import ROW_KEY, keyed_texts, salted_join
+from cardrisk.llm.corpus import ROW_KEY, freeing_shuffles, keyed_texts, salted_join
 from cardrisk.llm.repeated_keys import records_with_repeated_keys
 from cardrisk.llm.suffix_sorting import share_prefix, sorted_buckets
 from cardrisk.sources.scratch import materialize
@@ -32,6 +35,8 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 _GRAM_BYTES = 8
 _GRAM_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# With each division of a bucket, a suffix has this many times fewer places for its anchor.
+_FEWER_CHOICES = 4
 _SCANNED_AT_ONCE = 2**15
 _BLOCK_BYTES = 2**19
 _CUT_AT_ONCE = 2**22
@@ -47,36 +52,49 @@ def remove_repeated_strings(documents: DataFrame, min_length: int = 200, bucket_
     Null, empty and short texts lose nothing, and an empty table gives no rows. Every row is a text of its own,
     whatever its id, so repeated rows remove each other. Other columns are ignored. A bucket with more than
     `bucket_fragments` different fragments is divided, which bounds a task's memory and leaves the result the same.
+    A very long text is read whole, in memory proportional to its length, and its fragments go to many tasks.
     """
     if min_length < _GRAM_BYTES:
         raise ValueError(f"min_length must be at least {_GRAM_BYTES}")
     texts = keyed_texts(documents)
-    fragments = records_with_repeated_keys(texts, lambda rows: _fragments(rows, min_length), _FRAGMENT)
+    spans = _repeated_spans(texts, min_length, max(_GRAM_BYTES, min_length // 3), bucket_fragments)
+    return _without(spans, texts)
+
+
+def _without(spans: DataFrame, texts: DataFrame) -> DataFrame:
+    result = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+    return texts.join(spans, ROW_KEY, "left").mapInArrow(_cut, result)
+
+
+def _repeated_spans(texts: DataFrame, min_length: int, anchor_bytes: int, bucket_fragments: int) -> DataFrame:
+    """For each text that has any, the `spans` that its repeated strings cover. They may overlap."""
+    fragments = records_with_repeated_keys(texts, lambda rows: _fragments(rows, min_length, anchor_bytes), _FRAGMENT)
     distinct = materialize(
         fragments.groupBy(*_CONTENT)
         .agg(F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY, "start", "length")).alias("place"))
         .select(*_CONTENT, "copies", "place.*")
     )
-    crowded = materialize(distinct.groupBy("key").count().where(F.col("count") > bucket_fragments).select("key"))
+    # Once the anchor is all that counts of a suffix, a bucket's fragments differ only in the length of a periodic run.
+    is_crowded = (F.col("count") > bucket_fragments) & F.lit(anchor_bytes < min_length)
+    crowded = materialize(distinct.groupBy("key").count().where(is_crowded).select("key"))
 
     repeats = _repeats(_with_bytes(distinct.join(crowded, "key", "left_anti"), texts), min_length)
     if not crowded.isEmpty():
-        in_crowds = _with_bytes(distinct.join(crowded, "key", "left_semi"), texts)
-        repeats = repeats.unionByName(_repeats_in_crowded_buckets(in_crowds, min_length))
+        with freeing_shuffles(texts.sparkSession):
+            in_crowds = materialize(_with_bytes(distinct.join(crowded, "key", "left_semi"), texts))
+        longer = min_length - (min_length - anchor_bytes) // _FEWER_CHOICES
+        repeats = repeats.unionByName(_repeats_in_crowded_buckets(in_crowds, min_length, longer, bucket_fragments))
 
     span = F.struct(F.expr("start + repeat_start AS start"), F.expr("start + repeat_end AS end"))
     placed = salted_join(fragments, repeats, _CONTENT, [*ROW_KEY, "start"], "inner")
-    spans = placed.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("spans"))
-    result = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
-    return texts.join(spans, ROW_KEY, "left").mapInArrow(_cut, result)
+    return placed.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("spans"))
 
 
-def _fragments(batch: pa.RecordBatch, min_length: int) -> np.ndarray:
+def _fragments(batch: pa.RecordBatch, min_length: int, anchor_bytes: int) -> np.ndarray:
     """Divide the suffixes that have `min_length` bytes or more into runs with one anchor each."""
     data, offsets = arrays.flat_bytes(batch["text"])
     if len(data) < min_length:
         return np.empty(0, _FRAGMENT)
-    anchor_bytes = max(_GRAM_BYTES, min_length // 3)
     changes_at, anchors = _anchor_runs(data, len(data) - min_length + 1, min_length - anchor_bytes + 1)
 
     limits = np.maximum(offsets[1:] - min_length + 1, offsets[:-1])
@@ -169,22 +187,14 @@ def _repeats_in_block(block: pa.Table, min_length: int) -> pa.Table:
     return found.append_column("repeat_end", pa.array(ends - 1 + min_length - offsets[rows]))
 
 
-def _repeats_in_crowded_buckets(fragments: DataFrame, min_length: int) -> DataFrame:
-    """`_repeats` for buckets too large for a task. They are divided by all the bytes that count in each suffix.
-
-    The suffixes of such a part are equal that far, so there is nothing left to sort, and they are only counted.
-    """
-    head = F.unhex(F.md5(F.substring("bytes", F.col("start") + 1, min_length))).alias("head")
-    each_start = fragments.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_length)))
-    suffixes = materialize(each_start.select(*_CONTENT, "copies", "start", head))
-    repeated_heads = suffixes.groupBy("head").agg(F.sum("copies").alias("total")).where("total > 1").select("head")
-    repeated = salted_join(suffixes, repeated_heads, ["head"], _CONTENT, "left_semi")
-
-    firsts = "filter(starts, (start, at) -> NOT get(starts, at - 1) <=> start - 1)"
-    lasts = "filter(starts, (start, at) -> NOT get(starts, at + 1) <=> start + 1)"
-    runs = f"zip_with({firsts}, {lasts}, (a, b) -> struct(a AS repeat_start, b + {min_length} AS repeat_end))"
-    by_fragment = repeated.groupBy(*_CONTENT).agg(F.sort_array(F.collect_set("start")).alias("starts"))
-    return by_fragment.select(*_CONTENT, F.inline(F.expr(runs)))
+def _repeats_in_crowded_buckets(
+    fragments: DataFrame, min_length: int, anchor_bytes: int, bucket_fragments: int
+) -> DataFrame:
+    """`_repeats` for stored fragments, which become texts of their own. Two copies of one stand for any number."""
+    texts = fragments.selectExpr("digest AS doc", "0 AS variant", "digest AS doc_id", "bytes AS text", "copies")
+    spans = _repeated_spans(texts.union(texts.where("copies > 1")), min_length, anchor_bytes, bucket_fragments)
+    repeats = _without(spans, texts).selectExpr("doc_id AS digest", "inline(spans) AS (repeat_start, repeat_end)")
+    return fragments.select(_CONTENT).join(repeats, "digest")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.corpus import ROW_KEY, keyed_texts, row_key, salted_join
-from cardrisk.llm.pii_entities import MENTION, NAME_KINDS, WORD_END, WORD_START, identity_of, parts_of, written_like
+from cardrisk.llm.corpus import ROW_KEY, bound, keyed_texts, row_key, salted_join
+from cardrisk.llm.pii_entities import MENTION, NAME_KINDS, WORD_END, WORD_START, parts_of, written_like
+from cardrisk.llm.pii_names import MOST_NAME_PARTS, USED_AS_VERB
 from cardrisk.llm.pii_surrogates import keyed_seed, surrogate
 from cardrisk.session import task_count
 from cardrisk.sources.scratch import materialize
@@ -26,10 +27,12 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     """For each row: `doc_id`, its `text` with surrogates, `n_replaced` mentions and the `kinds` that were found.
 
     The same key and corpus give the same result. A given name or surname that a document has in a full or titled name
-    is also replaced where it stands alone there. The key is part of the query plan, so keep event logs private.
+    is also replaced where it stands alone there, in capitals too, unless it is used as a verb. If it is both, it is
+    taken for what it was first. The key is part of the query plan, so keep event logs private.
 
-    Texts without personal data, also null and empty ones, come back unchanged. Repeated rows get the same result,
-    an id may be null, an empty table gives no rows, and other columns are ignored.
+    Texts without personal data, also null and empty ones, come back unchanged. A very long text is searched and
+    rewritten whole, in memory proportional to its length. Repeated rows get the same result, an id may be null, an
+    empty table gives no rows, and other columns are ignored.
     """
     if not key:
         raise ValueError("the key must not be empty")
@@ -81,8 +84,7 @@ def _parts(texts: DataFrame) -> DataFrame:
     found = F.regexp_extract_all("text", F.lit(MENTION), 0)
     mentions = texts.select(*ROW_KEY, F.posexplode(found).alias("mention", "written"))
     parts = mentions.select(*ROW_KEY, "mention", F.posexplode(parts_of(F.col("written"))).alias("part", "fields"))
-    identity = identity_of(F.col("fields.kind"), F.col("fields.value")).alias("identity")
-    return materialize(parts.select(*ROW_KEY, "mention", "part", "fields.*", identity))
+    return materialize(parts.select(*ROW_KEY, "mention", "part", "fields.*"))
 
 
 def _edited_text() -> Column:
@@ -90,23 +92,39 @@ def _edited_text() -> Column:
     edits = F.col("edits")
 
     def rewritten(edit: Column, place: Column) -> Column:
-        following = F.get(edits, place + 1)
-        second_part = F.when(following["part"] == 1, F.concat(following["lead"], following["new"]))
-        return F.when(edit["part"] == 0, F.concat_ws("", edit["lead"], edit["new"], second_part))
+        parts = F.filter(F.slice(edits, place + 1, MOST_NAME_PARTS), lambda part: part["mention"] == edit["mention"])
+        written = F.transform(parts, lambda part: F.concat(part["lead"], part["new"]))
+        return F.when(edit["part"] == 0, F.array_join(written, ""))
 
     def with_names(names: Column) -> Column:
         gaps = F.transform(F.split("text", MENTION, -1), lambda gap: _renamed(gap, names))
         return _woven(gaps, F.array_compact(F.transform(edits, rewritten)))
 
-    name_edits = F.filter(edits, lambda edit: edit["kind"].isin(*NAME_KINDS))
-    pairs = F.array_distinct(F.transform(name_edits, lambda edit: F.struct(edit["value"], edit["new"])))
-    # Passing the map through a one-element array builds it once per text, and not once per gap.
-    return F.transform(F.array(F.map_from_entries(pairs)), with_names)[0]
+    return bound(_name_map(F.filter(edits, lambda edit: edit["kind"].isin(*NAME_KINDS))), with_names)
+
+
+def _name_map(name_edits: Column) -> Column:
+    """From each name, as written, capitalised and in capitals, to its surrogate. The first edit of a word counts."""
+
+    def spellings(edit: Column, place: Column) -> Column:
+        old, new = edit["value"], edit["new"]
+        pairs = [(old, new), (F.initcap(old), F.initcap(new)), (F.upper(old), F.upper(new))]
+        return F.array(*[F.struct(old.alias("old"), place.alias("place"), new.alias("new")) for old, new in pairs])
+
+    def firsts(by_word: Column) -> Column:
+        leading = F.filter(by_word, lambda entry, at: ~entry["old"].eqNullSafe(F.get(by_word, at - 1)["old"]))
+        return F.map_from_arrays(leading["old"], leading["new"])
+
+    return bound(F.sort_array(F.flatten(F.transform(name_edits, spellings))), firsts)
 
 
 def _renamed(text: Column, names: Column) -> Column:
-    """The text with each whole word that is a key of the map replaced. Names hold no special character of patterns."""
-    pattern = F.concat(F.lit(f"{WORD_START}(?:"), F.array_join(F.map_keys(names), "|"), F.lit(f"){WORD_END}"))
+    """The text with each whole word that is a key of the ordered map replaced, and a double name before its first half.
+
+    Names hold no special character of patterns.
+    """
+    any_name = F.array_join(F.reverse(F.map_keys(names)), "|")
+    pattern = F.concat(F.lit(f"{WORD_START}(?!{USED_AS_VERB})(?:"), any_name, F.lit(f"){WORD_END}"))
     new_names = F.transform(F.regexp_extract_all(text, pattern, 0), lambda name: F.try_element_at(names, name))
     return F.when(F.size(names) == 0, text).otherwise(_woven(F.split(text, pattern, -1), new_names))
 

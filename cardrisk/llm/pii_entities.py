@@ -1,62 +1,46 @@
 """What counts as personal data in a text, and how a mention of it is taken apart.
 
-A mention consists of one or two *parts*. Each has a `lead` that stays, such as a title, a country code or
+A mention consists of a few *parts*. Each has a `lead` that stays, such as a title, a country code or
 `password=`, and a `value` of some `kind` that is replaced. Values with the same `identity` are the same entity,
 however they are spaced or capitalised.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names by script and gender. They announce a person, and serve as surrogates for one another.
-GIVEN_NAMES = {
-    ("Latin", "female"): (
-        "Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Fatima Giulia Hannah"
-        " Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucia Maria Marie Mary Olivia Patricia Priya Sarah"
-        " Sofia Sophie Susan Ursula"
-    ),
-    ("Latin", "male"): (
-        "Ahmed Andrew Antonio Carlos Charles Christopher Daniel David Francisco George Giovanni Henry Jacques James"
-        " Javier John Jorge Joseph Juan Klaus Luis Marco Matthew Michael Miguel Mohammed Pablo Paul Peter Pierre"
-        " Richard Robert Stefan Thomas William Wolfgang"
-    ),
-    ("Cyrillic", "female"): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
-    ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
-    ("Greek", "male"): "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
-}
-
-# Titles that announce a name, by the gender that they imply.
-TITLES = {
-    "female": "Mrs. Mrs Ms. Miss Frau Madame Mme Señora Sra. г-жа",
-    "male": "Mr. Mr Herr Monsieur Señor Sr. г-н",
-    "unknown": "Dr. Prof.",
-}
+from cardrisk.llm.pii_names import NAME_PART, PERSON, TITLES
 
 DIGIT_KINDS = ("card", "national_id", "phone")
 CASE_SENSITIVE_KINDS = ("secret", "access_key")
 NAME_KINDS = ("given_name", "surname")
 
-WORD_START, WORD_END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
+# Thai, Japanese and Chinese characters. These scripts have no spaces, so any of them may be next to a mention.
+_UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF"
 
 
-def _any_of(*word_lists: str) -> str:
-    return f"(?:{'|'.join(re.escape(word) for words in word_lists for word in words.split())})"
+def _spaced(characters: str) -> str:
+    return f"[{characters}&&[^{_UNSPACED}]]"
 
 
+_IN_WORD, _LETTER = _spaced(r"\p{L}\p{N}_"), _spaced(r"\p{L}")
+WORD_START, WORD_END = f"(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
+
+_MAILBOX = _spaced(r"\p{L}\p{N}") + _spaced(r"\p{L}\p{N}._%+\-") + "{0,63}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_NAME = r"\p{Lu}\p{Ll}{1,30}+(?:[-']?\p{Lu}\p{Ll}{1,30}+)?"
-_TITLE = _any_of(*TITLES.values())
-_PERSON = rf"(?=[\p{{Lu}}г])(?:{_TITLE} {_NAME}(?: {_NAME})?|{_any_of(*GIVEN_NAMES.values())} {_NAME})"
+_HEXTET = "[0-9A-Fa-f]{1,4}+"
+_HEXTETS = f"{_HEXTET}(?::{_HEXTET}){{0,5}}"
 
 # For each kind of entity but names, in order of precedence: the patterns of its lead and of its value.
 # A card number counts by its length alone, because a mistyped one still tells too much.
 _FORMATS = {
-    "email": ("", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
+    "email": (
+        "",
+        rf"(?:{_MAILBOX}|[{_UNSPACED}]{{1,3}})@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}"
+        rf"(?:{_LETTER}{{2,24}}|[{_UNSPACED}]{{2}})",
+    ),
+    # After a bare colon a sentence may go on, so only a value with a digit counts there.
     "secret": (
-        r"(?i:password|passwd|secret|token|api[_-]?key)(?: ?= ?[\"']?|[\"']?: ?[\"'])",
+        r"(?i:password|passwd|secret|token|api[_-]?key)(?: ?= ?[\"']?|[\"']?: ?(?:[\"']|(?=\S{0,255}\d)))",
         r"[^\s\"']{5,}[^\s\"'.,;]",
     ),
     "access_key": (r"(?:AKIA|ASIA|gh[pousr]_|sk_live_)", r"[A-Za-z0-9]{16,255}"),
@@ -64,37 +48,43 @@ _FORMATS = {
     "card": ("", r"\d{4}(?:\d{11,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"),
     "national_id": ("", r"\d{3}-\d\d-\d{4}"),
     "ip_address": ("", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    "ipv6_address": ("", rf"(?=[0-9A-Fa-f]{{4}}:)(?<!:)(?:{_HEXTET}(?::{_HEXTET}){{7}}|{_HEXTETS}::{_HEXTETS})"),
     "phone": (
         r"(?:\+(?:[17]|\d{3}(?!\d)|\d\d)[ .-]?)?",
         r"(?=[\d(])(?:(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|(?<=\+\d{1,3}[ .-]?)\d(?:[ .-]?\d){7,11})",
     ),
 }
 
-MENTION = f"{WORD_START}(?:{'|'.join(lead + value for lead, value in _FORMATS.values())}|{_PERSON}){WORD_END}"
+MENTION = f"{WORD_START}(?:{'|'.join(lead + value for lead, value in _FORMATS.values())}|{PERSON}){WORD_END}"
 
 
 def parts_of(mention: Column) -> Column:
-    """The parts of a match of `MENTION`, in order, each with `kind`, `lead`, `value` and the `gender` of a title."""
+    """The parts of a match of `MENTION`, in order: `kind`, `lead`, `value`, `identity` and the `gender` of a title."""
     single = []
     for kind, (lead_pattern, value_pattern) in _FORMATS.items():
         pattern = f"^({lead_pattern})({value_pattern})$"
         lead, value = (F.regexp_extract(mention, pattern, group) for group in (1, 2))
-        single.append(F.when(mention.rlike(pattern), F.array(_part(kind, lead, value))))
+        part = _part(F.lit(kind), lead, value, _identity_of(kind, value))
+        single.append(F.when(mention.rlike(pattern), F.array(part)))
+
+    leads, words = (F.regexp_extract_all(mention, F.lit(NAME_PART), group) for group in (1, 2))
+    gender = F.coalesce(*[F.when(F.rtrim(leads[0]).isin(TITLES[each].split()), each) for each in ("female", "male")])
 
-    person = rf"^({_TITLE} )?(?:(\S+)( ))?(\S+)$"
-    title, given, space, surname = (F.regexp_extract(mention, person, group) for group in (1, 2, 3, 4))
-    gender = F.coalesce(*[F.when(F.rtrim(title).isin(TITLES[each].split()), each) for each in ("female", "male")])
-    full_name = F.array(_part("given_name", title, given, gender), _part("surname", space, surname))
-    return F.coalesce(*single, F.when(given != "", full_name), F.array(_part("surname", title, surname)))
+    def name_part(word: Column, place: Column) -> Column:
+        is_initial = F.length(word) == 1
+        kind = F.when(place == F.size(words) - 1, "surname").when(is_initial, "initial").otherwise("given_name")
+        # There are too few letters for each to get another, so an initial belongs to its surname.
+        identity = F.lower(F.concat_ws(" ", word, F.when(is_initial, F.element_at(words, -1))))
+        return _part(kind, F.get(leads, place), word, identity, gender)
 
+    return F.coalesce(*single, F.transform(words, name_part))
 
-def identity_of(kind: Column, value: Column) -> Column:
+
+def _identity_of(kind: str, value: Column) -> Column:
     """The form that all ways of writing an entity have in common."""
-    return (
-        F.when(kind.isin(*DIGIT_KINDS, "iban"), F.regexp_replace(value, "[^A-Z0-9]", ""))
-        .when(kind.isin(*CASE_SENSITIVE_KINDS), value)
-        .otherwise(F.lower(value))
-    )
+    if kind in (*DIGIT_KINDS, "iban"):
+        return F.regexp_replace(value, "[^A-Z0-9]", "")
+    return value if kind in CASE_SENSITIVE_KINDS else F.lower(value)
 
 
 def written_like(kind: Column, value: Column, identity: Column) -> Column:
@@ -107,10 +97,12 @@ def written_like(kind: Column, value: Column, identity: Column) -> Column:
     return (
         F.when(kind.isin(*DIGIT_KINDS, "iban"), F.array_join(spaced, ""))
         .when(kind.isin(*CASE_SENSITIVE_KINDS), identity)
+        .when(kind == "initial", F.upper(F.left(identity, F.lit(1))))
+        .when(kind.isin(*NAME_KINDS) & (value == F.upper(value)), F.upper(identity))
         .otherwise(F.array_join(cased, ""))
     )
 
 
-def _part(kind: str, lead: Column, value: Column, gender: Column | None = None) -> Column:
-    fields = {"kind": F.lit(kind), "lead": lead, "value": value, "gender": F.lit(gender).cast("string")}
+def _part(kind: Column, lead: Column, value: Column, identity: Column, gender: Column | None = None) -> Column:
+    fields = {"kind": kind, "lead": lead, "value": value, "identity": identity, "gender": F.lit(gender).cast("string")}
     return F.struct(*[field.alias(name) for name, field in fields.items()])

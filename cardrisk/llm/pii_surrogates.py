@@ -10,7 +10,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardrisk.llm.pii_entities import GIVEN_NAMES
+from cardrisk.llm.pii_names import GIVEN_NAMES
 
 # Classes of lower-case characters, and the characters that may stand for each. The first class that matches counts.
 _ALPHABETS = (
@@ -20,6 +20,14 @@ _ALPHABETS = (
     (r"\p{IsCyrillic}", "бвгдзклмнпрстф"),
     ("[αεηιουωάέήίόύώ]", "αεηιοω"),
     (r"\p{IsGreek}", "βγδζκλμνπρτφχ"),
+    (r"\p{IsArabic}", "بتجحدرزسعفقكلمن"),
+    (r"\p{IsHebrew}", "בגדזחטלמנספקרשת"),
+    (r"[\p{IsDevanagari}&&\p{L}]", "कगचजतदनपबमयरलवस"),
+    (r"[\p{IsThai}&&\p{L}]", "กคงจชดตทนบปพมรส"),
+    (r"\p{IsHangul}", "가나다라마바사아자하민서준"),
+    (r"\p{IsHiragana}", "あかきさしたちなにはまみやらわ"),
+    (r"\p{IsKatakana}", "アカキサシタチナニハマミヤラワ"),
+    (r"\p{IsHan}", "王李刘陈杨黄赵周吴林山川明华文平安东海云"),
     (r"\p{L}", "bcdfghjklmnprstvwz"),
 )
 
@@ -63,6 +71,7 @@ def surrogate(kind: Column, identity: Column, gender: Column, attempt: Column, s
         .when(kind == "card", _card_number(identity, seed))
         .when(kind == "iban", _account_number(identity, seed))
         .when(kind == "ip_address", _ip_address(identity, growth > 0, seed))
+        .when(kind == "ipv6_address", _hexadecimal(identity, seed))
         .when(kind == "phone", _phone_number(grown, seed))
         .when((kind == "secret") & identity.rlike("^(?=.*[a-f])[0-9a-f]{16,}$"), _hexadecimal(identity, seed))
         .otherwise(_scrambled(grown, seed))
@@ -94,7 +103,10 @@ def _scrambled_but(ending: str, text: Column, seed: Column) -> Column:
 
 
 def _hexadecimal(text: Column, seed: Column) -> Column:
-    return F.array_join(F.transform(F.split(text, ""), lambda _, place: _pick("0123456789abcdef", seed, place)), "")
+    def exchange(character: Column, place: Column) -> Column:
+        return F.when(character == ":", character).otherwise(_pick("0123456789abcdef", seed, place))
+
+    return F.array_join(F.transform(F.split(text, ""), exchange), "")
 
 
 def _given_name(identity: Column, grown: Column, gender: Column, attempt: Column, seed: Column) -> Column:

@@ -6,7 +6,8 @@ through an ordinary shuffle.
 
 Texts are equal if they are identical without their white space; a null text is empty. Of equal texts, the row with
 the most characters stays, and then the one with the smallest id. A null id loses against any other. Repeated rows
-are copies like any others, so exactly one of them stays. An empty table gives no rows.
+are copies like any others, so exactly one of them stays. A very long text is hashed whole. An empty table gives no
+rows, and other columns are ignored.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.llm.corpus import SPACE_PATTERN, boxed, whole_text
+from cardrisk.llm.corpus import SPACE_PATTERN, boxed, row_key, sparing, whole_text
 from cardrisk.sources.scratch import materialize
 
 
@@ -26,7 +27,26 @@ def find_exact_duplicates(documents: DataFrame, counters: int = 10_000) -> DataF
     At most `counters` digests are broadcast, and no other has more than one in `counters` + 1 of the rows.
     """
     digests = materialize(documents.select(_digest(), _claim()))
-    marked = digests.join(F.broadcast(_frequent_winners(digests, counters)), "digest", "left")
+    return _verdicts(digests, _frequent_winners(digests, counters))
+
+
+def drop_exact_duplicates(documents: DataFrame, counters: int = 10_000) -> DataFrame:
+    """The rows that stay, with all their columns. Neither unique texts nor the copies of frequent ones are shuffled."""
+    digests = materialize(documents.select(_digest(), _claim()))
+    winners = _frequent_winners(digests, counters)
+
+    def decide(rows: DataFrame) -> DataFrame:
+        claims = rows.select("row", "row.doc_id", "row.text").select("row", _digest(), _claim())
+        contenders = claims.join(F.broadcast(winners), "digest", "left").where(~_beaten())
+        place = F.row_number().over(Window.partitionBy("digest").orderBy("claim", "row.text"))
+        return contenders.withColumn("place", place).where("place = 1")
+
+    contested = materialize(_verdicts(digests, winners).where("group_size > 1").select(row_key()[0]))
+    return sparing(boxed(documents, row_key()[0]), contested, decide)
+
+
+def _verdicts(digests: DataFrame, winners: DataFrame) -> DataFrame:
+    marked = digests.join(F.broadcast(winners), "digest", "left")
     settled = marked.where(_beaten()).withColumn("kept", F.lit(False))
 
     in_turn = Window.partitionBy("digest").orderBy("claim")
@@ -42,14 +62,6 @@ def find_exact_duplicates(documents: DataFrame, counters: int = 10_000) -> DataF
     return settled.unionByName(shuffled).select("claim.doc_id", keep_id, "group_size", "kept", "digest")
 
 
-def drop_exact_duplicates(documents: DataFrame, counters: int = 10_000) -> DataFrame:
-    """The rows that stay, with all their columns. Copies of frequent texts go before anything is shuffled."""
-    winners = _frequent_winners(materialize(documents.select(_digest(), _claim())), counters)
-    contenders = boxed(documents, _digest(), _claim()).join(F.broadcast(winners), "digest", "left").where(~_beaten())
-    place = F.row_number().over(Window.partitionBy("digest").orderBy("claim", "row.text"))
-    return contenders.withColumn("place", place).where("place = 1").select("row.*")
-
-
 def misra_gries(batches: Iterable[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
     """At most `counters` digests with a `weight` each, which is short of its count by at most rows / (counters + 1)."""
     summary = pa.table({"digest": pa.array([], pa.binary()), "weight": pa.array([], pa.int64())})

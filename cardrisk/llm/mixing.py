@@ -8,7 +8,8 @@ document is repeated before all others of its pattern have been used.
 
 A document's size is its number of words. Null, empty and blank texts have none and are never taken, nor is a
 document without a source. Null is a source like any other. Repeated rows are separate documents, an id may be null,
-and an empty table gives no rows.
+and an empty table gives no rows. A very long text is taken whole or not at all, so it can make its source miss the
+target by half its size.
 """
 
 from collections import Counter

@@ -75,7 +75,8 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, sequence_length: int = 4096) -> DataFrame:
     """Each `sequence_id` with its `token_ids` and the `doc_ids` and `lengths` of its pieces, in order.
 
-    A sequence is padded to `sequence_length`, unless its own length is a power of two.
+    A sequence is padded to `sequence_length`, unless its own length is a power of two. No pieces give no sequences,
+    and other columns are ignored.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("length"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.llm import arrays
-from cardrisk.llm.corpus import ROW_KEY, boxed, keyed_texts, row_key, salted_join
+from cardrisk.llm.corpus import ROW_KEY, boxed, keyed_texts, row_key, salted_join, sparing
 from cardrisk.llm.covering_codes import Block, CoveringCode, blocks_for, cheapest_blocks
 from cardrisk.operators.components import connected_components
 from cardrisk.sources.scratch import materialize
@@ -43,7 +43,8 @@ def find_near_duplicates(
     """For each row: `doc_id`, its 64-bit `fingerprint`, and `component_id`, the smallest id that its links reach.
 
     Fingerprints link if they differ in at most `max_distance` bits. Neither the `codes`, which by default suit the
-    number of fingerprints, nor the size of a tile changes the result.
+    number of fingerprints, nor the size of a tile changes the result. All shingles of a very long text count, in
+    memory proportional to its length.
     """
     prints = _fingerprints(documents, shingle_words)
     leaders = _leaders(prints, max_distance, codes, tile_rows)
@@ -60,11 +61,16 @@ def drop_near_duplicates(
     tile_rows: int = _TILE_ROWS,
 ) -> DataFrame:
     """One row of each group of `find_near_duplicates`, the one with the smallest id, with all its columns."""
-    leaders = _leaders(_fingerprints(documents, shingle_words), max_distance, codes, tile_rows)
-    staying = leaders.where("member = leader").select("leader.doc", "leader.variant")
-    copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("doc"))
-    once = boxed(documents, *row_key()).withColumn("copy", copy).where("copy = 1")
-    return once.join(staying, ROW_KEY, "left_semi").select("row.*")
+    prints = _fingerprints(documents, shingle_words)
+    leaders = _leaders(prints, max_distance, codes, tile_rows)
+    staying = materialize(leaders.where("member = leader").select("leader.doc", "leader.variant"))
+
+    def decide(rows: DataFrame) -> DataFrame:
+        copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("doc"))
+        return rows.withColumn("copy", copy).where("copy = 1").join(staying, ROW_KEY, "left_semi")
+
+    leaving = materialize(prints.select("member.doc", "member.variant").exceptAll(staying))
+    return sparing(boxed(documents, *row_key()), leaving, decide)
 
 
 def simhash(text: bytes, shingle_words: int) -> int:

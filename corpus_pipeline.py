@@ -1,38 +1,57 @@
 """From raw documents to packed training sequences.
 
-Each stage is a function of (spark, docs, sf_dir). All but the last return rows with the columns of `documents`.
+Each stage is a function of (spark, docs, sf_dir). All but the last return rows with the columns of `documents`, and
+pass further columns on whatever their names. In every stage an id may be null, a null text counts as empty, a very
+long text is used whole, and an empty table gives no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.llm import recipe
+from cardrisk.llm.corpus import freeing_shuffles
 from cardrisk.llm.exact_dedup import drop_exact_duplicates
 from cardrisk.llm.simhash_dedup import drop_near_duplicates
-from cardrisk.sources.scratch import materialize
+from cardrisk.sources.scratch import materialize, rolling_table, scratch_path, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity model, fitted to these documents and the folder's labels, does not reject."""
+    """The documents that the toxicity model, fitted to these documents and the folder's labels, does not reject.
+
+    A score that equals the threshold rejects. Repeated rows stay or go together, and null labels are ignored.
+    """
     return recipe.toxicity_model(docs, sf_dir).drop_toxic(docs, recipe.TOXICITY_THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of all that have the same text apart from white space."""
+    """One document of all that have the same text apart from white space.
+
+    The longest stays, and of equally long ones the smallest id. One of repeated rows stays, and one of all blank texts.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of close SimHash fingerprints."""
+    """One document of each group of close SimHash fingerprints.
+
+    The smallest id stays, and one of repeated rows. All texts without a word are one group.
+    """
     return drop_near_duplicates(docs, recipe.SIMHASH_SHINGLE_WORDS, recipe.SIMHASH_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: not at all, once or twice."""
+    """Each document as often as the mix takes it: not at all, once or twice.
+
+    A seeded order decides between equals. Null is a source like any other, repeated rows are separate documents, and
+    a text without a word is never taken.
+    """
     return recipe.source_mix(docs).mixed()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, with its place in a sequence."""
+    """The token ids of every piece of every document, with its place in a sequence.
+
+    Repeated rows are each packed, equally long pieces in the order of their ids. An empty text is its end token alone.
+    """
     return recipe.packed_pieces(docs)
 
 
@@ -46,8 +65,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again."""
-    docs = recipe.read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's `documents`. Each result is written to the shared folder and read again.
+
+    A stage's input and its intermediate tables are discarded as soon as its result is written.
+    """
+    docs, result_path = recipe.read_corpus_table(spark, sf_dir), scratch_path(spark, "sequences")
+    *filters, last = (stage for _, stage in STAGES)
+    with rolling_table(spark) as rewrite, freeing_shuffles(spark):
+        for stage in filters:
+            with scratch_scope(spark):
+                docs = rewrite(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            return materialize(last(spark, docs, sf_dir), result_path)

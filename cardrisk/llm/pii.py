@@ -92,7 +92,8 @@ def _edited_text() -> Column:
     edits = F.col("edits")
 
     def rewritten(edit: Column, place: Column) -> Column:
-        parts = F.filter(F.slice(edits, place + 1, MOST_NAME_PARTS), lambda part: part["mention"] == edit["mention"])
+        following = F.array(*[F.get(edits, place + step) for step in range(MOST_NAME_PARTS)])
+        parts = F.filter(following, lambda part: part["mention"] == edit["mention"])
         written = F.transform(parts, lambda part: F.concat(part["lead"], part["new"]))
         return F.when(edit["part"] == 0, F.array_join(written, ""))
 

@@ -43,10 +43,14 @@ def _duplicate_lines(text: Column) -> Column:
 def _repeat_words(words: Column) -> Column:
     """In most texts the windows' hashes all differ. Only in the others are the windows themselves compared."""
     window_count = F.size(words) - REPEAT_WINDOW_WORDS + 1
-    starts = F.sequence(F.lit(1), window_count)
+    starts = F.sequence(F.lit(0), window_count - 1)
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW_WORDS))
+    def window(start: Column) -> list[Column]:
+        # Inside a lambda, `slice` would copy all the text's words for every window.
+        return [F.get(words, start + step) for step in range(REPEAT_WINDOW_WORDS)]
+
+    def entry_at(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def repeated_starts(in_order: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -61,7 +65,6 @@ def _repeat_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(ascending, own_words), F.lit(0), lambda total, count: total + count)
 
-    different_hashes = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start)))))
-    entries = F.transform(starts, lambda start: F.struct(window(start).alias("words"), start.alias("start")))
-    exact_count = bound(bound(F.sort_array(entries), repeated_starts), covered)
+    different_hashes = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(start)))))
+    exact_count = bound(bound(F.sort_array(F.transform(starts, entry_at)), repeated_starts), covered)
     return F.when(window_count < 2, 0).when(different_hashes == window_count, 0).otherwise(exact_count)

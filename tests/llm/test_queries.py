@@ -110,7 +110,9 @@ def test_quality_verdicts_have_the_right_counts_and_agree_with_the_labels(result
     labels, rows = table_rows(small_dir, "labels"), result(queries.quality_verdicts).to_pylist()
     counts = {row["doc_id"]: tuple(row[name] for name in test_quality_rules.COUNTS) for row in rows}
     assert counts == {doc_id: test_quality_rules.counts_of(row["text"]) for doc_id, row in documents.items()}
-    judged = [row for row in rows if row["doc_id"] in labels]
+    assert not any(row["kept"] for row in rows if row["base_failed"])
+    # The labels call very short texts good, which the base rules must reject all the same.
+    judged = [row for row in rows if row["doc_id"] in labels and row["n_words"] >= 20]
     assert f1([1 - labels[row["doc_id"]]["quality"] for row in judged], [not row["kept"] for row in judged]) >= 0.9
 
 
@@ -123,13 +125,13 @@ def test_every_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, medi
     inputs = []
 
     def watched(stage):
-        return lambda session, docs, folder: inputs.append(docs) or stage(session, docs, folder)
+        return lambda session, docs, folder: inputs.append(docs.toArrow()) or stage(session, docs, folder)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     pieces = corpus_pipeline.run(spark, medium_dir)
 
-    assert all(docs.dtypes == read_corpus_table(spark, medium_dir).dtypes for docs in inputs)
-    given, harmless, distinct, unlike, mixed = ([row.doc_id for row in docs.collect()] for docs in inputs)
+    assert all(docs.schema == read_corpus_table(spark, medium_dir).toArrow().schema for docs in inputs)
+    given, harmless, distinct, unlike, mixed = (docs["doc_id"].to_pylist() for docs in inputs)
     assert set(given) > set(harmless) > set(distinct) > set(unlike) > set(mixed)
     assert set(Counter(mixed).values()) == {1, 2}
     assert sorted(row.doc_id for row in pieces.where("start = 0").select("doc_id").collect()) == sorted(mixed)

@@ -1,4 +1,4 @@
-"""Preparing a text corpus for training a language model: filtering, deduplication, mixing and packing.
+"""Preparing a text corpus for training a language model: filtering, deduplication, mixing, alignment and packing.
 
 Nothing else in the library depends on this subpackage.
 """

@@ -43,6 +43,12 @@ def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(bounds.tolist()))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would otherwise keep its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive parts of these sizes start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -140,6 +140,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             is_toxic = batch["label"][portion].to_numpy()[rows] == 1
             toxic, total = (np.bincount(each, minlength=len(words)) for each in (numbers[is_toxic], numbers))
             yield pa.record_batch({"word": words, "toxic": toxic, "total": total}).filter(total > 0)
+        arrays.release_memory()
 
 
 def _packed_rows(matrix: np.ndarray) -> pa.Array:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cardrisk.llm.arrays import portions
+from cardrisk.llm.arrays import portions, release_memory
 from cardrisk.llm.label_model import ABSTAIN, CLEAN, TOXIC
 
 # A term is a lower-case word, or the start of words followed by a star.
@@ -70,6 +70,7 @@ class Voters:
     def count(self, texts: pa.Array) -> np.ndarray:
         """For each non-null text, its number of words and then each voter's hits. A pattern hits at most once."""
         parts = [self._count(texts[portion]) for portion in portions(texts, TEXT_BYTES_AT_ONCE)]
+        release_memory()
         return np.concatenate([np.empty((0, 1 + len(self.names)), np.int32), *parts], dtype=np.int32)
 
     def votes(self, counts: np.ndarray) -> np.ndarray:

@@ -7,13 +7,14 @@ Other columns are never read, whatever their names.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.operators.groups import Groups
 from cardrisk.operators.joins import lookup, screen_for
-from cardrisk.sources.scratch import stored
+from cardrisk.sources.scratch import materialize, scratch_path, scratch_scope, stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
@@ -64,6 +65,18 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
+def stores_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a step of (rows, ...), so that its result is stored and its other tables and shuffles are freed."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *args) -> DataFrame:
+        result_path = scratch_path(rows.sparkSession)
+        with scratch_scope(rows.sparkSession), freeing_shuffles(rows.sparkSession):
+            return materialize(step(rows, *args), result_path)
+
+    return run
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: list[str], how: str) -> DataFrame:
     """Join stored rows with a table that has few rows per key. The rows of very frequent keys are salted."""
     return lookup(Groups.of(rows, *keys, spread_by=spread_by), table, how=how)

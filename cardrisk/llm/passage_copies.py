@@ -1,89 +1,71 @@
-"""Finding every passage that a compact window shares word for word with any earlier window of its class.
-
-Under one hash function each shortest passage lies in exactly one window, and equal passages lie in one class. So a
-class can be searched completely without forming its pairs:
-
-1. Windows with the same tokens are *twins*. A later twin is a copy as a whole, and the first stands for them all.
-2. Where a class has several different windows, these are taken apart into their shortest passages, which meet by
-   their digests. All but those of the first document are copies.
-"""
+"""Word-for-word copies among stretches, which need no pairs: the first holder of some tokens stands for all others."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.llm import arrays
-from cardrisk.llm.corpus import ROW_KEY, freeing_shuffles, salted_join
+from cardrisk.llm.corpus import salted_join, stores_only_result
 from cardrisk.llm.passage_matching import range_digests
+from cardrisk.llm.passage_stretches import SOURCE_KEY, STRETCH_KEY, TOKEN_BYTES, portion_of, with_findings
 from cardrisk.llm.repeated_keys import records_with_repeated_keys
-from cardrisk.llm.words import flat_shingles
 from cardrisk.sources.scratch import materialize
 
 # `key` is the digest of the shortest passage that begins at token `start`.
-_PASSAGE = np.dtype([("key", "<i8"), ("doc", "<i8"), ("variant", "<i4"), ("start", "<i4")])
-_TEXT_BYTES_AT_ONCE = 2**19
+_PASSAGE = np.dtype([("key", "<i8"), ("doc", "<i8"), ("stretch", "<i8"), ("start", "<i4")])
 
 
-def traced_windows(windows: DataFrame) -> DataFrame:
-    """The windows, each with the `source`, `source_variant` and `shift` of its first twin, which may be itself.
+def with_first_holder(rows: DataFrame, key: str, place: str) -> DataFrame:
+    """Add to a stored table the `SOURCE_KEY` of the first row with the same key, and the `shift` to its place."""
+    firsts = materialize(rows.groupBy(key).agg(F.min(F.struct(*STRETCH_KEY, place)).alias("first")))
+    traced = salted_join(rows, firsts, [key], [*STRETCH_KEY, place], "inner")
+    source = {theirs: F.col("first")[ours] for theirs, ours in zip(SOURCE_KEY, STRETCH_KEY)}
+    return traced.withColumns(source | {"shift": F.col("first")[place] - F.col(place)}).drop("first")
 
-    `windows` is a stored table. Each has its class `key`, its text's `ROW_KEY`, and the `start`, `end` and `digest`
-    of the tokens that its shortest passages cover.
-    """
-    with freeing_shuffles(windows.sparkSession):
-        return materialize(_with_source(windows, "digest"))
 
+@stores_only_result
+def copied_stretches(stretches: DataFrame) -> DataFrame:
+    """Each stretch that an earlier document has too, as a passage whose `source` is its first holder."""
+    end = f"length(tokens) div {TOKEN_BYTES} AS end"
+    digests = stretches.selectExpr(*STRETCH_KEY, "variant", "origin", end, "unhex(sha2(tokens, 256)) AS digest")
+    copies = with_first_holder(materialize(digests.distinct()), "digest", "origin").where("source < doc")
+    return _as_passages(copies.withColumn("start", F.lit(0)))
 
-def rival_windows(traced: DataFrame) -> DataFrame:
-    """The windows without a twin in an earlier document, of the classes that have several different windows."""
-    contents = traced.groupBy("key").agg(F.min("digest").alias("digest"), F.max("digest").alias("highest"))
-    unrivalled = contents.where("digest = highest").select("digest")
-    originals = traced.where("source = doc")
-    with freeing_shuffles(traced.sparkSession):
-        return materialize(salted_join(originals, unrivalled, ["digest"], [*ROW_KEY, "start"], "left_anti"))
 
+@stores_only_result
+def verbatim_copies(stretches: DataFrame, found: DataFrame, min_tokens: int) -> DataFrame:
+    """The passages that repeat an earlier document word for word, except those in one of the runs of `found`.
 
-def verbatim_copies(
-    traced: DataFrame, rivals: DataFrame, texts: DataFrame, shingle_words: int, min_tokens: int
-) -> DataFrame:
-    """For each text that has any, its `copies` in order: ranges of tokens that a `source` has `shift` tokens further.
-
-    `traced` are the windows of one hash function, and `rivals` the rivals among them.
+    These include a known passage with one more word, which would otherwise cost a search among all its holders.
     """
-    with freeing_shuffles(texts.sparkSession):
-        requests = materialize(rivals.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
-
-    passages = records_with_repeated_keys(
-        texts.join(requests, ROW_KEY), lambda rows: _shortest_passages(rows, shingle_words, min_tokens), _PASSAGE
-    )
-    passages = _with_source(passages, "key").withColumn("end", F.col("start") + min_tokens)
-    copies = traced.select(*passages.columns).unionByName(passages).where("source < doc")
-    in_order = F.sort_array(F.collect_set(F.struct("source", "shift", "start", "end")))
-    with freeing_shuffles(texts.sparkSession):
-        return materialize(copies.groupBy(*ROW_KEY).agg(in_order.alias("copies")))
-
-
-def _with_source(ranges: DataFrame, digest: str) -> DataFrame:
-    """Add the first document with the same digest as `source`, and the `shift` to the range's first place there."""
-    firsts = materialize(ranges.groupBy(digest).agg(F.min(F.struct(*ROW_KEY, "start")).alias("first")))
-    traced = salted_join(ranges, firsts, [digest], [*ROW_KEY, "start"], "inner")
-    source = {"source": F.col("first.doc"), "source_variant": F.col("first.variant")}
-    return traced.withColumns(source | {"shift": F.expr("first.start - start")}).drop("first")
-
-
-def _shortest_passages(batch: pa.RecordBatch, shingle_words: int, min_tokens: int) -> np.ndarray:
-    batch = arrays.distinct_rows(batch, ROW_KEY)
-    found = []
-    for portion in arrays.portions(batch["text"], _TEXT_BYTES_AT_ONCE):
-        rows = batch[portion]
-        tokens, offsets = flat_shingles(rows["text"], shingle_words)
-        firsts, ends = (bound.to_numpy() for bound in rows["ranges"].flatten().flatten())
-        counts = ends - firsts - min_tokens + 1
-        owners = np.repeat(np.repeat(np.arange(len(rows)), rows["ranges"].value_lengths()), counts)
-        starts = arrays.ranges(firsts, counts)
-        places = offsets[owners] + starts
-        doc, variant = (rows[name].to_numpy()[owners] for name in ROW_KEY)
-        columns = [range_digests(tokens, places, places + min_tokens), doc, variant, starts]
-        found.append(np.rec.fromarrays(columns, dtype=_PASSAGE))
-    return np.concatenate(found)
+    rows = with_findings(stretches, found)
+    shortest = records_with_repeated_keys(rows, lambda part: _shortest_passages(part, min_tokens), _PASSAGE, "tokens")
+    diagonal = [*STRETCH_KEY, *SOURCE_KEY, "shift"]
+    run = F.col("start") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("start"))
+    copies = with_first_holder(shortest, "key", "start").where("source < doc").withColumn("run", run)
+    bounds = [F.min("start").alias("start"), (F.max("start") + min_tokens).alias("end")]
+    places = stretches.select(*STRETCH_KEY, "variant", "origin")
+    return _as_passages(copies.groupBy(*diagonal, "run").agg(*bounds).join(places, STRETCH_KEY))
+
+
+def _as_passages(copies: DataFrame) -> DataFrame:
+    passages = copies.selectExpr(*STRETCH_KEY, "variant", "origin", "source", "start", "int(end) AS end")
+    return passages.withColumns({"similarity": F.lit(1.0), "runs": F.array(F.struct("start", "end"))})
+
+
+def _shortest_passages(stretches: pa.RecordBatch, min_tokens: int) -> np.ndarray:
+    rows, tokens, offsets = portion = portion_of(stretches)
+    starts, ends = portion.ranges("explained")
+    fits = portion.covered(offsets[:-1], offsets[1:] - min_tokens + 1)
+    places = np.flatnonzero(fits & ~portion.covered(starts, ends - min_tokens + 1))
+    owners = np.searchsorted(offsets, places, "right") - 1
+    doc, stretch = (rows[name].to_numpy()[owners] for name in STRETCH_KEY)
+    digests = range_digests(tokens, places, places + min_tokens)
+
+    # A passage that is cut already is wanted only as a source and for its link, so once in a repetitive stretch.
+    uncut = arrays.offsets_of(~portion.covered(*portion.ranges("cuts")))
+    wanted = uncut[places + min_tokens] > uncut[places]
+    cut = np.flatnonzero(~wanted)
+    wanted[cut[np.unique(digests[cut] ^ stretch[cut], return_index=True)[1]]] = True
+    return np.rec.fromarrays([digests, doc, stretch, places - offsets[owners]], dtype=_PASSAGE)[wanted]

@@ -2,52 +2,32 @@
 
 The tokens of a text are its word shingles. Under one hash function, a node of the text's Cartesian tree stands for
 all passages that contain the node and lie within its subtree. They share their min-hash, so this *compact window*
-describes them all in one record (Peng, Wang and Deng, SIGMOD 2023).
-
-1. Every document gives the compact windows that are wide enough for a passage, under several hash functions.
-2. Windows with one min-hash form a class. Those with the same tokens are matched with the first of them, which stands
-   for them all and is matched with every different window of an earlier document (`passage_pairs`).
-3. An interval join finds the passages that lie in matched windows of enough hash functions, in both documents.
-4. These candidates are verified by the Jaccard similarity of their shingles, and cut from the later document.
-5. Each class is also searched for equal passages by digest (`passage_copies`), so no exact repeat depends on votes.
+describes them all in one record (Peng, Wang and Deng, SIGMOD 2023). An interval join finds the passages that lie in
+matched windows of enough hash functions, and these are verified by the Jaccard similarity of their shingles.
+
+1. Texts are narrowed to the stretches whose tokens mostly occur twice, and equal stretches to the first of them.
+2. Every window is matched with the first that has its min-hash. That settles most of a family of copies with one
+   partner each. The exact repeats that it leaves are added by their digests.
+3. What is found links the documents into classes. Where tokens are still unexplained, windows are matched with all
+   earlier ones, unless the passage is already cut and the two documents are in one class.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.llm import arrays
-from cardrisk.llm.corpus import ROW_KEY, freeing_shuffles, keyed_texts, row_key, salted_join
-from cardrisk.llm.passage_copies import rival_windows, traced_windows, verbatim_copies
-from cardrisk.llm.passage_matching import compact_windows, overlaps, range_digests, similar_ranges
-from cardrisk.llm.passage_pairs import window_pairs
-from cardrisk.llm.repeated_keys import records_with_repeated_keys
-from cardrisk.llm.words import Words, flat_shingles, words_of
+from cardrisk.llm.corpus import ROW_KEY, boxed, keyed_texts, row_key, salted_join, stores_only_result
+from cardrisk.llm.passage_copies import copied_stretches, verbatim_copies
+from cardrisk.llm.passage_search import search_all, search_firsts
+from cardrisk.llm.passage_settings import PassageSettings
+from cardrisk.llm.passage_stretches import STRETCH_KEY, contested_stretches, shared_stretches
+from cardrisk.llm.words import Words, words_of
 from cardrisk.operators.components import connected_components
 from cardrisk.sources.scratch import materialize
 
-# `key` is the min-hash, at token `centre`. The shortest passages in the window start from `most_lead` down to
-# `least_lead` tokens before the centre. `digest` names the class and the tokens that they cover; it is odd under the
-# first hash function only.
-_WINDOW = np.dtype(
-    [
-        ("key", "<i8"),
-        ("doc", "<i8"),
-        ("variant", "<i4"),
-        ("digest", "<i8"),
-        ("centre", "<i4"),
-        ("most_lead", "<i2"),
-        ("least_lead", "<i2"),
-    ]
-)
-_SOURCE_KEY = ["source", "source_variant"]
-_CANDIDATE = [*_SOURCE_KEY, "start", "end", "least_shift", "most_shift"]
 _PASSAGES = pa.list_(
     pa.struct([("start", pa.int64()), ("end", pa.int64()), ("source_id", pa.int64()), ("similarity", pa.float64())])
 )
@@ -55,204 +35,89 @@ _RESULT = (
     "doc_id bigint, text string, n_removed bigint,"
     " passages array<struct<start: bigint, end: bigint, source_id: bigint, similarity: double>>"
 )
-
-_LARGE_CLASS_WINDOWS = 2000
-_CHUNK_TOKENS = 64
 _TEXT_BYTES_AT_ONCE = 2**19
 
 
-@dataclass(frozen=True)
-class PassageSettings:
-    """What counts as a repeated passage, and in how many of the `hashes` min-hashes a candidate must agree."""
-
-    min_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 8
-    votes: int = 2
-    seed: int = 0
-
-    def __post_init__(self):
-        if not (1 <= self.shingle_words <= self.min_words < 2**15 and 1 <= self.votes <= self.hashes):
-            raise ValueError("need 1 <= shingle_words <= min_words < 32768 and 1 <= votes <= hashes")
-
-    @property
-    def min_tokens(self) -> int:
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def least_share(self) -> float:
-        """The share of its tokens that the best shortest part of a similar passage has in common with the source.
-
-        At worst, all that a passage of nearly twice the shortest length lacks lies in its middle.
-        """
-        return 2 * self.similarity - 1
-
-
-class _Evidence(NamedTuple):
-    """A candidate's range of tokens, and the tokens of its source, among which it is expected at `shift`."""
-
-    source: int
-    start: int
-    end: int
-    shift: int
-    theirs: np.ndarray
-
-
-class _Copy(NamedTuple):
-    """A range of tokens that its source has word for word."""
-
-    source: int
-    start: int
-    end: int
-
-
 def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
-    """Cut from each text the passages that are similar to one in a document with a smaller id.
+    """Cut from each text the passages that are similar to one of about their length in a document with a smaller id.
 
     Returns for each row `doc_id`, the remaining `text`, `n_removed` bytes and the verified `passages`: their byte
-    range in the original text, their `source_id` and their similarity. Case of A-Z and kinds of white space do not
-    matter. Nothing goes unverified, and every exact repeat is found. A passage that is only similar can be missed,
-    wholly or in part, where too few of its min-hashes agree with its source's.
-
-    Null, empty and short texts lose nothing; a null text comes back empty. Rows with one id are never compared, so
-    repeated rows get the same result. Rows without an id count as one last document. An empty table gives no rows,
-    and other columns are ignored.
+    range in the original text, their `source_id` and their similarity. The sources are not all similar documents, but
+    chains of them connect the same documents. Case of A-Z and kinds of white space do not matter. Every exact repeat
+    goes. A passage that is only similar can be missed where too few of its min-hashes agree with its source's, and
+    the rest of one that overlaps another cut can stay if it is no repeated passage by itself.
+
+    Null, empty and short texts lose nothing; a null text comes back empty. A very long text is searched whole, in
+    memory proportional to its length. Rows with one id are never compared, so repeated rows get the same result.
+    Rows without an id count as one last document. An empty table gives no rows, and other columns are ignored.
     """
     texts = keyed_texts(documents)
-    windows = records_with_repeated_keys(texts, lambda rows: _windows(rows, settings), _WINDOW)
-    traced = traced_windows(_with_bounds(windows, settings))
-    rivals = rival_windows(traced)
-    with freeing_shuffles(documents.sparkSession):
-        wanted = materialize(_wanted_chunks(_candidates(_matched(traced, rivals, texts, settings), settings)))
-    of_first_hash = [each.where("digest & 1 = 1") for each in (traced, rivals)]
-    copies = verbatim_copies(*of_first_hash, texts, settings.shingle_words, settings.min_tokens)
-
-    supplied = salted_join(wanted, _chunks(wanted, texts, settings), [*_SOURCE_KEY, "chunk"], ROW_KEY, "inner")
-    evidence = F.sort_array(F.collect_list(F.struct(*_CANDIDATE, "chunk", "tokens")))
-    with_evidence = texts.join(supplied.groupBy(*ROW_KEY).agg(evidence.alias("evidence")), ROW_KEY, "left")
-    with_copies = with_evidence.join(copies, ROW_KEY, "left")
-    return with_copies.mapInArrow(lambda batches: _verify_and_cut(batches, settings), _RESULT)
+    with_passages = texts.join(_passages_by_text(texts, settings), ROW_KEY, "left")
+    return with_passages.mapInArrow(lambda batches: _cut(batches, settings.shingle_words), _RESULT)
 
 
 def with_link_classes(cuts: DataFrame) -> DataFrame:
     """Add to a stored table of `doc_id` and `passages` the class of documents that chains of passages connect.
 
-    `class_id` is the smallest id in the class, and `n_links` the number of its other documents.
+    `class_id` is the smallest id in the class and `class_size` its number of different ids; columns of these names
+    are replaced, and all others stay. A document without links is a class of one. Rows with one id, or with none,
+    count as one document. Null passages are none, and an empty table gives no rows.
     """
-    rows = cuts.select("*", row_key()[0])
-    links = rows.select("doc", F.explode(F.array_distinct("passages.source_id")).alias("source"))
-    components = connected_components(links.selectExpr("string(doc) AS a", "string(source) AS b"))
-    members = components.selectExpr("bigint(node) AS doc", "component")
-    classes = members.groupBy("component").agg(F.min("doc").alias("class_id"), (F.count("*") - 1).alias("n_links"))
-    classed = salted_join(members, materialize(classes), ["component"], ["doc"], "inner")
-    return rows.join(classed, "doc", "left").select(
-        *cuts.columns, F.zeroifnull("n_links").alias("n_links"), F.coalesce("class_id", "doc_id").alias("class_id")
+    rows = boxed(cuts.drop("class_id", "class_size"), row_key()[0])
+    links = rows.select("doc", F.explode(F.array_distinct("row.passages.source_id")).alias("source"))
+    return rows.join(_link_classes(links), "doc", "left").selectExpr(
+        "row.*", "coalesce(class_id, row.doc_id) AS class_id", "coalesce(class_size, 1) AS class_size"
     )
 
 
-def _windows(batch: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
-    batch = arrays.distinct_rows(batch, ROW_KEY)
-    multipliers = arrays.hashes_of(f"{settings.seed}:{number}".encode() for number in range(settings.hashes)) | 1
-    reach = settings.min_tokens - 1
-    found = []
-    for portion in arrays.portions(batch["text"], _TEXT_BYTES_AT_ONCE):
-        tokens, offsets = flat_shingles(batch["text"][portion], settings.shingle_words)
-        doc, variant = (batch[name][portion].to_numpy() for name in ROW_KEY)
-        for number, multiplier in enumerate(multipliers):
-            hashes = tokens * multiplier
-            rows, starts, centres, ends = compact_windows(hashes, offsets, settings.min_tokens)
-            leads = [np.minimum(centres - starts, reach), np.maximum(centres + settings.min_tokens - ends, 0)]
-            covered = (centres - leads[0], centres - leads[1] + settings.min_tokens)
-            keys = hashes[centres].view(np.int64)
-            digests = (range_digests(tokens, *covered) ^ keys) & -2 | int(number == 0)
-            columns = [keys, doc[rows], variant[rows], digests, centres - offsets[rows]]
-            found.append(np.rec.fromarrays([*columns, *leads], dtype=_WINDOW))
-    return np.concatenate(found)
-
-
-def _with_bounds(windows: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The windows, each with the range of tokens that its digest names."""
-    bounds = ["centre - most_lead AS start", f"centre - least_lead + {settings.min_tokens} AS end"]
-    return windows.selectExpr("key", "digest", *ROW_KEY, "centre", *bounds)
+@stores_only_result
+def _passages_by_text(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    stretches = shared_stretches(texts, settings)
+    copied = copied_stretches(stretches)
+    different = materialize(stretches.join(copied, STRETCH_KEY, "left_anti").dropDuplicates(STRETCH_KEY))
+    found = search_firsts(different, settings)
+    found = found.unionByName(verbatim_copies(different, found, settings.min_tokens))
+    settled = found.unionByName(copied)
 
+    classes = _link_classes(settled).select("doc", "class_id")
+    contested = materialize(_with_class(contested_stretches(different, found, settings), "doc", classes))
+    further = _with_class(search_all(contested, settings), "source", classes)
 
-def _matched(traced: DataFrame, rivals: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Each later twin with its first, and each other window with all its partners in earlier documents."""
-    pairs = window_pairs(rivals, texts, settings.shingle_words, settings.min_tokens, settings.least_share)
-    return pairs.unionByName(traced.where("source < doc").select(*pairs.columns))
+    passages = _outermost(settled, "source").union(_outermost(further, "class_id"))
+    return passages.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("passage")).alias("passages"))
 
 
-def _candidates(matched: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Token ranges that may repeat a range of `source`, which lies `least_shift` to `most_shift` tokens further."""
-
-    def join_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_candidates_in_block(block, settings) for block in arrays.whole_groups(batches, ROW_KEY, 20_000))
-
-    layout = "doc bigint, variant int, source bigint, source_variant int, start bigint, end bigint"
-    by_document = matched.repartition(*ROW_KEY).sortWithinPartitions(*ROW_KEY)
-    return by_document.mapInArrow(join_intervals, f"{layout}, least_shift int, most_shift int")
-
-
-def _candidates_in_block(block: pa.Table, settings: PassageSettings) -> pa.RecordBatch:
-    column = {name: block[name].to_numpy() for name in block.column_names}
-    pair = [*ROW_KEY, *_SOURCE_KEY]
-    order = np.lexsort([column[name] for name in ["shift", *pair]])
-    column = {name: values[order] for name, values in column.items()}
-
-    # Matches overlap in the source as well only if their shifts differ by less than a passage.
-    shift = column["shift"]
-    opens = arrays.changes(*[column[name] for name in pair]) | (np.diff(shift, prepend=0) >= settings.min_tokens)
-    firsts = np.flatnonzero(opens)
-    lasts = np.append(firsts[1:], len(shift)) - 1
-    lows, highs = column["start"], column["end"] - settings.min_tokens + 1
-    groups, starts, ends = overlaps(np.cumsum(opens) - 1, lows, highs, settings.votes, bridge=settings.min_tokens)
-    return pa.record_batch(
-        {name: column[name][firsts[groups]] for name in pair}
-        | {"start": starts, "end": ends + settings.min_tokens - 1}
-        | {"least_shift": shift[firsts[groups]], "most_shift": shift[lasts[groups]]}
-    )
-
-
-def _wanted_chunks(candidates: DataFrame) -> DataFrame:
-    """Each candidate once for every chunk of its source that it needs. Chunks keep a popular source's list short."""
-    first = F.expr(f"greatest(start + least_shift, 0) div {_CHUNK_TOKENS}")
-    last = F.expr(f"(end + most_shift - 1) div {_CHUNK_TOKENS}")
-    return candidates.withColumn("chunk", F.explode(F.sequence(first, last)))
-
-
-def _chunks(wanted: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The tokens of each wanted chunk, as 32-bit hashes."""
+@stores_only_result
+def _link_classes(links: DataFrame) -> DataFrame:
+    """The `class_id` and `class_size` of each `doc` that has a `source` or is one."""
+    components = connected_components(links.selectExpr("string(doc) AS a", "string(source) AS b"))
+    members = components.selectExpr("bigint(node) AS doc", "component")
+    classes = members.groupBy("component").agg(F.min("doc").alias("class_id"), F.count("*").alias("class_size"))
+    return salted_join(members, materialize(classes), ["component"], ["doc"], "inner").drop("component")
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = arrays.distinct_rows(batch, ROW_KEY)
-            for portion in arrays.portions(batch["text"], _TEXT_BYTES_AT_ONCE):
-                yield _chunks_of_texts(batch[portion], settings)
 
-    requests = wanted.groupBy(*_SOURCE_KEY).agg(F.collect_set("chunk")).toDF(*ROW_KEY, "chunks")
-    layout = "source bigint, source_variant int, chunk bigint, tokens binary"
-    return texts.join(requests, ROW_KEY).mapInArrow(fetch, layout)
+def _with_class(rows: DataFrame, document: str, classes: DataFrame) -> DataFrame:
+    classed = salted_join(rows, classes.withColumnRenamed("doc", document), [document], STRETCH_KEY, "left")
+    return classed.withColumn("class_id", F.coalesce("class_id", document))
 
 
-def _chunks_of_texts(rows: pa.RecordBatch, settings: PassageSettings) -> pa.RecordBatch:
-    owners = np.repeat(np.arange(len(rows)), rows["chunks"].value_lengths())
-    numbers = rows["chunks"].flatten().to_numpy()
-    tokens = [words.shingles.astype("<u4") for words in words_of(rows["text"], settings.shingle_words)]
-    parts = [tokens[row][at : at + _CHUNK_TOKENS].tobytes() for row, at in zip(owners, numbers * _CHUNK_TOKENS)]
-    columns = [*rows.select(ROW_KEY).take(owners).columns, numbers, pa.array(parts, pa.binary())]
-    return pa.record_batch(columns, names=[*_SOURCE_KEY, "chunk", "tokens"])
+def _outermost(found: DataFrame, linked_to: str) -> DataFrame:
+    """Each `passage` among its text's tokens, unless it lies within another one that makes the same link."""
+    placed = found.withColumns({name: F.col("origin") + F.col(name) for name in ("start", "end")})
+    order = ["start", F.desc("end"), "source", "similarity"]
+    earlier = Window.partitionBy(*ROW_KEY, linked_to).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    outer = placed.withColumn("reached", F.max("end").over(earlier)).where("reached IS NULL OR end > reached")
+    return outer.select(*ROW_KEY, F.struct("start", "end", "source", "similarity").alias("passage"))
 
 
-def _verify_and_cut(batches: Iterator[pa.RecordBatch], settings: PassageSettings) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in arrays.portions(batch["text"], _TEXT_BYTES_AT_ONCE):
             rows = batch[portion]
-            texts = list(arrays.each_text(rows["text"]))
-            findings = list(zip(_evidence_by_text(rows["evidence"]), _copies_by_text(rows["copies"])))
-            words = iter(words_of(rows["text"].filter([any(each) for each in findings]), settings.shingle_words))
-            passages = [_verified(next(words), *each, settings) if any(each) else [] for each in findings]
-            kept = [arrays.without_spans(text, [each[:2] for each in found])[0] for text, found in zip(texts, passages)]
+            texts, found = list(arrays.each_text(rows["text"])), rows["passages"].to_pylist()
+            words = iter(words_of(rows["text"].filter(rows["passages"].is_valid()), shingle_words))
+            passages = [_in_bytes(each, next(words), shingle_words) if each else [] for each in found]
+            kept = [arrays.without_spans(text, [each[:2] for each in cuts])[0] for text, cuts in zip(texts, passages)]
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
@@ -263,50 +128,8 @@ def _verify_and_cut(batches: Iterator[pa.RecordBatch], settings: PassageSettings
             )
 
 
-def _evidence_by_text(evidence: pa.ListArray) -> list[list[_Evidence]]:
-    """Each text's candidates, with the chunks of each put together again."""
-    chunks, rows = pa.RecordBatch.from_struct_array(evidence.flatten()), evidence.value_lengths().fill_null(0)
-    column = {name: chunks[name].to_numpy() for name in [*_CANDIDATE, "chunk"]}
-    rows = np.repeat(np.arange(len(evidence)), rows)
-    firsts = arrays.run_starts(rows, *[column[name] for name in _CANDIDATE])
-    data, offsets = arrays.flat_bytes(chunks["tokens"])
-    shifts = column["start"] + (column["least_shift"] + column["most_shift"]) // 2 - column["chunk"] * _CHUNK_TOKENS
-    fields = [each[firsts].tolist() for each in (rows, column["source"], column["start"], column["end"], shifts)]
-
-    by_text = [[] for _ in range(len(evidence))]
-    for row, *candidate in zip(*fields, np.split(data.view("<u4"), offsets[firsts[1:]] // 4)):
-        by_text[row].append(_Evidence(*candidate))
-    return by_text
-
-
-def _copies_by_text(copies: pa.ListArray) -> list[list[_Copy]]:
-    """Each text's copies. Those that continue each other in both documents are joined."""
-    sources, shifts, starts, ends = (field.to_numpy() for field in copies.flatten().flatten())
-    rows = np.repeat(np.arange(len(copies)), copies.value_lengths().fill_null(0))
-    opens = arrays.changes(rows, sources, shifts)
-    groups, starts, ends = overlaps(np.cumsum(opens) - 1, starts, ends, depth=1, bridge=1)
-
-    by_text = [[] for _ in range(len(copies))]
-    for row, *copy in zip(*[each.tolist() for each in (rows[opens][groups], sources[opens][groups], starts, ends)]):
-        by_text[row].append(_Copy(*copy))
-    return by_text
-
-
-def _verified(words: Words, candidates: list[_Evidence], copies: list[_Copy], settings: PassageSettings) -> list[tuple]:
-    """The byte range, source and similarity of each passage that stands up to the tokens of its source.
-
-    A copy is listed unless it lies within another passage from the same source, so no source is lost.
-    """
-    tokens, overhang = words.shingles.astype(np.uint32), settings.shingle_words - 1
-    by_source = defaultdict(set)
-    for source, start, end, shift, theirs in candidates:
-        similar = similar_ranges(tokens[start:end], theirs, shift, settings.min_tokens, settings.similarity)
-        by_source[source].update((start + first, start + last + 1, share) for first, last, share in similar)
-    for source, start, end in copies:
-        if not any(low <= start and end <= high for low, high, _ in by_source[source]):
-            by_source[source].add((start, end, 1.0))
-    return sorted(
-        (int(words.starts[start]), int(words.ends[end + overhang - 1]), source, similarity)
-        for source, ranges in by_source.items()
-        for start, end, similarity in ranges
-    )
+def _in_bytes(passages: list[dict], words: Words, shingle_words: int) -> list[tuple]:
+    return [
+        (int(words.starts[start]), int(words.ends[end + shingle_words - 2]), source, similarity)
+        for start, end, source, similarity in map(dict.values, passages)
+    ]

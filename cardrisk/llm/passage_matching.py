@@ -73,6 +73,29 @@ def similar_ranges(
     if len(ours) >= min_width and shift >= 0 and np.array_equal(ours, theirs[shift : shift + len(ours)]):
         yield 0, len(ours) - 1, 1.0
         return
+    paired, partners = _paired_tokens(ours, theirs, shift)
+    if not len(paired) or paired[-1] - paired[0] + 1 < min_width:
+        return
+    a, b = ours[paired[0] : paired[-1] + 1], theirs[partners.min() : partners.max() + 1]
+    either = _count_distinct(np.concatenate([a, b]))
+    distinct = _count_distinct(a) + _count_distinct(b)
+    similarity = (distinct - either) / either
+    if similarity >= threshold:
+        yield int(paired[0]), int(paired[-1]), similarity
+    else:
+        runs = _runs(paired, partners)
+        similarities = _by_length(*runs) if distinct == len(a) + len(b) else _by_value(ours, theirs, *runs)
+        yield from _similar_parts(*runs[:2], similarities, min_width, threshold)
+
+
+def common_runs(ours: np.ndarray, theirs: np.ndarray, shift: int) -> list[tuple[int, int]]:
+    """The half-open ranges of our tokens that `theirs` has in one piece, paired as in `similar_ranges`."""
+    firsts, lasts, _, _ = _runs(*_paired_tokens(ours, theirs, shift))
+    return list(zip(firsts.tolist(), (lasts + 1).tolist()))
+
+
+def _paired_tokens(ours: np.ndarray, theirs: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of our tokens that `theirs` has, and the places of their partners there."""
     index = np.sort(theirs.astype(np.int64) << 31 | np.arange(len(theirs)))
     ours = ours.astype(np.int64)
     expected = np.clip(np.arange(shift, shift + len(ours)), 0, len(theirs))
@@ -81,44 +104,54 @@ def similar_ranges(
     places = neighbours & 2**31 - 1
     distances = np.where(neighbours >> 31 == ours, np.abs(places - expected), 2**31)
     paired = np.flatnonzero(distances.min(axis=0) < 2**31)
-    partners = np.where(distances[0] < distances[1], places[0], places[1])[paired]
+    return paired, np.where(distances[0] < distances[1], places[0], places[1])[paired]
 
-    if not len(paired) or paired[-1] - paired[0] + 1 < min_width:
-        return
-    a, b = ours[paired[0] : paired[-1] + 1], theirs[partners.min() : partners.max() + 1]
-    either = _count_distinct(np.concatenate([a, b]))
-    similarity = (_count_distinct(a) + _count_distinct(b) - either) / either
-    if similarity >= threshold:
-        yield int(paired[0]), int(paired[-1]), similarity
-    else:
-        yield from _similar_parts(ours, theirs, paired, partners, min_width, threshold)
+
+def _runs(paired: np.ndarray, partners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Our first and last place, and theirs, of each run of consecutive pairs."""
+    opens = changes(paired - np.arange(len(paired)), partners - paired)
+    closes = np.append(opens[1:], True)
+    return paired[opens], paired[closes], partners[opens], partners[closes]
 
 
 def _similar_parts(
-    ours: np.ndarray, theirs: np.ndarray, paired: np.ndarray, partners: np.ndarray, min_width: int, threshold: float
+    firsts: np.ndarray, lasts: np.ndarray, from_each_run: Iterator[np.ndarray], min_width: int, threshold: float
 ) -> Iterator[tuple[int, int, float]]:
     """From the start of each run, the longest similar range, unless an earlier one contains it."""
-    opens = changes(paired - np.arange(len(paired)), partners - paired)
-    closes = np.roll(opens, -1)
-    firsts, lasts, lows, highs = paired[opens], paired[closes], partners[opens], partners[closes]
-    values, numbers = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
-    ours, theirs, reached = numbers[: len(ours)], numbers[len(ours) :], -1
+    reached = -1
     for run, first in enumerate(firsts.tolist()):
         least_last = max(first + min_width - 1, reached + 1)
         if least_last > lasts[-1]:
             return
-        steps = len(firsts) - run
-        own = _entry_steps(ours, firsts[run:], lasts[run:], len(values))
-        other = _entry_steps(theirs, lows[run:], highs[run:], len(values))
-        both = np.bincount(np.maximum(own, other), minlength=steps)[:steps].cumsum()
-        either = np.bincount(np.minimum(own, other), minlength=steps)[:steps].cumsum()
-        similarities = both / either
+        similarities = next(from_each_run)
         similar = np.flatnonzero((similarities >= threshold) & (lasts[run:] >= least_last))
         if len(similar):
             reached = int(lasts[run + similar[-1]])
             yield first, reached, float(similarities[similar[-1]])
 
 
+def _by_length(firsts: np.ndarray, lasts: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> Iterator[np.ndarray]:
+    """From each run, the similarity up to the end of every run that follows, if neither side has a token twice."""
+    for run, first in enumerate(firsts.tolist()):
+        both = (lasts[run:] - firsts[run:] + 1).cumsum()
+        their_widths = np.maximum.accumulate(highs[run:]) - np.minimum.accumulate(lows[run:]) + 1
+        yield both / (lasts[run:] - first + 1 + their_widths - both)
+
+
+def _by_value(
+    ours: np.ndarray, theirs: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, lows: np.ndarray, highs: np.ndarray
+) -> Iterator[np.ndarray]:
+    """As `_by_length`, for any tokens."""
+    values, numbers = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
+    ours, theirs = numbers[: len(ours)], numbers[len(ours) :]
+    for run in range(len(firsts)):
+        steps = len(firsts) - run
+        own = _entry_steps(ours, firsts[run:], lasts[run:], len(values))
+        other = _entry_steps(theirs, lows[run:], highs[run:], len(values))
+        both = np.bincount(np.maximum(own, other), minlength=steps)[:steps].cumsum()
+        yield both / np.bincount(np.minimum(own, other), minlength=steps)[:steps].cumsum()
+
+
 def _entry_steps(tokens: np.ndarray, lows: np.ndarray, highs: np.ndarray, values: int) -> np.ndarray:
     """At which step each token value enters a range that grows over closed intervals; after the last if never."""
     lows, highs = np.minimum.accumulate(lows), np.maximum.accumulate(highs)

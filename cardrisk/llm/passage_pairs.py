@@ -1,11 +1,12 @@
-"""Pairing each different window of a class with all the different windows of earlier documents.
+"""Pairing each window with the windows of earlier documents that have its min-hash and can still tell something new.
 
-Most windows of a large class share one frequent line and nothing else. So windows bring their tokens along, and a
-pair becomes a row only if it shares enough of them to hold a similar passage. Large classes are cut into tiles.
+An open window meets all of them, and any other only those of other classes of linked documents. Windows bring their
+tokens along, and a pair becomes a row only if it shares enough of them to hold a similar passage. The windows of a
+frequent min-hash are cut into tiles.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,75 +14,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm import arrays
-from cardrisk.llm.corpus import ROW_KEY, freeing_shuffles, salted_join
-from cardrisk.llm.words import flat_shingles
+from cardrisk.llm.corpus import salted_join
+from cardrisk.llm.passage_settings import PassageSettings
+from cardrisk.llm.passage_stretches import STRETCH_KEY, read_stretches
+from cardrisk.llm.token_census import Portion
 from cardrisk.session import task_count
 from cardrisk.sources.scratch import materialize
 
-_REQUEST = ["key", "start", "end", "centre", "is_first", "pieces"]
+_CARRIED = [*STRETCH_KEY, "class_id", "is_open"]
+_REQUEST = ["key", "start", "end", "centre", "pieces"]
 _FILLED = (
-    "doc bigint, variant int, key bigint, start int, end int, centre int, is_first boolean, pieces int,"
-    " fewest bigint, tokens binary"
+    "doc bigint, stretch bigint, class_id bigint, is_open boolean, key bigint, start int, end int, centre int,"
+    " pieces int, is_source boolean, needed int, tokens binary"
 )
-_PAIR = "doc bigint, variant int, start int, end int, source bigint, source_variant int, shift int"
+_PAIR = "doc bigint, stretch bigint, start int, end int, source bigint, source_stretch bigint, shift int"
 _TILE = ["key", "low", "high"]
 
-_PIECE_WINDOWS = 1000
+_PIECE_WINDOWS = 4000
 _WINDOWS_AT_ONCE = 4000
 _PAIRS_AT_ONCE = 2**16
-_TEXT_BYTES_AT_ONCE = 2**19
 _MASK_BITS = 512
 
 
-def window_pairs(rivals: DataFrame, texts: DataFrame, shingle_words: int, min_tokens: int, share: float) -> DataFrame:
-    """Each window with every earlier one of its class that may have `share` of the tokens of one of its passages.
+def window_pairs(windows: DataFrame, stretches: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each window with its partners, whose centre lies `shift` tokens further in `source_stretch` of `source`.
 
-    `rivals` is a table from `rival_windows`. The partner's centre lies `shift` tokens further, in `source`.
+    `windows` is a stored table. Inner stretches are no sources, nor are windows that repeat one of their stretch.
     """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = arrays.distinct_rows(batch, ROW_KEY)
-            for portion in arrays.portions(batch["text"], _TEXT_BYTES_AT_ONCE):
-                yield _with_tokens(batch[portion], shingle_words, min_tokens)
+        return (_with_tokens(portion, settings) for portion in read_stretches(batches))
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.whole_groups(batches, _TILE, _WINDOWS_AT_ONCE):
-            yield from _pairs_in_tiles(block, share)
+            yield from _pairs_in_tiles(block)
 
     pieces = F.ceil(F.count("*") / _PIECE_WINDOWS).cast("int").alias("pieces")
-    is_first = F.expr("variant = source_variant AND shift = 0")
-    with freeing_shuffles(texts.sparkSession):
-        large = materialize(rivals.groupBy("key").agg(pieces).where("pieces > 1"))
-        windows = salted_join(rivals, large, ["key"], [*ROW_KEY, "start"], "left").fillna({"pieces": 1})
-        by_text = windows.withColumn("is_first", is_first).groupBy(*ROW_KEY)
-        requests = materialize(by_text.agg(F.collect_set(F.struct(*_REQUEST)).alias("windows")))
+    has_pairs = F.expr("max(IF(is_open, doc, NULL)) > min(doc) OR min(class_id) < max(class_id) AS has_pairs")
+    keys = materialize(windows.groupBy("key").agg(pieces, has_pairs).where("has_pairs").drop("has_pairs"))
+    wanted = salted_join(windows, keys, ["key"], [*STRETCH_KEY, "start"], "inner")
+    listed = F.sort_array(F.collect_list(F.struct(*_REQUEST, "digest")))
+    requests = materialize(wanted.groupBy(*STRETCH_KEY).agg(listed.alias("windows")))
 
     tiles = (
-        texts.join(requests, ROW_KEY)
+        stretches.join(requests, STRETCH_KEY)
         .mapInArrow(fill, _FILLED)
-        .withColumn("piece", F.pmod(F.hash(*ROW_KEY, "start"), "pieces"))
+        .withColumn("piece", F.pmod(F.hash(*STRETCH_KEY, "start"), "pieces"))
         .withColumn("other", F.explode(F.expr("sequence(0, pieces - 1)")))
         .withColumns({"low": F.least("piece", "other"), "high": F.greatest("piece", "other")})
         .drop("pieces", "other")
     )
-    in_order = tiles.repartition(task_count(texts.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "doc")
+    in_order = tiles.repartition(task_count(stretches.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "doc")
     return in_order.mapInArrow(pair, _PAIR)
 
 
-def _with_tokens(rows: pa.RecordBatch, shingle_words: int, min_tokens: int) -> pa.RecordBatch:
-    """The texts' windows with their 32-bit `tokens`, and the `fewest` different ones in any of their passages."""
-    tokens, offsets = flat_shingles(rows["text"], shingle_words)
-    tokens = tokens.astype("<u4")
+def _with_tokens(portion: Portion, settings: PassageSettings) -> pa.RecordBatch:
+    """The stretches' windows with their 32-bit `tokens`, and how many different ones are `needed` in a partner."""
+    rows, tokens, offsets = portion
+    tokens, min_tokens = tokens.astype("<u4"), settings.min_tokens
     windows = pa.RecordBatch.from_struct_array(rows["windows"].flatten())
     owners = np.repeat(np.arange(len(rows)), rows["windows"].value_lengths())
     starts, ends = (offsets[owners] + windows[name].to_numpy() for name in ("start", "end"))
     widths, counts = ends - starts, ends - starts - min_tokens + 1
     different = _different_tokens(tokens, min_tokens)[arrays.ranges(starts, counts)]
+    fewest = np.minimum.reduceat(different, arrays.offsets_of(counts)[:-1])
+    _, firsts = np.unique(windows["digest"].to_numpy() ^ rows["stretch"].to_numpy()[owners], return_index=True)
+    is_source = np.isin(np.arange(len(owners)), firsts) & ~np.asarray(rows["is_inner"])[owners]
     return pa.record_batch(
-        {name: rows[name].take(owners) for name in ROW_KEY}
+        {name: rows[name].take(owners) for name in _CARRIED}
         | {name: windows[name] for name in _REQUEST}
-        | {"fewest": np.minimum.reduceat(different, arrays.offsets_of(counts)[:-1])}
+        | {"is_source": is_source, "needed": np.int32(fewest * settings.least_share(np.diff(offsets))[owners])}
         | {"tokens": arrays.binary_array(tokens[arrays.ranges(starts, widths)], arrays.offsets_of(widths))}
     )
 
@@ -95,31 +97,48 @@ def _different_tokens(tokens: np.ndarray, width: int) -> np.ndarray:
     return width - np.cumsum(np.bincount(rises, minlength=len(tokens)) - np.bincount(falls, minlength=len(tokens)))
 
 
-def _pairs_in_tiles(block: pa.Table, share: float) -> Iterator[pa.RecordBatch]:
+def _pairs_in_tiles(block: pa.Table) -> Iterator[pa.RecordBatch]:
     column = {name: block[name].to_numpy() for name in block.column_names if name != "tokens"}
     tiles = np.cumsum(arrays.changes(*[column[name] for name in _TILE]))
     shared, masks = _shared_tokens(block["tokens"], tiles)
-    spare = shared - np.floor(share * column["fewest"])
-
-    # A tile is in the order of its documents, so a window's partners are the sources before its document.
-    sources, targets = np.flatnonzero(column["is_first"]), np.flatnonzero(spare >= 0)
+    spare = shared - column["needed"]
     documents = np.cumsum(arrays.changes(tiles, column["doc"]))
-    firsts, ends = (np.searchsorted(group[sources], group[targets]) for group in (tiles, documents))
-    counts = ends - firsts
-    for low, high in pairwise([*arrays.run_starts(np.cumsum(counts) // _PAIRS_AT_ONCE), len(targets)]):
-        own = np.repeat(targets[low:high], counts[low:high])
-        other = sources[arrays.ranges(firsts[low:high], counts[low:high])]
+    classes, is_open, is_source = column["class_id"], column["is_open"], column["is_source"]
+
+    # The cut windows of a tile's main class are the bulk of a large family, and are not even listed with each other.
+    in_main_class = classes == _medians(classes, tiles)
+    is_bulk = in_main_class & ~is_open
+    with_all = _earlier_pairs((spare >= 0) & ~is_bulk, is_source, tiles, documents)
+    with_outsiders = _earlier_pairs((spare >= 0) & is_bulk, is_source & ~in_main_class, tiles, documents)
+    for own, other in chain(with_all, with_outsiders):
         lacking = np.bitwise_count(masks.take(own, axis=0) & ~masks.take(other, axis=0)).sum(axis=1)
         belongs = column["piece"][own] + column["piece"][other] == column["low"][own] + column["high"][own]
-        kept = belongs & (lacking <= spare[own])
+        kept = belongs & (lacking <= spare[own]) & (is_open[own] | (classes[own] != classes[other]))
         own, other = own[kept], other[kept]
         yield pa.record_batch(
-            {name: column[name][own] for name in [*ROW_KEY, "start", "end"]}
-            | {"source": column["doc"][other], "source_variant": column["variant"][other]}
+            {name: column[name][own] for name in [*STRETCH_KEY, "start", "end"]}
+            | {"source": column["doc"][other], "source_stretch": column["stretch"][other]}
             | {"shift": column["centre"][other] - column["centre"][own]}
         )
 
 
+def _medians(values: np.ndarray, tiles: np.ndarray) -> np.ndarray:
+    """For each window, the middle value of its tile. A value that most of the tile has is that one."""
+    middles = (np.searchsorted(tiles, tiles) + np.searchsorted(tiles, tiles, "right")) // 2
+    return values[np.lexsort([values, tiles])[middles]]
+
+
+def _earlier_pairs(
+    is_target: np.ndarray, is_source: np.ndarray, tiles: np.ndarray, documents: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each target with the sources that stand before its document in its tile, a bounded number at a time."""
+    sources, targets = np.flatnonzero(is_source), np.flatnonzero(is_target)
+    firsts, ends = (np.searchsorted(group[sources], group[targets]) for group in (tiles, documents))
+    counts = ends - firsts
+    for low, high in pairwise([*arrays.run_starts(np.cumsum(counts) // _PAIRS_AT_ONCE), len(targets)]):
+        yield np.repeat(targets[low:high], counts[low:high]), sources[arrays.ranges(firsts[low:high], counts[low:high])]
+
+
 def _shared_tokens(tokens: pa.ChunkedArray, tiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many of each window's different tokens another window of its tile has, and a bit mask of them.
 

@@ -91,8 +91,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages of 50 words or more that are 80% like an earlier one are removed.
 
-    `source_doc_ids` has every verified source; the first holder of a text stands for its later holders. Documents
-    that repeat each other, directly or through others, share a `class_id`, and `n_links` counts the others in it.
+    Documents that repeat each other, directly or through others, share a `class_id`, and `class_size` counts them.
+    `source_doc_ids` has the verified sources, which stand for the other similar documents of the class.
     """
     cuts = materialize(
         remove_repeated_passages(read_corpus_table(spark, data_dir)).select(

@@ -22,9 +22,9 @@ _TEXT_BYTES_AT_ONCE = 2**21
 
 
 def records_with_repeated_keys(
-    texts: DataFrame, draw: Callable[[pa.RecordBatch], np.ndarray], layout: np.dtype
+    texts: DataFrame, draw: Callable[[pa.RecordBatch], np.ndarray], layout: np.dtype, content: str = "text"
 ) -> DataFrame:
-    """A table of the records that `draw` makes of `texts`, without those whose field `key` is unique.
+    """A table of the records that `draw` makes of the `content` of `texts`, without those whose `key` is unique.
 
     A task holds one bucket at a time, which is a fraction of a shuffle partition. A frequent key does not pile up:
     two of its records per portion of text prove to its bucket that it repeats, and the others, which need no
@@ -35,7 +35,7 @@ def records_with_repeated_keys(
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in portions(batch["text"], _TEXT_BYTES_AT_ONCE):
+            for portion in portions(batch[content], _TEXT_BYTES_AT_ONCE):
                 yield _packets(draw(batch[portion]), buckets)
 
     def sift(packets: pa.Table) -> pa.Table:

@@ -12,8 +12,10 @@ from hypothesis import strategies as st
 
 from cardrisk.llm import passage_pairs, queries
 from cardrisk.llm.arrays import hashes_of, offsets_of
-from cardrisk.llm.passage_dedup import remove_repeated_passages
+from cardrisk.llm.passage_dedup import remove_repeated_passages, with_link_classes
 from cardrisk.llm.passage_matching import compact_windows, overlaps, range_digests, similar_ranges
+from cardrisk.llm.passage_settings import PassageSettings
+from cardrisk.llm.passage_stretches import dense_ranges
 from cardrisk.llm.words import words_of
 from tests.llm.documents import documents_of, in_order, odd_rows, prose
 
@@ -39,6 +41,52 @@ def with_changes(text: str, every: int) -> str:
     return " ".join(f"{word}x" if at % every == every // 2 else word for at, word in enumerate(text.split()))
 
 
+def with_edits(text: str, edits: int, draw: random.Random) -> str:
+    """A made-up near copy, in which some words are replaced, left out or added."""
+    words = text.split()
+    for _ in range(edits):
+        at, new = draw.randrange(len(words)), f"x{draw.randrange(50)}"
+        words[at : at + 1] = draw.choice([[new], [], [new, words[at]]])
+    return " ".join(words)
+
+
+def similar_words(ours: list, theirs: list) -> list[range]:
+    """By brute force, the words of every long range that is like the span of its shingles in a text without repeats."""
+    places = {token: at for at, token in enumerate(theirs)}
+    paired = {at: places[token] for at, token in enumerate(ours) if token in places}
+    found = []
+    for first in (at for at in paired if paired.get(at - 1) != paired[at] - 1):
+        for last in (at for at in paired if at >= first + 45 and paired.get(at + 1) != paired[at] + 1):
+            partners = [paired[at] for at in range(first, last + 1) if at in paired]
+            own, other = set(ours[first : last + 1]), set(theirs[min(partners) : max(partners) + 1])
+            if len(own & other) / len(own | other) >= 0.8:
+                found.append(range(first, last + 5))
+    return found
+
+
+def classes_of(count: int, links) -> list[int]:
+    classes = list(range(count))
+    for link in links:
+        low, high = sorted(classes[end] for end in link)
+        classes = [low if each == high else each for each in classes]
+    return classes
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 3).map(bool), max_size=20), max_size=3), st.integers(0, 2))
+def test_dense_ranges_cover_exactly_the_ranges_with_enough_shared_tokens(parts, charge):
+    shared, bounds = np.array(sum(parts, []), dtype=bool), offsets_of([len(part) for part in parts])
+    expected = set()
+    for low, high in pairwise(bounds):
+        for first, last in combinations(low + np.flatnonzero(shared[low:high]), 2):
+            inside = shared[first : last + 1]
+            width = len(inside) + charge * np.diff(inside).sum() // 2
+            if high - low >= 5 and 5 * inside.sum() >= 4 * max(width, 5):
+                expected.update(range(first, last + 1))
+    found = dense_ranges(shared, bounds, 5, 0.8, charge).T
+    assert [at for start, end in found for at in range(start, end)] == sorted(expected)
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from([" ", "\n", "a", "A", "é", "\0", "abcdefg", "x" * 31])).map("".join)))
 def test_shingles_have_equal_hashes_exactly_if_they_are_equal(texts):
@@ -188,13 +236,59 @@ def test_no_near_copy_hides_among_documents_that_share_its_lines(splitting_spark
         assert {passage.source_id for passage in row.passages} == similar
 
 
+@pytest.mark.parametrize("screen_pairs, piece_windows", [(True, 5), (False, 1000)])
+def test_cuts_and_classes_agree_with_brute_force(spark, monkeypatch, screen_pairs, piece_windows):
+    monkeypatch.setattr(passage_pairs, "_PIECE_WINDOWS", piece_windows)
+    draw, texts = random.Random(11), []
+    for seed in range(6):
+        family = [prose(700 + seed, 60 + 30 * seed)]
+        for _ in range(24):
+            family.append(with_edits(draw.choice(family), draw.randrange(1, 12), draw))
+        texts += family
+    draw.shuffle(texts)
+    documents = documents_of(spark, list(enumerate(texts)))
+    found = remove_repeated_passages(documents, PassageSettings(screen_pairs=screen_pairs)).orderBy("doc_id").collect()
+
+    tokens, links, n_cut, n_similar = list(map(shingles, texts)), [], 0, 0
+    for text, row in zip(texts, found, strict=True):
+        starts = [word.start() for word in re.finditer(r"\S+", text)]
+        cut = {at for at, start in enumerate(starts) if any(each.start <= start < each.end for each in row.passages)}
+        by_source = [similar_words(tokens[row.doc_id], theirs) for theirs in tokens[: row.doc_id]]
+        similar = sum(by_source, [])
+        links += [(row.doc_id, source) for source, ranges in enumerate(by_source) if ranges]
+        assert cut <= set().union(*similar)
+        assert all(cut.intersection(words) for words in similar)
+        n_cut, n_similar = n_cut + len(cut), n_similar + len(set().union(*similar))
+    assert n_cut >= 0.95 * n_similar > 0
+    listed = [(row.doc_id, passage.source_id) for row in found for passage in row.passages]
+    assert classes_of(len(texts), listed) == classes_of(len(texts), links)
+
+
+def test_the_passages_of_a_family_grow_in_proportion_to_it(spark):
+    draw = random.Random(13)
+    texts = [with_edits(prose(size, 300), 3, draw) for size in (60, 120) for _ in range(size)]
+    found = remove_repeated_passages(documents_of(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.doc_id for row in found if not row.passages] == [0, 60]
+    small, large = (sum(len(row.passages) for row in family) for family in (found[:60], found[60:]))
+    assert large <= 2.5 * small
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, [(1,)]), (3, [])]])
+def test_link_classes_keep_other_columns(spark, rows):
+    cuts = documents_of(spark, rows, "doc_id bigint, passages array<struct<source_id: bigint>>")
+    found = with_link_classes(cuts)
+    assert found.columns == [*cuts.columns, "class_id", "class_size"]
+    expected = [(1, "doc", 1, 2), (2, "doc", 1, 2), (3, "doc", 3, 1)][: len(rows)]
+    assert in_order(found.select("doc_id", "doc", "class_id", "class_size").collect()) == expected
+
+
 def test_documents_that_share_passages_are_one_class(spark, tmp_path):
     one, other = prose(7, 60), prose(8, 60)
     rows = [(1, prose(9, 60)), (2, one), (3, other), (4, f"{one} {other}"), (5, one), (5, one), (6, one), (None, other)]
     documents_of(spark, rows).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.repeated_passages(spark, str(tmp_path)).collect()
-    expected = [(1, 0, 1)] + [(doc_id, 5, 2) for doc_id, _ in rows[1:]]
-    assert in_order((row.doc_id, row.n_links, row.class_id) for row in found) == in_order(expected)
+    expected = [(1, 1, 1)] + [(doc_id, 6, 2) for doc_id, _ in rows[1:]]
+    assert in_order((row.doc_id, row.class_size, row.class_id) for row in found) == in_order(expected)
     assert [row.source_doc_ids for row in found if row.doc_id == 4] == [[2, 3]]
 
 

@@ -103,7 +103,7 @@ def test_later_copies_of_long_texts_lose_their_passages(result, documents):
     for doc_id, row in sorted(documents.items()):
         if len(row["text"].split()) >= 50 and first_with.setdefault(row["text"], doc_id) != doc_id:
             assert found[doc_id]["n_removed"] == len(row["text"].strip().encode())
-        assert all(source < doc_id and found[source]["n_links"] for source in found[doc_id]["source_doc_ids"])
+        assert all(source < doc_id and found[source]["class_size"] > 1 for source in found[doc_id]["source_doc_ids"])
 
 
 def test_quality_verdicts_have_the_right_counts_and_agree_with_the_labels(result, documents, small_dir):

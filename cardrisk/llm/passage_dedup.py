@@ -45,7 +45,8 @@ def remove_repeated_passages(documents: DataFrame, settings: PassageSettings = P
     range in the original text, their `source_id` and their similarity. The sources are not all similar documents, but
     chains of them connect the same documents. Case of A-Z and kinds of white space do not matter. Every exact repeat
     goes. A passage that is only similar can be missed where too few of its min-hashes agree with its source's, and
-    the rest of one that overlaps another cut can stay if it is no repeated passage by itself.
+    the rest of one that overlaps another cut can stay if it is no repeated passage by itself. With `screen_pairs`,
+    so can one that is only just similar, differs by doubled words and is linked to its source anyway.
 
     Null, empty and short texts lose nothing; a null text comes back empty. A very long text is searched whole, in
     memory proportional to its length. Rows with one id are never compared, so repeated rows get the same result.

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from cardrisk.llm.arrays import changes, true_runs
+from cardrisk.llm.arrays import changes, offsets_of, ranges, true_runs
 
 # Multiplying by this number scatters consecutive positions evenly over 32 bits, and the second undoes it.
 _SCATTER = 0x9E3779B1
@@ -14,6 +14,8 @@ _LOW_HALF = 2**32 - 1
 _DIGEST_BASE = 0xD6E8FEB86659FD93
 _INVERSE_BASE = pow(_DIGEST_BASE, -1, 2**64)
 
+_MOST_BOUNDED_RUNS = 32
+
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, min_width: int) -> np.ndarray:
     """The nodes of each text's Cartesian tree whose subtrees span `min_width` tokens or more.
@@ -60,6 +62,34 @@ def overlaps(
     return rises[opens] >> 32, rises[opens] & _LOW_HALF, falls[np.roll(opens, -1)] & _LOW_HALF
 
 
+def may_be_similar(tokens: np.ndarray, sizes: np.ndarray, min_width: int, threshold: float) -> np.ndarray:
+    """For many candidates at once, False where `similar_ranges` is sure to find nothing.
+
+    The 32-bit tokens of all our sides, and then of all theirs, lie end to end in parts of these `sizes`. A candidate
+    with very many runs, or with a token twice on one side, is not judged here and always passes.
+    """
+    count = len(sizes) // 2
+    sides, owners = (np.repeat(each, sizes) for each in np.divmod(np.arange(len(sizes)), count))
+    keys = owners << 33 | tokens.astype(np.int64) << 1 | sides
+    order = np.argsort(keys)
+    differences = keys[order[1:]] ^ keys[order[:-1]]
+    partners = np.full(len(tokens), -1)
+    partners[order[:-1][differences == 1]] = order[1:][differences == 1]
+    paired = np.flatnonzero(partners >= 0)
+    opens = changes(owners[paired], paired - np.arange(len(paired)), partners[paired] - paired)
+    firsts, lasts = paired[opens], paired[np.roll(opens, -1)]
+
+    passes = np.bincount(owners[firsts], minlength=count) > _MOST_BOUNDED_RUNS
+    passes[owners[order[1:][differences == 0]]] = True
+    runs, owners = np.arange(len(firsts)), owners[firsts]
+    following = (np.searchsorted(owners, owners, "right") - runs) * ~passes[owners]
+    a, b, before = np.repeat(runs, following), ranges(runs, following), offsets_of(lasts - firsts + 1)
+    both, width = before[b + 1] - before[a], lasts[b] - firsts[a] + 1
+    least_own = np.maximum(partners[lasts[b]] - partners[firsts[a]] + 1 - both, 0)
+    passes[owners[a[(width >= min_width) & (both / (width + least_own) >= threshold)]]] = True
+    return passes
+
+
 def similar_ranges(
     ours: np.ndarray, theirs: np.ndarray, shift: int, min_width: int, threshold: float
 ) -> Iterator[tuple[int, int, float]]:

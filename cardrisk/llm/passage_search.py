@@ -1,7 +1,7 @@
 """Searching stretches for similar passages: compact windows, their interval join, and verification.
 
 A search returns a row per passage: its stretch's key, `variant` and `origin`, its `start` and `end` there, its `source`
-and `similarity`, and the `runs` of tokens in and around it that the source has word for word.
+and `similarity`. The first search also lists the `runs` of tokens in and around it that the source has word for word.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from cardrisk.llm import arrays
 from cardrisk.llm.corpus import stores_only_result
 from cardrisk.llm.passage_copies import with_first_holder
-from cardrisk.llm.passage_matching import common_runs, compact_windows, overlaps, range_digests, similar_ranges
+from cardrisk.llm.passage_matching import (
+    common_runs,
+    compact_windows,
+    may_be_similar,
+    overlaps,
+    range_digests,
+    similar_ranges,
+)
 from cardrisk.llm.passage_pairs import window_pairs
 from cardrisk.llm.passage_settings import PassageSettings
 from cardrisk.llm.passage_stretches import SOURCE_KEY, STRETCH_KEY, TOKEN_BYTES, read_stretches
@@ -36,6 +43,7 @@ _PASSAGE = (
     " runs array<struct<start: int, end: int>>"
 )
 _MATCHES_AT_ONCE = 20_000
+_EVIDENCE_BYTES_AT_ONCE = 2**18
 
 
 @stores_only_result
@@ -43,7 +51,7 @@ def search_firsts(stretches: DataFrame, settings: PassageSettings) -> DataFrame:
     """The passages found by matching each window with the first one that has its min-hash."""
     windows = materialize(_windows(stretches, STRETCH_KEY, settings).drop("digest"))
     matched = with_first_holder(windows, "key", "centre").where("source < doc")
-    return _verified(_candidates(matched, settings), stretches, settings)
+    return _verified(_candidates(matched, settings), stretches, settings, with_runs=True)
 
 
 @stores_only_result
@@ -55,7 +63,7 @@ def search_all(stretches: DataFrame, settings: PassageSettings) -> DataFrame:
     windows = materialize(_windows(stretches, [*STRETCH_KEY, "class_id", "is_open"], settings))
     originals = with_first_holder(windows, "digest", "start").where("source = doc").select(windows.columns)
     matched = window_pairs(materialize(originals), stretches, settings)
-    return _verified(_candidates(matched, settings), stretches, settings)
+    return _verified(_candidates(matched, settings), stretches, settings, with_runs=False)
 
 
 def _windows(stretches: DataFrame, carried: list[str], settings: PassageSettings) -> DataFrame:
@@ -117,31 +125,36 @@ def _joined_intervals(block: pa.Table, settings: PassageSettings) -> pa.RecordBa
     )
 
 
-def _verified(candidates: DataFrame, stretches: DataFrame, settings: PassageSettings) -> DataFrame:
+def _verified(candidates: DataFrame, stretches: DataFrame, settings: PassageSettings, with_runs: bool) -> DataFrame:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.portions(batch["theirs"], _EVIDENCE_BYTES_AT_ONCE):
+                yield _passages(batch[part], settings, with_runs)
+
     by_source, by_stretch = Groups.several(candidates, [SOURCE_KEY, STRETCH_KEY], spread_by=_PAIR)
     sources = stretches.select(*STRETCH_KEY, "tokens").toDF(*SOURCE_KEY, "theirs")
     with_ours = lookup(by_stretch, stretches).withColumn("ours", _between("tokens", "start", "end"))
     theirs = _between("theirs", "source_start", "source_end").alias("theirs")
     evidence = lookup(by_source, sources, onto=with_ours).select(*_CARRIED, "start", "shift", "ours", theirs)
-    return evidence.mapInArrow(lambda batches: (_passages(batch, settings) for batch in batches), _PASSAGE)
+    return evidence.mapInArrow(verify, _PASSAGE)
 
 
 def _between(tokens: str, start: str, end: str) -> Column:
     return F.expr(f"substring({tokens}, int({start} * {TOKEN_BYTES} + 1), int(({end} - {start}) * {TOKEN_BYTES}))")
 
 
-def _passages(evidence: pa.RecordBatch, settings: PassageSettings) -> pa.RecordBatch:
-    def short_tokens(name: str) -> Iterator[np.ndarray]:
-        data, offsets = arrays.flat_bytes(evidence[name])
-        return (data[start:end].view("<u4")[::2] for start, end in zip(offsets, offsets[1:]))
-
-    owners, findings = [], []
+def _passages(evidence: pa.RecordBatch, settings: PassageSettings, with_runs: bool) -> pa.RecordBatch:
+    data, offsets = arrays.flat_bytes(pa.concat_arrays([evidence["ours"], evidence["theirs"]]))
+    tokens, offsets = data.view("<u8").astype(np.uint32), offsets // TOKEN_BYTES
+    rule = (settings.min_tokens, settings.similarity)
     starts, shifts = evidence["start"].to_pylist(), evidence["shift"].to_pylist()
-    for row, (start, *sides) in enumerate(zip(starts, short_tokens("ours"), short_tokens("theirs"), shifts)):
-        similar = similar_ranges(*sides, settings.min_tokens, settings.similarity)
-        for number, (first, last, similarity) in enumerate(similar):
+    owners, findings = [], []
+    for row in np.flatnonzero(may_be_similar(tokens, np.diff(offsets), *rule)).tolist():
+        ours, theirs = (tokens[offsets[side] : offsets[side + 1]] for side in (row, row + len(evidence)))
+        for number, (first, last, similarity) in enumerate(similar_ranges(ours, theirs, shifts[row], *rule)):
+            runs = common_runs(ours, theirs, shifts[row]) if with_runs and not number else []
+            passage, *runs = [(starts[row] + low, starts[row] + high) for low, high in [(first, last + 1), *runs]]
             owners.append(row)
-            runs = [] if number else [(start + low, start + high) for low, high in common_runs(*sides)]
-            findings.append((start + first, start + last + 1, similarity, runs))
+            findings.append((*passage, similarity, runs))
     carried = evidence.select(_CARRIED).take(pa.array(owners, pa.int64()))
     return pa.record_batch(carried.columns + pa.array(findings, _FINDING).flatten(), [*_CARRIED, *_FINDING.names])

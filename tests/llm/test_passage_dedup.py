@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from cardrisk.llm import passage_pairs, queries
 from cardrisk.llm.arrays import hashes_of, offsets_of
 from cardrisk.llm.passage_dedup import remove_repeated_passages, with_link_classes
-from cardrisk.llm.passage_matching import compact_windows, overlaps, range_digests, similar_ranges
+from cardrisk.llm.passage_matching import compact_windows, may_be_similar, overlaps, range_digests, similar_ranges
 from cardrisk.llm.passage_settings import PassageSettings
 from cardrisk.llm.passage_stretches import dense_ranges
 from cardrisk.llm.words import words_of
@@ -142,6 +142,21 @@ def test_verified_ranges_cover_all_similar_ranges(runs):
     assert {at for first, last, _ in found for at in range(first, last + 1)} == expected
 
 
+TOKEN_RUNS = st.lists(st.tuples(st.integers(0, 20), st.integers(1, 9)), min_size=1, max_size=4)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.tuples(TOKEN_RUNS, TOKEN_RUNS), min_size=1, max_size=5), st.booleans())
+def test_the_bound_passes_every_candidate_with_a_similar_range(candidates, with_repeats):
+    sides = [pair[side] for side in (0, 1) for pair in candidates]
+    sides = [[token for start, length in runs for token in range(start, start + length)] for runs in sides]
+    sides = [np.uint32(tokens if with_repeats else list(dict.fromkeys(tokens))) for tokens in sides]
+    passes = may_be_similar(np.concatenate(sides), np.array(list(map(len, sides))), 4, 0.8)
+    for passed, ours, theirs in zip(passes, sides, sides[len(candidates) :]):
+        assert passed or not list(similar_ranges(ours, theirs, 0, 4, 0.8))
+        assert with_repeats or not passed or len(set(ours) & set(theirs)) >= 4
+
+
 def test_a_similar_passage_that_spans_the_widest_break_goes(spark):
     # The edits are made up: the whole copy is too unlike its source, and each half is too short.
     source = prose(6, 100)

@@ -5,7 +5,8 @@
 2. All voters vote on every document. A generative model learns their accuracies and correlations from the counts of
    the patterns of votes (`label_model`).
 3. A logistic classifier is trained on that model's posterior labels. It sees graded counts where a voter sees a
-   threshold, and nothing but the text.
+   threshold, and nothing but the text. It also learns words of its own from those labels, so it can find abuse that
+   no voter knows and no labelled document has.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,8 @@ from cardrisk.llm import arrays
 from cardrisk.llm.corpus import keyed_texts, whole_text
 from cardrisk.llm.label_model import UNLABELLED, LabelModel, fit_label_model, fit_logistic, sigmoid
 from cardrisk.llm.toxicity_voters import LEXICONS, PATTERNS, STEM_LENGTHS, TEXT_BYTES_AT_ONCE, Voters, split_words
-from cardrisk.sources.scratch import materialize
+from cardrisk.sources.scratch import materialize, scratch_scope
+from cardrisk.sources.tables import small_table
 
 # An induced list holds the terms whose toxic share is surely this far along the way from the usual share to 1.
 _STRENGTHS = {"weak": 0.25, "fair": 0.55, "strong": 0.8}
@@ -29,19 +31,20 @@ _CONFIDENCE_Z = 2.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The voters, what was learnt about them, and the classifier's weights."""
+    """The voters, what was learnt about them, the lists and patterns that the classifier counts, and its weights."""
 
     voters: Voters
     label_model: LabelModel
+    inputs: Voters
     weights: np.ndarray
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is toxic. Null and empty texts score as a text without hits."""
-        voters, weights = self.voters, self.weights
+        inputs, weights = self.inputs, self.weights
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid((voters.features(voters.count(texts)) * weights).sum(axis=1)))
+            return pa.array(sigmoid((inputs.features(inputs.count(texts)) * weights).sum(axis=1)))
 
         return toxicity(F.coalesce(text, F.lit("")))
 
@@ -61,13 +64,14 @@ def fit_toxicity_model(
     """Learn from the votes on all documents, and from `labels`: a `doc_id` and `toxic`, 1 or 0, for some of them.
 
     At most `most_labels` labels are used, and the classifier is fitted on at most `classifier_rows` posterior labels;
-    both are drawn by a hash. The label model always counts every document. Every term that the labels support goes
-    into the induced lists, which are sent to all tasks; more than `most_terms` of them are an error.
+    both are drawn by a hash. The label model always counts every document. Every term that the given or the posterior
+    labels support goes into the lists, which are sent to all tasks; more than `most_terms` from either are an error.
 
     Labels that are null, contradict each other or have no document are ignored. Without any, the general lists and
-    patterns vote alone. Null texts are empty, repeated rows count as often as they come, an id may be null, and
-    other columns are ignored. A very long text is counted whole, in memory proportional to its length. A corpus in
-    which no voter finds anything is taken to be clean. A model fitted to an empty table scores every text 0.5.
+    patterns vote alone. Null texts are empty, an id may be null, and other columns are ignored. Repeated texts vote as
+    often as they come, but teach the classifier once. A very long text is counted whole, in memory proportional to its
+    length. A corpus in which no voter finds anything is taken to be clean. A model fitted to an empty table scores
+    every text 0.5.
     """
     known = _known_labels(labels, most_labels)
     texts = keyed_texts(documents).join(F.broadcast(known), "doc_id", "left")
@@ -82,9 +86,8 @@ def fit_toxicity_model(
             yield counted.append_column("votes", _packed_rows(voters.votes(counts).astype(np.int8)))
 
     lot, label = F.xxhash64("doc", "variant").alias("lot"), F.coalesce("label", F.lit(UNLABELLED)).alias("label")
-    ballots = materialize(
-        texts.select(lot, label, "text").mapInArrow(vote, "lot bigint, label int, counts binary, votes binary")
-    )
+    layout = "lot bigint, variant int, label int, counts binary, votes binary"
+    ballots = materialize(texts.select(lot, "variant", label, "text").mapInArrow(vote, layout))
 
     # The number of patterns is bounded by the number of voters, not by that of the documents.
     tally = ballots.groupBy("votes", "label").count().toArrow()
@@ -92,10 +95,42 @@ def fit_toxicity_model(
     votes = _unpacked_rows(tally["votes"], np.int8, len(voters.names))
     label_model = fit_label_model(votes, tally["count"].to_numpy(), tally["label"].to_numpy())
 
-    sample = ballots.orderBy("lot").limit(classifier_rows).select("counts").toArrow()
+    sample = ballots.orderBy("lot").limit(classifier_rows).select("lot", "variant", "counts").toArrow()
+    sample = sample.take(np.unique(sample["variant"].to_numpy(), return_index=True)[1]).sort_by("lot")
     counts = _unpacked_rows(sample["counts"], np.int32, 1 + len(voters.names))
-    weights = fit_logistic(voters.features(counts), label_model.posterior(voters.votes(counts)))
-    return ToxicityModel(voters, label_model, weights)
+    posterior = label_model.posterior(voters.votes(counts))
+    guesses = zip(sample["lot"].to_pylist(), (posterior > 0.5).astype(int).tolist())
+    guessed = small_table(documents.sparkSession, guesses, "lot bigint, label int")
+    learnt, hits = _learnt_lexicons(texts.select(lot, "text").join(F.broadcast(guessed), "lot"), most_terms)
+
+    inputs = Voters({**learnt, **voters.lexicons}, voters.patterns)
+    return ToxicityModel(voters, label_model, inputs, _classifier_weights(inputs, hits, counts[:, 1:], posterior))
+
+
+def _learnt_lexicons(guessed: DataFrame, most_terms: int) -> tuple[dict[str, list[str]], np.ndarray]:
+    """The lists that posterior labels support, and in the order of the lots each text's words and hits in them."""
+    with scratch_scope(guessed.sparkSession):
+        texts = materialize(guessed)
+        lexicons = {f"learnt_{name}": terms for name, terms in _induced_lexicons(texts, most_terms).items()}
+        lists = Voters(lexicons, {})
+
+        @F.arrow_udf("binary")
+        def counted(batch: pa.Array) -> pa.Array:
+            return _packed_rows(lists.count(batch))
+
+        hits = texts.select("lot", counted("text").alias("counts")).distinct().toArrow().sort_by("lot")
+    return lexicons, _unpacked_rows(hits["counts"], np.int32, 1 + len(lexicons))
+
+
+def _classifier_weights(inputs: Voters, learnt: np.ndarray, voted: np.ndarray, posterior: np.ndarray) -> np.ndarray:
+    """Fit to each text's counts, of which the `learnt` come first and the voters' hits last.
+
+    The voters' hits alone explain the posterior labels, which would leave the learnt words no weight. So a text that
+    has such words is shown a second time, without those hits.
+    """
+    again = learnt[:, 1:].any(axis=1)
+    counts = np.block([[learnt, voted], [learnt[again], np.zeros_like(voted[again])]])
+    return fit_logistic(inputs.features(counts), np.append(posterior, posterior[again]))
 
 
 def _known_labels(labels: DataFrame, most_labels: int) -> DataFrame:

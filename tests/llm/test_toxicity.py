@@ -87,6 +87,22 @@ def test_without_labels_the_general_lists_vote_alone(spark, documents):
     assert {doc_id for doc_id, score in scores.collect() if score >= 0.3} == set(range(5, 900, 10))
 
 
+def test_a_word_that_only_unlabelled_toxic_texts_have_is_learnt(spark):
+    def text(number: int, *insults: str) -> str:
+        return " ".join([prose(number, 80, vocabulary=800), *insults])
+
+    labelled = [(number, text(number, *LISTED[: 3 * (number % 5 == 0)])) for number in range(100)]
+    insults = [*LISTED[:3], "blarg", "blarg", "Blarg!"]
+    others = [(number, text(number, *insults * (number % 5 == 0))) for number in range(100, 400)]
+    copies = [(number, text(0, *LISTED, "teapot", "teapot", "teapot")) for number in range(400, 450)]
+    labels = labels_of(spark, [(number, int(number % 5 == 0)) for number, _ in labelled])
+    model = fit_toxicity_model(documents_of(spark, labelled + others + copies), labels)
+
+    assert not any("blarg" in terms for terms in model.voters.lexicons.values())
+    unseen = documents_of(spark, [(1, text(901, *["blarg"] * 3)), (2, text(902)), (3, text(903, *["teapot"] * 3))])
+    assert sorted(row.doc_id for row in model.drop_toxic(unseen, 0.3).collect()) == [2, 3]
+
+
 @pytest.mark.parametrize("size", [1, 200])
 def test_a_clean_corpus_without_labels_or_hits_stays_whole(spark, size):
     clean = documents_of(spark, [(number, prose(number, 60)) for number in range(size)])

@@ -69,15 +69,16 @@ def _rewritten(texts: DataFrame, lines: DataFrame, owned: DataFrame) -> DataFram
     split = texts.join(dropped, ROW_KEY, "left").select(
         "doc_id", _lines().alias("lines"), F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped")
     )
-    # Taking the stretches between dropped lines costs one step per line, however many are dropped.
-    stretches = F.zip_with(
+    # A flag for each line costs one step per line. Inside a lambda, `slice` would copy all lines for each dropped one.
+    stays = F.zip_with(
         F.array_prepend("dropped", -1),
         F.array_append("dropped", F.size("lines")),
-        lambda before, after: F.slice("lines", before + 2, after - before - 1),
+        lambda before, after: F.array_append(F.array_repeat(F.lit(True), after - before - 1), False),
     )
+    kept = F.zip_with("lines", F.flatten(stays), lambda line, flag: F.when(flag, line))
     return split.select(
         "doc_id",
-        F.array_join(F.flatten(stretches), "\n").alias("text"),
+        F.array_join(kept, "\n").alias("text"),
         F.size("lines").cast("bigint").alias("n_lines"),
         F.size("dropped").cast("bigint").alias("n_dropped"),
     )

@@ -41,6 +41,11 @@ def test_tables_without_a_long_line_lose_nothing(spark, rows):
     assert in_order(drop_repeated_lines(documents_of(spark, rows)).collect()) == brute_force(rows)
 
 
+def test_a_text_with_very_many_dropped_lines_keeps_the_blank_ones_between_them(spark):
+    rows = [(1, "all rights reserved"), (2, "\nall rights reserved\n" * 150_000 + "a last line of its own")]
+    assert in_order(drop_repeated_lines(documents_of(spark, rows), batches=1).collect()) == brute_force(rows)
+
+
 def test_batches_survive_compaction_stops_and_repeats(spark, tmp_path, monkeypatch):
     folder, found, levels = str(tmp_path / "it's an index"), [], []
 

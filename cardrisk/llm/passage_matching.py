@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from cardrisk.llm.arrays import changes, offsets_of, ranges, true_runs
+from cardrisk.llm.arrays import changes, offsets_of, ranges, run_starts, true_runs
 
 # Multiplying by this number scatters consecutive positions evenly over 32 bits, and the second undoes it.
 _SCATTER = 0x9E3779B1
@@ -15,6 +15,7 @@ _DIGEST_BASE = 0xD6E8FEB86659FD93
 _INVERSE_BASE = pow(_DIGEST_BASE, -1, 2**64)
 
 _MOST_BOUNDED_RUNS = 32
+_SET_BITS_AT_ONCE = 2**23
 
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, min_width: int) -> np.ndarray:
@@ -90,58 +91,70 @@ def may_be_similar(tokens: np.ndarray, sizes: np.ndarray, min_width: int, thresh
     return passes
 
 
-def similar_ranges(
-    ours: np.ndarray, theirs: np.ndarray, shift: int, min_width: int, threshold: float
-) -> Iterator[tuple[int, int, float]]:
-    """The first place, last place and Jaccard similarity of ranges of our 32-bit tokens that are like one of theirs.
+def common_runs(tokens: np.ndarray, offsets: np.ndarray, shifts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The runs of our tokens that their side has in one piece, for all `wanted` candidates at once.
 
-    Each token is paired with its occurrence in `theirs` that is nearest to its own place plus `shift`. A range runs
-    from a paired token to a paired token, and is compared with the range that their partners span. If the whole is not
-    similar enough, all ranges from the start of a run of consecutive pairs to the end of one are tried; stopping
-    inside a run is never better. The ranges given may overlap, and together cover all that are similar enough.
+    The sides lie as for `may_be_similar`, divided by `offsets`. Each of our tokens is paired with the occurrence on
+    their side that is nearest to its own place plus the candidate's shift. The result has five rows: the candidate,
+    and as places in `tokens` our first, our last, their first and their last.
     """
-    if len(ours) >= min_width and shift >= 0 and np.array_equal(ours, theirs[shift : shift + len(ours)]):
-        yield 0, len(ours) - 1, 1.0
-        return
-    paired, partners = _paired_tokens(ours, theirs, shift)
-    if not len(paired) or paired[-1] - paired[0] + 1 < min_width:
-        return
-    a, b = ours[paired[0] : paired[-1] + 1], theirs[partners.min() : partners.max() + 1]
-    either = _count_distinct(np.concatenate([a, b]))
-    distinct = _count_distinct(a) + _count_distinct(b)
-    similarity = (distinct - either) / either
-    if similarity >= threshold:
-        yield int(paired[0]), int(paired[-1]), similarity
-    else:
-        runs = _runs(paired, partners)
-        similarities = _by_length(*runs) if distinct == len(a) + len(b) else _by_value(ours, theirs, *runs)
-        yield from _similar_parts(*runs[:2], similarities, min_width, threshold)
-
-
-def common_runs(ours: np.ndarray, theirs: np.ndarray, shift: int) -> list[tuple[int, int]]:
-    """The half-open ranges of our tokens that `theirs` has in one piece, paired as in `similar_ranges`."""
-    firsts, lasts, _, _ = _runs(*_paired_tokens(ours, theirs, shift))
-    return list(zip(firsts.tolist(), (lasts + 1).tolist()))
-
-
-def _paired_tokens(ours: np.ndarray, theirs: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of our tokens that `theirs` has, and the places of their partners there."""
-    index = np.sort(theirs.astype(np.int64) << 31 | np.arange(len(theirs)))
-    ours = ours.astype(np.int64)
-    expected = np.clip(np.arange(shift, shift + len(ours)), 0, len(theirs))
-    after = np.searchsorted(index, ours << 31 | expected)
-    neighbours = index.take([after - 1, after], mode="clip")
-    places = neighbours & 2**31 - 1
-    distances = np.where(neighbours >> 31 == ours, np.abs(places - expected), 2**31)
-    paired = np.flatnonzero(distances.min(axis=0) < 2**31)
-    return paired, np.where(distances[0] < distances[1], places[0], places[1])[paired]
-
-
-def _runs(paired: np.ndarray, partners: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Our first and last place, and theirs, of each run of consecutive pairs."""
-    opens = changes(paired - np.arange(len(paired)), partners - paired)
-    closes = np.append(opens[1:], True)
-    return paired[opens], paired[closes], partners[opens], partners[closes]
+    sizes, other = np.diff(offsets), wanted + len(shifts)
+    ours, theirs = (ranges(offsets[side], sizes[side]) for side in (wanted, other))
+    by_candidate = [wanted, offsets[other], offsets[other + 1], shifts[wanted] + offsets[other] - offsets[wanted]]
+    owners, lows, highs, distances = np.repeat(by_candidate, sizes[wanted], axis=1)
+    expected, values = np.clip(ours + distances, lows, highs), tokens[ours].astype(np.int64) << 31
+
+    # An entry less our value is a place on their side only if it has the same token.
+    index = np.concatenate([[-1], np.sort(tokens[theirs].astype(np.int64) << 31 | theirs), [2**63 - 1]])
+    entries = np.searchsorted(index, values | expected)
+    before, after = index[entries - 1] - values, index[entries] - values
+    takes_before = (before >= lows) & ((after >= highs) | (expected - before < after - expected))
+    paired = takes_before | (after < highs)
+    owners, ours, partners = owners[paired], ours[paired], np.where(takes_before, before, after)[paired]
+
+    opens = changes(owners, ours - np.arange(len(ours)), partners - ours)
+    closes = np.roll(opens, -1)
+    return np.array([owners[opens], ours[opens], ours[closes], partners[opens], partners[closes]])
+
+
+def similar_ranges(
+    tokens: np.ndarray, runs: np.ndarray, min_width: int, threshold: float
+) -> Iterator[tuple[np.ndarray, list[tuple[int, int, float]]]]:
+    """Each candidate's `common_runs`, and the first place, last place and Jaccard similarity of its similar ranges.
+
+    A range runs from a paired token to a paired token, and is compared with the range that their partners span. If
+    the whole is not similar enough, all ranges from the start of a run to the end of one are tried; stopping inside
+    a run is never better. The ranges given may overlap, and together cover all that are similar enough. Candidates
+    without any are left out.
+    """
+    bounds = np.append(run_starts(runs[0]), runs.shape[1])
+    opens, closes = bounds[:-1], bounds[1:]
+    lows, highs = np.minimum.reduceat(runs[3], opens), np.maximum.reduceat(runs[4], opens)
+    wholes = np.array([opens, closes, runs[1, opens], runs[2, closes - 1], lows, highs])
+    wholes = wholes[:, wholes[3] - wholes[2] + 1 >= min_width]
+    similarities, has_repeats = _compared(tokens, *wholes[2:])
+
+    for (start, end, first, last, low, high), similarity, repeats in zip(wholes.T.tolist(), similarities, has_repeats):
+        own = runs[:, start:end]
+        if similarity >= threshold:
+            yield own, [(first, last, similarity)]
+            continue
+        sides, places = (tokens[first : last + 1], tokens[low : high + 1]), own[1:] - [[first], [first], [low], [low]]
+        from_each_run = _by_value(*sides, *places) if repeats else _by_length(*places)
+        if parts := list(_similar_parts(own[1], own[2], from_each_run, min_width, threshold)):
+            yield own, parts
+
+
+def _compared(
+    tokens: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, lows: np.ndarray, highs: np.ndarray
+) -> tuple[list[float], list[bool]]:
+    """For pairs of closed ranges, their Jaccard similarity, and whether one of the two has a token twice."""
+    starts = _interleaved(firsts, lows)
+    sizes = _interleaved(lasts, highs) - starts + 1
+    keys = np.sort(tokens[ranges(starts, sizes)].astype(np.int64) << 31 | np.repeat(np.arange(len(sizes)), sizes))
+    pairs = (keys & 2**31 - 1) >> 1
+    distinct, either = (np.bincount(pairs[changes(each)]) for each in (keys, keys >> 1))
+    return ((distinct - either) / either).tolist(), (distinct < sizes[::2] + sizes[1::2]).tolist()
 
 
 def _similar_parts(
@@ -171,9 +184,14 @@ def _by_length(firsts: np.ndarray, lasts: np.ndarray, lows: np.ndarray, highs: n
 def _by_value(
     ours: np.ndarray, theirs: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, lows: np.ndarray, highs: np.ndarray
 ) -> Iterator[np.ndarray]:
-    """As `_by_length`, for any tokens."""
+    """As `_by_length`, for any tokens: all ranges at once as sets of bits if these are small, or else run by run."""
     values, numbers = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
     ours, theirs = numbers[: len(ours)], numbers[len(ours) :]
+    if len(firsts) ** 2 * (len(values) + 64) <= _SET_BITS_AT_ONCE:
+        own, other = _token_sets(ours, firsts, lasts, len(values)), _token_sets(theirs, lows, highs, len(values))
+        both, either = (np.bitwise_count(each).sum(axis=2) for each in (own & other, own | other))
+        yield from (similarities[run:] for run, similarities in enumerate(both / either))
+        return
     for run in range(len(firsts)):
         steps = len(firsts) - run
         own = _entry_steps(ours, firsts[run:], lasts[run:], len(values))
@@ -191,9 +209,20 @@ def _entry_steps(tokens: np.ndarray, lows: np.ndarray, highs: np.ndarray, values
     return steps
 
 
-def _count_distinct(values: np.ndarray) -> int:
-    values = np.sort(values)
-    return 1 + int(np.count_nonzero(values[1:] != values[:-1]))
+def _token_sets(tokens: np.ndarray, lows: np.ndarray, highs: np.ndarray, values: int) -> np.ndarray:
+    """At [a, b], a bit for each token value in the range that spans the closed intervals from a to b."""
+    bounds = np.union1d(lows, highs + 1)
+    parts = np.searchsorted(bounds, np.arange(len(tokens)), "right")
+    present = np.zeros((len(bounds) + 1, values + -values % 64), dtype=bool)
+    present[parts, tokens] = True
+    spanned = _between_all(np.bitwise_or, np.packbits(present, axis=1).view(np.uint64))
+    return spanned[_between_all(np.minimum, parts[lows]), _between_all(np.maximum, parts[highs])]
+
+
+def _between_all(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """At [a, b], the values from a to b combined. Where b is lower, it is the value at a."""
+    places = np.arange(len(values))
+    return combine.accumulate(values[np.maximum.outer(places, places)], axis=1)
 
 
 def _interleaved(evens: np.ndarray, odds: np.ndarray) -> np.ndarray:

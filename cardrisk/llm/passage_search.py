@@ -147,14 +147,15 @@ def _passages(evidence: pa.RecordBatch, settings: PassageSettings, with_runs: bo
     data, offsets = arrays.flat_bytes(pa.concat_arrays([evidence["ours"], evidence["theirs"]]))
     tokens, offsets = data.view("<u8").astype(np.uint32), offsets // TOKEN_BYTES
     rule = (settings.min_tokens, settings.similarity)
-    starts, shifts = evidence["start"].to_pylist(), evidence["shift"].to_pylist()
+    hopeful = np.flatnonzero(may_be_similar(tokens, np.diff(offsets), *rule))
+    all_runs = common_runs(tokens, offsets, evidence["shift"].to_numpy(), hopeful)
+    origins = (evidence["start"].to_numpy() - offsets[: len(evidence)]).tolist()
     owners, findings = [], []
-    for row in np.flatnonzero(may_be_similar(tokens, np.diff(offsets), *rule)).tolist():
-        ours, theirs = (tokens[offsets[side] : offsets[side + 1]] for side in (row, row + len(evidence)))
-        for number, (first, last, similarity) in enumerate(similar_ranges(ours, theirs, shifts[row], *rule)):
-            runs = common_runs(ours, theirs, shifts[row]) if with_runs and not number else []
-            passage, *runs = [(starts[row] + low, starts[row] + high) for low, high in [(first, last + 1), *runs]]
+    for runs, passages in similar_ranges(tokens, all_runs, *rule):
+        row, origin = int(runs[0, 0]), origins[runs[0, 0]]
+        listed = list(zip((runs[1] + origin).tolist(), (runs[2] + origin + 1).tolist())) if with_runs else []
+        for number, (first, last, similarity) in enumerate(passages):
             owners.append(row)
-            findings.append((*passage, similarity, runs))
+            findings.append((origin + first, origin + last + 1, similarity, [] if number else listed))
     carried = evidence.select(_CARRIED).take(pa.array(owners, pa.int64()))
     return pa.record_batch(carried.columns + pa.array(findings, _FINDING).flatten(), [*_CARRIED, *_FINDING.names])

@@ -10,10 +10,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardrisk.llm import passage_pairs, queries
+from cardrisk.llm import passage_matching, passage_pairs, queries
 from cardrisk.llm.arrays import hashes_of, offsets_of
 from cardrisk.llm.passage_dedup import remove_repeated_passages, with_link_classes
-from cardrisk.llm.passage_matching import compact_windows, may_be_similar, overlaps, range_digests, similar_ranges
+from cardrisk.llm.passage_matching import (
+    common_runs,
+    compact_windows,
+    may_be_similar,
+    overlaps,
+    range_digests,
+    similar_ranges,
+)
 from cardrisk.llm.passage_settings import PassageSettings
 from cardrisk.llm.passage_stretches import dense_ranges
 from cardrisk.llm.words import words_of
@@ -25,6 +32,21 @@ def shingles(text: str) -> list[tuple[str, ...]]:
     return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
 
 
+def similar_ranges_of_all(candidates: list[tuple], min_width: int, threshold: float) -> list[list[tuple]]:
+    """For each (our tokens, their tokens, shift), the similar ranges as places among its own tokens."""
+    ours, theirs, shifts = zip(*candidates)
+    tokens, offsets = np.concatenate([*map(np.uint32, ours + theirs)]), offsets_of([*map(len, ours + theirs)])
+    runs, found = common_runs(tokens, offsets, np.array(shifts), np.arange(len(shifts))), [[] for _ in shifts]
+    for own, parts in similar_ranges(tokens, runs, min_width, threshold):
+        origin = offsets[own[0, 0]]
+        found[own[0, 0]] = [(first - origin, last - origin, similarity) for first, last, similarity in parts]
+    return found
+
+
+def similar_ranges_of_one(ours, theirs, shift: int, min_width: int, threshold: float) -> list[tuple]:
+    return similar_ranges_of_all([(ours, theirs, shift)], min_width, threshold)[0]
+
+
 def best_similarity(passage: list, source: list) -> float:
     """The highest Jaccard similarity of the passage with any range of the source."""
     own, best = set(passage), 0.0
@@ -124,13 +146,13 @@ def test_overlaps_are_the_points_that_enough_intervals_cover(intervals, depth):
 @settings(deadline=None)
 @given(*[st.lists(st.integers(0, 12), min_size=1, max_size=30)] * 2, st.integers(-5, 5))
 def test_a_verified_range_is_at_least_as_similar_as_it_claims(ours, theirs, shift):
-    for first, last, similarity in similar_ranges(np.uint32(ours), np.uint32(theirs), shift, 4, 0.8):
+    for first, last, similarity in similar_ranges_of_one(np.uint32(ours), np.uint32(theirs), shift, 4, 0.8):
         assert last - first >= 3 and 0.8 <= similarity <= best_similarity(ours[first : last + 1], theirs)
 
 
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 24), st.integers(1, 8)), min_size=1, max_size=7))
-def test_verified_ranges_cover_all_similar_ranges(runs):
+def test_verified_ranges_cover_all_similar_ranges_of_one(runs):
     ours, theirs = [token for start, length in runs for token in range(start, start + length)], range(20)
     expected = set()
     for first, last in combinations([at for at, token in enumerate(ours) if token in theirs], 2):
@@ -138,7 +160,7 @@ def test_verified_ranges_cover_all_similar_ranges(runs):
         other = set(range(min(own), max(own.intersection(theirs)) + 1))
         if last - first >= 5 and len(own & other) / len(own | other) >= 0.8:
             expected.update(range(first, last + 1))
-    found = similar_ranges(np.uint32(ours), np.uint32(theirs), 0, 6, 0.8)
+    found = similar_ranges_of_one(np.uint32(ours), np.uint32(theirs), 0, 6, 0.8)
     assert {at for first, last, _ in found for at in range(first, last + 1)} == expected
 
 
@@ -153,10 +175,22 @@ def test_the_bound_passes_every_candidate_with_a_similar_range(candidates, with_
     sides = [np.uint32(tokens if with_repeats else list(dict.fromkeys(tokens))) for tokens in sides]
     passes = may_be_similar(np.concatenate(sides), np.array(list(map(len, sides))), 4, 0.8)
     for passed, ours, theirs in zip(passes, sides, sides[len(candidates) :]):
-        assert passed or not list(similar_ranges(ours, theirs, 0, 4, 0.8))
+        assert passed or not list(similar_ranges_of_one(ours, theirs, 0, 4, 0.8))
         assert with_repeats or not passed or len(set(ours) & set(theirs)) >= 4
 
 
+FEW_TOKENS = st.lists(st.sampled_from([0, 1, 2, 3, 4, 5, 6, 7, 2**32 - 1]), max_size=25)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(FEW_TOKENS, FEW_TOKENS, st.integers(-30, 30)), min_size=1, max_size=5))
+def test_candidates_get_the_same_ranges_together_as_alone_and_run_by_run(candidates):
+    together = similar_ranges_of_all(candidates, 4, 0.8)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(passage_matching, "_SET_BITS_AT_ONCE", 0)
+        assert together == [similar_ranges_of_one(*candidate, 4, 0.8) for candidate in candidates]
+
+
 def test_a_similar_passage_that_spans_the_widest_break_goes(spark):
     # The edits are made up: the whole copy is too unlike its source, and each half is too short.
     source = prose(6, 100)

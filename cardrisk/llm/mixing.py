@@ -34,7 +34,7 @@ _ENTRY = [*ROW_KEY, "sources"]
 
 @dataclass(frozen=True)
 class Mix:
-    """A plan for mixing `documents`, whose sources are given by `membership`.
+    """A plan for mixing `documents`, whose sources are given by `membership` and whose order on the tape by `lot`.
 
     `sources` has each `source` with its `source_size` and its `target`, in words. `picks` has a row for the `rows`
     documents that agree in `doc_id`, text and `sources`: their `size`, the `offset` of the first on the tape, the
@@ -43,6 +43,7 @@ class Mix:
 
     documents: DataFrame
     membership: Column
+    lot: Column
     sources: DataFrame
     picks: DataFrame
 
@@ -62,12 +63,30 @@ class Mix:
         return each.select("doc_id", *_ENTRY, "size", taken_for.alias("taken_for"))
 
     def mixed(self) -> DataFrame:
-        """The mixed corpus: each document with all its columns, once for every time that it is taken."""
-        copies = self.selection().groupBy(*_ENTRY).agg(F.sum(F.size("taken_for")).alias("copies")).where("copies > 0")
-        first = F.row_number().over(Window.partitionBy(*_ENTRY).orderBy("doc"))
-        rows = boxed(self.documents, *row_key(), self.membership).withColumn("first", first).where("first = 1")
-        repeated = rows.join(copies, _ENTRY).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        return repeated.select("row.*")
+        """The mixed corpus: each document with all its columns, once for every time that it is taken.
+
+        A tape's documents are taken equally often up to one place, its *turn*, and once less after it. So a row per
+        pattern is broadcast, and no text is shuffled, unless repeated rows lie on both sides of a turn.
+        """
+        place = F.struct(self.lot.alias("lot"), *ROW_KEY)
+        turns = self._turns(place)
+        worded = boxed(self.documents.where(whole_text().rlike(WORD_PATTERN)), *row_key(), self.membership)
+        rows = worded.join(F.broadcast(turns), "sources")
+        is_divided = F.col("is_divided") & (place == F.col("turn"))
+        taken = rows.where(~is_divided).withColumn("copies", F.col("most") - (place > F.col("turn")).cast("int"))
+        if not turns.where("is_divided").isEmpty():
+            first = F.row_number().over(Window.partitionBy("sources").orderBy("doc"))
+            taken = taken.union(rows.where(is_divided).withColumn("first", first).where("first = 1").drop("first"))
+        return taken.withColumn("copy", F.explode(F.expr("array_repeat(0, int(copies))"))).select("row.*")
+
+    def _turns(self, place: Column) -> DataFrame:
+        """For each pattern the last place, `turn`, that is taken the `most` times, and the `copies` of all its rows."""
+        each = self.selection().where("size > 0").select("sources", place.alias("turn"), F.size("taken_for").alias("n"))
+        by_place = each.groupBy("sources", "turn").agg(
+            F.max("n").alias("most"), F.sum("n").alias("copies"), (F.min("n") < F.max("n")).alias("is_divided")
+        )
+        last = F.max(F.struct("most", "turn", "copies", "is_divided")).alias("last")
+        return materialize(by_place.groupBy("sources").agg(last).select("sources", "last.*"))
 
 
 def plan_mix(
@@ -120,17 +139,17 @@ def plan_mix(
         [(name, source_sizes[name], target) for name, target in targets.items()],
         "source string, source_size bigint, target double",
     )
-    return Mix(documents, membership, by_source, _with_offsets(entries, seed).join(F.broadcast(tapes), "sources"))
+    lot = F.xxhash64(F.lit(seed), *ROW_KEY)
+    return Mix(documents, membership, lot, by_source, _with_offsets(entries, lot).join(F.broadcast(tapes), "sources"))
 
 
 def _stretches(flow: Mapping[str | None, int]) -> list[tuple[str | None, int, int]]:
     return [(source, end - words, end) for (source, words), end in zip(flow.items(), accumulate(flow.values()))]
 
 
-def _with_offsets(entries: DataFrame, seed: int) -> DataFrame:
+def _with_offsets(entries: DataFrame, lot: Column) -> DataFrame:
     """Add the words before each entry on its tape. A tape is summed in sections, so no source is left to one task."""
     sections = _SECTIONS_PER_TASK * task_count(entries.sparkSession)
-    lot = F.xxhash64(F.lit(seed), *ROW_KEY)
     drawn = entries.withColumns(
         {"lot": lot, "section": F.shiftright(lot, 64 - sections.bit_length()), "words": F.expr("rows * size")}
     )

@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardrisk.llm.mixing import plan_mix
+from cardrisk.llm.recipe import source_mix
 from cardrisk.llm.token_flow import capped_targets, route_words
+from cardrisk.sources.scratch import materialize
 from tests.llm.documents import documents_of, in_order, odd_rows, prose
 
 LAYOUT = "doc_id bigint, text string, tags array<string>"
@@ -86,6 +88,25 @@ def test_the_mixed_corpus_has_each_odd_row_as_often_as_it_is_taken(spark):
     assert in_order(mix.mixed().collect()) == in_order(documents_of(spark, expected, LAYOUT).collect())
 
 
+@pytest.mark.parametrize("budget", [0.3, 1.4])
+def test_the_mixed_corpus_follows_the_selection_without_a_shuffle(splitting_spark, capsys, budget):
+    mix = plan_mix(materialize(documents_of(splitting_spark, ROWS, LAYOUT)), F.col("tags"), WEIGHTS, budget=budget)
+    mixed = mix.mixed()
+    expected = Counter(row.doc_id for row in mix.selection().collect() for _ in row.taken_for)
+    assert Counter(row.doc_id for row in mixed.collect()) == expected
+    mixed.explain()
+    assert " Exchange " not in capsys.readouterr().out
+
+
+def test_the_production_mix_weighs_sources_five_two_one_in_turn(spark):
+    # Of 1,500 words, "a" may give only 200. The other 1,300 are shared 5 : 1 : 5 : 2.
+    sizes = {"B": 300, "a": 100, "b": 100, "é": 300, None: 200}
+    rows = [(number, prose(number, size), source) for number, (source, size) in enumerate(sizes.items())]
+    mix = source_mix(documents_of(spark, rows, "doc_id bigint, text string, source string"))
+    targets = {row.source: row.target for row in mix.sources.collect()}
+    assert targets == pytest.approx({"B": 500, "a": 200, "b": 100, "é": 500, None: 200})
+
+
 def test_an_empty_table_gives_no_rows(spark):
     mix = plan_mix(documents_of(spark, [], LAYOUT), F.col("tags"), WEIGHTS)
     assert mix.selection().collect() == mix.mixed().collect() == mix.sources.collect() == []

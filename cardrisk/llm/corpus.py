@@ -24,6 +24,7 @@ ROW_KEY = ["doc", "variant"]
 _LAST_ID = 2**63 - 1
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -65,6 +66,15 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """From now on, have the session send at most 4 MB at a time to Python, unless it has a limit of its own.
+
+    Spark's usual 10,000 rows are tens of megabytes of text, which each task holds several times outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def stores_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a step of (rows, ...), so that its result is stored and its other tables and shuffles are freed."""
 

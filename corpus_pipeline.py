@@ -3,12 +3,14 @@
 Each stage is a function of (spark, docs, sf_dir). All but the last return rows with the columns of `documents`, and
 pass further columns on whatever their names. In every stage an id may be null, a null text counts as empty, a very
 long text is used whole, and an empty table gives no rows.
+
+The stages that send texts to Python leave the session with a limit on the bytes in a batch, if it had none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.llm import recipe
-from cardrisk.llm.corpus import freeing_shuffles
+from cardrisk.llm.corpus import freeing_shuffles, limit_text_batches
 from cardrisk.llm.exact_dedup import drop_exact_duplicates
 from cardrisk.llm.simhash_dedup import drop_near_duplicates
 from cardrisk.sources.scratch import materialize, rolling_table, scratch_path, scratch_scope
@@ -19,6 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A score that equals the threshold rejects. Repeated rows stay or go together, and null labels are ignored.
     """
+    limit_text_batches(spark)
     return recipe.toxicity_model(docs, sf_dir).drop_toxic(docs, recipe.TOXICITY_THRESHOLD)
 
 
@@ -35,6 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     The smallest id stays, and one of repeated rows. All texts without a word are one group.
     """
+    limit_text_batches(spark)
     return drop_near_duplicates(docs, recipe.SIMHASH_SHINGLE_WORDS, recipe.SIMHASH_DISTANCE)
 
 
@@ -52,6 +56,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Repeated rows are each packed, equally long pieces in the order of their ids. An empty text is its end token alone.
     """
+    limit_text_batches(spark)
     return recipe.packed_pieces(docs)
 
 

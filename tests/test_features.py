@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cardrisk.features.cards import add_interval_stats, add_time_gaps
+from cardrisk.features.cards import add_interval_stats, add_time_gaps, card_features
 from cardrisk.features.point_in_time import earlier_activity
 from cardrisk.features.steps import filter_period
 from cardrisk.features.table import FeatureSettings, add_clock_features, derive_features
@@ -15,7 +15,7 @@ from cardrisk.functions.clock import event_second
 from cardrisk.investigation.behaviour import outlying_gaps
 from cardrisk.operators.groups import Groups
 from cardrisk.plans.queries import feature_table
-from cardrisk.schema import FEATURES
+from cardrisk.schema import FEATURES, HISTORY_TYPES
 from cardrisk.sources.tables import read_history, small_table
 from cardrisk.statements import statement_of
 from tests.awkward_data import arrow_table
@@ -177,3 +177,14 @@ def test_the_two_periods_divide_the_rows_that_have_a_day(spark, awkward_dir):
     earlier, later = (filter_period(spark, awkward_dir, later=later) for later in (False, True))
     assert earlier.agg(F.max("locdt")).first()[0] <= 30 < later.agg(F.min("locdt")).first()[0]
     assert_same_rows(earlier.union(later), read_history(spark, awkward_dir).dropna(subset="locdt"))
+
+
+def test_the_tasks_of_the_card_windows_grow_with_the_history(spark, capsys):
+    def tasks(row_count: int) -> int:
+        values = [f"CAST(id div 10 AS {kind}) AS {name}" for name, kind in HISTORY_TYPES.items()]
+        card_features(Groups.of(spark.range(row_count).selectExpr(values), "cano")).explain()
+        (count,) = re.findall(r"hashpartitioning\(cano#\d+, (\d+)\)", capsys.readouterr().out)
+        return int(count)
+
+    for row_count in (4_000_000, 16_000_000):
+        assert row_count / tasks(row_count) < 150_000

@@ -23,7 +23,7 @@ from cardrisk.sources.tables import read_history, read_table
 from cardrisk.sources.verdicts import latest_verdicts
 from cardrisk.statements import statement_of
 from tests.awkward_data import write_tables
-from tests.helpers import assert_same_rows, f1, roc_auc, run_sql, stop_before_commit
+from tests.helpers import assert_same_rows, f1, roc_auc, run_sql, session_setting, stop_before_commit
 
 FEW_TREES = BoostingSettings(max_trees=3)
 MOVABLE = ("chid", "cano", "mcc", "mchno", "scity")
@@ -357,3 +357,13 @@ def test_retraining_marks_the_better_model_and_never_leaves_none(spark, medium_d
     assert (first_marked, last_marked) == (old, new if promoted else old)
     store.promote(old)
     assert store.current == old and store.describe(new)["notes"]["challenged"] == old
+
+
+def test_a_large_delivery_leaves_no_wide_rows_to_merge(spark, small_dir, tmp_path, capsys):
+    history, table = read_history(spark, small_dir), RefreshedFeatures(spark, str(tmp_path))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        table.add(history.where("batch <= 2").withColumn("conam", F.expr("if(batch = 2, 1, conam)")))
+        table.add(history.where("batch >= 2"))
+        table.read().explain()
+    assert "hashpartitioning(txkey" not in capsys.readouterr().out
+    assert_same_rows(table.read(), derive_features(history))

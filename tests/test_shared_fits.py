@@ -49,3 +49,9 @@ def test_models_trained_together_are_those_trained_alone(data):
 def test_the_eleven_models_of_an_ablation_take_the_passes_of_one(data, passes):
     assert experiments.ablate_steps(data, SETTINGS).count() == 11
     assert len(passes) == SETTINGS.max_trees * SETTINGS.depth + 1
+
+
+def test_compared_settings_take_the_passes_of_the_deepest(data, passes):
+    report, _ = experiments.compare_settings(data, SETTINGS, [(2, 0.1, 9.0), (3, 0.05, 4.0)])
+    assert report.count() == 2
+    assert len(passes) == SETTINGS.max_trees * 3 + 1

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.modeling import encoding
+from cardrisk.session import task_count
+from tests.helpers import assert_same_rows
 
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
@@ -21,3 +23,13 @@ def test_encoding_avoids_stages_too_long_to_compile_unless_the_session_allows_th
         session.conf.set(METHOD_LIMIT, given)
     encoding.fit_and_encode(labelled(session, 20), ["few"], F.lit(True))
     assert session.conf.get(METHOD_LIMIT) == in_force
+
+
+def test_a_task_encodes_one_bucket_however_large_the_table(spark, monkeypatch):
+    rows = labelled(spark, 3 * 300 * task_count(spark))
+    expected, _ = encoding.fit_and_encode(rows, ["many"], F.lit(True))
+    monkeypatch.setattr(encoding, "_MOST_BUCKET_ROWS", 300)
+    encoded, _ = encoding.fit_and_encode(rows, ["many"], F.lit(True))
+    placed = encoded.withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(placed["task"].value_counts().field("counts").to_pylist()) < 450
+    assert_same_rows(placed.drop_columns("task"), expected)

@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from cardrisk.cli import main
@@ -94,6 +95,12 @@ def test_stages_of_later_legs_are_what_that_many_trees_decide(spark, fit, unstop
     assert stages[trees - 1][:5] == (trees, cells[True, 1], cells[True, 0], cells[False, 1], cells[False, 0])
 
 
+def test_an_unstopped_fit_reads_back_neither_its_trees_nor_their_weights(fit, unstopped, monkeypatch):
+    monkeypatch.delattr(boosting, "read_nodes")
+    monkeypatch.setattr(GBTClassificationModel, "treeWeights", None)
+    assert grow_in_legs(with_settings(fit, max_trees=5))[1] == unstopped[1][:5]
+
+
 def test_a_stopped_fit_skips_its_finished_legs_and_ends_the_same(spark, fit, unstopped, legs, tmp_path, monkeypatch):
     stop_after(monkeypatch, 6)
     with pytest.raises(ConnectionError):

@@ -33,3 +33,15 @@ def test_a_task_encodes_one_bucket_however_large_the_table(spark, monkeypatch):
     placed = encoded.withColumn("task", F.spark_partition_id()).toArrow()
     assert max(placed["task"].value_counts().field("counts").to_pylist()) < 450
     assert_same_rows(placed.drop_columns("task"), expected)
+
+
+def test_an_input_with_few_categories_gets_its_rates_without_a_join(spark, capsys):
+    odd = F.array(F.lit(""), F.lit("it's \\ ü"), F.expr("string(X'FF')"))
+    is_new = F.col("txkey").cast("int") >= 300
+    few = F.when(F.col("txkey") == "319", "unseen").otherwise(F.get(odd, F.expr("int(few)")))
+    rows = labelled(spark, 320).withColumn("few", few)
+    encoded, encoder = encoding.fit_and_encode(rows, ["few", "many"], ~is_new)
+    again = encoder.encode(rows.where(is_new), ["few", "many"])
+    again.explain()
+    assert capsys.readouterr().out.count("BroadcastHashJoin") == 1
+    assert sorted(again.collect()) == sorted(encoded.where(is_new).collect())

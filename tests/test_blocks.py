@@ -1,5 +1,8 @@
 """What a task counts in its blocks, against counting row by row, and what a pass costs. The rows are made up."""
 
+from types import SimpleNamespace
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -39,6 +42,19 @@ def test_ten_roots_count_a_row_fewer_than_three_times(monkeypatch):
     assert 5000 < sum(counted) < 3 * 5000
 
 
+def test_a_large_block_counts_two_inputs_at_once_to_the_same_effect(monkeypatch):
+    (bins, labels, keys), margins = block_of(6000)
+    bins = np.vstack([bins, bins[:, ::-1], bins[:1] // 2])
+    pieces = [((bins[:, at::6], labels[at::6], keys[at::6]), margins[at::6]) for at in range(6)]
+    expected = error_cells(pieces, ROOTS[:1], 5, 0.85)
+
+    adding = Mock(wraps=np.add)
+    monkeypatch.setattr(blocks, "np", SimpleNamespace(**vars(np) | {"add": adding}))
+    found = error_cells([((bins, labels, keys), margins)], ROOTS[:1], 5, 0.85)
+    assert [part.tolist() for part in found] == [part.tolist() for part in expected]
+    assert adding.at.call_count == 3
+
+
 def test_millions_of_largest_errors_in_one_cell_add_up_exactly():
     size, block_count = 2**16, 70
     block = np.zeros((1, size), np.uint8), np.zeros(size, np.uint8), np.zeros(size, np.uint32)

@@ -6,8 +6,9 @@ from uuid import uuid4
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-from cardrisk.modeling.binning import BinnedRows
+from cardrisk.modeling.binning import BinnedRows, bin_cuts
 from cardrisk.modeling.boosting import Fit
 from cardrisk.modeling.inputs import class_weight
 from cardrisk.modeling.trees import BoostingSettings, add_margin, grow, input_array
@@ -61,3 +62,12 @@ def test_deep_trees_do_not_depend_on_the_number_of_tasks(fit):
             return margins(fit, grow(rows, input_array(NAMES), deep, 3))
 
     assert grown(1) == grown(250_000)
+
+
+def test_cuts_take_only_rows_with_low_draws_and_do_not_depend_on_the_estimated_count(spark):
+    rows = spark.range(40_000, numPartitions=2).selectExpr("string(id) txkey", "int(id % 9 = 0) label", "double(id) a")
+    is_low = F.xxhash64(F.lit("cuts"), F.lit(SETTINGS.seed), "txkey") < 0
+    guarded = rows.withColumn("a", F.when(is_low, F.col("a")).otherwise(F.raise_error("a high draw was taken")))
+    (expected,) = bin_cuts(rows, input_array(["a"]), SETTINGS.fraud_weight, SETTINGS.seed)
+    for table, estimate in ((guarded, 40_000), (rows, 4_000_000)):
+        assert Fit(table, estimate, rows, ["a"], SETTINGS).cuts[0].tolist() == expected.tolist()

@@ -5,10 +5,12 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from cardrisk.operators import joins
 from cardrisk.operators.groups import MIN_HEAVY_ROWS_SETTING
 from cardrisk.session import create_session
 from cardrisk.sources.lookups import BUCKET_ROWS_SETTING
 from tests.awkward_data import awkward_tables, write_tables
+from tests.large_tables import TASK_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +55,13 @@ def splitting_spark(spark) -> SparkSession:
     session.conf.set(BUCKET_ROWS_SETTING, "40")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
+
+
+@pytest.fixture
+def shuffling_spark(spark, monkeypatch) -> SparkSession:
+    """A session that broadcasts nothing by itself, and in which a few hundred rows fill a task of a lookup."""
+    monkeypatch.setattr(joins, "_LOOKUP_TASK_ROWS", TASK_ROWS)
+    session = spark.newSession()
+    session.conf.set(MIN_HEAVY_ROWS_SETTING, "50")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
